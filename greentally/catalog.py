@@ -1,5 +1,6 @@
 """Every job that can be run by name."""
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -14,11 +15,22 @@ from greentally.plans.citywide import areas, raw_tables, refresh
 from greentally.plans.emissions import analysis as emissions_analysis
 from greentally.plans.emissions import results
 from greentally.plans.portal import audit as portal_audit
-from greentally.plans.portal import records
+from greentally.plans.portal import pull, records
 from greentally.plans.solar import capacity, feed, outlook
 from greentally.plans.vehicles import electric_model, fuel, register, sketches
 from greentally.plans.waste import diversion, forecast, organics, restatements, screening
 from greentally.streaming import totals, upserts
+from greentally.views import (
+    agencies,
+    air,
+    buildings,
+    chargers,
+    emissions,
+    portal,
+    solar,
+    vehicles,
+    waste,
+)
 
 Job = Callable[..., DataFrame]
 
@@ -31,6 +43,8 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         areas.zip_electrification,
     ),
     "portal": (
+        pull.pull_table,
+        pull.pull_air_tables,
         records.portal_typed_records,
         records.portal_raw_records,
         records.air_json_tables,
@@ -128,6 +142,12 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         totals.stream_vehicle_fuel_counts,
         totals.stream_solar_by_month,
     ),
+    "views": tuple(
+        view
+        for module in (agencies, air, buildings, chargers, emissions, portal, solar, vehicles, waste)
+        for _, view in inspect.getmembers(module, inspect.isfunction)
+        if view.__module__ == module.__name__
+    ),
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for jobs in SUBJECTS.values() for job in jobs}

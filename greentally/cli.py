@@ -7,13 +7,11 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from greentally.catalog import JOBS, Job
 from greentally.session import build_session
 from greentally.sinks.folders import replace_table
@@ -22,18 +20,19 @@ EXIT_HELD_BACK = 3
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit code is 3 if the job publishes and anything was held back."""
+    """Run one job. The exit code is 3 if it ran to its end but held any output back."""
     options = vars(build_parser().parse_args(arguments))
     job, master, save, show = (options.pop(name) for name in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("greentally").setLevel(logging.INFO)
 
-    result = JOBS[job](build_session(master), **options)
+    with _logged_errors() as errors:
+        result = JOBS[job](build_session(master), **options)
     if save:
         result = replace_table(result, save)
     if show:
         result.show(show, truncate=60)
-    return EXIT_HELD_BACK if _anything_held_back(result) else 0
+    return EXIT_HELD_BACK if errors else 0
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -78,9 +77,14 @@ def _option_value(annotation: Any, text: str) -> Any:
     return value
 
 
-def _anything_held_back(result: DataFrame) -> bool:
-    if "published" in result.columns:
-        return not result.agg(F.bool_and("published")).first()[0]
-    if "n_published" in result.columns:
-        return not result.where(F.col("status") != "published").isEmpty()
-    return False
+@contextmanager
+def _logged_errors() -> Iterator[list[logging.LogRecord]]:
+    """Collect the errors that jobs log; they log one for everything that they hold back."""
+    errors = []
+    handler = logging.Handler(logging.ERROR)
+    handler.emit = errors.append
+    logging.getLogger("greentally").addHandler(handler)
+    try:
+        yield errors
+    finally:
+        logging.getLogger("greentally").removeHandler(handler)

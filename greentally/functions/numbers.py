@@ -25,7 +25,7 @@ def to_whole_number(text: Column) -> Column:
     The value passes through a decimal, because a double loses digits of long ids.
     """
     magnitude = F.abs(to_number(text))
-    exact = text.try_cast("decimal(38, 19)")
-    return F.when((magnitude >= 1) & (exact == F.floor(exact)), exact.try_cast("bigint")).when(
-        (magnitude == 0) & ~text.rlike(_NONZERO_MANTISSA), 0
-    )
+    is_zero = (magnitude == 0) & ~text.rlike(_NONZERO_MANTISSA)
+    # Even `try_cast` raises on an extreme negative exponent, so small values never reach it.
+    exact = F.when(magnitude >= 1, text).try_cast("decimal(38, 19)")
+    return F.when(is_zero, 0).when(exact == F.floor(exact), exact.try_cast("bigint"))

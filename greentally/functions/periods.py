@@ -38,6 +38,11 @@ def to_local_date(text: Column, zone: str = CITY_ZONE) -> Column:
     return to_timestamp(text, zone).cast("date")
 
 
+def local_date(utc_time: Column, zone: str = CITY_ZONE) -> Column:
+    """The date in `zone` at a time that is stored in UTC."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time).cast("date")
+
+
 def to_month(text: Column) -> Column:
     """The first day of a month written as `2016 / 07`, or null for anything else."""
     year = F.substring(text, 1, 4).try_cast("int")

@@ -37,11 +37,8 @@ def air_quality_latest(
     bounds: Bounds = VALUE_BOUNDS,
 ) -> DataFrame:
     """Publish each pollutant's newest annual district values; each passes or fails on its own."""
-    values = pollutant_values(read_values(spark, data_dir), pollutants)
-    newest = recent_periods(values, annual_periods(spark, data_dir), ["pollutant"])
-    # `newest` has at most one row per pollutant.
     rows = (
-        values.join(F.broadcast(newest), ["pollutant", "time_period_id"])
+        newest_values(spark, data_dir, pollutants)
         .join(measure_entries(spark, data_dir), "measure_id")
         .select("pollutant", "geo_id", "year", "value", "unit", "measure_name")
     )
@@ -88,6 +85,14 @@ def air_latest_all_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def newest_values(spark: SparkSession, data_dir: str, pollutants: Pollutants) -> DataFrame:
+    """Each pollutant's district values in its newest annual period, with that `year`."""
+    values = pollutant_values(read_values(spark, data_dir), pollutants)
+    newest = recent_periods(values, annual_periods(spark, data_dir), ["pollutant"])
+    # Safe to broadcast: there is at most one row per pollutant.
+    return values.join(F.broadcast(newest), ["pollutant", "time_period_id"])
+
+
 def recent_periods(
     values: DataFrame,
     periods: DataFrame,

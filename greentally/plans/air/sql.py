@@ -11,14 +11,14 @@ POLLUTANTS = """(VALUES
     ('O3', 2027, 1435)) pollutants (pollutant, indicator_id, measure_id)"""
 POLLUTANT_VALUES = f"""(
     FROM {ANNUAL_DISTRICT_VALUES} JOIN {POLLUTANTS} USING (indicator_id, measure_id))"""
-NEWEST_POLLUTANT_VALUES = f"""(
+NEWEST_VALUES = f"""(
     FROM {POLLUTANT_VALUES}
     QUALIFY rank() OVER (PARTITION BY pollutant ORDER BY year DESC, time_period_id DESC) = 1)"""
 
 AIR_QUALITY_LATEST = f"""
 SELECT pollutant, geo_id, year, value, display_type AS unit, measure_name,
     {all_rows("value BETWEEN 0 AND 100", "PARTITION BY pollutant")} AS published
-FROM {NEWEST_POLLUTANT_VALUES} JOIN {ENTRIES} USING (measure_id)
+FROM {NEWEST_VALUES} JOIN {ENTRIES} USING (measure_id)
 """
 
 AIR_CSV_REPUBLISH = f"""

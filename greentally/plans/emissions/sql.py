@@ -10,16 +10,16 @@ FROM ghg_inventory
 QUALIFY length(name) = max(length(name)) OVER (PARTITION BY year)
 """
 
-_LINES = f"(SELECT *, max(year) OVER () AS last_year FROM ({EMISSIONS_TIDY_TABLE}))"
+LINES = f"(SELECT *, max(year) OVER () AS last_year FROM ({EMISSIONS_TIDY_TABLE}))"
 _IS_BUILDING = """sectors_sector = 'Stationary Energy' AND inventory_type = 'GPC'
     AND category_label <> 'Fugitive' AND source_label <> 'Biofuel'"""
-_CHANGE = """max(last_year) AS latest_year,
+CHANGE = """max(last_year) AS latest_year,
     sum(tco2e) FILTER (year = 2005) AS total_2005,
     sum(tco2e) FILTER (year = last_year) AS total_latest,
     (total_latest - total_2005) / nullif(total_2005, 0) AS pct_change"""
 
 EMISSIONS_BY_SECTOR = f"""
-SELECT year, sectors_sector AS sector, sum(tco2e) AS total FROM {_LINES}
+SELECT year, sectors_sector AS sector, sum(tco2e) AS total FROM {LINES}
 WHERE sector <> 'Total' GROUP BY ALL
 """
 
@@ -27,16 +27,16 @@ BUILDING_EMISSIONS_BY_FUEL = f"""
 SELECT category_label,
     regexp_replace(source_label, '^#[246] fuel oil$', 'Fuel oil') AS source_group,
     sum(tco2e) AS total
-FROM {_LINES} WHERE {_IS_BUILDING} AND year = last_year GROUP BY ALL
+FROM {LINES} WHERE {_IS_BUILDING} AND year = last_year GROUP BY ALL
 """
 
 BUILDING_EMISSIONS_CHANGE = f"""
-SELECT category_label, source_label, {_CHANGE} FROM {_LINES}
+SELECT category_label, source_label, {CHANGE} FROM {LINES}
 WHERE {_IS_BUILDING} GROUP BY category_label, source_label
 """
 
 TRANSPORT_EMISSIONS_CHANGE = f"""
-SELECT category_label, {_CHANGE} FROM {_LINES}
+SELECT category_label, {CHANGE} FROM {LINES}
 WHERE sectors_sector = 'Transportation' GROUP BY category_label
 """
 
@@ -58,14 +58,14 @@ FROM rules LEFT JOIN figures ON subject = rule GROUP BY rule
 EMISSIONS_DRILLDOWN = f"""
 SELECT (3 - grouping(sectors_sector) - grouping(category_label) - grouping(source_label))::INT
         AS level,
-    sectors_sector AS sector, category_label, source_label, {_CHANGE}
-FROM {_LINES} WHERE inventory_type = 'GPC' AND sectors_sector <> 'Total'
+    sectors_sector AS sector, category_label, source_label, {CHANGE}
+FROM {LINES} WHERE inventory_type = 'GPC' AND sectors_sector <> 'Total'
 GROUP BY ROLLUP (sectors_sector, category_label, source_label) HAVING count(*) > 0
 """
 
 EMISSIONS_TREND_PROJECTION = f"""
 WITH points AS (
-    SELECT district_id, sectors_sector AS sector, year, sum(tco2e) AS total FROM {_LINES}
+    SELECT district_id, sectors_sector AS sector, year, sum(tco2e) AS total FROM {LINES}
     WHERE inventory_type = 'GPC' AND district_id IS NOT NULL AND sector <> 'Total' GROUP BY ALL)
 SELECT district_id, sector, count(total)::INT AS n_years,
     CASE WHEN n_years > 1 THEN regr_slope(total, year) END AS slope,

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from greentally.functions.json_text import is_json_document, parse_strings, zip_to_map
+from greentally.functions.json_text import parse_strings, zip_to_map
 from greentally.operators.batches import numbered_copies
 from greentally.plans.portal.records import is_air_document, read_responses
-from greentally.sources.responses import HTTP_OK, bare_records, is_untyped, succeeded
+from greentally.sources.responses import HTTP_OK, bare_records, is_complete, is_untyped, succeeded
 from greentally.sources.tables import read_table
 
 # The row counts at which a portal cuts a result off: its default, and a common explicit limit.
@@ -93,8 +93,8 @@ def pages_to_refetch(responses: DataFrame) -> DataFrame:
     """The planned pages without any complete, successful response."""
     sizes = responses.groupBy(*_EXTRACT).agg(F.max("page_count").alias("planned"))
     plan = numbered_copies(sizes, F.col("planned"), "page_no")
-    is_done = succeeded() & is_json_document(F.col("body"))
-    tries = responses.select(*_EXTRACT, "page_no", "response_id", "status", is_done.alias("done"))
+    done = is_complete().alias("done")
+    tries = responses.select(*_EXTRACT, "page_no", "response_id", "status", done)
     reason = (
         F.when(F.col("attempts") == 0, "missing")
         .when(F.col("last_status") == HTTP_OK, "bad_body")

@@ -43,6 +43,11 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "portal_pages")
 
 
+def dataset_responses(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    """The responses of one dataset."""
+    return read_responses(spark, data_dir).where(F.col("dataset") == dataset)
+
+
 def is_air_document() -> Column:
     """Whether a response belongs to an air dataset."""
     return F.col("dataset").startswith(AIR_PREFIX)
@@ -52,7 +57,6 @@ def portal_typed_records(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    *,
     responses: DataFrame | None = None,
 ) -> DataFrame:
     """Turn the pages of all paged datasets into values, typed as each response declares.
@@ -77,7 +81,7 @@ def portal_raw_records(
     fields: Sequence[str] = CHARGER_FIELDS,
 ) -> DataFrame:
     """Read a dataset's records without typing them, so that every value stays as it was sent."""
-    return raw_records(read_responses(spark, data_dir).where(F.col("dataset") == dataset), fields)
+    return raw_records(dataset_responses(spark, data_dir, dataset), fields)
 
 
 def air_json_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -35,14 +35,19 @@ def records(datasets: str, every_try: bool = False) -> str:
         FROM {pages(datasets, every_try)})"""
 
 
+def declared_type(field: str) -> str:
+    """The type that a response's headers declare for `field`."""
+    names = _header("fields_header")
+    place = f"len({names}) + 1 - list_position(list_reverse({names}), {field})"
+    return f"{_header('types_header')}[{place}]"
+
+
 PAGED = "NOT starts_with(dataset, 'air_')"
 
 PORTAL_TYPED_RECORDS = f"""
 WITH fields AS (SELECT *, unnest(json_keys(record)) AS field FROM {records(PAGED)}),
 declared AS (
-    SELECT *, record ->> ('/' || field) AS text, {_header("fields_header")} AS names,
-        {_header("types_header")}[len(names) + 1 - list_position(list_reverse(names), field)]
-            AS declared_type
+    SELECT *, record ->> ('/' || field) AS text, {declared_type("field")} AS declared_type
     FROM fields)
 SELECT extract_id, page_no, record_no, field, dataset, declared_type,
     CASE WHEN declared_type = 'number' THEN {number("text")} END AS number_value,

@@ -11,6 +11,7 @@ from greentally.operators.batches import arrival_batches
 from greentally.operators.history import versions
 from greentally.operators.quality import Bounds, in_range
 from greentally.operators.selection import best_row_per_key, descending
+from greentally.plans.portal.records import dataset_responses
 from greentally.plans.solar.projects import (
     SIZE_KW,
     YEARLY_MW_BOUNDS,
@@ -23,7 +24,6 @@ from greentally.sinks.folders import replace_table, set_aside
 from greentally.sinks.merged_table import MergedTable
 from greentally.sinks.publish import CsvOutput, publish_table
 from greentally.sources.responses import typed_records, unusable
-from greentally.sources.tables import read_table
 from greentally.storage import materialize, output_path
 
 PROJECT_SCHEMA = (
@@ -44,7 +44,7 @@ def portal_solar_landing(
     Failed and unreadable responses are set aside.
     """
     folder = output_path(spark, out_dir, "solar_landing")
-    responses = _solar_responses(spark, data_dir)
+    responses = dataset_responses(spark, data_dir, "solar_projects")
     records = typed_records(responses, PROJECT_SCHEMA).drop("response_id", "fetched_at")
     landed, _ = concurrently(
         spark,
@@ -109,9 +109,6 @@ def current_projects(records: DataFrame) -> DataFrame:
     return best_row_per_key(records, ["project_id"], newest_first)
 
 
-def _solar_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "portal_pages").where(F.col("dataset") == "solar_projects")
-
-
 def _all_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_records(_solar_responses(spark, data_dir), PROJECT_SCHEMA, every_try=True)
+    responses = dataset_responses(spark, data_dir, "solar_projects")
+    return typed_records(responses, PROJECT_SCHEMA, every_try=True)

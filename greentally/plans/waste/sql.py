@@ -2,7 +2,7 @@
 
 from greentally.plans.sql_fragments import all_rows, cutoff
 
-_STREAMS = """refusetonscollected, papertonscollected, mgptonscollected, resorganicstons,
+STREAMS = """refusetonscollected, papertonscollected, mgptonscollected, resorganicstons,
     schoolorganictons, leavesorganictons, xmastreetons, otherorganicstons"""
 
 REPORTS = rf"""(
@@ -10,8 +10,8 @@ REPORTS = rf"""(
         CASE WHEN regexp_full_match(month, '\d{{4}} / \d\d?')
             THEN try_strptime(month, '%Y / %m')::DATE END AS month_start,
         (year(month_start) + (month(month_start) >= 7)::INT)::INT AS fy,
-        coalesce(list_sum([{_STREAMS}][2:]), 0) AS diverted,
-        coalesce(list_sum([{_STREAMS}]), 0) AS collected
+        coalesce(list_sum([{STREAMS}][2:]), 0) AS diverted,
+        coalesce(list_sum([{STREAMS}]), 0) AS collected
     FROM tonnage)"""
 
 
@@ -32,7 +32,7 @@ GROUP BY fy, borough
 WASTE_STREAM_SHARES = f"""
 SELECT fy, borough, stream, sum(coalesce(amount, 0)) AS tons,
     tons / nullif(sum(tons) OVER (PARTITION BY fy, borough), 0) AS share
-FROM {REPORTS} UNPIVOT INCLUDE NULLS (amount FOR stream IN ({_STREAMS}))
+FROM {REPORTS} UNPIVOT INCLUDE NULLS (amount FOR stream IN ({STREAMS}))
 WHERE fy IS NOT NULL
 GROUP BY fy, borough, stream
 """
@@ -74,10 +74,10 @@ WITH judged AS (
     SELECT borough, collected, CASE
         WHEN month_start IS NULL THEN 'bad_month'
         WHEN borough IS NULL OR district_id IS NULL THEN 'no_place'
-        WHEN list_count([{_STREAMS}]) = 0 THEN 'no_tons'
-        WHEN list_min([{_STREAMS}]) < 0 THEN 'negative_tons'
+        WHEN list_count([{STREAMS}]) = 0 THEN 'no_tons'
+        WHEN list_min([{STREAMS}]) < 0 THEN 'negative_tons'
         WHEN row_number() OVER (
-            PARTITION BY month, borough, district_id, {_STREAMS}, reported_at) > 1 THEN 'repeat'
+            PARTITION BY month, borough, district_id, {STREAMS}, reported_at) > 1 THEN 'repeat'
         ELSE 'clean' END AS verdict
     FROM {REPORTS})
 SELECT verdict, borough, count(*) AS n_rows, sum(collected) AS tons FROM judged GROUP BY ALL

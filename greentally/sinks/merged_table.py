@@ -33,11 +33,11 @@ class MergedTable:
     combine: Callable[[DataFrame], DataFrame]
     max_deltas: int = 16
 
-    def merge(self, changes: DataFrame, batch_id: str | None = None) -> None:
-        """Insert new keys and update known ones. A `batch_id` that was merged before is skipped."""
+    def merge(self, changes: DataFrame, batch_id: str | None = None) -> bool:
+        """Insert new keys and update known ones; skip, and return False, for a known `batch_id`."""
         parts = self._parts()
         if any(part.batch_id == batch_id for part in parts):
-            return
+            return False
         live = _since_last_snapshot(parts)
         kind = "delta" if 0 < len(live) <= self.max_deltas else "snapshot"
         if live and kind == "snapshot":
@@ -47,6 +47,7 @@ class MergedTable:
         part = _Part(f"{number:010d}", kind, batch_id or storage.unique_name())
         with replacing(self.spark, self._folder(part)) as staged:
             self.combine(changes).write.parquet(staged)
+        return True
 
     def exists(self) -> bool:
         """Whether any batch has been merged."""

@@ -126,6 +126,7 @@ def publish_valid_series(output: CsvOutput, out_dir: str | None) -> None:
         log.error("Series of %s that failed their checks end in:%s", output.name, rejected)
     rows = output.rows.where("published").drop("published")
     if rows.isEmpty():
+        log.error("Not publishing %s: no series passed", output.name)
         return
     if storage.exists(spark, path):
         rows = rows.unionByName(read_csv(spark, path, rows.schema).join(rows, series, "anti"))

@@ -5,14 +5,16 @@ fresh from `greentally.sources.portal`. A page can be fetched many times, and a
 cut off, so only responses that succeeded and parse in full are used.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from greentally.functions.json_text import (
     from_text,
+    is_json_document,
     last_value_wins,
     parse_json,
     parse_records,
@@ -24,6 +26,8 @@ from greentally.functions.numbers import to_number
 from greentally.functions.periods import to_timestamp
 from greentally.operators.selection import best_row_per_key, descending
 
+log = logging.getLogger(__name__)
+
 BodyParser = Callable[[Column], Column]
 
 HTTP_OK = 200
@@ -40,6 +44,11 @@ def succeeded() -> Column:
     return F.col("status") == HTTP_OK
 
 
+def is_complete() -> Column:
+    """Whether a response succeeded and holds a whole JSON document."""
+    return succeeded() & is_json_document(F.col("body"))
+
+
 def is_untyped() -> Column:
     """Whether a response came without the headers that declare its types."""
     return F.coalesce((F.col("fields_header") == "") | (F.col("types_header") == ""), F.lit(True))
@@ -131,15 +140,23 @@ def typed_values(responses: DataFrame) -> DataFrame:
 
 
 def declared_schema(responses: DataFrame) -> StructType:
-    """The Spark schema for the fields that the newest response with headers declares."""
-    declaring = responses.where(succeeded()).withColumn("fields", F.map_entries(declared_types()))
-    newest = declaring.dropna(subset="fields").orderBy(*descending("fetched_at", "response_id"))
-    found = newest.select("fields").first()
-    if found is None:
-        raise ValueError("No response declares its fields; give a schema instead.")
+    """The schema that the newest response with complete headers declares.
+
+    If there is no such response, every field that occurs in a record is text.
+    """
+    all_typed = F.forall("fields", lambda field: field["value"].isNotNull())
+    newest = (
+        responses.where(succeeded())
+        .withColumn("fields", F.map_entries(declared_types()))
+        .where(all_typed & (F.size("fields") > 0))
+        .agg(F.max_by("fields", F.struct("fetched_at", "response_id")))
+    )
+    fields = newest.first()[0]
+    if fields is None:
+        log.warning("No response declares its types, so all values stay text")
+        records = one_row_per_record(usable(responses, parse_verbatim_records))
+        names = records.select(F.explode(F.map_keys("record"))).distinct()
+        fields = [(name, None) for (name,) in sorted(names.collect())]
     spark_types = dict.fromkeys(NUMBER_TYPES, DoubleType())
     spark_types |= dict.fromkeys(TIME_TYPES, TimestampNTZType())
-    schema = StructType()
-    for name, portal_type in found.fields:
-        schema.add(name, spark_types.get(portal_type, StringType()))
-    return schema
+    return StructType([StructField(n, spark_types.get(kind, StringType())) for n, kind in fields])

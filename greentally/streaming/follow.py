@@ -72,7 +72,10 @@ class StreamJob:
             if self.rejects:
                 path = posixpath.join(folder, "rejected", f"batch={batch_id}")
                 steps.append(partial(set_aside, self.rejects(batch), path))
-            concurrently(spark, steps)
+            was_new, *_ = concurrently(spark, steps)
+            if not was_new:
+                # A batch that is replayed after a stop must still run, or its state is not saved.
+                batch.write.format("noop").mode("append").save()
 
         trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
         writer = (

@@ -1,7 +1,9 @@
 """Comparing a Spark result with what DuckDB computes from the same tables."""
 
+import io
 import math
 import os
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -39,8 +41,15 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def plan_of(result) -> str:
+    """The physical plan of `result`, with the details of every node."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _order(row):
-    return [(value is None, _coarse(value)) for value in row]
+    return [(value is None, _coarse(value)) for value in row], row
 
 
 def _coarse(value):

@@ -5,6 +5,9 @@ import pytest
 
 import greentally
 from greentally.session import build_session
+from tests.comparing import sample_data
+from tests.odd_tables import write_odd_tables
+from tests.tables import ALL_SCHEMAS, DataFolder
 
 
 @pytest.fixture(scope="session")
@@ -22,3 +25,44 @@ def spark():
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def data(spark, tmp_path):
+    """An empty data folder for a test to fill."""
+    return DataFolder(tmp_path / "data")
+
+
+@pytest.fixture(scope="session")
+def sample_dir():
+    return sample_data("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    folder = DataFolder(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(folder, seed=1)
+    return folder.path
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    folder = DataFolder(tmp_path_factory.mktemp("empty"))
+    for name in ALL_SCHEMAS:
+        folder.write(name, [])
+    return folder.path
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    changed = []
+
+    def apply(settings):
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+            changed.append(name)
+
+    yield apply
+    for name in changed:
+        spark.conf.unset(name)
