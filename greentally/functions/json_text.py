@@ -18,6 +18,8 @@ _STRICT = {
 # Unicode noncharacters, which are reserved for a program's private use.
 _NUMBER_MARK = chr(0xFDD0) + chr(0xFDEF)
 _MARKED_NUMBER = f'"?{_NUMBER_MARK}([^"]*)"?'
+# The start of a number that may not survive being re-printed. Most bodies have none.
+_BARE_DECIMAL = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])"
 # Everything up to the next number outside a string, and that number.
 _NEXT_NUMBER = (
     r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
@@ -91,7 +93,9 @@ def parse_verbatim_records(text: Column) -> Column:
     marked strings.
     """
     marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
-    return parse_records(marked, "map<string, string>")
+    may_change = text.rlike(_BARE_DECIMAL)
+    records = parse_records(F.when(may_change, marked).otherwise(text), "map<string, string>")
+    return F.transform(records, last_value_wins)
 
 
 def verbatim(value: Column) -> Column:

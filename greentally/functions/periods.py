@@ -11,10 +11,10 @@ CALENDAR_YEAR = "YE"
 FISCAL_YEAR = "YE-JUN"
 FISCAL_YEAR_END_MONTH = 6
 
-# A date, alone or with a time of day; the one captured group is the zone.
+# A date, alone or with a time of day, a fraction of a second and a zone.
 ISO_TEXT = (
     r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(?:T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z"
+    r"(?:T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?(?:Z|[+-][0-9]{2}:?[0-9]{2})?)?\z"
 )
 # A month as the sanitation reports write it: `2016 / 07` or `2016 / 7`.
 MONTH_TEXT = r"\A[0-9]{4} / (?:0?[1-9]|1[0-2])\z"
@@ -26,7 +26,8 @@ _TRUNCATION_UNITS = {"YE": "year", "QE": "quarter", "ME": "month", "W": "week"}
 
 def to_timestamp(text: Column, zone: str = "UTC") -> Column:
     """ISO text as wall-clock time in `zone`. Text without a zone is not shifted; junk is null."""
-    stated_zone = F.regexp_extract(text, ISO_TEXT, 1)
+    after_seconds = F.substr(text, F.lit(len("YYYY-MM-DDThh:mm:ss") + 1))
+    stated_zone = F.ltrim(after_seconds, F.lit(".0123456789"))
     clock = F.when(text.rlike(ISO_TEXT), text.try_cast("timestamp_ntz"))
     return F.when(stated_zone == "", clock).otherwise(
         F.convert_timezone(stated_zone, F.lit(zone), clock)

@@ -26,6 +26,14 @@ def arrival_batches(rows: DataFrame, column: str, count: int) -> list[DataFrame]
     return [rows.where(condition) for condition in ranges]
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal `rows` out to all tasks by `keys`, ahead of a step that multiplies them.
+
+    The count is explicit, because Spark would otherwise merge the still small partitions again.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def numbered_copies(
     rows: DataFrame, count: Column, name: str, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -38,7 +46,7 @@ def numbered_copies(
         rows.where(count > 0)
         .withColumn("_last", count - 1)
         .withColumn("_start", F.explode(F.sequence(F.lit(0), last, F.lit(block_rows))))
-        .repartition(*rows.columns, "_start")
     )
     numbers = F.sequence(start, start + F.least(last - start, F.lit(block_rows - 1)))
-    return blocks.withColumn(name, F.explode(numbers)).drop("_last", "_start")
+    copies = spread(blocks, *blocks.columns).withColumn(name, F.explode(numbers))
+    return copies.drop("_last", "_start")

@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from greentally.storage import materialize
+from greentally.storage import materialize_table
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     pass doubles the distance covered, so a chain of length n takes about log2(n) passes. A pass
     that finishes no chain proves that only loops are left.
     """
-    pending = materialize(
+    pending = materialize_table(
         links.select("node", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth"))
     ).withColumn("finished", F.lit(False))
     finished = pending.where("finished")
@@ -23,7 +23,7 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
         onward = pending.unionByName(finished).select(
             F.col("node").alias("root"), F.struct("root", "depth", "finished").alias("next")
         )
-        advanced = materialize(
+        advanced = materialize_table(
             pending.join(onward, "root", "left").select(
                 "node",
                 F.coalesce("next.root", "root").alias("root"),
@@ -60,12 +60,12 @@ def connected_groups(edges: DataFrame) -> DataFrame:
                 label = label[label]
         return pd.DataFrame({"node": nodes, "label": nodes[label]})[nodes != nodes[label]]
 
-    edges = materialize(edges)
+    edges = materialize_table(edges)
     labels = edges.select(F.col("source").alias("node"), F.col("target").alias("label")).limit(0)
     for level in sorted(edges.agg(F.collect_set("level")).first()[0]):
         crossing = edges.where(F.col("level") == level)
         crossing = relabel(relabel(crossing, "source", labels), "target", labels)
-        merged = materialize(
+        merged = materialize_table(
             crossing.groupBy("region").applyInPandas(label_region, "node string, label string")
         )
         labels = relabel(labels, "label", merged).unionByName(merged)

@@ -1,30 +1,24 @@
 """Exact searches within a distance, without comparing all pairs.
 
-A `location` is a struct of `latitude` and `longitude`. Locations are placed on a grid of cubes in
-space, which has no seam at the poles or the 180th meridian, and meet only those in nearby cubes.
-A cube crowded with locations takes part as one summary row, and is opened into smaller cubes only
-for the locations whose answer the summary leaves open.
+A `location` is a struct of `latitude` and `longitude`. Locations meet only those in nearby cubes.
+Where they are crowded, whole cubes are ruled in or out at once, and single locations are compared
+only where that leaves the answer open.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from greentally.functions.geo import EARTH_RADIUS_M, distance_m, is_location
+from greentally.functions.geo import distance_m, is_location
+from greentally.operators import cubes
+from greentally.operators.cubes import AXES, LEAF_SIZE, SLACK_M, Reach
 from greentally.operators.graph import connected_groups, relabel
 from greentally.operators.joins import join_null_safe
 from greentally.operators.reshape import union_all
-from greentally.storage import materialize
+from greentally.session import concurrently
 
-MAX_CUBE_LOCATIONS = 64
-
-_AXES = ("x", "y", "z")
-_SPLIT = 4
-_SMALLEST_SIDE_M = 1e-6
-_FLOAT_SLACK_M = 1e-6
-_BLOCK_RADII = 3
+# Sites are joined up in regions of 2**8 cubes across, then in regions 2**4 times as wide, and so on.
 _FIRST_REGION_BITS = 8
 _REGION_STEP_BITS = 4
 
@@ -36,220 +30,135 @@ def located(rows: DataFrame) -> DataFrame:
 
 
 def nearest_within(
-    places: DataFrame,
-    targets: DataFrame,
-    radius_m: float,
-    max_cube_locations: int = MAX_CUBE_LOCATIONS,
+    places: DataFrame, targets: DataFrame, radius_m: float, leaf_size: int = LEAF_SIZE
 ) -> DataFrame:
     """For each place with a target in reach: their total `weight` and the nearest one.
 
-    `places` has distinct `location`s; `targets` has distinct `location`s with a `weight` and a
-    `name`. Gives `location`, `weight`, `distance_m` and `name`; equally near targets are told
+    `places` has distinct `location`s; `targets` has distinct `location`s with a whole `weight` and
+    a `name`. Gives `location`, `weight`, `distance_m` and `name`; equally near targets are told
     apart by name, null last.
     """
-
-    def undecided(best: Column) -> Column:
-        return ~F.col("all_in_reach") | (F.col("least_distance") <= best + _FLOAT_SLACK_M)
-
-    pairs = _search(places, targets, radius_m, ["location"], undecided, max_cube_locations)
-    name = F.col("target.name")
-    nearest = F.min(F.struct("distance_m", name.isNull(), name.alias("name")))
-    return pairs.groupBy("location").agg(
-        F.sum("weight").alias("weight"),
-        nearest["distance_m"].alias("distance_m"),
-        nearest["name"].alias("name"),
+    reach, targets = Reach(radius_m), targets.select("location", "weight", "name")
+    trees = _trees(reach, leaf_size, _unweighted(places), targets)
+    pairs = cubes.leaf_pairs(*trees, reach, partial(_settle_whole_cubes, reach))
+
+    def measured(target: Column) -> Column:
+        metres = distance_m(F.col("location"), target["location"]).alias("distance_m")
+        name = target["name"]
+        return F.struct(metres, name.isNull(), name.alias("name"), target["weight"].alias("weight"))
+
+    in_reach = F.filter(F.transform("there_members", measured), lambda t: t.distance_m <= radius_m)
+    weight = F.aggregate("in_reach", F.lit(0).cast("long"), lambda total, t: total + t.weight)
+    nearest = F.min(F.array_min("in_reach"))
+    return (
+        pairs.withColumn("location", F.explode("here_members.location"))
+        .withColumn("in_reach", in_reach)
+        .groupBy("location")
+        .agg(
+            F.sum(F.coalesce(weight, "settled")).alias("weight"),
+            nearest["distance_m"].alias("distance_m"),
+            nearest["name"].alias("name"),
+        )
+        .dropna(subset="distance_m")
     )
 
 
 def beyond_reach(
-    places: DataFrame,
-    targets: DataFrame,
-    radius_m: float,
-    max_cube_locations: int = MAX_CUBE_LOCATIONS,
+    places: DataFrame, targets: DataFrame, radius_m: float, leaf_size: int = LEAF_SIZE
 ) -> DataFrame:
     """The `places` that have no target within `radius_m`. Both have distinct `location`s."""
-    pairs = _search(
-        places, _bare(targets), radius_m, ["location"], _unreached(radius_m), max_cube_locations
+    reach = Reach(radius_m)
+
+    def settle_covered_cubes(pairs: DataFrame) -> DataFrame:
+        covered = pairs.where(_all_within(reach)).select("here").distinct()
+        still_open = join_null_safe(pairs, covered, ["here"], "anti")
+        return still_open.unionByName(covered, allowMissingColumns=True)
+
+    trees = _trees(reach, leaf_size, _unweighted(places), _unweighted(targets))
+    reached = (
+        cubes.leaf_pairs(*trees, reach, settle_covered_cubes)
+        .withColumn("location", F.explode("here_members.location"))
+        .where(F.col("there").isNull() | _reaches_there(reach, F.col("location")))
     )
-    return places.join(pairs.select("location").distinct(), "location", "anti")
+    return places.join(reached.select("location").distinct(), "location", "anti")
 
 
-def with_site(
-    places: DataFrame, radius_m: float, max_cube_locations: int = MAX_CUBE_LOCATIONS
-) -> DataFrame:
+def with_site(places: DataFrame, radius_m: float, leaf_size: int = LEAF_SIZE) -> DataFrame:
     """Add `site`, equal for all the distinct `location`s joined by steps of at most `radius_m`.
 
-    Any two locations in one cube are within reach of each other, so it is enough to find one link
-    between two cubes and to connect the cubes.
+    Any two locations in one of the largest cubes are within reach of each other, so it is enough
+    to find one link between two such cubes, and to connect the cubes.
     """
-    places = materialize(places)
-    ends = ["cube", "target_cube"]
-    links = _search(places, _bare(places), radius_m, ends, _unreached(radius_m), max_cube_locations)
-    here, there = map(F.col, ends)
-    edges = links.where(here < there).select(*ends).distinct()
-    edges = edges.withColumn("level", _shared_level(here, there)).select(
-        _cube_id(here).alias("source"),
-        _cube_id(there).alias("target"),
+    reach = Reach(radius_m)
+    source, target = F.col("source"), F.col("target")
+    links = _linked_cubes(cubes.cube_tree(_unweighted(places), reach, leaf_size), reach)
+    edges = links.withColumn("level", _shared_level(source, target)).select(
+        cubes.cube_id(source).alias("source"),
+        cubes.cube_id(target).alias("target"),
         "level",
-        _region(here, F.col("level")).alias("region"),
+        _region(source, F.col("level")).alias("region"),
     )
-    cube = _cube(_position(F.col("location")), _top_side(radius_m))
-    return relabel(places.withColumn("site", _cube_id(cube)), "site", connected_groups(edges))
+    cube = cubes.cube_at(cubes.position(F.col("location")), reach.top_side)
+    return relabel(places.withColumn("site", cubes.cube_id(cube)), "site", connected_groups(edges))
 
 
-def _search(
-    places: DataFrame,
-    targets: DataFrame,
-    radius_m: float,
-    question: Sequence[str],
-    undecided: Callable[[Column], Column],
-    max_cube_locations: int,
-) -> DataFrame:
-    """Pairs of a place and a target in reach.
+def _trees(reach: Reach, leaf_size: int, *sides: DataFrame) -> list[cubes.CubeTree]:
+    builds = [partial(cubes.cube_tree, side, reach, leaf_size) for side in sides]
+    return concurrently(sides[0].sparkSession, builds)
 
-    Pairs that agree on `question` answer the same question. A crowded cube is opened where
-    `undecided` holds, given the least distance found for that question so far. Otherwise one of
-    its targets stands for it, with the weight of them all.
-    """
-    reach = _chord(radius_m) + _FLOAT_SLACK_M
-    side = _top_side(radius_m)
-    places = _placed(places.select("location"), side)
-    targets = _placed(targets, side).select(
-        F.struct("location", "name", "cube").alias("target"),
-        "weight",
-        F.col("position").alias("low"),
-        F.col("position").alias("high"),
-    )
-    entries, inside = _summarize_crowded(targets, side, max_cube_locations)
-    block_side = _BLOCK_RADII * reach
-    candidates = places.withColumn("block", _cube(F.col("position"), block_side)).join(
-        _in_nearby_blocks(entries, reach, block_side), "block"
-    )
-    pairs = _measured(candidates, radius_m)
-    found = []
-    while inside is not None:
-        pairs = materialize(pairs)
-        best = pairs.groupBy(*question).agg(F.min("distance_m").alias("best"))
-        pairs = join_null_safe(pairs, best, question)
-        is_opened = F.col("is_summary") & undecided(F.col("best"))
-        found.append(pairs.where(~is_opened).drop("best"))
-        parent = _cube(F.col("low"), side).alias("parent")
-        side /= _SPLIT
-        entries, inside = _summarize_crowded(inside, side, max_cube_locations)
-        opened = pairs.where(is_opened).select(*places.columns, parent)
-        pairs = _measured(opened.join(entries.select("*", parent), "parent"), radius_m)
-    return union_all([*found, pairs]).where(F.col("distance_m") <= radius_m)
-
-
-def _summarize_crowded(
-    targets: DataFrame, side: float, max_cube_locations: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """`targets` with each crowded cube folded into one row, and the targets that were folded."""
-    single = F.lit(False).alias("is_summary")
-    if side < _SMALLEST_SIDE_M:
-        return targets.select("*", single), None
-    placed = targets.withColumn("cell", _cube(F.col("low"), side))
-    sizes = placed.groupBy("cell").count()
-    crowded = materialize(sizes.where(F.col("count") > max_cube_locations).select("cell"))
-    if crowded.isEmpty():
-        return targets.select("*", single), None
-    inside = materialize(placed.join(crowded, "cell", "semi"))
-    summaries = inside.groupBy("cell").agg(
-        F.min("target").alias("target"),
-        F.sum("weight").alias("weight"),
-        _vector(lambda axis: F.min(F.col("low")[axis])).alias("low"),
-        _vector(lambda axis: F.max(F.col("high")[axis])).alias("high"),
-        F.lit(True).alias("is_summary"),
-    )
-    others = placed.join(crowded, "cell", "anti").select("*", single)
-    return others.unionByName(summaries).drop("cell"), inside.drop("cell")
-
-
-def _in_nearby_blocks(entries: DataFrame, reach: float, side: float) -> DataFrame:
-    """A copy of each entry for every `block` of the coarse grid that it can reach into."""
-    for axis in _AXES:
-        first = F.floor((F.col("low")[axis] - reach) / side)
-        last = F.floor((F.col("high")[axis] + reach) / side)
-        entries = entries.withColumn(axis, F.explode(F.sequence(first, last)))
-    return entries.withColumn("block", _vector(F.col)).drop(*_AXES)
-
-
-def _measured(candidates: DataFrame, radius_m: float) -> DataFrame:
-    """Drop the candidate pairs whose bounding box is out of reach, and measure the others."""
-    at, low, high = F.col("position"), F.col("low"), F.col("high")
-    least = _length(lambda axis: F.greatest(low[axis] - at[axis], at[axis] - high[axis], F.lit(0)))
-    most = _length(lambda axis: F.greatest(at[axis] - low[axis], high[axis] - at[axis]))
-    return candidates.where(least <= _chord(radius_m) + _FLOAT_SLACK_M).select(
-        "location",
-        "position",
-        "cube",
-        "target",
-        "weight",
-        "low",
-        "is_summary",
-        F.col("target.cube").alias("target_cube"),
-        least.alias("least_distance"),
-        (most <= _chord(radius_m) - _FLOAT_SLACK_M).alias("all_in_reach"),
-        distance_m(F.col("location"), F.col("target.location")).alias("distance_m"),
-    )
-
-
-def _unreached(radius_m: float) -> Callable[[Column], Column]:
-    """The rule for questions that a single target in reach settles."""
-    return lambda best: best > radius_m
-
-
-def _bare(places: DataFrame) -> DataFrame:
-    return places.select("location", F.lit(1).alias("weight"), F.lit("").alias("name"))
 
+def _settle_whole_cubes(reach: Reach, pairs: DataFrame) -> DataFrame:
+    """Add up the target cubes that are wholly in reach but too far to hold a nearest target."""
+    pairs = pairs.withColumn("place", F.col("here.id"))
+    bounds = pairs.groupBy("place").agg(F.min(cubes.greatest_distance()).alias("nearest_at_most"))
+    bounded = join_null_safe(pairs, bounds, ["place"])
+    is_settled = F.col("there").isNull() | (
+        _all_within(reach) & (cubes.least_distance() > F.col("nearest_at_most") + SLACK_M)
+    )
+    total = F.sum(F.coalesce("there.weight", "settled")).alias("settled")
+    settled = bounded.where(is_settled).groupBy("here").agg(total)
+    still_open = bounded.where(~is_settled).select("here", "there")
+    return still_open.unionByName(settled, allowMissingColumns=True)
 
-def _placed(places: DataFrame, side: float) -> DataFrame:
-    positioned = places.withColumn("position", _position(F.col("location")))
-    return positioned.withColumn("cube", _cube(F.col("position"), side))
 
+def _linked_cubes(tree: cubes.CubeTree, reach: Reach) -> DataFrame:
+    """The pairs of largest cubes, `source` and `target`, with locations in reach of each other."""
+    ends = {
+        "source": cubes.cube_at(F.col("here.low"), reach.top_side),
+        "target": cubes.cube_at(F.col("there.low"), reach.top_side),
+    }
+    links = []
 
-def _position(location: Column) -> Column:
-    """Metres along three axes from a corner of the box around the globe, so never negative."""
-    north, east = F.radians(location["latitude"]), F.radians(location["longitude"])
-    unit = {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
-    return _vector(lambda axis: (unit[axis] + 1) * EARTH_RADIUS_M)
+    def one_way(pairs: DataFrame) -> DataFrame:
+        return pairs.withColumns(ends).where(F.col("source") < F.col("target"))
 
+    def take_certain_links(pairs: DataFrame) -> DataFrame:
+        links.append(one_way(pairs).where(_all_within(reach)).select(*ends).distinct())
+        return join_null_safe(one_way(pairs), links[-1], list(ends), "anti").drop(*ends)
 
-def _chord(radius_m: float) -> float:
-    """The straight-line distance between points that are `radius_m` apart on the surface."""
-    if not 0 < radius_m <= math.pi * EARTH_RADIUS_M:
-        raise ValueError(f"A radius of {radius_m} m does not fit on the globe")
-    return 2 * EARTH_RADIUS_M * math.sin(radius_m / (2 * EARTH_RADIUS_M))
+    leaves = one_way(cubes.leaf_pairs(tree, tree, reach, take_certain_links))
+    is_linked = F.exists("here_members.location", lambda place: _reaches_there(reach, place))
+    return union_all([*links, leaves.where(is_linked).select(*ends)]).distinct()
 
 
-def _top_side(radius_m: float) -> float:
-    """The side of the largest cube whose diagonal is still within reach."""
-    return (_chord(radius_m) - _FLOAT_SLACK_M) / math.sqrt(3)
+def _reaches_there(reach: Reach, place: Column) -> Column:
+    return F.exists("there_members.location", lambda it: distance_m(place, it) <= reach.radius_m)
 
 
-def _cube(position: Column, side: float) -> Column:
-    return _vector(lambda axis: F.floor(position[axis] / side))
+def _all_within(reach: Reach) -> Column:
+    return cubes.greatest_distance() <= reach.chord - SLACK_M
 
 
-def _cube_id(cube: Column) -> Column:
-    return F.concat_ws(":", *(cube[axis] for axis in _AXES))
+def _unweighted(places: DataFrame) -> DataFrame:
+    return places.select("location", F.lit(1).alias("weight"))
 
 
 def _region(cube: Column, level: Column) -> Column:
-    """The id of the region of `level` around `cube`: 256 cubes across, then 16 times more each."""
-    return _cube_id(_cube(cube, F.pow(2, _FIRST_REGION_BITS + _REGION_STEP_BITS * level)))
+    cubes_across = F.pow(2, _FIRST_REGION_BITS + _REGION_STEP_BITS * level)
+    return cubes.cube_id(cubes.cube_at(cube, cubes_across))
 
 
-def _shared_level(here: Column, there: Column) -> Column:
+def _shared_level(one: Column, other: Column) -> Column:
     """The lowest level at which two cubes lie in one region."""
-    differing_bits = F.length(F.bin(F.greatest(*(here[a].bitwiseXOR(there[a]) for a in _AXES))))
+    differing_bits = F.length(F.bin(F.greatest(*(one[a].bitwiseXOR(other[a]) for a in AXES))))
     return F.greatest(F.ceil((differing_bits - _FIRST_REGION_BITS) / _REGION_STEP_BITS), F.lit(0))
-
-
-def _vector(component: Callable[[str], Column]) -> Column:
-    return F.struct(*(component(axis).alias(axis) for axis in _AXES))
-
-
-def _length(component: Callable[[str], Column]) -> Column:
-    x, y, z = map(component, _AXES)
-    return F.sqrt(x * x + y * y + z * z)

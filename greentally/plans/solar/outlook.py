@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from greentally.operators.batches import spread
 from greentally.plans.solar.projects import (
     CITY_GOAL,
     SIZE_KW,
@@ -138,7 +139,8 @@ def outlook(
     log_growth = F.least(rate * -F.expm1(-fade * ahead) / F.expm1(fade), F.lit(_MAX_LOG_GROWTH))
     added_mw = F.col("projects") * F.expm1(log_growth) * F.col("project_mw")
     totals = (
-        curves.select("*", F.posexplode(drawn).alias("scenario", "draw"))
+        spread(curves, "zip")
+        .select("*", F.posexplode(drawn).alias("scenario", "draw"))
         .withColumn("rate", F.col("pace") * F.exp(F.col("draw")[0] + luck))
         .withColumn("fade", F.greatest(F.col("draw")[1], F.lit(_MIN_FADE)))
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(years_ahead))))

@@ -40,13 +40,11 @@ def current_registrations(entries: DataFrame) -> DataFrame:
 
     Ties go to the least details; a null loses to any value.
     """
-    criteria = [*(-F.unix_date(name) for name in _TERM), *map(F.col, _DETAILS)]
-    preference = F.struct(*(part for value in criteria for part in (value.isNull(), value)))
-    return (
-        entries.groupBy("vin")
-        .agg(
-            F.min_by(F.struct(*_DETAILS, *_TERM), preference).alias("current"),
-            F.min("first_valid_date").alias("first_valid_date"),
-        )
-        .select("vin", "current.*", "first_valid_date")
+    # One struct is both the sort key and the entry: dates are negated so that the latest is least.
+    criteria = [*((-F.unix_date(name)).alias(name) for name in _TERM), *map(F.col, _DETAILS)]
+    current = F.min(F.struct(*(part for value in criteria for part in (value.isNull(), value))))
+    return entries.groupBy("vin").agg(
+        *(current[name].alias(name) for name in _DETAILS),
+        *(F.date_from_unix_date(-current[name]).alias(name) for name in _TERM),
+        F.min("first_valid_date").alias("first_valid_date"),
     )

@@ -15,7 +15,6 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, T
 from greentally.functions.json_text import (
     from_text,
     is_json_document,
-    last_value_wins,
     parse_json,
     parse_records,
     parse_verbatim_records,
@@ -93,7 +92,6 @@ def one_row_per_record(parsed: DataFrame) -> DataFrame:
 def raw_records(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
     """`fields` of every record of the latest pages, as the text that the portal sent."""
     records = one_row_per_record(latest_pages(usable(responses, parse_verbatim_records)))
-    records = records.withColumn("record", last_value_wins(F.col("record")))
     return records.select(*RECORD_KEY, *(verbatim(F.col("record")[f]).alias(f) for f in fields))
 
 
@@ -122,7 +120,7 @@ def typed_values(responses: DataFrame) -> DataFrame:
     pages = latest_pages(usable(responses, parse_verbatim_records))
     records = one_row_per_record(pages.withColumn("types", declared_types()))
     fields = (
-        records.select("*", F.explode(last_value_wins(F.col("record"))).alias("field", "text"))
+        records.select("*", F.explode("record").alias("field", "text"))
         .where(F.col("text").isNotNull())
         .withColumn("text", verbatim(F.col("text")))
         .withColumn("declared_type", F.try_element_at("types", "field"))

@@ -34,6 +34,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, whose true size Spark then plans with.
+
+    Use it in loops. A checkpoint inherits its plan's size estimate, which every join multiplies,
+    until merely computing with that number takes longer than the work.
+    """
+    path = posixpath.join(shared_folder(rows.sparkSession), "greentally-scratch", unique_name())
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def unique_name() -> str:
     """A folder name that no other run takes and that sorts by the time it was made."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"

@@ -2,8 +2,7 @@
 
 import math
 import posixpath
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greentally import storage
-from greentally.session import concurrently
+from greentally.session import concurrently, default_settings
 from greentally.sinks.folders import replacing, set_aside
 from greentally.sinks.merged_table import MergedTable
 from greentally.sources.tables import SCHEMAS, read_table, table_path
@@ -21,8 +20,14 @@ Step = Callable[[DataFrame], DataFrame]
 
 MAX_ROWS_PER_FILE = 500_000
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives on the executors' disks and not their heaps, and a batch saves only its own changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class Pace(NamedTuple):
@@ -85,7 +90,7 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(take)
         )
-        with _state_on_disk(spark):
+        with default_settings(spark, STATE_SETTINGS):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -130,16 +135,3 @@ def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
         .where("is_new")
         .drop("is_new")
     )
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep state in RocksDB, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)

@@ -122,12 +122,12 @@ def test_only_whole_arrays_of_objects_are_records(assert_maps):
 def test_values_stay_as_they_were_sent(assert_maps):
     def value_of_a(value):
         body = F.concat(F.lit('[{"b": "\\"9", "a": '), value, F.lit("}]"))
-        record = json_text.last_value_wins(json_text.parse_verbatim_records(body)[0])
-        return json_text.verbatim(record["a"])
+        return json_text.verbatim(json_text.parse_verbatim_records(body)[0]["a"])
 
     cases = {
         "1.50": "1.50",
         "-1E-7": "-1E-7",
+        "-0": "-0",
         "true": "true",
         "null": None,
         '" 1.50 \\u00e9"': " 1.50 é",

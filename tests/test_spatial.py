@@ -13,8 +13,8 @@ from greentally.plans.chargers.sql import UNSERVED_BUILDING_LOCATIONS
 from tests.comparing import assert_same_rows, run_sql
 
 RADIUS_M = 100
-# With the lower limit, most cubes count as crowded and are opened several levels deep.
-CUBE_LIMITS = [10_000, 3]
+# With the smaller leaves, most cubes count as crowded and are opened several levels deep.
+LEAF_SIZES = [10_000, 3]
 
 
 def scatter(seed: int) -> list[tuple[float, float]]:
@@ -40,8 +40,8 @@ def table(spark, spots):
     return located(spark.createDataFrame(spots, "latitude double, longitude double"))
 
 
-@pytest.mark.parametrize("limit", CUBE_LIMITS)
-def test_nearest_within(spark, limit):
+@pytest.mark.parametrize("leaf_size", LEAF_SIZES)
+def test_nearest_within(spark, leaf_size):
     places, targets = scatter(1), scatter(2)
     expected = [
         (*place, 2 * int((row <= RADIUS_M).sum()), row.min(), targets[row.argmin()][0])
@@ -49,28 +49,28 @@ def test_nearest_within(spark, limit):
         if row.min() <= RADIUS_M
     ]
     named = table(spark, targets).withColumns({"weight": F.lit(2), "name": F.col("latitude")})
-    found = nearest_within(table(spark, places), named, RADIUS_M, limit)
+    found = nearest_within(table(spark, places), named, RADIUS_M, leaf_size)
     rows = found.select("location.*", "weight", F.round("distance_m", 4), "name").collect()
     assert_same_rows(rows, [(*row[:3], round(float(row[3]), 4), row[4]) for row in expected])
 
 
-@pytest.mark.parametrize("limit", CUBE_LIMITS)
-def test_beyond_reach(spark, limit):
+@pytest.mark.parametrize("leaf_size", LEAF_SIZES)
+def test_beyond_reach(spark, leaf_size):
     places, targets = scatter(3), scatter(4)[:210]
     expected = [p for p, row in zip(places, metres(places, targets)) if row.min() > RADIUS_M]
-    found = beyond_reach(table(spark, places), table(spark, targets), RADIUS_M, limit)
+    found = beyond_reach(table(spark, places), table(spark, targets), RADIUS_M, leaf_size)
     assert_same_rows(found.select("location.*").collect(), expected)
 
 
-@pytest.mark.parametrize("limit", CUBE_LIMITS)
-def test_sites(spark, limit):
+@pytest.mark.parametrize("leaf_size", LEAF_SIZES)
+def test_sites(spark, leaf_size):
     spots = scatter(5)
     linked = metres(spots, spots) <= RADIUS_M
     for _ in range(9):
         linked = linked @ linked
     expected = {frozenset(spots[at] for at in np.flatnonzero(row)) for row in linked}
     sites = defaultdict(set)
-    for row in with_site(table(spark, spots), RADIUS_M, limit).collect():
+    for row in with_site(table(spark, spots), RADIUS_M, leaf_size).collect():
         sites[row.site].add(tuple(row.location))
     assert set(map(frozenset, sites.values())) == expected
 
