@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -34,6 +35,16 @@ from greentally.views import (
 
 Job = Callable[..., DataFrame]
 
+
+def _defined_in(*modules: ModuleType) -> tuple[Job, ...]:
+    return tuple(
+        function
+        for module in modules
+        for _, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+    )
+
+
 SUBJECTS: dict[str, tuple[Job, ...]] = {
     "citywide": (
         refresh.refresh_all_indicators,
@@ -55,6 +66,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     "waste": (
         diversion.waste_diversion_rate,
         organics.organics_participation,
+        diversion.home_borough_diversion_rate,
         diversion.waste_stream_shares,
         diversion.district_diversion_rolling,
         diversion.district_diversion_change,
@@ -70,6 +82,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         grades.building_grade_trend,
         grades.building_grade_transitions,
         grades.building_score_conflicts,
+        grades.building_filing_turnover,
         energy_use.building_retrofit_targets,
         energy_use.approx_building_eui_quantiles,
         maps.buildings_within_box,
@@ -77,6 +90,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         maps.building_map_sample,
         export.building_csv_export,
         campuses.building_campus_roots,
+        campuses.campus_energy_use,
         score_model.building_score_estimates,
     ),
     "emissions": (
@@ -88,6 +102,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         emissions_analysis.emissions_tidy_table,
         emissions_analysis.emissions_drilldown,
         emissions_analysis.emissions_trend_projection,
+        emissions_analysis.emissions_total_gaps,
     ),
     "agencies": (
         yearly.lane_miles,
@@ -100,6 +115,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     "vehicles": (
         fuel.vehicle_fuel_shares,
         fuel.vehicle_fuel_conflicts,
+        fuel.vehicle_code_undercount,
         fuel.ev_stock_by_year,
         fuel.newest_ev_registrations,
         register.vehicle_register_merge,
@@ -142,11 +158,8 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         totals.stream_vehicle_fuel_counts,
         totals.stream_solar_by_month,
     ),
-    "views": tuple(
-        view
-        for module in (agencies, air, buildings, chargers, emissions, portal, solar, vehicles, waste)
-        for _, view in inspect.getmembers(module, inspect.isfunction)
-        if view.__module__ == module.__name__
+    "views": _defined_in(
+        agencies, air, buildings, chargers, emissions, portal, solar, vehicles, waste
     ),
 }
 

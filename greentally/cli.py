@@ -41,7 +41,8 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
-        _add_options(subcommands.add_parser(name, help=about.split("\n")[0], description=about), job)
+        command = subcommands.add_parser(name, help=about.splitlines()[0], description=about)
+        _add_options(command, job)
     return parser
 
 

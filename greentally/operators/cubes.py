@@ -72,14 +72,14 @@ def cube_tree(places: DataFrame, reach: Reach, leaf_size: int = LEAF_SIZE) -> Cu
     levels, in_leaves = [], []
     while True:
         points = materialize_table(points.withColumn("id", cube_id(cube_at(at, side), len(levels))))
-        summary = F.struct(
+        cube = F.struct(
             "id",
             F.sum("member.weight").alias("weight"),
             _vector(lambda axis: F.min(at[axis])).alias("low"),
             _vector(lambda axis: F.max(at[axis])).alias("high"),
-        )
+        ).alias("cube")
         is_crowded = ((F.count("*") > leaf_size) & F.lit(side > SLACK_M)).alias("is_crowded")
-        level = materialize_table(points.groupBy("parent", "id").agg(summary.alias("cube"), is_crowded))
+        level = materialize_table(points.groupBy("parent", "id").agg(cube, is_crowded))
         levels.append(level.select("parent", "cube"))
         crowded = level.where("is_crowded").select("id")
         if crowded.isEmpty():
@@ -152,7 +152,7 @@ def _neighbours(here: DataFrame, there: DataFrame, reach: Reach) -> DataFrame:
     corner could be in. So each pair within reach meets exactly once.
     """
     side = _BLOCK_REACHES * reach.chord
-    here, there = here.select(F.col("cube").alias("here")), there.select(F.col("cube").alias("there"))
+    here, there = here.select("cube").toDF("here"), there.select("cube").toDF("there")
     for axis in AXES:
         first = F.col("there.low")[axis] - (reach.chord + reach.top_side + SLACK_M)
         last = F.col("there.high")[axis] + (reach.chord + SLACK_M)

@@ -18,8 +18,8 @@ def estimate_errors(rows: DataFrame, actual: str, estimate: str, baseline: str)
     }
     return rows.agg(
         F.count(errors["error"]).alias("n_rows"),
-        *(F.avg(error).alias(f"mean_{name}") for name, error in errors.items()),
-        *(F.percentile_approx(error, 0.5).alias(f"median_{name}") for name, error in errors.items()),
+        *(F.avg(errors[name]).alias(f"mean_{name}") for name in errors),
+        *(F.percentile_approx(errors[name], 0.5).alias(f"median_{name}") for name in errors),
     )
 
 

@@ -18,7 +18,7 @@ from greentally.operators.joins import join_null_safe
 from greentally.operators.reshape import union_all
 from greentally.session import concurrently
 
-# Sites are joined up in regions of 2**8 cubes across, then in regions 2**4 times as wide, and so on.
+# Sites are joined up in regions of 2**8 cubes across, then in ones 2**4 times as wide, and so on.
 _FIRST_REGION_BITS = 8
 _REGION_STEP_BITS = 4
 

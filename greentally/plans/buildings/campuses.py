@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from greentally.operators.graph import follow_to_roots
 from greentally.operators.joins import join_null_safe
 from greentally.operators.selection import ascending, best_row_per_key, descending
-from greentally.plans.buildings.filings import read_filings
+from greentally.plans.buildings.filings import last_submitted, latest_filings, metered, read_filings
 
 
 def building_campus_roots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +38,23 @@ def building_campus_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     size = F.nullif(F.count("root_id"), F.lit(0)).alias("campus_properties")
     sized = join_null_safe(properties, properties.groupBy("root_id").agg(size), ["root_id"])
     return sized.select("property_id", "root_id", "depth", "campus_properties", "looped")
+
+
+def campus_energy_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each campus's floor area, energy use and intensity in the latest report year.
+
+    A property counts by its last filing that states both figures. The intensity is weighted by
+    floor area, so a small plant room does not outweigh the buildings that it serves.
+    """
+    filings = last_submitted(metered(latest_filings(spark, data_dir)))
+    area, energy = F.sum("gross_floor_area"), F.sum(F.col("site_eui") * F.col("gross_floor_area"))
+    return (
+        filings.join(building_campus_roots(spark, data_dir).where("NOT looped"), "property_id")
+        .groupBy("root_id")
+        .agg(
+            F.count("*").alias("n_properties"),
+            area.alias("floor_area"),
+            energy.alias("energy_use"),
+            (energy / area).alias("site_eui"),
+        )
+    )

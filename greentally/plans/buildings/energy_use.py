@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from greentally.operators.joins import broadcast_if_small
 from greentally.operators.ordered import exact_median
-from greentally.operators.selection import (
-    ascending,
-    best_row_per_key,
-    descending,
-    first_rows_per_key,
+from greentally.operators.selection import first_rows_per_key
+from greentally.plans.buildings.filings import (
+    USE_TYPE,
+    last_submitted,
+    latest_filings,
+    metered,
+    read_filings,
 )
-from greentally.plans.buildings.filings import USE_TYPE, latest_filings, read_filings
 from greentally.storage import materialize
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -25,17 +26,9 @@ def building_retrofit_targets(
     A property counts by its last complete filing of the latest report year. Its excess is what it
     would save at its peers' median intensity, so large buildings rank above small ones.
     """
-    traits = ("site_eui", "gross_floor_area", "district_id", "use_type")
-    complete = (
-        latest_filings(spark, data_dir)
-        .withColumnRenamed(USE_TYPE, "use_type")
-        .dropna(subset=["property_id", "district_id", "use_type"])
-        .where((F.col("site_eui") > 0) & (F.col("gross_floor_area") > 0))
-    )
-    last = best_row_per_key(
-        complete, ["property_id"], descending("submitted_at") + ascending(*traits)
-    )
-    properties = materialize(last.select("property_id", *traits))
+    complete = metered(latest_filings(spark, data_dir)).dropna(subset=["district_id", USE_TYPE])
+    traits = ("site_eui", "gross_floor_area", "district_id", F.col(USE_TYPE).alias("use_type"))
+    properties = materialize(last_submitted(complete).select("property_id", *traits))
     peers = exact_median(properties, ["use_type"], F.col("site_eui"), "peer_median")
     excess = (F.col("site_eui") - F.col("peer_median")) * F.col("gross_floor_area")
     wasteful = (

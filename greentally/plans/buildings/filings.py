@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from greentally.functions.labels import band
 from greentally.functions.numbers import to_number
 from greentally.operators.proximity import located
-from greentally.operators.selection import latest_snapshot
+from greentally.operators.selection import ascending, best_row_per_key, descending, latest_snapshot
 from greentally.sources.tables import read_table
 
 # The score text of a building that the scoring scheme does not cover.
@@ -54,6 +54,18 @@ def grade(score: Column, floors: Mapping[str, float] = GRADE_FLOORS) -> Column:
     return band(score, floors, UNGRADED)
 
 
+def metered(filings: DataFrame) -> DataFrame:
+    """The filings of known properties that state a positive energy intensity and floor area."""
+    is_stated = (F.col("site_eui") > 0) & (F.col("gross_floor_area") > 0)
+    return filings.where(F.col("property_id").isNotNull() & is_stated)
+
+
+def last_submitted(filings: DataFrame) -> DataFrame:
+    """Each property's last filing; of several at one time, the one with the least figures."""
+    ties = ascending("site_eui", "gross_floor_area", "district_id", USE_TYPE)
+    return best_row_per_key(filings, ["property_id"], descending("submitted_at") + ties)
+
+
 def property_locations(filings: DataFrame) -> DataFrame:
     """One `location` per property: of several, the southernmost and then the westernmost."""
     by_property = located(filings).dropna(subset="property_id").groupBy("property_id")

@@ -115,6 +115,31 @@ def building_score_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts.drop("text_last").withColumn("grade_differs", differs)
 
 
+def building_filing_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per report year, the properties that filed, and how many were new, back or leaving.
+
+    Grade shares move when different buildings file, even if no building changes. `leaving` are
+    those that do not file the year after; it is unknown for the newest year.
+    """
+    filings = read_filings(spark, data_dir).select(*PROPERTY_YEAR).dropna()
+    year, timeline = F.col("report_year"), Window.partitionBy("property_id").orderBy("report_year")
+    before, after = F.col("before"), F.col("after")
+    leaving = F.count_if(after.isNull() | (after - 1 > year))
+    turnover = (
+        filings.distinct()
+        .withColumns({"before": F.lag(year).over(timeline), "after": F.lead(year).over(timeline)})
+        .groupBy("report_year")
+        .agg(
+            F.count("*").alias("properties"),
+            F.count_if(before.isNull()).alias("new"),
+            F.count_if(before + 1 < year).alias("returned"),
+            leaving.alias("leaving"),
+        )
+    )
+    is_past = year < greatest_of(filings, "report_year")
+    return turnover.withColumn("leaving", F.when(is_past, F.col("leaving")))
+
+
 def best_filings(
     filings: DataFrame, grade_floors: Mapping[str, float] = GRADE_FLOORS, as_text: bool = False
 ) -> DataFrame:

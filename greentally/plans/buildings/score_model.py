@@ -28,15 +28,14 @@ class ScoreModel:
 
     typical_by_use: DataFrame
     typical_step: float | None
-    curve: list[float]
+    curve: np.ndarray
     median_score: float | None
 
     def estimate(self, filings: DataFrame) -> DataFrame:
         """Add `estimated_score`; without a plausible intensity, it is the median score."""
         stepped = filings.withColumn("step", _intensity_step())
         placed = _with_offset(stepped, self.typical_by_use, self.typical_step)
-        curve = F.from_json(F.lit(str(self.curve)), "array<double>")
-        on_curve = F.get(curve, F.col("offset") + MAX_STEPS_FROM_TYPICAL)
+        on_curve = F.get(F.lit(self.curve), F.col("offset") + MAX_STEPS_FROM_TYPICAL)
         score = F.coalesce(on_curve, F.lit(self.median_score).cast("double"))
         return placed.select(*filings.columns, score.alias("estimated_score"))
 
@@ -71,7 +70,7 @@ def learn_scores(filings: DataFrame) -> ScoreModel:
     placed = _with_offset(histogram, by_use, typical_step).dropna(subset="offset")
     points = sorted(placed.groupBy("offset").agg(_median("score")).collect())
     offsets = range(-MAX_STEPS_FROM_TYPICAL, MAX_STEPS_FROM_TYPICAL + 1)
-    curve = np.interp(offsets, *zip(*points)).tolist() if points else []
+    curve = np.interp(offsets, *zip(*points)) if points else np.empty(0)
     return ScoreModel(by_use, typical_step, curve, median_score)
 
 

@@ -68,6 +68,18 @@ FROM (
     FROM {SCORED_PROPERTY_YEARS} GROUP BY ALL HAVING count(DISTINCT energy_star_score) > 1)
 """
 
+BUILDING_FILING_TURNOVER = """
+WITH filed AS (
+    SELECT list(DISTINCT report_year) AS years FROM building_scores
+    WHERE property_id IS NOT NULL AND report_year IS NOT NULL GROUP BY property_id)
+SELECT report_year, count(*) AS properties,
+    count(*) FILTER (report_year = list_min(years)) AS new,
+    count(*) FILTER (NOT list_contains(years, report_year - 1)) - new AS returned,
+    CASE WHEN report_year < max(report_year) OVER ()
+        THEN count(*) FILTER (NOT list_contains(years, report_year + 1)) END AS leaving
+FROM (SELECT years, unnest(years) AS report_year FROM filed) GROUP BY report_year
+"""
+
 BUILDING_RETROFIT_TARGETS = f"""
 WITH kept AS (
     SELECT *, largest_property_use_type AS use_type FROM building_scores
@@ -122,3 +134,13 @@ ended AS (
 SELECT *, root_id IS NULL AS looped
 FROM (SELECT DISTINCT property_id FROM walk) LEFT JOIN ended USING (property_id)
 """
+
+CAMPUS_ENERGY_USE = f"""
+WITH last AS (
+    SELECT DISTINCT ON (property_id) property_id, gross_floor_area, site_eui AS intensity
+    FROM building_scores WHERE report_year = {LATEST_YEAR} AND site_eui > 0 AND gross_floor_area > 0
+    ORDER BY submitted_at DESC, site_eui, gross_floor_area)
+SELECT root_id, count(*) AS n_properties, sum(gross_floor_area) AS floor_area,
+    sum(intensity * gross_floor_area) AS energy_use, energy_use / floor_area AS site_eui
+FROM last JOIN ({BUILDING_CAMPUS_ROOTS}) USING (property_id) WHERE NOT looped GROUP BY root_id
+"""

@@ -1,12 +1,14 @@
 """Further views of the inventory: a long table, a drill-down and trend lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from greentally.functions.metrics import relative_change
 from greentally.operators.reshape import to_long
 from greentally.plans.emissions.inventory import (
     BASELINE_YEAR,
     LINE_LABELS,
+    TOTAL_LINE,
     change_since,
     citywide,
     read_inventory,
@@ -61,3 +63,29 @@ def emissions_trend_projection(
         F.regr_slope("total", time).alias("slope"),
         F.regr_intercept("total", time).alias(f"projected_{target_year}"),
     )
+
+
+def emissions_total_gaps(
+    spark: SparkSession, data_dir: str, *, tolerance: float = 0.001
+) -> DataFrame:
+    """List the districts and years whose stated total differs from the sum of their sectors.
+
+    The published figures add up the sectors, so a reader who quotes the stated total sees another
+    number. `gap` is the stated total's excess as a fraction of that sum.
+    """
+    inventory = read_inventory(spark, data_dir)
+    keys, years = ["inventory_type", "district_id"], years_of(inventory)
+    is_total = F.col("sectors_sector") == TOTAL_LINE
+
+    def both_totals(name: str) -> Column:
+        stated, summed = (F.sum(F.when(lines, F.col(name))) for lines in (is_total, ~is_total))
+        return F.struct(stated.alias("stated_total"), summed.alias("sector_sum")).alias(name)
+
+    wide = inventory.groupBy(*keys).agg(*map(both_totals, years.values()))
+    stated, summed = F.col("stated_total"), F.col("sector_sum")
+    return (
+        to_long(wide, keys, years, "year", "totals")
+        .select(*keys, "year", "totals.*")
+        .where(F.abs(stated - summed) > tolerance * F.abs(summed))
+        .withColumn("gap", relative_change(stated, summed))
+    )

@@ -63,6 +63,15 @@ FROM {LINES} WHERE inventory_type = 'GPC' AND sectors_sector <> 'Total'
 GROUP BY ROLLUP (sectors_sector, category_label, source_label) HAVING count(*) > 0
 """
 
+EMISSIONS_TOTAL_GAPS = f"""
+SELECT inventory_type, district_id, year,
+    sum(tco2e) FILTER (sectors_sector = 'Total') AS stated_total,
+    sum(tco2e) FILTER (sectors_sector <> 'Total') AS sector_sum,
+    (stated_total - sector_sum) / nullif(sector_sum, 0) AS gap
+FROM {LINES} GROUP BY inventory_type, district_id, year
+HAVING abs(stated_total - sector_sum) > 0.001 * abs(sector_sum)
+"""
+
 EMISSIONS_TREND_PROJECTION = f"""
 WITH points AS (
     SELECT district_id, sectors_sector AS sector, year, sum(tco2e) AS total FROM {LINES}

@@ -100,9 +100,9 @@ def pull_air_tables(
     ).to(StructType.fromDDL(SCHEMAS["air_values"]))
     periods = table("metadata/TimePeriods.json", AIR_PERIOD_FIELDS)
     indicators = _or_fail(parse_records(F.col("body"), AIR_INDICATOR_SCHEMA), "metadata.json")
-    measures = F.flatten(F.array_compact(indicators["Measures"]))
     measures_type = StructType.fromDDL(SCHEMAS["dataset_metadata"])["measures"].dataType
-    entry = document("metadata/metadata.json").select(measures.cast(measures_type).alias("measures"))
+    measures = F.flatten(F.array_compact(indicators["Measures"])).cast(measures_type)
+    entry = document("metadata/metadata.json").select(measures.alias("measures"))
 
     _store_metadata(data_dir, "air_values", "air", entry)
     replace_table(periods, table_path(data_dir, "air_periods"))

@@ -130,19 +130,17 @@ def outlook(
     curves: DataFrame, city: CityCurve, goal: Goal, years_ahead: int, scenarios: int
 ) -> DataFrame:
     """Extend all curves under `scenarios` draws of what is uncertain, and summarise by year."""
-    draws = np.random.default_rng(0).multivariate_normal(
-        [city.level, city.fade], city.covariance, scenarios
-    )
-    drawn = F.from_json(F.lit(str(draws.tolist())), "array<array<double>>")
+    draw = np.random.default_rng(0).multivariate_normal
+    levels, fades = draw([city.level, city.fade], city.covariance, scenarios).T
     rate, fade, ahead = F.col("rate"), F.col("fade"), F.col("ahead")
     luck = _standard_normal(F.xxhash64("zip", "scenario")) * F.col("pace_error")
     log_growth = F.least(rate * -F.expm1(-fade * ahead) / F.expm1(fade), F.lit(_MAX_LOG_GROWTH))
     added_mw = F.col("projects") * F.expm1(log_growth) * F.col("project_mw")
     totals = (
         spread(curves, "zip")
-        .select("*", F.posexplode(drawn).alias("scenario", "draw"))
-        .withColumn("rate", F.col("pace") * F.exp(F.col("draw")[0] + luck))
-        .withColumn("fade", F.greatest(F.col("draw")[1], F.lit(_MIN_FADE)))
+        .select("*", F.posexplode(F.lit(levels)).alias("scenario", "level"))
+        .withColumn("rate", F.col("pace") * F.exp(F.col("level") + luck))
+        .withColumn("fade", F.get(F.lit(np.maximum(fades, _MIN_FADE)), "scenario"))
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(years_ahead))))
         .groupBy("scenario", (ahead + city.last_year).alias("year"))
         .agg(F.sum(F.col("installed_mw") + added_mw).alias("mw"))

@@ -66,6 +66,33 @@ def vehicle_fuel_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vehicle_code_undercount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the fuel counts would change if stray case and spaces in the codes were repaired.
+
+    A misspelt county or fuel hides a vehicle from the published count, and a misspelt VIN counts
+    one twice. Per fuel group, `hidden` and `doubled` lead from that count to the repaired one.
+    """
+    codes = ("vin", "record_type", "county", "fuel_type")
+    registrations = read_registrations(spark, data_dir).where(F.col("vin").isNotNull())
+    repaired = registrations.select(
+        F.struct(*codes).alias("sent"), *(F.upper(F.trim(code)).alias(code) for code in codes)
+    )
+    was_counted = F.col("sent").dropFields("vin") == F.struct(*codes[1:])
+    spellings = F.col("counted_spellings")
+    return (
+        city_vehicles(repaired)
+        .groupBy("fuel_group", "vin")
+        .agg(F.count_distinct(F.when(was_counted, F.col("sent.vin"))).alias("counted_spellings"))
+        .groupBy("fuel_group")
+        .agg(
+            F.sum(spellings).alias("published_count"),
+            F.count_if(spellings == 0).alias("hidden"),
+            F.sum(F.greatest(spellings - 1, F.lit(0))).alias("doubled"),
+            F.count("*").alias("repaired_count"),
+        )
+    )
+
+
 def ev_stock_by_year(spark: SparkSession, data_dir: str, *, first_year: int = 2015) -> DataFrame:
     """Count each county's electric and fossil vehicles that were registered on each 31 December."""
     cutoff = last_complete_year(spark, data_dir, "vehicles", CALENDAR_YEAR)

@@ -22,6 +22,19 @@ SELECT vin, e.n AS electric_rows, f.n AS fossil_rows, e.last AS last_electric, f
 FROM kinds e JOIN kinds f USING (vin) WHERE e.fuel_group = 'ELECTRIC' AND f.fuel_group <> 'ELECTRIC'
 """
 
+VEHICLE_CODE_UNDERCOUNT = f"""
+WITH sent AS MATERIALIZED (FROM {CITY_VEHICLES}),
+repaired AS (
+    WITH vehicles AS (
+        SELECT upper(trim(COLUMNS('^(vin|record_type|county|fuel_type)$'), ' ')) FROM main.vehicles)
+    SELECT fuel_group, count(DISTINCT vin) AS repaired_count FROM {CITY_VEHICLES}
+    WHERE vin IS NOT NULL GROUP BY fuel_group)
+SELECT fuel_group, count(DISTINCT vin) AS published_count,
+    repaired_count - count(DISTINCT upper(trim(vin, ' '))) AS hidden,
+    published_count + hidden - repaired_count AS doubled, repaired_count
+FROM repaired LEFT JOIN sent USING (fuel_group) GROUP BY fuel_group, repaired_count
+"""
+
 EV_STOCK_BY_YEAR = f"""
 WITH years AS (SELECT unnest(generate_series(2015, {cutoff("vehicles", 12)}))::INT AS year)
 SELECT year, county, fuel_group, count(DISTINCT vin) AS vehicle_count,

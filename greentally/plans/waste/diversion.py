@@ -7,6 +7,7 @@ from greentally.functions.periods import FISCAL_YEAR, month_number
 from greentally.operators.ordered import with_rank
 from greentally.operators.quality import Bounds, Rule, check
 from greentally.operators.reshape import to_long
+from greentally.operators.selection import best_row_per_key
 from greentally.plans.waste.tonnage import (
     FIRST_PUBLISHED_YEAR,
     STREAMS,
@@ -108,3 +109,27 @@ def district_diversion_change(
         .withColumn("change", F.col("latest_rate") - F.col("baseline_rate"))
     )
     return with_rank(changes, F.round("change", 9), "change_rank")
+
+
+def home_borough_diversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give boroughs' yearly diversion rates with misspelt and missing borough names repaired.
+
+    Each report counts for the borough that its district names most often. `n_reassigned` says how
+    many reports that moved, and so how far the published rate can be trusted.
+    """
+    totals = materialize(
+        read_reports(spark, data_dir)
+        .groupBy("district_id", "borough", "fy")
+        .agg(F.count("*").alias("n"), *(F.sum(t).alias(t) for t in ("diverted", "collected")))
+    )
+    votes = totals.dropna(subset="borough").groupBy("district_id", F.col("borough").alias("home"))
+    most_named = [F.desc("votes"), F.asc("home")]
+    homes = best_row_per_key(votes.agg(F.sum("n").alias("votes")), ["district_id"], most_named)
+    borough = F.coalesce("home", "borough")
+    moved = F.when(borough.eqNullSafe(F.col("borough")), 0).otherwise(F.col("n"))
+    return (
+        totals.dropna(subset="fy")
+        .join(homes, "district_id", "left")
+        .groupBy("fy", borough.alias("borough"))
+        .agg(diversion_rate().alias("diversion_rate"), F.sum(moved).alias("n_reassigned"))
+    )

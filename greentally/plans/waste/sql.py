@@ -60,6 +60,15 @@ SELECT *, CASE WHEN change IS NOT NULL
 FROM rates
 """
 
+HOME_BOROUGH_DIVERSION_RATE = f"""
+WITH homes AS (
+    SELECT DISTINCT ON (district_id) district_id, borough AS home FROM tonnage
+    WHERE borough IS NOT NULL GROUP BY district_id, borough ORDER BY count(*) DESC, borough)
+SELECT fy, coalesce(home, r.borough) AS borough, {rate()} AS diversion_rate,
+    count(home) FILTER (home IS DISTINCT FROM r.borough) AS n_reassigned
+FROM {REPORTS} r LEFT JOIN homes USING (district_id) WHERE fy IS NOT NULL GROUP BY 1, 2
+"""
+
 DIVERSION_RESTATEMENTS = f"""
 SELECT fy, borough, {rate("on_time")} AS first_rate, {rate()} AS final_rate,
     count(*) FILTER (NOT on_time) AS late_rows,

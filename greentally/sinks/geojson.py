@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from greentally.operators.joins import join_null_safe
-from greentally.storage import materialize
+from greentally.operators.joins import broadcast_if_small, join_null_safe
 
 # More than this is too much for one task to assemble, and for a map client to load.
 MAX_FEATURES = 100_000
@@ -20,20 +19,25 @@ def write_geojson(
 
     The layer, or each tile of it, is a single document in the folder `sheet=0`. One with more than
     `max_features` features is spread evenly over further sheets, so no feature is left out.
+    Features are dealt to sheets by their position, which even identical ones do not share. So that
+    a retried task finds the same positions, `rows` must be materialized or read from files.
     """
     properties = [name for name in rows.columns if name not in ("geometry", *tile_by)]
     feature = F.struct(
         F.lit("Feature").alias("type"), "geometry", F.struct(*properties).alias("properties")
     )
     serial = F.monotonically_increasing_id().alias("serial")
-    features = materialize(rows.select(*tile_by, feature.alias("feature"), serial))
-    documents = (
-        _with_sheet_count(features, tile_by, F.ceil(F.count("*") / max_features))
-        .groupBy(*tile_by, F.pmod(F.xxhash64("serial"), F.col("sheets")).alias("sheet"))
-        .agg(
-            F.lit("FeatureCollection").alias("type"),
-            F.sort_array(F.collect_list("feature")).alias("features"),
-        )
+    features = rows.select(*tile_by, feature.alias("feature"), serial)
+    needed = rows.groupBy(*tile_by).agg(F.ceil(F.count("*") / max_features).alias("sheets"))
+    if tile_by:
+        crowded = broadcast_if_small(needed.where(F.col("sheets") > 1))
+        features = join_null_safe(features, crowded, tile_by, "left").fillna(1, subset="sheets")
+    else:
+        features = features.withColumn("sheets", needed.scalar())
+    sheet = F.pmod(F.xxhash64("serial"), F.col("sheets")).alias("sheet")
+    documents = features.groupBy(*tile_by, sheet).agg(
+        F.lit("FeatureCollection").alias("type"),
+        F.sort_array(F.collect_list("feature")).alias("features"),
     )
     documents.write.partitionBy(*tile_by, "sheet").json(path, ignoreNullFields=False)
 
@@ -51,9 +55,3 @@ def read_geojson(
         .select(*tile_by, "geometry", "properties.*")
         .select(*schema.names)
     )
-
-
-def _with_sheet_count(features: DataFrame, tile_by: Sequence[str], sheets: Column) -> DataFrame:
-    if not tile_by:
-        return features.withColumn("sheets", features.agg(sheets).scalar())
-    return join_null_safe(features, features.groupBy(*tile_by).agg(sheets.alias("sheets")), tile_by)

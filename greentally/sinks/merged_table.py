@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from greentally import storage
 from greentally.sinks.folders import replacing
 
+MAX_DELTAS = 16
+
 
 class _Part(NamedTuple):
     number: str
@@ -31,7 +33,7 @@ class MergedTable:
     spark: SparkSession
     path: str
     combine: Callable[[DataFrame], DataFrame]
-    max_deltas: int = 16
+    max_deltas: int = MAX_DELTAS
 
     def merge(self, changes: DataFrame, batch_id: str | None = None) -> bool:
         """Insert new keys and update known ones; skip, and return False, for a known `batch_id`."""

@@ -4,12 +4,12 @@ Rows must be materialized before they are checked, so that the rows written are
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from greentally import storage
@@ -61,11 +61,11 @@ def publish_if_valid(
     """
     spark = report.sparkSession
     names = ", ".join(output.name for output in outputs)
-    failures = _as_text(report.where(~F.col("passed")))
+    failures = _as_text(report.where(~F.col("passed")).collect())
     if failures:
         log.error("Not publishing %s. Failed checks:%s", names, failures)
         for table in (output for output in outputs if isinstance(output, CsvOutput)):
-            tail = last_rows(table.rows, table.key, ROWS_REPORTED)
+            tail = last_rows(table.rows, table.key, ROWS_REPORTED).collect()
             log.error("Last rows of %s:%s", table.name, _as_text(tail) or " none")
         return False
     out_dir = storage.output_folder(spark, out_dir)
@@ -96,20 +96,24 @@ def publish_valid_groups(
     """
     spark, rows = output.rows.sparkSession, output.rows
     group, *order = output.key
-    verdicts = check(rows, rule, by=[group]).select(group, "passed").take(MAX_GROUP_FOLDERS + 1)
+    verdicts = check(rows, rule, by=[group]).take(MAX_GROUP_FOLDERS + 1)
     if len(verdicts) > MAX_GROUP_FOLDERS:
         raise ValueError(f"{output.name} would need more than {MAX_GROUP_FOLDERS} folders")
-    for name in sorted(set(expected) - {name for name, _ in verdicts}):
+    for name in sorted(set(expected) - {verdict[group] for verdict in verdicts}):
         log.error("Not publishing %s of %s: it has no rows", name, output.name)
-    passing = [name for name, passed in verdicts if passed]
+    passing = [verdict[group] for verdict in verdicts if verdict.passed]
     published = F.col(group).isin(passing)
-    if len(passing) < len(verdicts):
+    failures = _as_text(verdict for verdict in verdicts if not verdict.passed)
+    if failures:
         failing = rows.where(~published)
         tails = first_rows_per_key(failing, [group], descending(*order), ROWS_REPORTED, "position")
-        log.error("Groups of %s that break %s end in:%s", output.name, rule.name, _as_text(tails))
+        log.error("Not publishing part of %s. Failed checks:%s", output.name, failures)
+        log.error("Last rows of those groups:%s", _as_text(tails.collect()))
     if passing:
-        with replacing_partitions(spark, storage.output_path(spark, out_dir, output.name)) as path:
-            write_csv(rows.where(published).orderBy(group, *ascending(*order)), path, [group])
+        path = storage.output_path(spark, out_dir, output.name)
+        with replacing_partitions(spark, path) as staged:
+            write_csv(rows.where(published).orderBy(group, *ascending(*order)), staged, [group])
+        log.info("Published %d groups in %s", len(passing), path)
     return rows.withColumn("published", published)
 
 
@@ -121,18 +125,21 @@ def publish_valid_series(output: CsvOutput, out_dir: str | None) -> None:
     """
     spark, series = output.rows.sparkSession, output.key[0]
     path = storage.output_path(spark, out_dir, output.name)
-    rejected = _as_text(last_rows(output.rows.where("NOT published"), output.key, ROWS_REPORTED))
-    if rejected:
-        log.error("Series of %s that failed their checks end in:%s", output.name, rejected)
-    rows = output.rows.where("published").drop("published")
-    if rows.isEmpty():
+    passed = F.col("published")
+    n_passed, n_failed = output.rows.agg(F.count_if(passed), F.count_if(~passed)).first()
+    if n_failed:
+        tail = _as_text(last_rows(output.rows.where(~passed), output.key, ROWS_REPORTED).collect())
+        log.error("Not publishing %d rows of %s. Failed series:%s", n_failed, output.name, tail)
+    rows = output.rows.where(passed).drop("published")
+    if not n_passed:
         log.error("Not publishing %s: no series passed", output.name)
         return
     if storage.exists(spark, path):
         rows = rows.unionByName(read_csv(spark, path, rows.schema).join(rows, series, "anti"))
     with replacing(spark, path) as staged:
         CsvOutput(output.name, rows, output.key).write(staged)
+    log.info("Published %d rows in %s", n_passed, path)
 
 
-def _as_text(few_rows: DataFrame) -> str:
-    return "".join(f"\n  {row.asDict()}" for row in few_rows.collect())
+def _as_text(rows: Iterable[Row]) -> str:
+    return "".join(f"\n  {row.asDict()}" for row in rows)

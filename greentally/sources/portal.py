@@ -95,5 +95,5 @@ def fetch_document(spark: SparkSession, url: Column, client: Client) -> DataFram
     tries = fetch(spark.range(1, numPartitions=1).select(url.alias("url")), client)
     if tries.where(is_complete()).isEmpty():
         last = tries.orderBy(F.desc("try_no")).first()
-        raise IncompleteExtract(f"{last.url} answered with status {last.status}: {last.body!r:.200}")
+        raise IncompleteExtract(f"{last.url} gave status {last.status}: {last.body!r:.200}")
     return tries.where(is_complete()).select("body")

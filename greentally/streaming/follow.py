@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from greentally import storage
 from greentally.session import concurrently, default_settings
 from greentally.sinks.folders import replacing, set_aside
-from greentally.sinks.merged_table import MergedTable
+from greentally.sinks.merged_table import MAX_DELTAS, MergedTable
 from greentally.sources.tables import SCHEMAS, read_table, table_path
 
 Step = Callable[[DataFrame], DataFrame]
@@ -52,6 +52,7 @@ class StreamJob:
     `changes` turns a batch into rows for `combine`, which reduces them and the stored rows to one
     per key (see `MergedTable`). The stored table is the job's memory, so Spark holds no state
     unless `prepare`, a step on the stream itself, needs some. `rejects` picks rows to set aside.
+    A result that `is_small` is stored whole after each batch.
 
     Spark's checkpoint records the files of each batch and the table records the batches it has
     merged, so a job that is stopped at any point resumes without losing or recounting rows.
@@ -68,9 +69,8 @@ class StreamJob:
     def run(self, spark: SparkSession, data_dir: str, out_dir: str | None, pace: Pace) -> DataFrame:
         """Take in the files that earlier runs on `out_dir` have not, and return the result."""
         folder = storage.output_path(spark, out_dir, self.name)
-        table = MergedTable(spark, posixpath.join(folder, "table"), self.combine)
-        if self.is_small:
-            table = MergedTable(spark, table.path, self.combine, max_deltas=0)
+        max_deltas = 0 if self.is_small else MAX_DELTAS
+        table = MergedTable(spark, posixpath.join(folder, "table"), self.combine, max_deltas)
 
         def take(batch: DataFrame, batch_id: int) -> None:
             steps = [partial(table.merge, self.changes(batch), str(batch_id))]

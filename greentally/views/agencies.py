@@ -28,7 +28,9 @@ def indicator_readings(
     return read_readings(spark, data_dir).where(F.col("id") == indicator_id)
 
 
-def closed_year_readings(spark: SparkSession, data_dir: str, *, first_year: int = 2019) -> DataFrame:
+def closed_year_readings(
+    spark: SparkSession, data_dir: str, *, first_year: int = 2019
+) -> DataFrame:
     """Show the readings from a first fiscal year to the last complete one."""
     return complete_year_readings(spark, data_dir).where(F.col("fiscalyear") >= first_year)
 

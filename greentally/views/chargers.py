@@ -34,7 +34,8 @@ def charger_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each charger's geometry as the map gets it; it is missing if either coordinate is."""
     geometry = point(F.col("latitude"), F.col("longitude"))
     x, y = (geometry["coordinates"][at].alias(name) for at, name in enumerate("xy"))
-    return read_chargers(spark, data_dir).select("station_name", geometry["type"].alias("type"), x, y)
+    kind = geometry["type"].alias("type")
+    return read_chargers(spark, data_dir).select("station_name", kind, x, y)
 
 
 def charger_district_ids(spark: SparkSession, data_dir: str) -> DataFrame:

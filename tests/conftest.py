@@ -13,8 +13,8 @@ from tests.tables import ALL_SCHEMAS, DataFolder
 @pytest.fixture(scope="session")
 def spark():
     """One local session, whose Python workers can import the package as on a cluster."""
-    package_root = str(Path(greentally.__file__).parents[1])
-    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [package_root, os.getenv("PYTHONPATH")]))
+    paths = [str(Path(greentally.__file__).parents[1]), os.getenv("PYTHONPATH")]
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
     # The odd time zone shows up any result that depends on the session's.
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Asia/Kathmandu"}
     session = build_session("local[*]", settings)

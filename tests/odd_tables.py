@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from tests.tables import DataFolder
 
-TEXTS = ["", " ", "a", "A", "a ", "É", "😀", 'say "hi", \\ok', "two\nlines", "cr\rlf\r\n", "#x", "\t"]
+TEXTS = ["", " ", "a", "A", "a ", "É", "😀", 'say "hi", \\ok', "1\n2", "cr\rlf\r\n", "#x", "\t"]
 NUMBERS = ["12", " 7 ", "1e2", "-.5", "+3.", "85", "100", "99", "9", "70.0", "55", "0", "-1"]
 JUNK = ["NA", "", "1,234", "1d", "NaN", "12%", "1e999", "Infinity", "5\n", "\t5", "0x10"]
 TIMES = [datetime(2017, 7, 31, 23, 59), datetime(2017, 8, 1), datetime(2024, 12, 31, 12, 0, 0, 5)]

@@ -86,7 +86,8 @@ def test_score_estimates_beat_the_median_on_the_held_out_year(spark, sample_dir,
 
 
 def test_every_latest_filing_gets_a_score_on_the_scale(spark, any_dir):
-    years = Counter(row.report_year for row in read_table(spark, any_dir, "building_scores").collect())
+    filings = read_table(spark, any_dir, "building_scores").collect()
+    years = Counter(row.report_year for row in filings)
     rows = building_score_estimates(spark, any_dir).collect()
     assert len(rows) == years[max(filter(None, years), default=0)]
     assert all(0 <= row.estimated_score <= 100 for row in rows)
@@ -189,7 +190,8 @@ def test_solar_outlook_recovers_a_known_adoption_curve(spark, data):
 
 def test_solar_outlook_covers_held_out_years(spark, data):
     data.updated("solar_projects", "2025-01-01")
-    (data.root / "solar_projects.parquet").symlink_to(f"{sample_data('sf0.1')}/solar_projects.parquet")
+    table = "solar_projects.parquet"
+    (data.root / table).symlink_to(f"{sample_data('sf0.1')}/{table}")
     actual = min(solar_goal_outlook(spark, data.path).collect()).median_mw
     data.updated("solar_projects", "2021-01-01")
     outlook = sorted(solar_goal_outlook(spark, data.path).collect())

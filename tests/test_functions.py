@@ -145,7 +145,8 @@ def test_long_bodies_are_parsed_whole(apply):
 def test_zipping_keeps_the_last_value_of_a_repeated_key(apply):
     keys = [["a", "b", "a"], ["a"], ["a", None, "b", "c"], None]
     expected = [{"a": 3, "b": 2}, {"a": 1}, {"a": 1, "b": 3, "c": None}, None]
-    assert apply(lambda k: json_text.zip_to_map(k, F.lit([1, 2, 3])), keys, "array<string>") == expected
+    maps = apply(lambda names: json_text.zip_to_map(names, F.lit([1, 2, 3])), keys, "array<string>")
+    assert maps == expected
 
 
 def test_text_is_converted_to_declared_types(assert_maps):

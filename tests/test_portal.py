@@ -48,7 +48,8 @@ class FakePortal:
             journal.write(f"{query}\n")
         if query.startswith("SELECT count(*)"):
             return Reply(200, body=f'[{{"n": "{self.n_rows}"}}]')
-        limit, offset = map(int, re.search(r"ORDER BY :id LIMIT (\d+) OFFSET (\d+)$", query).groups())
+        paging = re.search(r"ORDER BY :id LIMIT (\d+) OFFSET (\d+)$", query)
+        limit, offset = map(int, paging.groups())
         values = [(str(n), "2020-01-02T00:00:00.000", "Kings", "1000") for n in range(self.n_rows)]
         body = json.dumps([dict(zip(TYPES, row)) for row in values[offset : offset + limit]])
         if offset == 2 and self.queries().count(query) <= self.bad_tries:

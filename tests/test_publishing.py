@@ -237,7 +237,8 @@ def test_refresh_goes_on_when_tables_are_missing(spark, data, out_dir, caplog):
     data.updated("tonnage", "2019-06-30")
     data.write("tonnage", [report("2016 / 07")])
     data.write("organics", [{"fiscal_year": 2020}])
-    outcomes = {job: rest for job, *rest in refresh_all_indicators(spark, data.path, out_dir).collect()}
+    rows = refresh_all_indicators(spark, data.path, out_dir).collect()
+    outcomes = {job: outcome for job, *outcome in rows}
     assert outcomes.pop("waste_diversion_rate") == ["published", 1, 1]
     assert outcomes.pop("organics_participation") == ["rejected", 3, 0]
     assert list(outcomes.values()) == [["error", None, None]] * 8

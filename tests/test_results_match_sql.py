@@ -7,7 +7,7 @@ import pytest
 from greentally.catalog import JOBS, SUBJECTS
 from tests.comparing import assert_matches_sql
 
-# Tested in their own modules, against brute force, round trips or held-out data.
+# Tested in their own modules, against brute force, known answers or held-out data.
 WITHOUT_SQL = {
     "approx_building_eui_quantiles",
     "approx_vehicle_counts",

@@ -17,7 +17,7 @@ from greentally.sinks.csv_files import read_csv, write_csv
 from greentally.sinks.folders import replace_table
 from greentally.sinks.geojson import read_geojson, write_geojson
 from greentally.sinks.merged_table import MergedTable
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql
 from tests.tables import csv_rows, geojson_documents
 
 # Includes a byte-order mark and Unicode's line separator.
@@ -47,7 +47,7 @@ def test_export_has_a_sorted_folder_per_year_and_replaces_itself(spark, odd_dir,
 
 
 def test_layer_is_one_feature_collection(spark, out_dir):
-    rows = spark.createDataFrame([("a", 1.5, 2.5), (None, 1.0, None)], "name string, y double, x double")
+    rows = spark.createDataFrame([("a", 1.5, 2.5), (None, 1.0, None)], ["name", "y", "x"])
     write_geojson(rows.select("name", point(F.col("y"), F.col("x")).alias("geometry")), out_dir)
     located = {"type": "Point", "coordinates": [2.5, 1.5]}
     features = [
@@ -105,7 +105,10 @@ def test_a_replaced_table_is_kept(spark, out_dir):
 
 
 def test_merged_table_compacts_and_skips_known_batches(spark, out_dir):
-    table = MergedTable(spark, out_dir, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 2)
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = MergedTable(spark, out_dir, add_up, max_deltas=2)
     assert not table.exists()
     for batch in [1, 2, 2, 3, 4, 1, 5]:
         table.merge(spark.range(batch).withColumn("n", F.lit(1).cast("long")), f"day-{batch}")

@@ -24,7 +24,10 @@ from tests.tables import response
 
 @pytest.mark.parametrize(
     ("job", "sql"),
-    [(solar_projects_upsert, SOLAR_PROJECTS_UPSERT), (vehicle_register_merge, VEHICLE_REGISTER_MERGE)],
+    [
+        (solar_projects_upsert, SOLAR_PROJECTS_UPSERT),
+        (vehicle_register_merge, VEHICLE_REGISTER_MERGE),
+    ],
     ids=["solar", "vehicles"],
 )
 def test_merging_again_in_other_batches_changes_nothing(spark, odd_dir, out_dir, job, sql):
@@ -61,9 +64,11 @@ def test_a_late_registration_only_moves_the_first_date(spark, data, out_dir):
 
 def test_a_batch_of_late_reports_counts_once(spark, data, out_dir):
     report = {"month": "2020 / 01", "borough": "North", "refusetonscollected": 3.0}
-    data.write("tonnage", [report | {"papertonscollected": 1.0, "reported_at": datetime(2020, 7, 31)}])
+    on_time = report | {"papertonscollected": 1.0, "reported_at": datetime(2020, 7, 31)}
+    late = report | {"papertonscollected": 3.0, "reported_at": datetime(2020, 8, 1)}
+    data.write("tonnage", [on_time])
     merge_reports(read_reports(spark, data.path), out_dir, "july")
-    data.write("tonnage", [report | {"papertonscollected": 3.0, "reported_at": datetime(2020, 8, 1)}])
+    data.write("tonnage", [late])
     for _ in range(2):
         totals = merge_reports(read_reports(spark, data.path), out_dir, "august")
         assert restatements(totals).collect() == [(2020, "North", 0.25, 0.4, 1, 6.0)]
@@ -113,7 +118,8 @@ def test_failed_and_cut_off_responses_are_set_aside(spark, data, out_dir, job, d
 
 def test_pages_without_types_are_warned_of_and_stay_text(spark, data, caplog):
     data.write("portal_pages", [response(1, [{"b": "1", "a": "2"}])])
-    assert {row.text_value for row in portal_typed_records(spark, data.path).collect()} == {"1", "2"}
+    values = portal_typed_records(spark, data.path).collect()
+    assert {row.text_value for row in values} == {"1", "2"}
     assert "1 responses declare no types" in caplog.text
     table = dataset_as_declared(spark, data.path, dataset="solar_projects")
     assert table.dtypes[3:] == [("a", "string"), ("b", "string")]
