@@ -54,6 +54,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         areas.zip_electrification,
     ),
     "portal": (
+        pull.pull_all_tables,
         pull.pull_table,
         pull.pull_air_tables,
         records.portal_typed_records,

@@ -39,14 +39,13 @@ def numbered_copies(
 ) -> DataFrame:
     """Repeat each row `count` times, with the copies numbered from 0 in the column `name`.
 
-    Blocks of copies are dealt out to tasks first, so one huge count does not land on one task.
+    A row's first block of copies is made where the row is. Further blocks are dealt out to all
+    tasks, so one huge count does not land on one of them.
     """
-    last, start = F.col("_last"), F.col("_start")
-    blocks = (
-        rows.where(count > 0)
-        .withColumn("_last", count - 1)
-        .withColumn("_start", F.explode(F.sequence(F.lit(0), last, F.lit(block_rows))))
-    )
-    numbers = F.sequence(start, start + F.least(last - start, F.lit(block_rows - 1)))
-    copies = spread(blocks, *blocks.columns).withColumn(name, F.explode(numbers))
-    return copies.drop("_last", "_start")
+    last, start, block = count - 1, F.col("_start"), F.lit(block_rows)
+    first_blocks = rows.where(count > 0).withColumn("_start", F.lit(0))
+    further_starts = F.explode(F.sequence(block, last, block))
+    further_blocks = rows.where(count > block).withColumn("_start", further_starts)
+    blocks = first_blocks.unionByName(spread(further_blocks, *further_blocks.columns))
+    numbers = F.sequence(start, start + F.least(last - start, block - 1))
+    return blocks.withColumn(name, F.explode(numbers)).drop("_start")

@@ -17,6 +17,7 @@ from greentally.operators.graph import connected_groups, relabel
 from greentally.operators.joins import join_null_safe
 from greentally.operators.reshape import union_all
 from greentally.session import concurrently
+from greentally.storage import materialize
 
 # Sites are joined up in regions of 2**8 cubes across, then in ones 2**4 times as wide, and so on.
 _FIRST_REGION_BITS = 8
@@ -67,7 +68,7 @@ def beyond_reach(
     places: DataFrame, targets: DataFrame, radius_m: float, leaf_size: int = LEAF_SIZE
 ) -> DataFrame:
     """The `places` that have no target within `radius_m`. Both have distinct `location`s."""
-    reach = Reach(radius_m)
+    reach, places = Reach(radius_m), materialize(places)
 
     def settle_covered_cubes(pairs: DataFrame) -> DataFrame:
         covered = pairs.where(_all_within(reach)).select("here").distinct()
@@ -89,7 +90,7 @@ def with_site(places: DataFrame, radius_m: float, leaf_size: int = LEAF_SIZE) ->
     Any two locations in one of the largest cubes are within reach of each other, so it is enough
     to find one link between two such cubes, and to connect the cubes.
     """
-    reach = Reach(radius_m)
+    reach, places = Reach(radius_m), materialize(places)
     source, target = F.col("source"), F.col("target")
     links = _linked_cubes(cubes.cube_tree(_unweighted(places), reach, leaf_size), reach)
     edges = links.withColumn("level", _shared_level(source, target)).select(

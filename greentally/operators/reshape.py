@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -44,6 +44,12 @@ def to_long(
     return rows.select(*keys, F.inline(F.array(*pairs)))
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few Python rows as a table. Unlike `createDataFrame`, reading it starts no Python task."""
+    structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    return spark.tvf.inline(structs.cast(f"array<struct<{schema}>>"))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables that have the same columns."""
     return reduce(DataFrame.unionByName, parts)

@@ -7,6 +7,7 @@ from greentally.operators.graph import follow_to_roots
 from greentally.operators.joins import join_null_safe
 from greentally.operators.selection import ascending, best_row_per_key, descending
 from greentally.plans.buildings.filings import last_submitted, latest_filings, metered, read_filings
+from greentally.storage import materialize
 
 
 def building_campus_roots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,7 @@ def building_campus_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     chains = follow_to_roots(links).withColumn("looped", F.col("root").isNull())
 
     on_top = F.col("looped").isNull()
-    properties = (
+    properties = materialize(
         filings.select("node")
         .dropna()
         .distinct()

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from greentally.operators.reshape import literal_rows
 from greentally.plans.agencies.yearly import fleet_size, lane_miles, parking_spaces
 from greentally.plans.air.latest import air_quality_latest
 from greentally.plans.buildings.grades import building_score_points
@@ -57,9 +58,7 @@ def refresh_all_indicators(
         for job in INDICATOR_JOBS
     }
     outcomes = concurrently(spark, [partial(_outcome, name, run) for name, run in runs.items()])
-    rows = F.array(*(F.struct(*map(F.lit, outcome)) for outcome in outcomes))
-    schema = "array<struct<job: string, status: string, n_rows: bigint, n_published: bigint>>"
-    return spark.tvf.inline(rows.cast(schema))
+    return literal_rows(spark, outcomes, "job string, status string, n_rows long, n_published long")
 
 
 def _outcome(name: str, run: Callable[[], DataFrame]) -> tuple[str, str, int | None, int | None]:

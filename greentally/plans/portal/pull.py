@@ -4,16 +4,19 @@ A table is replaced only when all of it has arrived. The portal's token, if one
 Spark setting `spark.greentally.portal.token`.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from greentally.functions.json_text import json_integer, json_string, parse_records
-from greentally.operators.reshape import union_all
+from greentally.operators.reshape import literal_rows, union_all
 from greentally.plans.air.values import POLLUTANTS
 from greentally.plans.portal.records import AIR_FIELDS
+from greentally.plans.waste.organics import LARGE_BUILDINGS, SCHOOLS, SMALL_BUILDINGS
 from greentally.sinks.folders import replace_table
 from greentally.sources.json_documents import DocumentFields, parse_table_document
 from greentally.sources.portal import (
@@ -27,8 +30,26 @@ from greentally.sources.tables import SCHEMAS, read_table, table_path
 from greentally.sources.web import Client
 from greentally.storage import exists
 
+log = logging.getLogger(__name__)
+
 TOKEN_SETTING = "spark.greentally.portal.token"
 
+# The portal that has each raw table, and the table's id there.
+PORTAL_TABLES = {
+    "agency_indicators": ("city", "rbed-zzin"),
+    "building_scores": ("city", "5zyy-y8am"),
+    "chargers": ("city", "fc53-9hrv"),
+    "ghg_inventory": ("city", "wq7q-htne"),
+    "organics": ("city", "tiyn-ajjm"),
+    "solar_projects": ("state", "wgsj-jt5f"),
+    "tonnage": ("city", "ebb7-mvp5"),
+    "vehicles": ("state", "w4pv-hbkt"),
+}
+# The tables with a column that has another name on the portal.
+RENAMING_SELECTS = {
+    "organics": f"fiscal_year, {SMALL_BUILDINGS}, {LARGE_BUILDINGS}, {SCHOOLS} AS number_of_schools"
+}
+
 AIR_INDICATOR_IDS = tuple(indicator_id for indicator_id, _ in POLLUTANTS.values())
 # The keys of the air documents that list the periods and the measures.
 AIR_PERIOD_FIELDS = {
@@ -41,6 +62,43 @@ AIR_INDICATOR_SCHEMA = (
 )
 
 
+def pull_all_tables(
+    spark: SparkSession,
+    data_dir: str,
+    client: Client | None = None,
+    *,
+    city_url: str,
+    state_url: str,
+    air_url: str,
+) -> DataFrame:
+    """Fetch every raw table, and return each one's row count.
+
+    A table that cannot be fetched keeps its earlier rows, has no count, and does not stop the
+    others. Tables take turns, because they share the fetch log and the portals' rate limits.
+    """
+    urls = {"city": city_url, "state": state_url}
+    pulls = {
+        dataset: partial(
+            pull_table,
+            dataset=dataset,
+            portal_url=urls[collection],
+            table_id=table_id,
+            collection=collection,
+            select=RENAMING_SELECTS.get(dataset, "*"),
+        )
+        for dataset, (collection, table_id) in PORTAL_TABLES.items()
+    } | {"air_values": partial(pull_air_tables, base_url=air_url)}
+
+    def attempt(dataset: str, pull: Callable[..., DataFrame]) -> tuple[str, int | None]:
+        try:
+            return dataset, pull(spark, data_dir, client).count()
+        except Exception:
+            log.exception("%s could not be fetched", dataset)
+            return dataset, None
+
+    return literal_rows(spark, map(attempt, pulls, pulls.values()), "dataset string, n_rows long")
+
+
 def pull_table(
     spark: SparkSession,
     data_dir: str,
@@ -130,4 +188,4 @@ def _store_metadata(data_dir: str, dataset: str, collection: str, entry: DataFra
     if exists(spark, path):
         others = read_table(spark, data_dir, "dataset_metadata").where(F.col("dataset") != dataset)
         rows = others.unionByName(rows)
-    replace_table(rows.coalesce(1), path)
+    replace_table(rows, path)

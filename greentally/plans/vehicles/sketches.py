@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greentally.plans.vehicles.registrations import read_registrations, road_vehicles
+from greentally.session import default_settings
 from greentally.sinks.folders import replace_table
 from greentally.storage import output_path
 
@@ -11,6 +12,8 @@ from greentally.storage import output_path
 SKETCH_BITS = 13
 
 _GROUP = ("fuel_type", "zip")
+# Spark would sort a task's rows beyond 128 groups. This many sketches take at most 128 MB.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384"}
 
 
 def approx_vehicle_counts(
@@ -18,7 +21,9 @@ def approx_vehicle_counts(
 ) -> DataFrame:
     """Store a sketch of the vehicles per fuel and zip, and estimate counts from those alone."""
     sketches = vehicle_sketches(read_registrations(spark, data_dir))
-    return roll_up(replace_table(sketches, output_path(spark, out_dir, "vehicle_sketches")))
+    with default_settings(spark, _SKETCHES_IN_MEMORY):
+        stored = replace_table(sketches, output_path(spark, out_dir, "vehicle_sketches"))
+    return roll_up(stored)
 
 
 def vehicle_sketches(registrations: DataFrame) -> DataFrame:

@@ -1,13 +1,12 @@
 """Finding the tonnage reports that are broken, missing or implausible."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from greentally.functions.metrics import zero_filled_sum
 from greentally.functions.periods import month_number, to_month
 from greentally.operators.batches import numbered_copies
 from greentally.operators.quality import Bounds
-from greentally.operators.reshape import union_all
 from greentally.operators.selection import greatest_of
 from greentally.plans.waste.tonnage import STREAMS, district_reports, monthly_refuse
 from greentally.sinks.folders import replace_table
@@ -31,16 +30,17 @@ def tonnage_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def with_verdict(tonnage: DataFrame) -> DataFrame:
     """Add `verdict`: the row's first defect, else `repeat` for surplus copies, else `clean`."""
-    defective = tonnage.withColumn("verdict", _defect()).dropna(subset="verdict")
-    distinct = tonnage.where(_defect().isNull()).groupBy(*tonnage.columns).count()
-    surplus = numbered_copies(distinct, F.col("count") - 1, "copy")
-    return union_all(
-        [
-            defective,
-            distinct.select(*tonnage.columns, F.lit("clean").alias("verdict")),
-            surplus.select(*tonnage.columns, F.lit("repeat").alias("verdict")),
-        ]
+    verdict = (
+        F.when(to_month(F.col("month")).isNull(), "bad_month")
+        .when(F.col("borough").isNull() | F.col("district_id").isNull(), "no_place")
+        .when(F.coalesce(*STREAMS).isNull(), "no_tons")
+        .when(F.least(*STREAMS) < 0, "negative_tons")
+        .when(F.col("copy") > 0, "repeat")
+        .otherwise("clean")
     )
+    # Counting copies and making them again numbers them without sending them all to one task.
+    copies = numbered_copies(tonnage.groupBy(*tonnage.columns).count(), F.col("count"), "copy")
+    return copies.select(*tonnage.columns, verdict.alias("verdict"))
 
 
 def tonnage_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +75,3 @@ def tonnage_outliers(
         .withColumn("ratio", F.try_divide("tons", "median_tons"))
         .where((F.col("median_tons") > 0) & ~F.round("ratio", 9).between(*usual_ratio))
     )
-
-
-def _defect() -> Column:
-    return (
-        F.when(to_month(F.col("month")).isNull(), "bad_month")
-        .when(F.col("borough").isNull() | F.col("district_id").isNull(), "no_place")
-        .when(F.coalesce(*STREAMS).isNull(), "no_tons")
-        .when(F.least(*STREAMS) < 0, "negative_tons")
-    )

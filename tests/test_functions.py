@@ -1,6 +1,7 @@
 """Column expressions on the values where the obvious Spark call gives another answer."""
 
 import json
+import random
 from datetime import date, datetime
 
 import pandas as pd
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, IntegerType
 
 from greentally.functions import geo, json_text, labels, metrics, numbers, periods
+from greentally.sources.json_documents import parse_table_document
 
 
 @pytest.fixture
@@ -119,6 +121,50 @@ def test_only_whole_arrays_of_objects_are_records(assert_maps):
     assert_maps(lambda body: F.array_size(json_text.parse_records(body, "struct<>")), cases)
 
 
+def damaged_copies(text: str, n_edits: int) -> list[str]:
+    """Every truncation of `text`, and copies with one character changed, made up for the test."""
+    chance = random.Random(len(text))
+    edits = [
+        text[:at] + chance.choice(["", *'{}[]",:\\ 0.e-n']) + text[at + chance.randrange(2) :]
+        for at in chance.choices(range(len(text) + 1), k=n_edits)
+    ]
+    return [text[:end] for end in range(len(text) + 1)] + edits
+
+
+def python_reading(text: str):
+    try:
+        return json.loads(text, parse_float=str, parse_int=str)
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize(
+    "document",
+    ['[{"a": "1.0", "b": -2.50e1}, {"b": "x\\"},{", "c": null}, {}]', '{"a": [1, 20], "b": ["x"]}'],
+)
+def test_damaged_bodies_are_read_as_python_reads_them(apply, document):
+    def readings(text):
+        records = json_text.parse_verbatim_records(text)
+        table = parse_table_document(text, {"a": ("a", json_text.json_integer)})
+        return F.struct(
+            json_text.is_json_document(text),
+            F.transform(records, lambda record: json_text.verbatim(record["b"])),
+            F.array_size(json_text.parse_records(text, "struct<>")),
+            F.array_size(table),
+        )
+
+    texts = damaged_copies(document, n_edits=3000)
+    for text, found in zip(texts, apply(readings, texts)):
+        value = python_reading(text)
+        if isinstance(value, list) and all(isinstance(item, dict) for item in value):
+            expected = (True, [record.get("b") for record in value], len(value), len(value))
+        elif isinstance(value, dict) and all(isinstance(item, list) for item in value.values()):
+            expected = (True, None, None, max(map(len, value.values()), default=0))
+        else:
+            expected = (isinstance(value, list | dict), None, None, None)
+        assert tuple(found) == expected, text
+
+
 def test_values_stay_as_they_were_sent(assert_maps):
     def value_of_a(value):
         body = F.concat(F.lit('[{"b": "\\"9", "a": '), value, F.lit("}]"))

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from greentally.catalog import JOBS
+from greentally.operators.joins import join_null_safe
 from tests.comparing import plan_of
 
 
@@ -58,3 +60,19 @@ def test_the_newest_registrations_are_not_found_by_a_full_sort(spark, sample_dir
 def test_a_viewport_needs_no_shuffle(spark, sample_dir):
     plan = plan_of(JOBS["buildings_within_box"](spark, sample_dir))
     assert "Exchange" not in plan and "GreaterThanOrEqual(latitude" in plan
+
+
+def test_a_hot_key_is_split_when_totals_are_joined_back(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        }
+    )
+    key = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id"))
+    rows = spark.range(200_000, numPartitions=8).withColumn("key", key)
+    joined = join_null_safe(rows, rows.groupBy("key").count(), ["key"])
+    summary = joined.agg(F.sum("id"), F.max("count"))
+    assert summary.collect()[0][1] == 133_334
+    assert "skew=true" in plan_of(summary)

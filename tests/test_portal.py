@@ -11,7 +11,7 @@ import pytest
 
 from greentally.plans.air.latest import air_quality_latest
 from greentally.plans.portal.audit import portal_refetch_list
-from greentally.plans.portal.pull import pull_air_tables, pull_table
+from greentally.plans.portal.pull import PORTAL_TABLES, pull_air_tables, pull_all_tables, pull_table
 from greentally.plans.portal.records import portal_typed_records
 from greentally.plans.solar.capacity import solar_by_year
 from greentally.sources.portal import Extract, IncompleteExtract, fetch_pages, read_portal_table
@@ -35,13 +35,16 @@ class FakePortal:
     """Serves `n_rows` projects. The page at offset 2 is cut off for its first `bad_tries`."""
 
     journal: Path
+    table_id: str = "abcd-1234"
     n_rows: int = 5
     bad_tries: int = 0
 
     def __call__(self, url, headers, timeout_s):
         if headers.get(TOKEN_HEADER) != TOKEN:
             return Reply(403, body="no token")
-        if url == f"{PORTAL_URL}/api/views/metadata/v1/abcd-1234":
+        if self.table_id not in url:
+            return Reply(404)
+        if url == f"{PORTAL_URL}/api/views/metadata/v1/{self.table_id}":
             return Reply(200, body='{"dataUpdatedAt": "2021-02-03T04:05:06+0000"}')
         query = parse_qs(urlsplit(url).query)["$query"][0]
         with self.journal.open("a") as journal:
@@ -119,6 +122,14 @@ def test_an_incomplete_pull_keeps_the_table_and_logs_what_is_missing(spark, data
     assert due == [(2, "solar_projects", 1, 2, 200, "bad_body")]
 
 
+def test_one_table_is_pulled_although_the_others_fail(spark, data, portal):
+    portal.table_id = PORTAL_TABLES["solar_projects"][1]
+    client = Client(TOKEN, connections=1, tries=1, get=portal)
+    urls = dict.fromkeys(["city_url", "state_url", "air_url"], PORTAL_URL)
+    counts = dict(pull_all_tables(spark, data.path, client, **urls).collect())
+    assert counts == dict.fromkeys([*PORTAL_TABLES, "air_values"]) | {"solar_projects": 5}
+
+
 def test_air_documents_feed_their_job(spark, data, tmp_path):
     by_column = {"MeasureID": [1425], "GeoType": ["CD"], "GeoID": [101], "TimePeriodID": [4]}
     measure = {"MeasureID": 1425, "MeasureName": "Dust", "DisplayType": "ppb", "Other": 1}

@@ -16,6 +16,7 @@ WITHOUT_SQL = {
     "charger_siting_centers",
     "dataset_as_declared",
     "pull_air_tables",
+    "pull_all_tables",
     "pull_table",
     "refuse_forecast",
     "solar_goal_outlook",

@@ -52,6 +52,14 @@ def test_vehicles_are_remembered_between_runs(spark, data, out_dir):
     assert [register("a", "a", "b"), register("b", "c"), register("a")] == [2, 3, 3]
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, odd_dir, out_dir):
+    before = spark.conf.getAll
+    stream_vehicle_fuel_counts(spark, odd_dir, out_dir)
+    first_batch = Path(out_dir, "stream_vehicle_fuel_counts", "checkpoint", "offsets", "0")
+    assert "RocksDB" in first_batch.read_text()
+    assert spark.conf.getAll == before
+
+
 def test_a_single_file_is_taken_in_several_batches(spark, sample_dir, out_dir):
     stream_diversion_rate(spark, sample_dir, out_dir, pace=Pace(batches=4))
     again = stream_diversion_rate(spark, sample_dir, out_dir)
