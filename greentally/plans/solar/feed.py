@@ -24,7 +24,7 @@ from greentally.sinks.folders import replace_table, set_aside
 from greentally.sinks.merged_table import MergedTable
 from greentally.sinks.publish import CsvOutput, publish_table
 from greentally.sources.responses import typed_records, unusable
-from greentally.storage import materialize, output_path
+from greentally.storage import materialize, output_folder, output_path
 
 PROJECT_SCHEMA = (
     StructType()
@@ -64,11 +64,10 @@ def solar_projects_upsert(
     `data_dir` may hold the whole fetch log or only new responses. A stale or repeated record
     changes nothing, so a stopped run is simply started over. Records without an id are set aside.
     """
-    folder = output_path(spark, out_dir, "current_solar_projects")
-    records = materialize(_all_records(spark, data_dir))
+    out_dir = output_folder(spark, out_dir)
+    records, table = materialize(_all_records(spark, data_dir)), stored_projects(spark, out_dir)
     has_id = F.col("project_id").isNotNull()
-    set_aside(records.where(~has_id), posixpath.join(folder, "rejected"))
-    table = MergedTable(spark, posixpath.join(folder, "table"), current_projects)
+    set_aside(records.where(~has_id), output_path(spark, out_dir, "solar_projects/rejected"))
     for batch in arrival_batches(records.where(has_id), "response_id", batches):
         table.merge(batch.select(*PROJECT_SCHEMA.names, "response_id", "record_no"))
     return table.read().drop("record_no")
@@ -103,6 +102,11 @@ def portal_solar_refresh(
     return publish_table(output, [in_range("total_installed_mw", bounds)], out_dir)
 
 
+def stored_projects(spark: SparkSession, out_dir: str) -> MergedTable:
+    """The table of current projects in `out_dir`, to read without merging anything."""
+    return MergedTable(spark, output_path(spark, out_dir, "solar_projects/table"), current_projects)
+
+
 def current_projects(records: DataFrame) -> DataFrame:
     """Each project's most recently updated record; among equals, the one that arrived last."""
     newest_first = descending("updated_at", "response_id", "record_no")

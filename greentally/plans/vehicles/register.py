@@ -1,7 +1,5 @@
 """A stored register with each vehicle's current registration."""
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from greentally.operators.batches import arrival_batches
 from greentally.plans.vehicles.registrations import read_registrations
 from greentally.sinks.folders import set_aside
 from greentally.sinks.merged_table import MergedTable
-from greentally.storage import output_path
+from greentally.storage import output_folder, output_path
 
 _DETAILS = ("record_type", "county", "zip", "fuel_type")
 _TERM = ("reg_valid_date", "reg_expiration_date")
@@ -23,10 +21,10 @@ def vehicle_register_merge(
     `data_dir` may hold the full history or only new arrivals. Merging rows again, or late, changes
     nothing, so a stopped run is simply started over. Rows without a VIN are set aside.
     """
-    folder = output_path(spark, out_dir, "vehicle_register")
-    registrations = read_registrations(spark, data_dir)
-    set_aside(registrations.where(F.col("vin").isNull()), posixpath.join(folder, "rejected"))
-    register = MergedTable(spark, posixpath.join(folder, "table"), current_registrations)
+    out_dir = output_folder(spark, out_dir)
+    registrations, register = read_registrations(spark, data_dir), stored_register(spark, out_dir)
+    nameless = registrations.where(F.col("vin").isNull())
+    set_aside(nameless, output_path(spark, out_dir, "vehicle_register/rejected"))
     entries = registrations.where(F.col("vin").isNotNull()).select(
         "vin", *_DETAILS, *_TERM, F.col("reg_valid_date").alias("first_valid_date")
     )
@@ -35,6 +33,12 @@ def vehicle_register_merge(
     return register.read()
 
 
+def stored_register(spark: SparkSession, out_dir: str) -> MergedTable:
+    """The register in `out_dir`, to read without merging anything."""
+    path = output_path(spark, out_dir, "vehicle_register/table")
+    return MergedTable(spark, path, current_registrations)
+
+
 def current_registrations(entries: DataFrame) -> DataFrame:
     """Per VIN, the entry with the latest term and the earliest `first_valid_date` of all.
 

@@ -10,44 +10,50 @@ from pyspark.sql import DataFrame, SparkSession
 from greentally import storage
 from greentally.sinks.folders import replacing
 
-MAX_DELTAS = 16
+FAN_IN = 4
 
 
 class _Part(NamedTuple):
-    number: str
-    kind: str
+    """A folder with the combined rows of batches `first` to `last`; the last had `batch_id`."""
+
+    first: int
+    last: int
     batch_id: str
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """Upserts on plain Parquet, at a cost that follows the batch and not the table.
+    """Upserts on plain Parquet, without rewriting the table for every batch.
 
     `combine` reduces any rows to one per key, with the same columns, and must not care how they
-    were batched. A batch is stored as a `delta` folder and combined with the rest on reading.
-    After `max_deltas` of them, the next merge writes a full `snapshot` instead; with 0, every
-    merge does, which suits small results. Folders appear by rename, so a merge that stops midway
-    leaves the table as it was. There must be one writer at a time.
+    were batched. A batch gets its own folder and is combined with the others on reading. Every 4th
+    batch takes in the three before it, every 16th the fifteen before it, and so on, so that there
+    are few folders to read and a row is rewritten only a few times. A table that `is_small` is
+    written whole each time.
+
+    Folders appear by rename, so a merge that stops midway leaves the table as it was. There must
+    be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     combine: Callable[[DataFrame], DataFrame]
-    max_deltas: int = MAX_DELTAS
+    is_small: bool = False
 
     def merge(self, changes: DataFrame, batch_id: str | None = None) -> bool:
         """Insert new keys and update known ones; skip, and return False, for a known `batch_id`."""
         parts = self._parts()
         if any(part.batch_id == batch_id for part in parts):
             return False
-        live = _since_last_snapshot(parts)
-        kind = "delta" if 0 < len(live) <= self.max_deltas else "snapshot"
-        if live and kind == "snapshot":
-            stored = self.spark.read.schema(changes.schema).parquet(*map(self._folder, live))
+        last = parts[-1].last + 1 if parts else 1
+        span = last if self.is_small else _largest_power_dividing(last, FAN_IN)
+        taken_in = [part for part in _current(parts) if part.last > last - span]
+        if taken_in:
+            stored = self.spark.read.schema(changes.schema).parquet(*map(self._folder, taken_in))
             changes = stored.unionByName(changes)
-        number = int(parts[-1].number) + 1 if parts else 0
-        part = _Part(f"{number:010d}", kind, batch_id or storage.unique_name())
-        with replacing(self.spark, self._folder(part)) as staged:
+        first = min((part.first for part in taken_in), default=last)
+        new = _Part(first, last, batch_id or storage.unique_name())
+        with replacing(self.spark, self._folder(new)) as staged:
             self.combine(changes).write.parquet(staged)
         return True
 
@@ -57,20 +63,32 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
-        live = _since_last_snapshot(self._parts())
-        if not live:
+        folders = [self._folder(part) for part in _current(self._parts())]
+        if not folders:
             raise FileNotFoundError(f"Nothing has been merged into {self.path}")
-        rows = self.spark.read.parquet(*map(self._folder, live))
-        return rows if len(live) == 1 else self.combine(rows)
+        rows = self.spark.read.parquet(*folders)
+        return rows if len(folders) == 1 else self.combine(rows)
 
     def _parts(self) -> list[_Part]:
-        names = storage.subfolders(self.spark, self.path)
-        return [_Part(*name.split("-", 2)) for name in names if name[0].isdigit()]
+        names = [name for name in storage.subfolders(self.spark, self.path) if name[0].isdigit()]
+        fields = (name.split("-", 2) for name in names)
+        return [_Part(int(first), int(last), batch_id) for last, first, batch_id in fields]
 
     def _folder(self, part: _Part) -> str:
-        return posixpath.join(self.path, "-".join(part))
+        return posixpath.join(self.path, f"{part.last:010d}-{part.first:010d}-{part.batch_id}")
+
+
+def _current(parts: list[_Part]) -> list[_Part]:
+    """The parts that no later part has taken in, newest first."""
+    current = []
+    for part in reversed(parts):
+        if not current or part.last < current[-1].first:
+            current.append(part)
+    return current
 
 
-def _since_last_snapshot(parts: list[_Part]) -> list[_Part]:
-    snapshots = [index for index, part in enumerate(parts) if part.kind == "snapshot"]
-    return parts[max(snapshots, default=0) :]
+def _largest_power_dividing(number: int, base: int) -> int:
+    power = 1
+    while number % (power * base) == 0:
+        power *= base
+    return power

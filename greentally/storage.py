@@ -81,6 +81,12 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def count_entries(spark: SparkSession, path: str) -> int:
+    """The number of files and folders directly under `path`, without those that Spark ignores."""
+    file_system, pattern = _locate(spark, posixpath.join(path, "[!_.]*"))
+    return len(file_system.globStatus(pattern))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename `source` to `target`, which must be free."""
     file_system, old = _locate(spark, source)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from greentally import storage
 from greentally.session import concurrently, default_settings
 from greentally.sinks.folders import replacing, set_aside
-from greentally.sinks.merged_table import MAX_DELTAS, MergedTable
+from greentally.sinks.merged_table import MergedTable
 from greentally.sources.tables import SCHEMAS, read_table, table_path
 
 Step = Callable[[DataFrame], DataFrame]
@@ -69,8 +69,7 @@ class StreamJob:
     def run(self, spark: SparkSession, data_dir: str, out_dir: str | None, pace: Pace) -> DataFrame:
         """Take in the files that earlier runs on `out_dir` have not, and return the result."""
         folder = storage.output_path(spark, out_dir, self.name)
-        max_deltas = 0 if self.is_small else MAX_DELTAS
-        table = MergedTable(spark, posixpath.join(folder, "table"), self.combine, max_deltas)
+        table = MergedTable(spark, posixpath.join(folder, "table"), self.combine, self.is_small)
 
         def take(batch: DataFrame, batch_id: int) -> None:
             steps = [partial(table.merge, self.changes(batch), str(batch_id))]
@@ -116,7 +115,7 @@ def arrivals(spark: SparkSession, data_dir: str, name: str, folder: str, pace: P
             size = min(math.ceil(history.count() / pace.batches), MAX_ROWS_PER_FILE)
             with replacing(spark, path) as staged:
                 history.write.option("maxRecordsPerFile", size).parquet(staged)
-    files = len(spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
+    files = storage.count_entries(spark, path)
     per_batch = min(math.ceil(files / pace.batches) or pace.max_files, pace.max_files)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
     return reader.parquet(path)

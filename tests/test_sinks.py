@@ -13,10 +13,10 @@ from greentally.functions.geo import point
 from greentally.plans.buildings.export import building_csv_export
 from greentally.plans.buildings.maps import building_geojson_tiles
 from greentally.plans.buildings.sql import BUILDING_CSV_EXPORT, BUILDING_GEOJSON_TILES
+from greentally.sinks import merged_table
 from greentally.sinks.csv_files import read_csv, write_csv
 from greentally.sinks.folders import replace_table
 from greentally.sinks.geojson import read_geojson, write_geojson
-from greentally.sinks.merged_table import MergedTable
 from tests.comparing import assert_matches_sql
 from tests.tables import csv_rows, geojson_documents
 
@@ -104,17 +104,20 @@ def test_a_replaced_table_is_kept(spark, out_dir):
     assert spark.read.parquet(str(earlier)).count() == 3
 
 
-def test_merged_table_compacts_and_skips_known_batches(spark, out_dir):
+def test_merged_table_folds_batches_together_and_skips_known_ones(spark, out_dir, monkeypatch):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    table = MergedTable(spark, out_dir, add_up, max_deltas=2)
+    monkeypatch.setattr(merged_table, "FAN_IN", 2)
+    table, seen = merged_table.MergedTable(spark, out_dir, add_up), set()
     assert not table.exists()
-    for batch in [1, 2, 2, 3, 4, 1, 5]:
-        table.merge(spark.range(batch).withColumn("n", F.lit(1).cast("long")), f"day-{batch}")
-    assert dict(table.read().collect()) == {0: 5, 1: 4, 2: 3, 3: 2, 4: 1}
-    kinds = [path.name.split("-")[1] for path in sorted(Path(out_dir).glob("0*"))]
-    assert kinds == ["snapshot", "delta", "delta", "snapshot", "delta"]
+    for size in [1, 2, 2, 3, 4, 1, 5, 6, 7]:
+        batch = spark.range(size).withColumn("n", F.lit(1).cast("long"))
+        assert table.merge(batch, f"day-{size}") == (size not in seen)
+        seen.add(size)
+        assert dict(table.read().collect()) == {key: len(seen) - key for key in range(len(seen))}
+    read = {Path(file).parent.name.split("-", 2)[2] for file in table.read().inputFiles()}
+    assert read == {"day-4", "day-6", "day-7"}
 
 
 def session_on(master: str, settings: dict):

@@ -10,7 +10,7 @@ from greentally.plans.portal.audit import extract_size_warnings
 from greentally.plans.portal.records import air_json_tables, portal_typed_records
 from greentally.plans.solar.feed import portal_solar_landing, solar_projects_upsert
 from greentally.plans.solar.sql import SOLAR_PROJECTS_UPSERT
-from greentally.plans.vehicles.register import vehicle_register_merge
+from greentally.plans.vehicles.register import stored_register, vehicle_register_merge
 from greentally.plans.vehicles.sql import VEHICLE_REGISTER_MERGE
 from greentally.plans.waste.restatements import diversion_restatements, merge_reports, restatements
 from greentally.plans.waste.screening import tonnage_quarantine
@@ -48,7 +48,7 @@ def test_solar_upsert_inserts_updates_and_ignores_stale_records(spark, data, out
     data.write("portal_pages", [response(2, second)])
     current = solar_projects_upsert(spark, data.path, out_dir).select("project_id", "county")
     assert dict(current.collect()) == {1: None, 2: "old", 3: "old", 4: "new"}
-    rejected = spark.read.parquet(f"{out_dir}/current_solar_projects/rejected")
+    rejected = spark.read.parquet(f"{out_dir}/solar_projects/rejected")
     assert [row.county for row in rejected.collect()] == ["nameless"]
 
 
@@ -57,7 +57,8 @@ def test_a_late_registration_only_moves_the_first_date(spark, data, out_dir):
     vehicle_register_merge(spark, data.path, out_dir)
     late = {"vin": "1", "county": "old", "reg_valid_date": date(2020, 1, 1)}
     data.write("vehicles", [late, {"county": "nameless"}])
-    (entry,) = vehicle_register_merge(spark, data.path, out_dir).collect()
+    vehicle_register_merge(spark, data.path, out_dir)
+    (entry,) = stored_register(spark, out_dir).read().collect()
     assert (entry.county, entry.first_valid_date) == ("new", date(2020, 1, 1))
     assert spark.read.parquet(f"{out_dir}/vehicle_register/rejected").first().county == "nameless"
 
