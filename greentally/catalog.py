@@ -16,7 +16,7 @@ from greentally.plans.citywide import areas, raw_tables, refresh
 from greentally.plans.emissions import analysis as emissions_analysis
 from greentally.plans.emissions import results
 from greentally.plans.portal import audit as portal_audit
-from greentally.plans.portal import pull, records
+from greentally.plans.portal import pull, query, records
 from greentally.plans.solar import capacity, feed, outlook
 from greentally.plans.vehicles import electric_model, fuel, register, sketches
 from greentally.plans.waste import diversion, forecast, organics, restatements, screening
@@ -57,6 +57,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         pull.pull_all_tables,
         pull.pull_table,
         pull.pull_air_tables,
+        query.query_table,
         records.portal_typed_records,
         records.portal_raw_records,
         records.air_json_tables,

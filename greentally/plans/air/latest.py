@@ -22,7 +22,7 @@ from greentally.plans.air.values import (
     read_values,
 )
 from greentally.sinks.csv_files import read_csv
-from greentally.sinks.publish import CsvOutput, publish_valid_groups
+from greentally.sinks.publish import CsvOutput, Headers, publish_valid_groups
 from greentally.sources.metadata import measure_entries
 from greentally.sources.tables import read_table
 from greentally.storage import exists, materialize, output_folder, output_path
@@ -35,14 +35,15 @@ def air_quality_latest(
     *,
     pollutants: Pollutants = POLLUTANTS,
     bounds: Bounds = VALUE_BOUNDS,
+    headers: Headers = None,
 ) -> DataFrame:
     """Publish each pollutant's newest annual district values; each passes or fails on its own."""
-    rows = (
+    rows = materialize(
         newest_values(spark, data_dir, pollutants)
         .join(measure_entries(spark, data_dir), "measure_id")
         .select("pollutant", "geo_id", "year", "value", "unit", "measure_name")
     )
-    output = CsvOutput("air_quality_latest", materialize(rows), ["pollutant", "geo_id", "value"])
+    output = CsvOutput("air_quality_latest", rows, ["pollutant", "geo_id", "value"], headers)
     return publish_valid_groups(output, in_range("value", bounds), out_dir, expected=pollutants)
 
 

@@ -20,7 +20,13 @@ from greentally.plans.buildings.filings import (
     scored,
     scored_property_years,
 )
-from greentally.sinks.publish import CsvOutput, LayerOutput, publish_if_valid, publish_table
+from greentally.sinks.publish import (
+    CsvOutput,
+    Headers,
+    LayerOutput,
+    publish_if_valid,
+    publish_table,
+)
 from greentally.storage import materialize
 
 GRADE_COUNT_CAP = 50_000
@@ -36,6 +42,7 @@ def building_score_points(
     grade_floors: Mapping[str, float] = GRADE_FLOORS,
     grade_count_cap: int = GRADE_COUNT_CAP,
     scores_as_text: bool = False,
+    headers: Headers = None,
 ) -> DataFrame:
     """Publish a map layer of each property's best score and grade in the latest report year.
 
@@ -46,9 +53,9 @@ def building_score_points(
     best = materialize(best)
     shares = materialize(grade_shares(best))
     geometry = point(F.col("latitude"), F.col("longitude"))
-    layer = LayerOutput("building_score_points", best.withColumn("geometry", geometry))
+    layer = LayerOutput("building_score_points", best.withColumn("geometry", geometry), headers)
     report = check(shares, _plausible_counts(grade_count_cap))
-    published = publish_if_valid(report, [layer, _shares_output(shares)], out_dir)
+    published = publish_if_valid(report, [layer, _shares_output(shares, headers)], out_dir)
     return best.withColumns({"has_geometry": geometry.isNotNull(), "published": F.lit(published)})
 
 
@@ -59,11 +66,12 @@ def building_grade_shares(
     *,
     grade_floors: Mapping[str, float] = GRADE_FLOORS,
     grade_count_cap: int = GRADE_COUNT_CAP,
+    headers: Headers = None,
 ) -> DataFrame:
     """Publish the number and share of properties per energy grade in the latest report year."""
     properties = scored(latest_filings(spark, data_dir)).groupBy("property_id")
     graded = properties.agg(grade(F.max("score"), grade_floors).alias("energy_rating"))
-    output = _shares_output(grade_shares(graded))
+    output = _shares_output(grade_shares(graded), headers)
     return publish_table(output, [_plausible_counts(grade_count_cap)], out_dir)
 
 
@@ -156,8 +164,8 @@ def grade_shares(graded: DataFrame, *within: str) -> DataFrame:
     return counts.withColumn("proportion", share_of_total(F.col("count"), *within))
 
 
-def _shares_output(shares: DataFrame) -> CsvOutput:
-    return CsvOutput("building_grade_shares", shares, ["energy_rating"])
+def _shares_output(shares: DataFrame, headers: Headers) -> CsvOutput:
+    return CsvOutput("building_grade_shares", shares, ["energy_rating"], headers)
 
 
 def _plausible_counts(cap: int) -> Rule:

@@ -34,21 +34,22 @@ def portal_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     fields, types = F.col("fields"), F.col("types")
     pairs = zip_to_map(F.slice(fields, 1, F.array_size(types)), types)
-    newest = F.max(F.when(pairs.isNotNull(), F.col("last"))).over(Window.partitionBy("dataset"))
-    return (
+    # A response that declares no field stays, as a null field, because it may be the newest.
+    declared = (
         headers.withColumn("fields", parse_strings(F.col("fields_header")))
         .withColumn("types", parse_strings(F.col("types_header")))
-        .withColumn("is_newest", F.col("last") == newest)
-        .select("*", F.explode(pairs).alias("field", "declared_type"))
+        .dropna(subset=["fields", "types"])
+        .select("*", F.explode_outer(pairs).alias("field", "declared_type"))
         .groupBy("dataset", "field", "declared_type")
-        .agg(
-            F.sum("n_responses").alias("n_responses"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last.fetched_at").alias("last_seen"),
-            F.bool_or("is_newest").alias("is_current"),
-        )
-        .withColumn("type_changed", F.count("*").over(Window.partitionBy("dataset", "field")) > 1)
     )
+    last, same_field = F.max("last"), Window.partitionBy("dataset", "field")
+    return declared.agg(
+        F.sum("n_responses").alias("n_responses"),
+        F.min("first_seen").alias("first_seen"),
+        last["fetched_at"].alias("last_seen"),
+        (last == F.max(last).over(Window.partitionBy("dataset"))).alias("is_current"),
+        (F.count("declared_type").over(same_field) > 1).alias("type_changed"),
+    ).dropna(subset="field")
 
 
 def extract_size_warnings(

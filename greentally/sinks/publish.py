@@ -4,9 +4,10 @@ Rows must be materialized before they are checked, so that the rows written are
 """
 
 import logging
+import posixpath
 from collections.abc import Collection, Iterable, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -22,33 +23,41 @@ from greentally.sinks.geojson import write_geojson
 
 log = logging.getLogger(__name__)
 
+Headers = dict[str, str] | None
+
 ROWS_REPORTED = 20
 MAX_GROUP_FOLDERS = 10_000
 
 
 @dataclass(frozen=True)
 class CsvOutput:
-    """A table to publish as CSV, sorted by `key`."""
+    """A table to publish as CSV, sorted by `key`. `headers` renames columns in the files."""
 
     name: str
     rows: DataFrame
     key: Sequence[str]
+    headers: Headers = None
 
-    def write(self, path: str) -> None:
-        """Write the table to a new folder."""
-        write_csv(self.rows.orderBy(*ascending(*self.key)), path)
+    def write(self, path: str, folder_per: Sequence[str] = ()) -> None:
+        """Write the table to a new folder, or to a subfolder for each value of `folder_per`."""
+        spark, ordered = self.rows.sparkSession, self.rows.orderBy(*ascending(*self.key))
+        write_csv(ordered.withColumnsRenamed(self.headers or {}), path, folder_per)
+        for folder in storage.subfolders(spark, path) if folder_per else [""]:
+            storage.name_lone_file(spark, posixpath.join(path, folder), f"{self.name}.csv")
 
 
 @dataclass(frozen=True)
 class LayerOutput:
-    """Rows with a `geometry` to publish as GeoJSON."""
+    """Rows with a `geometry` to publish as GeoJSON. `headers` renames properties in the files."""
 
     name: str
     rows: DataFrame
+    headers: Headers = None
 
     def write(self, path: str) -> None:
         """Write the layer to a new folder."""
-        write_geojson(self.rows, path)
+        write_geojson(self.rows.withColumnsRenamed(self.headers or {}), path)
+        storage.name_lone_file(self.rows.sparkSession, path, f"{self.name}.geojson")
 
 
 def publish_if_valid(
@@ -80,8 +89,7 @@ def publish_if_valid(
 def publish_table(output: CsvOutput, rules: Sequence[Rule], out_dir: str | None) -> DataFrame:
     """Check and publish a job's only table. Returns its rows either way, marked `published`."""
     rows = storage.materialize(output.rows)
-    checked = CsvOutput(output.name, rows, output.key)
-    published = publish_if_valid(check(rows, *rules), [checked], out_dir)
+    published = publish_if_valid(check(rows, *rules), [replace(output, rows=rows)], out_dir)
     return rows.withColumn("published", F.lit(published))
 
 
@@ -112,7 +120,7 @@ def publish_valid_groups(
     if passing:
         path = storage.output_path(spark, out_dir, output.name)
         with replacing_partitions(spark, path) as staged:
-            write_csv(rows.where(published).orderBy(group, *ascending(*order)), staged, [group])
+            replace(output, rows=rows.where(published)).write(staged, folder_per=[group])
         log.info("Published %d groups in %s", len(passing), path)
     return rows.withColumn("published", published)
 
@@ -137,7 +145,7 @@ def publish_valid_series(output: CsvOutput, out_dir: str | None) -> None:
     if storage.exists(spark, path):
         rows = rows.unionByName(read_csv(spark, path, rows.schema).join(rows, series, "anti"))
     with replacing(spark, path) as staged:
-        CsvOutput(output.name, rows, output.key).write(staged)
+        replace(output, rows=rows).write(staged)
     log.info("Published %d rows in %s", n_passed, path)
 
 

@@ -58,9 +58,6 @@ SCHEMAS = {
     """,
 }
 
-# The inventory gains a column every year, so its schema is read from its files.
-SELF_DESCRIBING = {"ghg_inventory"}
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the raw table `name` lives."""
@@ -68,7 +65,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The raw table `name`, with its declared schema."""
-    if name in SELF_DESCRIBING:
+    """The raw table `name`, with its declared schema or else that of its files.
+
+    `ghg_inventory` has none declared, because it gains a column every year.
+    """
+    if name not in SCHEMAS:
         return spark.read.parquet(table_path(data_dir, name), mergeSchema=True)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

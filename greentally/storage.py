@@ -83,8 +83,18 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
 
 def count_entries(spark: SparkSession, path: str) -> int:
     """The number of files and folders directly under `path`, without those that Spark ignores."""
-    file_system, pattern = _locate(spark, posixpath.join(path, "[!_.]*"))
-    return len(file_system.globStatus(pattern))
+    return len(_entries(spark, path))
+
+
+def name_lone_file(spark: SparkSession, path: str, name: str) -> None:
+    """If the folder just written at `path` has a single data file, give it a `name` to link to."""
+    entries = _entries(spark, path)
+    if len(entries) == 1:
+        lone = posixpath.join(path, entries[0].getPath().getName())
+        if entries[0].isDirectory():
+            name_lone_file(spark, lone, name)
+        else:
+            move(spark, lone, posixpath.join(path, name))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -98,6 +108,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def _entries(spark: SparkSession, path: str):
+    file_system, location = _locate(spark, path)
+    return file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter("[!_.]*"))
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -67,4 +67,4 @@ def csv_rows(*path: str) -> list[dict]:
 
 def geojson_documents(*path: str) -> list[dict]:
     """Each file of a published layer, parsed as one JSON document."""
-    return [json.loads(file.read_text("utf-8")) for file in sorted(Path(*path).rglob("*.json"))]
+    return [json.loads(file.read_text("utf-8")) for file in sorted(Path(*path).rglob("*json"))]

@@ -225,6 +225,15 @@ def test_each_pollutant_passes_or_fails_alone(spark, air, out_dir, caplog):
     assert "Not publishing O3" in caplog.text and "101.0" in caplog.text
 
 
+def test_small_outputs_have_fixed_names_and_chosen_headers(spark, sample_dir, out_dir):
+    air_quality_latest(spark, sample_dir, out_dir, headers={"geo_id": "District"})
+    building_score_points(spark, sample_dir, out_dir, headers={"energy_rating": "Grade"})
+    dust = csv_rows(out_dir, "air_quality_latest/pollutant=PM25/air_quality_latest.csv")
+    shares = csv_rows(out_dir, "building_grade_shares/building_grade_shares.csv")
+    layer = Path(out_dir, "building_score_points/sheet=0/building_score_points.geojson")
+    assert "District" in dust[0] and "Grade" in shares[0] and '"Grade":' in layer.read_text("utf-8")
+
+
 def test_a_bad_new_period_leaves_the_one_before(spark, air, out_dir):
     dust = [air_value(DUST, 9, 1.0), air_value(DUST, 3, None)]
     soot = [air_value(SOOT, 9, -999.0), air_value(SOOT, 3, 2.0)]

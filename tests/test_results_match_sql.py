@@ -18,6 +18,7 @@ WITHOUT_SQL = {
     "pull_air_tables",
     "pull_all_tables",
     "pull_table",
+    "query_table",
     "refuse_forecast",
     "solar_goal_outlook",
     "vehicle_electric_estimates",
