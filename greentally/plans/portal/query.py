@@ -29,6 +29,7 @@ _FUNCTIONS = {
 # The portal's names for types, and Spark's.
 _TYPES = {"number": "double", "floating_timestamp": "timestamp_ntz"}
 _QUOTED_OR_CAST = re.compile(rf"""'[^']*'|"[^"]*"|`[^`]*`|::\s*({"|".join(_TYPES)})\b""")
+_CALL_ON_COLUMN = re.compile(r"^(\w+)\((\w+)\)$")
 
 
 def query_table(spark: SparkSession, data_dir: str, *, table: str, query: str) -> DataFrame:
@@ -40,9 +41,10 @@ def query_table(spark: SparkSession, data_dir: str, *, table: str, query: str) -
 
 
 def run_query(rows: DataFrame, query: str) -> DataFrame:
-    """The result of a portal-style `query` on `rows`."""
+    """The result of a portal-style `query` on `rows`. An unnamed `sum(x)` is called `sum_x`."""
     spark = rows.sparkSession
     for signature, body in _FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
     query = _QUOTED_OR_CAST.sub(lambda hit: f"::{_TYPES[hit[1]]}" if hit[1] else hit[0], query)
-    return spark.sql("FROM {rows} " + query.replace("{", "{{").replace("}", "}}"), rows=rows)
+    result = spark.sql("FROM {rows} " + query.replace("{", "{{").replace("}", "}}"), rows=rows)
+    return result.toDF(*(_CALL_ON_COLUMN.sub(r"\1_\2", name) for name in result.columns))

@@ -45,7 +45,8 @@ class DataFolder:
         folder = self.root / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
         table = pyarrow.Table.from_pylist(rows, schema)
-        pyarrow.parquet.write_table(table, folder / f"part-{number}.parquet")
+        pyarrow.parquet.write_table(table, folder / "_incomplete")
+        (folder / "_incomplete").replace(folder / f"part-{number}.parquet")
 
 
 def response(number, records, **overrides):

@@ -1,5 +1,7 @@
 """Streams that are stopped at the worst moments, and fed more files later."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -60,6 +62,24 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, odd_dir, out_
     assert spark.conf.getAll == before
 
 
+def test_a_stream_with_an_interval_takes_files_until_it_is_stopped(spark, data, out_dir):
+    data.append("tonnage", [{"month": "2020 / 01"}])
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(every="100 milliseconds")
+        running = pool.submit(stream_diversion_rate, spark, data.path, out_dir, pace=pace)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            data.append("tonnage", [{"month": "2020 / 02"}])
+            while not list(Path(out_dir).glob("*/table/*-1")):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert running.result().first().n_rows == 2
+
+
 def test_a_single_file_is_taken_in_several_batches(spark, sample_dir, out_dir):
     stream_diversion_rate(spark, sample_dir, out_dir, pace=Pace(batches=4))
     again = stream_diversion_rate(spark, sample_dir, out_dir)
