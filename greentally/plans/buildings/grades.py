@@ -30,8 +30,7 @@ from greentally.sinks.publish import (
 from greentally.storage import materialize
 
 GRADE_COUNT_CAP = 50_000
-
-_DETAILS = ("address_1", "city", USE_TYPE, "latitude", "longitude")
+FILING_DETAILS = ("address_1", "city", USE_TYPE, "latitude", "longitude")
 
 
 def building_score_points(
@@ -152,10 +151,10 @@ def best_filings(
     filings: DataFrame, grade_floors: Mapping[str, float] = GRADE_FLOORS, as_text: bool = False
 ) -> DataFrame:
     """Each property's filing with the highest score, graded. Ties go by the other columns."""
-    order = descending("energy_star_score" if as_text else "score") + ascending(*_DETAILS)
+    order = descending("energy_star_score" if as_text else "score") + ascending(*FILING_DETAILS)
     rating = grade(F.col("score"), grade_floors).alias("energy_rating")
     best = best_row_per_key(scored(filings), ["property_id"], order)
-    return best.select("property_id", "score", rating, *_DETAILS)
+    return best.select("property_id", "score", rating, *FILING_DETAILS)
 
 
 def grade_shares(graded: DataFrame, *within: str) -> DataFrame:

@@ -12,23 +12,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from greentally import storage
 from greentally.functions.json_text import json_integer, json_string, parse_records
 from greentally.operators.reshape import literal_rows, union_all
 from greentally.plans.air.values import POLLUTANTS
-from greentally.plans.portal.records import AIR_FIELDS
-from greentally.plans.waste.organics import LARGE_BUILDINGS, SCHOOLS, SMALL_BUILDINGS
-from greentally.sinks.folders import replace_table
+from greentally.plans.buildings.grades import FILING_DETAILS
+from greentally.plans.chargers.network import LAYER_PROPERTIES
+from greentally.plans.portal.records import AIR_FIELDS, read_responses
+from greentally.plans.solar.projects import SIZE_KW
+from greentally.plans.waste.organics import LARGE_BUILDINGS, MEASURES, SCHOOLS, SMALL_BUILDINGS
+from greentally.plans.waste.tonnage import STREAMS
+from greentally.sinks.folders import replacing
 from greentally.sources.json_documents import DocumentFields, parse_table_document
 from greentally.sources.portal import (
     Extract,
+    IncompleteExtract,
+    count_rows,
     fetch_document,
     fetch_pages,
     fetch_update_time,
     table_from_pages,
 )
+from greentally.sources.responses import declared_schema
 from greentally.sources.tables import SCHEMAS, read_table, table_path
 from greentally.sources.web import Client
-from greentally.storage import exists
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +56,16 @@ PORTAL_TABLES = {
 RENAMING_SELECTS = {
     "organics": f"fiscal_year, {SMALL_BUILDINGS}, {LARGE_BUILDINGS}, {SCHOOLS} AS number_of_schools"
 }
+# The columns behind published figures. A table that lacks one of them is not stored.
+PUBLISHED_COLUMNS = {
+    "agency_indicators": ("id", "indicator", "fiscalyear", "acceptedvalue", "acceptedvalueytd"),
+    "building_scores": ("property_id", "report_year", "energy_star_score", *FILING_DETAILS),
+    "chargers": (*LAYER_PROPERTIES, "latitude", "longitude"),
+    "organics": ("fiscal_year", *MEASURES.values()),
+    "solar_projects": ("interconnection_date", "county", SIZE_KW),
+    "tonnage": ("month", "borough", *STREAMS),
+    "vehicles": ("vin", "record_type", "county", "fuel_type"),
+}
 
 AIR_INDICATOR_IDS = tuple(indicator_id for indicator_id, _ in POLLUTANTS.values())
 # The keys of the air documents that list the periods and the measures.
@@ -120,12 +137,12 @@ def pull_table(
     client = client or Client(spark.conf.get(TOKEN_SETTING, None))
     extract = Extract(portal_url, table_id, select, where, page_size)
     updated_at = fetch_update_time(spark, extract, client)
-    responses = fetch_pages(spark, extract, client, *_next_ids(spark, data_dir))
-    logged = responses.withColumn("dataset", F.lit(dataset))
-    logged.write.parquet(table_path(data_dir, "portal_pages"), mode="append")
+    n_rows = count_rows(spark, extract, client)
+    responses = fetch_pages(spark, extract, client, n_rows, *_next_ids(spark, data_dir))
+    _append_to_log(responses.withColumn("dataset", F.lit(dataset)), data_dir)
 
-    schema = StructType.fromDDL(SCHEMAS[dataset]) if dataset in SCHEMAS else None
-    table = replace_table(table_from_pages(responses, schema), table_path(data_dir, dataset))
+    schema = _stored_schema(dataset, declared_schema(responses))
+    table = _replace_raw_table(table_from_pages(responses, n_rows, schema), data_dir, dataset)
     entry = spark.range(1).select(F.lit(updated_at).cast("string").alias("data_updated_at"))
     _store_metadata(data_dir, dataset, collection, entry)
     return table
@@ -162,9 +179,41 @@ def pull_air_tables(
     measures = F.flatten(F.array_compact(indicators["Measures"])).cast(measures_type)
     entry = document("metadata/metadata.json").select(measures.alias("measures"))
 
+    # All three are read in full first, so that a bad document replaces nothing.
+    values, periods, entry = map(storage.materialize, (values, periods, entry))
     _store_metadata(data_dir, "air_values", "air", entry)
-    replace_table(periods, table_path(data_dir, "air_periods"))
-    return replace_table(values, table_path(data_dir, "air_values"))
+    _replace_raw_table(periods, data_dir, "air_periods")
+    return _replace_raw_table(values, data_dir, "air_values")
+
+
+def _stored_schema(dataset: str, offered: StructType) -> StructType:
+    """The declared schema of `dataset`, checked against the portal's; else the portal's own."""
+    if dataset not in SCHEMAS:
+        return offered
+    schema = StructType.fromDDL(SCHEMAS[dataset])
+    absent = [name for name in schema.names if name not in offered.names]
+    needed = [name for name in absent if name in PUBLISHED_COLUMNS.get(dataset, ())]
+    if needed:
+        raise IncompleteExtract(f"The portal's {dataset} lacks {', '.join(needed)}")
+    if absent:
+        log.warning("The portal's %s lacks %s, stored as null", dataset, ", ".join(absent))
+    return schema
+
+
+def _replace_raw_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Store `rows` as a new edition of a raw table, so that streams do not add it to the old."""
+    spark = rows.sparkSession
+    with replacing(spark, table_path(data_dir, name)) as staged:
+        rows.write.parquet(staged)
+        storage.mark_edition(spark, staged, storage.unique_name())
+    return read_table(spark, data_dir, name)
+
+
+def _append_to_log(responses: DataFrame, data_dir: str) -> None:
+    spark, path = responses.sparkSession, table_path(data_dir, "portal_pages")
+    if storage.exists(spark, path) and storage.is_file(spark, path):
+        _replace_raw_table(read_responses(spark, data_dir), data_dir, "portal_pages")
+    responses.write.parquet(path, mode="append")
 
 
 def _or_fail(parsed: Column, name: str) -> Column:
@@ -173,10 +222,10 @@ def _or_fail(parsed: Column, name: str) -> Column:
 
 def _next_ids(spark: SparkSession, data_dir: str) -> tuple[int, int]:
     """The next free extract id and response id of the fetch log."""
-    if not exists(spark, table_path(data_dir, "portal_pages")):
+    if not storage.exists(spark, table_path(data_dir, "portal_pages")):
         return 1, 1
-    log = read_table(spark, data_dir, "portal_pages")
-    extract_id, response_id = log.agg(F.max("extract_id"), F.max("response_id")).first()
+    responses = read_responses(spark, data_dir)
+    extract_id, response_id = responses.agg(F.max("extract_id"), F.max("response_id")).first()
     return (extract_id or 0) + 1, (response_id or 0) + 1
 
 
@@ -185,7 +234,7 @@ def _store_metadata(data_dir: str, dataset: str, collection: str, entry: DataFra
     spark, path = entry.sparkSession, table_path(data_dir, "dataset_metadata")
     named = entry.withColumns({"dataset": F.lit(dataset), "collection": F.lit(collection)})
     rows = named.to(StructType.fromDDL(SCHEMAS["dataset_metadata"]))
-    if exists(spark, path):
+    if storage.exists(spark, path):
         others = read_table(spark, data_dir, "dataset_metadata").where(F.col("dataset") != dataset)
         rows = others.unionByName(rows)
-    replace_table(rows, path)
+    _replace_raw_table(rows, data_dir, "dataset_metadata")

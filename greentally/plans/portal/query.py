@@ -41,10 +41,14 @@ def query_table(spark: SparkSession, data_dir: str, *, table: str, query: str) -
 
 
 def run_query(rows: DataFrame, query: str) -> DataFrame:
-    """The result of a portal-style `query` on `rows`. An unnamed `sum(x)` is called `sum_x`."""
+    """The result of a portal-style `query` on `rows`.
+
+    Unnamed, `sum(x)` is called `sum_x` and `count(*)` is `count`. Anything more needs an alias.
+    """
     spark = rows.sparkSession
     for signature, body in _FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
     query = _QUOTED_OR_CAST.sub(lambda hit: f"::{_TYPES[hit[1]]}" if hit[1] else hit[0], query)
     result = spark.sql("FROM {rows} " + query.replace("{", "{{").replace("}", "}}"), rows=rows)
-    return result.toDF(*(_CALL_ON_COLUMN.sub(r"\1_\2", name) for name in result.columns))
+    names = ("count" if name == "count(1)" else name for name in result.columns)
+    return result.toDF(*(_CALL_ON_COLUMN.sub(r"\1_\2", name) for name in names))

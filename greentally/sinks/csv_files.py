@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # A file with line breaks inside values cannot be split, so this bounds what one task reads.
@@ -21,6 +21,13 @@ _DIALECT = {
 }
 
 
+def in_sorted_files(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Sort `rows` for writing: into one file if they fit, otherwise across all tasks."""
+    if rows.count() <= MAX_ROWS_PER_FILE:
+        return rows.coalesce(1).sortWithinPartitions(*order)
+    return rows.orderBy(*order)
+
+
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write `rows`, in their order, to a new folder. Null is an empty field, empty text `""`."""
     writer = rows.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **_DIALECT)

@@ -7,8 +7,8 @@ under `_replaced`, beside the output, from where it can be restored.
 
 import logging
 import posixpath
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,18 +21,25 @@ log = logging.getLogger(__name__)
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a path to write to; if the block succeeds, that folder takes the place of `path`."""
-    staged = _beside(path, "_staging")
+    with replacing_all(spark, [path]) as (staged,):
+        yield staged
+
+
+@contextmanager
+def replacing_all(spark: SparkSession, paths: Sequence[str]) -> Iterator[list[str]]:
+    """Like `replacing`, for several folders. If one cannot be moved in, all are moved back."""
+    staged = [_beside(path, "_staging") for path in paths]
     yield staged
-    _swap(spark, staged, path, _beside(path, "_replaced"))
+    _swap(spark, [(new, path, _beside(path, "_replaced")) for new, path in zip(staged, paths)])
 
 
 @contextmanager
 def replacing_partitions(spark: SparkSession, path: str) -> Iterator[str]:
     """Like `replacing`, but only the subfolders that were written are replaced."""
-    staged, replaced = _beside(path, "_staging"), _beside(path, "_replaced")
-    yield staged
-    for partition in storage.subfolders(spark, staged):
-        _swap(spark, *(posixpath.join(root, partition) for root in (staged, path, replaced)))
+    roots = _beside(path, "_staging"), path, _beside(path, "_replaced")
+    yield roots[0]
+    written = storage.subfolders(spark, roots[0])
+    _swap(spark, [[posixpath.join(root, name) for root in roots] for name in written])
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -57,13 +64,13 @@ def _beside(path: str, area: str) -> str:
     return posixpath.join(parent, area, f"{name}-{storage.unique_name()}")
 
 
-def _swap(spark: SparkSession, staged: str, path: str, replaced: str) -> None:
-    if not storage.exists(spark, path):
-        storage.move(spark, staged, path)
-        return
-    storage.move(spark, path, replaced)
-    try:
-        storage.move(spark, staged, path)
-    except BaseException:
-        storage.move(spark, replaced, path)
-        raise
+def _swap(spark: SparkSession, swaps: Iterable[Sequence[str]]) -> None:
+    """Move each staged folder into its place and what was there aside, or undo it all."""
+    with ExitStack() as undo:
+        for staged, path, aside in swaps:
+            if storage.exists(spark, path):
+                storage.move(spark, path, aside)
+                undo.callback(storage.move, spark, aside, path)
+            storage.move(spark, staged, path)
+            undo.callback(storage.move, spark, path, staged)
+        undo.pop_all()

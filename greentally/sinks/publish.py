@@ -6,7 +6,6 @@ Rows must be materialized before they are checked, so that the rows written are
 import logging
 import posixpath
 from collections.abc import Collection, Iterable, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -17,8 +16,8 @@ from greentally import storage
 from greentally.operators.quality import Rule, check
 from greentally.operators.selection import ascending, descending, first_rows_per_key, last_rows
 from greentally.session import concurrently
-from greentally.sinks.csv_files import read_csv, write_csv
-from greentally.sinks.folders import replacing, replacing_partitions
+from greentally.sinks.csv_files import in_sorted_files, read_csv, write_csv
+from greentally.sinks.folders import replacing, replacing_all, replacing_partitions
 from greentally.sinks.geojson import write_geojson
 
 log = logging.getLogger(__name__)
@@ -40,7 +39,7 @@ class CsvOutput:
 
     def write(self, path: str, folder_per: Sequence[str] = ()) -> None:
         """Write the table to a new folder, or to a subfolder for each value of `folder_per`."""
-        spark, ordered = self.rows.sparkSession, self.rows.orderBy(*ascending(*self.key))
+        spark, ordered = self.rows.sparkSession, in_sorted_files(self.rows, ascending(*self.key))
         write_csv(ordered.withColumnsRenamed(self.headers or {}), path, folder_per)
         for folder in storage.subfolders(spark, path) if folder_per else [""]:
             storage.name_lone_file(spark, posixpath.join(path, folder), f"{self.name}.csv")
@@ -78,9 +77,8 @@ def publish_if_valid(
             log.error("Last rows of %s:%s", table.name, _as_text(tail) or " none")
         return False
     out_dir = storage.output_folder(spark, out_dir)
-    with ExitStack() as swaps:
-        paths = [storage.output_path(spark, out_dir, output.name) for output in outputs]
-        staged = [swaps.enter_context(replacing(spark, path)) for path in paths]
+    paths = [storage.output_path(spark, out_dir, output.name) for output in outputs]
+    with replacing_all(spark, paths) as staged:
         concurrently(spark, [partial(output.write, path) for output, path in zip(outputs, staged)])
     log.info("Published %s in %s", names, out_dir)
     return True

@@ -1,5 +1,6 @@
 """Reading a table from an open-data portal, page by page and in parallel."""
 
+import logging
 import math
 from typing import NamedTuple
 
@@ -7,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from greentally.sources.responses import bare_records, declared_schema, typed_records, usable
+from greentally.sources.responses import RECORD_KEY, declared_schema, is_complete, typed_records
 from greentally.sources.tables import SCHEMAS
-from greentally.sources.web import Client, fetch, is_complete
+from greentally.sources.web import Client, fetch
+from greentally.storage import materialize
+
+log = logging.getLogger(__name__)
 
 
 class IncompleteExtract(RuntimeError):
@@ -40,25 +44,26 @@ def read_portal_table(
     spark: SparkSession, extract: Extract, client: Client, schema: StructType | None = None
 ) -> DataFrame:
     """All rows of `extract`, typed by `schema` or else as the portal declares."""
-    return table_from_pages(fetch_pages(spark, extract, client), schema)
+    n_rows = count_rows(spark, extract, client)
+    return table_from_pages(fetch_pages(spark, extract, client, n_rows), n_rows, schema)
+
+
+def count_rows(spark: SparkSession, extract: Extract, client: Client) -> int:
+    """The rows that `extract` should have. With it, all pages can be fetched side by side."""
+    answer = fetch_document(spark, extract.query_url("count(*) AS n", F.lit("")), client)
+    return int(answer.select(F.get_json_object("body", "$[0].n")).first()[0])
 
 
 def fetch_pages(
     spark: SparkSession,
     extract: Extract,
     client: Client,
+    n_rows: int,
     extract_id: int = 0,
     first_response_id: int = 0,
 ) -> DataFrame:
-    """Every try of every page of `extract`, as rows of the fetch log.
-
-    The rows are counted first, so that all pages can be planned and then fetched side by side.
-    """
-    count_url = extract.query_url("count(*) AS n", F.lit(""))
-    counted = fetch_document(spark, count_url, client)
-    n_rows = int(counted.select(F.get_json_object("body", "$[0].n")).first()[0])
+    """Every try of every page of the `n_rows` of `extract`, as rows of the fetch log."""
     page_count = max(math.ceil(n_rows / extract.page_size), 1)
-
     page, size = F.col("id"), F.lit(extract.page_size)
     paging = F.format_string(" ORDER BY :id LIMIT %d OFFSET %d", size, page * size)
     plan = spark.range(page_count).withColumn("url", extract.query_url(extract.select, paging))
@@ -74,14 +79,18 @@ def fetch_pages(
     return entries.to(StructType.fromDDL(SCHEMAS["portal_pages"]))
 
 
-def table_from_pages(responses: DataFrame, schema: StructType | None = None) -> DataFrame:
-    """The rows in the responses of one extract. Raises rather than return only some pages."""
-    pages = usable(responses, bare_records)
-    received, planned = pages.agg(F.count_distinct("page_no"), F.max("page_count")).first()
-    if received != planned:
-        raise IncompleteExtract(f"Only {received} of {planned or 'the'} pages could be read")
+def table_from_pages(
+    responses: DataFrame, n_rows: int, schema: StructType | None = None
+) -> DataFrame:
+    """The rows in the responses of one extract. Raises rather than return fewer than `n_rows`."""
     schema = schema or declared_schema(responses)
-    return typed_records(responses, schema).select(*(F.col(f"`{n}`") for n in schema.names))
+    records = materialize(typed_records(responses, schema))
+    received, junk = records.agg(F.count("*"), F.sum("n_junk")).first()
+    if received < n_rows:
+        raise IncompleteExtract(f"Only {received} of {n_rows} rows could be read")
+    if junk:
+        log.warning("%d values do not fit their column's type and are read as null", junk)
+    return records.drop(*RECORD_KEY, "n_junk", "response_id", "fetched_at")
 
 
 def fetch_update_time(spark: SparkSession, extract: Extract, client: Client) -> str | None:

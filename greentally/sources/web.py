@@ -44,11 +44,13 @@ def http_get(url: str, headers: Mapping[str, str], timeout_s: float) -> Reply:
     for name, value in headers.items():
         request.add_unredirected_header(name, value)
     try:
-        with urllib.request.urlopen(request, timeout=timeout_s) as answer:
+        try:
+            answer = urllib.request.urlopen(request, timeout=timeout_s)
+        except urllib.error.HTTPError as refusal:
+            answer = refusal
+        with answer:
             declared = (answer.headers[name] for name in (FIELDS_HEADER, TYPES_HEADER))
             return Reply(answer.status or HTTP_OK, *declared, answer.read().decode("utf-8-sig"))
-    except urllib.error.HTTPError as error:
-        return Reply(error.code, body=error.read().decode(errors="replace"))
     except (OSError, HTTPException, UnicodeDecodeError) as error:
         return Reply(NO_ANSWER, body=str(error))
 

@@ -11,6 +11,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+_EDITION = "_edition"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
@@ -97,13 +99,29 @@ def name_lone_file(spark: SparkSession, path: str, name: str) -> None:
             move(spark, lone, posixpath.join(path, name))
 
 
+def mark_edition(spark: SparkSession, path: str, name: str) -> None:
+    """Mark the new folder at `path` as the edition `name`, in a way that readers ignore."""
+    file_system, marker = _locate(spark, posixpath.join(path, _EDITION, name))
+    file_system.mkdirs(marker)
+
+
+def edition(spark: SparkSession, path: str) -> str:
+    """A name that changes when the table at `path` is replaced, but not when files are added."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    if status.isFile():
+        return f"{status.getModificationTime()}-{status.getLen()}"
+    return max(subfolders(spark, posixpath.join(path, _EDITION)), default="unmarked")
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename `source` to `target`, which must be free."""
     file_system, old = _locate(spark, source)
     _, new = _locate(spark, target)
     if file_system.exists(new):
         raise FileExistsError(target)
-    file_system.mkdirs(new.getParent())
+    if not file_system.exists(new.getParent()):
+        file_system.mkdirs(new.getParent())
     if not file_system.rename(old, new):
         raise OSError(f"Could not move {source} to {target}")
 

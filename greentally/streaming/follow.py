@@ -1,5 +1,6 @@
 """Following a raw table as a stream and merging each batch into a stored result."""
 
+import logging
 import math
 import posixpath
 from collections.abc import Callable, Sequence
@@ -16,6 +17,8 @@ from greentally.sinks.folders import replacing, set_aside
 from greentally.sinks.merged_table import MergedTable
 from greentally.sources.tables import SCHEMAS, read_table, table_path
 
+log = logging.getLogger(__name__)
+
 Step = Callable[[DataFrame], DataFrame]
 
 MAX_ROWS_PER_FILE = 500_000
@@ -55,7 +58,8 @@ class StreamJob:
     A result that `is_small` is stored whole after each batch.
 
     Spark's checkpoint records the files of each batch and the table records the batches it has
-    merged, so a job that is stopped at any point resumes without losing or recounting rows.
+    merged, so a job that is stopped at any point resumes without losing or recounting rows. If
+    the raw table was replaced as a whole, as by a new pull, the job starts over.
     """
 
     name: str
@@ -69,9 +73,14 @@ class StreamJob:
     def run(self, spark: SparkSession, data_dir: str, out_dir: str | None, pace: Pace) -> DataFrame:
         """Take in the files that earlier runs on `out_dir` have not, and return the result."""
         folder = storage.output_path(spark, out_dir, self.name)
+        source = table_path(data_dir, self.source)
+        edition = storage.edition(spark, source)
+        _start_over_unless_following(spark, folder, edition)
         table = MergedTable(spark, posixpath.join(folder, "table"), self.combine, self.is_small)
 
         def take(batch: DataFrame, batch_id: int) -> None:
+            if storage.edition(spark, source) != edition:
+                raise RuntimeError(f"{source} was replaced; run {self.name} again to start over.")
             steps = [partial(table.merge, self.changes(batch), str(batch_id))]
             if self.rejects:
                 path = posixpath.join(folder, "rejected", f"batch={batch_id}")
@@ -104,8 +113,8 @@ class StreamJob:
 def arrivals(spark: SparkSession, data_dir: str, name: str, folder: str, pace: Pace) -> DataFrame:
     """The raw table `name` as a stream of its files.
 
-    A table that is a single file cannot be taken in batches or added to. It is cut into pieces
-    under `folder`/inbox on the first run, and later arrivals are expected there.
+    A table that is a single file cannot be taken in batches, so it is first cut into pieces under
+    `folder`/inbox.
     """
     path = table_path(data_dir, name)
     if storage.is_file(spark, path):
@@ -134,3 +143,13 @@ def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
         .where("is_new")
         .drop("is_new")
     )
+
+
+def _start_over_unless_following(spark: SparkSession, folder: str, edition: str) -> None:
+    """Give the job an empty `folder`, unless what is there was made from this `edition`."""
+    if storage.exists(spark, folder):
+        if storage.edition(spark, folder) == edition:
+            return
+        log.warning("The source of %s was replaced, so the result is built anew", folder)
+    with replacing(spark, folder) as staged:
+        storage.mark_edition(spark, staged, edition)

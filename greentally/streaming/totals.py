@@ -59,22 +59,32 @@ def stream_air_latest(
     bounds: Bounds = VALUE_BOUNDS,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep the verdict on each pollutant's annual periods current, and mark its newest period."""
-    keys = ["pollutant", "time_period_id", "year"]
+    """Keep the verdict on each pollutant's annual periods current, and mark its newest period.
+
+    Totals are kept for every period, so values that arrive before their period is listed still
+    count once it is.
+    """
+    keys = ["pollutant", "time_period_id"]
 
     def changes(values: DataFrame) -> DataFrame:
-        annual = pollutant_values(values).join(annual_periods(spark, data_dir), "time_period_id")
-        return check(annual, in_range("value", bounds), by=keys).drop("rule", "passed")
+        report = check(pollutant_values(values), in_range("value", bounds), by=keys)
+        return report.drop("rule", "passed")
 
     def combine(rows: DataFrame) -> DataFrame:
         recency = Window.partitionBy("pollutant").orderBy(*descending("year", "time_period_id"))
         totals = rows.groupBy(*keys).agg(*_sums("n_rows", "n_violations"))
-        return totals.withColumns(
-            {"passed": F.col("n_violations") == 0, "is_newest": F.row_number().over(recency) == 1}
+        periods = annual_periods(spark, data_dir)
+        return totals.join(periods, "time_period_id", "left").select(
+            *keys,
+            "year",
+            "n_rows",
+            "n_violations",
+            (F.col("n_violations") == 0).alias("passed"),
+            (F.row_number().over(recency) == 1).alias("is_newest"),
         )
 
     job = StreamJob("stream_air_latest", "air_values", changes, combine, is_small=True)
-    return job.run(spark, data_dir, out_dir, pace)
+    return job.run(spark, data_dir, out_dir, pace).dropna(subset="year")
 
 
 def stream_vehicle_fuel_counts(

@@ -1,10 +1,14 @@
 """Fetching from a portal, which is played by a function or by local files."""
 
+import io
 import json
 import re
+import shutil
 from dataclasses import dataclass
 from datetime import datetime
+from email.message import Message
 from pathlib import Path
+from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
@@ -17,6 +21,7 @@ from greentally.plans.solar.capacity import solar_by_year
 from greentally.sources.portal import Extract, IncompleteExtract, fetch_pages, read_portal_table
 from greentally.sources.tables import read_table
 from greentally.sources.web import NO_ANSWER, TOKEN_HEADER, Client, Reply, http_get
+from greentally.streaming.totals import stream_solar_by_month
 from tests.comparing import assert_same_rows
 
 # The address and the token are made up for the tests.
@@ -38,6 +43,7 @@ class FakePortal:
     table_id: str = "abcd-1234"
     n_rows: int = 5
     bad_tries: int = 0
+    page_cap: int = 1000
 
     def __call__(self, url, headers, timeout_s):
         if headers.get(TOKEN_HEADER) != TOKEN:
@@ -54,7 +60,8 @@ class FakePortal:
         paging = re.search(r"ORDER BY :id LIMIT (\d+) OFFSET (\d+)$", query)
         limit, offset = map(int, paging.groups())
         values = [(str(n), "2020-01-02T00:00:00.000", "Kings", "1000") for n in range(self.n_rows)]
-        body = json.dumps([dict(zip(TYPES, row)) for row in values[offset : offset + limit]])
+        page = values[offset : offset + min(limit, self.page_cap)]
+        body = json.dumps([dict(zip(TYPES, row)) for row in page])
         if offset == 2 and self.queries().count(query) <= self.bad_tries:
             body = body[:30]
         return Reply(200, json.dumps(list(TYPES)), json.dumps(list(TYPES.values())), body)
@@ -71,9 +78,9 @@ def portal(tmp_path):
     return FakePortal(tmp_path / "queries.txt")
 
 
-def pull(spark, data, portal):
+def pull(spark, data, portal, dataset="solar_projects"):
     source = {"portal_url": PORTAL_URL, "table_id": "abcd-1234", "page_size": 2}
-    return pull_table(spark, data.path, portal.client(), dataset="solar_projects", **source)
+    return pull_table(spark, data.path, portal.client(), dataset=dataset, **source)
 
 
 @pytest.mark.parametrize("n_rows", [0, 4, 5])
@@ -90,7 +97,8 @@ def test_every_page_is_read_once_and_typed_as_declared(spark, portal, n_rows):
 
 def test_only_the_broken_page_is_tried_again(spark, portal, out_dir):
     portal.bad_tries = 1
-    responses = fetch_pages(spark, Extract(PORTAL_URL, "abcd-1234", page_size=2), portal.client())
+    extract = Extract(PORTAL_URL, "abcd-1234", page_size=2)
+    responses = fetch_pages(spark, extract, portal.client(), portal.n_rows)
     assert [row.page_no for row in sorted(responses.collect())] == [0, 1, 2, 1]
     assert portal_typed_records(spark, "unused", out_dir, responses).count() == 5 * len(TYPES)
 
@@ -115,13 +123,41 @@ def test_a_pulled_table_feeds_its_job(spark, data, portal):
 def test_an_incomplete_pull_keeps_the_table_and_logs_what_is_missing(spark, data, portal):
     pull(spark, data, portal)
     portal.bad_tries = 99
-    with pytest.raises(IncompleteExtract, match="2 of 3"):
+    with pytest.raises(IncompleteExtract, match="3 of 5 rows"):
         pull(spark, data, portal)
     assert read_table(spark, data.path, "solar_projects").count() == 5
     due = portal_refetch_list(spark, data.path).collect()
     assert due == [(2, "solar_projects", 1, 2, 200, "bad_body")]
 
 
+def test_pages_that_the_portal_cuts_short_are_noticed(spark, data, portal):
+    portal.page_cap = 1
+    with pytest.raises(IncompleteExtract, match="3 of 5 rows"):
+        pull(spark, data, portal)
+
+
+def test_absent_columns_are_refused_if_published_and_else_warned_of(spark, data, portal, caplog):
+    pull(spark, data, portal)
+    assert "lacks zip, developer" in caplog.text
+    with pytest.raises(IncompleteExtract, match="lacks vin, record_type, fuel_type"):
+        pull(spark, data, portal, "vehicles")
+
+
+def test_a_fetch_log_in_a_single_file_can_be_added_to(spark, data, portal, sample_dir):
+    data.root.mkdir()
+    shutil.copyfile(f"{sample_dir}/portal_pages.parquet", data.root / "portal_pages.parquet")
+    pull(spark, data, portal)
+    before, after = (read_table(spark, d, "portal_pages").count() for d in (sample_dir, data.path))
+    assert after == before + 3
+
+
+def test_a_stream_starts_over_after_a_new_pull(spark, data, portal, out_dir):
+    for n_rows in (5, 3):
+        portal.n_rows = n_rows
+        pull(spark, data, portal)
+        assert stream_solar_by_month(spark, data.path, out_dir).first().n_projects == n_rows
+
+
 def test_one_table_is_pulled_although_the_others_fail(spark, data, portal):
     portal.table_id = PORTAL_TABLES["solar_projects"][1]
     client = Client(TOKEN, connections=1, tries=1, get=portal)
@@ -130,7 +166,7 @@ def test_one_table_is_pulled_although_the_others_fail(spark, data, portal):
     assert counts == dict.fromkeys([*PORTAL_TABLES, "air_values"]) | {"solar_projects": 5}
 
 
-def test_air_documents_feed_their_job(spark, data, tmp_path):
+def test_air_documents_feed_their_job_and_a_bad_one_replaces_nothing(spark, data, tmp_path):
     by_column = {"MeasureID": [1425], "GeoType": ["CD"], "GeoID": [101], "TimePeriodID": [4]}
     measure = {"MeasureID": 1425, "MeasureName": "Dust", "DisplayType": "ppb", "Other": 1}
     documents = {
@@ -146,6 +182,27 @@ def test_air_documents_feed_their_job(spark, data, tmp_path):
     published = air_quality_latest(spark, data.path).collect()
     assert published == [("PM25", 101, "2023", 7.5, "ppb", "Dust", True)]
 
+    (tmp_path / "site/data/2023.json").write_text('{"error": "moved"}')
+    (tmp_path / "site/metadata/TimePeriods.json").write_text("[]")
+    with pytest.raises(Exception, match="expected layout"):
+        pull_air_tables(spark, data.path, client, base_url=site, indicator_ids=[2023])
+    assert air_quality_latest(spark, data.path).collect() == published
+
+
+def test_a_refusal_is_a_reply_even_if_its_body_never_arrives(monkeypatch):
+    class Stalled(io.BytesIO):
+        def read(self):
+            raise TimeoutError("timed out")
+
+    bodies = [io.BytesIO(b"busy"), Stalled()]
+
+    def refuse(request, timeout):
+        raise HTTPError(request.full_url, 503, "busy", Message(), bodies.pop(0))
+
+    monkeypatch.setattr("urllib.request.urlopen", refuse)
+    assert http_get(PORTAL_URL, {}, 1) == Reply(503, body="busy")
+    assert http_get(PORTAL_URL, {}, 1) == Reply(NO_ANSWER, body="timed out")
+
 
 def test_an_unreachable_address_is_a_reply(tmp_path):
     assert http_get((tmp_path / "absent").as_uri(), {}, 1).status == NO_ANSWER

@@ -51,4 +51,5 @@ def test_within_box_takes_the_north_west_corner_first(spark):
 
 def test_a_table_without_a_declared_schema_can_be_queried(spark, data):
     spark.range(3).write.parquet(f"{data.path}/trees.parquet")
-    assert query_table(spark, data.path, table="trees", query="SELECT max(id)").first().max_id == 2
+    result = query_table(spark, data.path, table="trees", query="SELECT max(id), count(*)")
+    assert result.first().asDict() == {"max_id": 2, "count": 3}

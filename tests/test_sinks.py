@@ -15,8 +15,9 @@ from greentally.plans.buildings.maps import building_geojson_tiles
 from greentally.plans.buildings.sql import BUILDING_CSV_EXPORT, BUILDING_GEOJSON_TILES
 from greentally.sinks import merged_table
 from greentally.sinks.csv_files import read_csv, write_csv
-from greentally.sinks.folders import replace_table
+from greentally.sinks.folders import replace_table, replacing_all
 from greentally.sinks.geojson import read_geojson, write_geojson
+from greentally.sinks.publish import CsvOutput
 from tests.comparing import assert_matches_sql
 from tests.tables import csv_rows, geojson_documents
 
@@ -82,19 +83,30 @@ def test_a_failed_write_leaves_the_earlier_table(spark, out_dir):
     assert spark.read.parquet(path).count() == 3
 
 
-def test_a_failed_swap_puts_the_earlier_table_back(spark, out_dir, monkeypatch):
-    path, move = f"{out_dir}/table", storage.move
-    replace_table(spark.range(3), path)
+def test_a_failed_swap_puts_every_earlier_table_back(spark, out_dir, monkeypatch):
+    paths, move = [f"{out_dir}/first", f"{out_dir}/second"], storage.move
+    for path in paths:
+        replace_table(spark.range(3), path)
 
-    def refuse_new_files(session, source, target):
-        if "_staging" in source:
+    def refuse_the_second(session, source, target):
+        if "_staging/second" in source:
             raise OSError("refused")
         move(session, source, target)
 
-    monkeypatch.setattr(storage, "move", refuse_new_files)
-    with pytest.raises(OSError, match="refused"):
-        replace_table(spark.range(9), path)
-    assert spark.read.parquet(path).count() == 3
+    monkeypatch.setattr(storage, "move", refuse_the_second)
+    with pytest.raises(OSError, match="refused"), replacing_all(spark, paths) as staged:
+        for path in staged:
+            spark.range(9).write.parquet(path)
+    assert [spark.read.parquet(path).count() for path in paths] == [3, 3]
+
+
+def test_csv_is_one_named_file_exactly_while_it_fits(spark, out_dir, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr("greentally.sinks.csv_files.MAX_ROWS_PER_FILE", 100)
+    for size in (100, 101):
+        CsvOutput("ids", spark.range(size).repartition(5), ["id"]).write(f"{out_dir}/{size}")
+        assert Path(out_dir, str(size), "ids.csv").exists() == (size == 100)
+        assert [int(row["id"]) for row in csv_rows(out_dir, str(size))] == list(range(size))
 
 
 def test_a_replaced_table_is_kept(spark, out_dir):

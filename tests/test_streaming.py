@@ -12,7 +12,11 @@ from greentally.sinks.merged_table import MergedTable
 from greentally.sources.responses import latest_pages
 from greentally.streaming import sql
 from greentally.streaming.follow import Pace
-from greentally.streaming.totals import stream_diversion_rate, stream_vehicle_fuel_counts
+from greentally.streaming.totals import (
+    stream_air_latest,
+    stream_diversion_rate,
+    stream_vehicle_fuel_counts,
+)
 from greentally.streaming.upserts import stream_portal_landing
 from tests.comparing import assert_matches_sql
 from tests.odd_tables import write_odd_tables
@@ -100,6 +104,17 @@ def test_bad_months_are_set_aside(spark, data, out_dir):
     assert {row.month for row in rejected.collect()} == {"January", None}
 
 
+def test_air_values_count_once_their_period_is_listed(spark, data, out_dir):
+    value = {"indicator_id": 2023, "measure_id": 1425, "geo_type": "CD", "time_period_id": 1}
+    data.write("air_periods", [])
+    data.append("air_values", [value])
+    assert stream_air_latest(spark, data.path, out_dir).collect() == []
+    data.write("air_periods", [{"time_period_id": 1, "time_type": "year", "time_period": "2024"}])
+    data.append("air_values", [value | {"value": 5.0}])
+    verdicts = stream_air_latest(spark, data.path, out_dir).collect()
+    assert verdicts == [("PM25", 1, "2024", 2, 1, False, True)]
+
+
 def test_a_page_keeps_the_records_of_its_last_good_try(spark, data, out_dir):
     for number, body in [(2, '[{"a": "1"}]'), (3, '[{"a": "2"}]'), (1, "[]"), (4, '[{"a')]:
         data.append("portal_pages", [response(number, body, extract_id=7)])
