@@ -4,20 +4,24 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 BLOCK_ROWS = 100_000
 
 
 def arrival_batches(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
-    """Cut `rows` into `count` equal ranges of `column`; every row is in exactly one.
+    """Cut `rows` into `count` equal ranges of an integer or date `column`, losing none.
 
     For a table stored in order of arrival, each batch reads only its own part of the files.
     """
-    low, high = rows.agg(F.min(column), F.max(column)).first()
+    value, is_date = F.col(column), isinstance(rows.schema[column].dataType, DateType)
+    number = F.unix_date(value) if is_date else value
+    low, high = rows.agg(F.min(number), F.max(number)).first()
     if low is None or count < 2:
         return [rows]
-    value = F.col(column)
-    cuts = [low + (high - low) * step // count for step in range(1, count)]
+    cuts = [F.lit(low + (high - low) * step // count) for step in range(1, count)]
+    if is_date:
+        cuts = [F.date_from_unix_date(cut) for cut in cuts]
     ranges = [
         value < cuts[0],
         *((value >= start) & (value < end) for start, end in pairwise(cuts)),

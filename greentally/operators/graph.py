@@ -5,6 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from greentally.operators.joins import look_up
 from greentally.storage import materialize_table
 
 
@@ -24,7 +25,7 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
             F.col("node").alias("root"), F.struct("root", "depth", "finished").alias("next")
         )
         advanced = materialize_table(
-            pending.join(onward, "root", "left").select(
+            look_up(pending, onward, ["root"]).select(
                 "node",
                 F.coalesce("next.root", "root").alias("root"),
                 (F.col("depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
@@ -60,14 +61,15 @@ def connected_groups(edges: DataFrame) -> DataFrame:
                 label = label[label]
         return pd.DataFrame({"node": nodes, "label": nodes[label]})[nodes != nodes[label]]
 
+    def label_regions(links: DataFrame) -> DataFrame:
+        regions = links.groupBy("region")
+        return materialize_table(regions.applyInPandas(label_region, "node string, label string"))
+
     edges = materialize_table(edges)
-    labels = edges.select(F.col("source").alias("node"), F.col("target").alias("label")).limit(0)
-    for level in sorted(edges.agg(F.collect_set("level")).first()[0]):
+    labels = label_regions(edges.where(F.col("level") == 0))
+    for level in sorted(set(edges.agg(F.collect_set("level")).first()[0]) - {0}):
         crossing = edges.where(F.col("level") == level)
-        crossing = relabel(relabel(crossing, "source", labels), "target", labels)
-        merged = materialize_table(
-            crossing.groupBy("region").applyInPandas(label_region, "node string, label string")
-        )
+        merged = label_regions(relabel(relabel(crossing, "source", labels), "target", labels))
         labels = relabel(labels, "label", merged).unionByName(merged)
     return labels
 
@@ -75,5 +77,5 @@ def connected_groups(edges: DataFrame) -> DataFrame:
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the node ids in `column` by their labels from `connected_groups`."""
     lookup = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
-    joined = rows.join(lookup, column, "left")
+    joined = look_up(rows, lookup, [column])
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")

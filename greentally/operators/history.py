@@ -21,7 +21,7 @@ def versions(
 
     `order` must tell a key's sightings apart, and its first column is their time. Gives `key`,
     `version`, the tracked columns, `valid_from`, `valid_to` (null while current) and
-    `n_sightings`. A key seen more than `max_group_rows` times is handled in slices.
+    `n_sightings`. A crowded key (see `split_crowded`) is handled in slices.
     """
     sightings = materialize(sightings.select(key, F.struct(*tracked).alias("state"), *order))
     usual, crowded = split_crowded(sightings, [key], max_group_rows)

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from greentally.storage import materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+# A group is crowded above either limit, unless it is so small that it holds no task up.
 MAX_GROUP_ROWS = 1_000_000
+MAX_GROUP_SHARE = 0.05
+HARMLESS_GROUP_ROWS = 10_000
 
 
 def join_null_safe(
@@ -34,14 +37,39 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
 def split_crowded(
     rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the groups that fit in one task from those with more than `max_rows` rows.
+    """Separate the groups that one task can take from the crowded ones.
 
-    The first part can go through a plain window. The second, `None` if there is no such group,
-    needs a method that spreads a group over tasks. Every row is in exactly one part.
+    The first part can go through a plain window. The second, `None` if no group is crowded, needs
+    a method that spreads a group over tasks. Every row is in exactly one part.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    crowded = materialize(sizes.where(F.col("_rows") > max_rows).select(*keys))
-    if crowded.isEmpty():
+    crowded = _crowded_keys(rows, keys, max_rows)
+    if crowded is None:
         return rows, None
-    crowded = broadcast_if_small(crowded)
     return join_null_safe(rows, crowded, keys, "anti"), join_null_safe(rows, crowded, keys, "semi")
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join `table`, which has one row per key, to `rows`, where some keys may be crowded.
+
+    The rows of crowded keys are not shuffled; the few entries that they need are sent to them.
+    `rows` is read several times, so it should be materialized.
+    """
+    crowded = _crowded_keys(rows, keys, MAX_GROUP_ROWS)
+    if crowded is None:
+        return join_null_safe(rows, table, keys, "left")
+    usual, hot = (join_null_safe(rows, crowded, keys, how) for how in ("anti", "semi"))
+    table = materialize(table)
+    entries = broadcast_if_small(join_null_safe(table, crowded, keys, "semi"))
+    looked_up = join_null_safe(usual, table, keys, "left")
+    return looked_up.unionByName(join_null_safe(hot, entries, keys, "left"))
+
+
+def _crowded_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
+    """The keys with more than `max_rows` rows or a large share of all; `None` if there are none."""
+    total = rows.count()
+    limit = min(max_rows, max(MAX_GROUP_SHARE * total, HARMLESS_GROUP_ROWS))
+    if total <= limit:
+        return None
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    crowded = materialize(sizes.where(F.col("_rows") > limit).select(*keys))
+    return None if crowded.isEmpty() else broadcast_if_small(crowded)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from greentally.operators.joins import join_null_safe
+from greentally.operators.joins import look_up
 from greentally.storage import materialize
 
 
@@ -64,7 +64,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: Column, name: str)
         value_positions(rows, keys, value)
         .where(middle)
         .groupBy(*keys)
-        .agg(F.avg("value").alias(name))
+        .agg((F.min("value") / 2 + F.max("value") / 2).alias(name))
     )
 
 
@@ -78,4 +78,4 @@ def with_rank(rows: DataFrame, value: Column, name: str) -> DataFrame:
         F.col("value").alias("_ranked"),
         (F.col("n_group") - F.col("n_below") - F.col("n_equal") + 1).alias(name),
     )
-    return join_null_safe(rows, ranks, ["_ranked"], "left").drop("_ranked")
+    return look_up(rows, ranks, ["_ranked"]).drop("_ranked")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from greentally.functions.metrics import relative_change
-from greentally.operators.joins import MAX_GROUP_ROWS, join_null_safe, split_crowded
+from greentally.operators.joins import MAX_GROUP_ROWS, look_up, split_crowded
 from greentally.plans.agencies.readings import (
     SERIES,
     SERIES_YEAR,
@@ -13,6 +13,7 @@ from greentally.plans.agencies.readings import (
     year_to_date,
     yearly_values,
 )
+from greentally.storage import materialize
 
 
 def indicator_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,17 +43,17 @@ def indicator_ytd_reconciliation(
     """Count the year-to-date readings that differ from the running total of the monthly values.
 
     `max_ytd` is the figure that gets published; where `last_ytd` differs, the year was revised
-    downwards. A series with more than `max_group_rows` readings in a year is totalled by date
-    first, so that its rows need not meet in one task.
+    downwards. A crowded year of a series, such as one with more than `max_group_rows` readings, is
+    totalled by date first, so that its rows need not meet in one task.
     """
     readings = read_readings(spark, data_dir).dropna(subset=["id", "fiscalyear", "valuedate"])
     usual, crowded = split_crowded(readings, SERIES_YEAR, max_group_rows)
     totalled = _with_running_total(usual.repartition(*SERIES_YEAR).distinct())
     if crowded is not None:
-        crowded, dates = crowded.distinct(), [*SERIES_YEAR, "valuedate"]
+        crowded, dates = materialize(crowded.distinct()), [*SERIES_YEAR, "valuedate"]
         by_date = crowded.groupBy(*dates).agg(F.sum("acceptedvalue").alias("acceptedvalue"))
         totals = _with_running_total(by_date).drop("acceptedvalue")
-        totalled = totalled.unionByName(join_null_safe(crowded, totals, dates))
+        totalled = totalled.unionByName(look_up(crowded, totals, dates))
 
     ytd = F.col("ytd")
     dated_ytd = F.when(ytd.isNotNull(), F.struct("valuedate", "ytd"))

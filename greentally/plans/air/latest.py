@@ -57,9 +57,12 @@ def air_csv_republish(
 ) -> DataFrame:
     """Publish every measure's last annual `periods` in turn, and return what the folder holds.
 
-    A period that fails its check leaves the measure's earlier one in place.
+    A period that fails its check leaves the measure's earlier one in place. Once the folder exists
+    only the newest period is offered, so that a rerun never takes a measure back in time.
     """
     out_dir = output_folder(spark, out_dir)
+    path = output_path(spark, out_dir, "air_measures")
+    periods = 1 if exists(spark, path) else periods
     values = district_values(read_values(spark, data_dir))
     recent = recent_periods(values, annual_periods(spark, data_dir), ["measure_id"], periods)
     keys = ["measure_id", "time_period_id"]
@@ -69,7 +72,7 @@ def air_csv_republish(
         release = rows.where(F.col("recency") == recency).select(*shown)
         output = CsvOutput("air_measures", release, ["measure_id", "geo_id", "value"])
         publish_valid_groups(output, in_range("value", bounds), out_dir)
-    path, nothing = output_path(spark, out_dir, "air_measures"), rows.select(*shown).limit(0)
+    nothing = rows.select(*shown).limit(0)
     return read_csv(spark, path, nothing.schema) if exists(spark, path) else nothing
 
 

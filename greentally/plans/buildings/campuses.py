@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greentally.operators.graph import follow_to_roots
-from greentally.operators.joins import join_null_safe
+from greentally.operators.joins import look_up
 from greentally.operators.selection import ascending, best_row_per_key, descending
 from greentally.plans.buildings.filings import last_submitted, latest_filings, metered, read_filings
 from greentally.storage import materialize
@@ -37,7 +37,7 @@ def building_campus_roots(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     size = F.nullif(F.count("root_id"), F.lit(0)).alias("campus_properties")
-    sized = join_null_safe(properties, properties.groupBy("root_id").agg(size), ["root_id"])
+    sized = look_up(properties, properties.groupBy("root_id").agg(size), ["root_id"])
     return sized.select("property_id", "root_id", "depth", "campus_properties", "looped")
 
 

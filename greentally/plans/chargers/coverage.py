@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greentally.operators.clustering import k_means
-from greentally.operators.joins import join_null_safe
+from greentally.operators.joins import look_up
 from greentally.operators.proximity import beyond_reach, located, nearest_within
 from greentally.plans.buildings.filings import latest_filings, property_locations
 from greentally.plans.chargers.network import read_chargers
@@ -27,7 +27,7 @@ def building_nearest_charger(
         .agg(F.count("*").alias("weight"), F.min("station_name").alias("name"))
     )
     nearby = nearest_within(properties.select("location").distinct(), chargers, radius_m)
-    return join_null_safe(properties, nearby, ["location"], "left").select(
+    return look_up(properties, nearby, ["location"]).select(
         "property_id",
         F.coalesce("weight", F.lit(0)).alias("n_chargers"),
         "distance_m",

@@ -12,6 +12,8 @@ from greentally.operators.quality import Bounds, check, in_range
 from greentally.plans.counties import CITY_COUNTIES
 from greentally.plans.solar.projects import (
     CITY_GOAL,
+    KW_PER_MW,
+    SIZE_KW,
     YEARLY_MW_BOUNDS,
     Goal,
     connected_in,
@@ -49,7 +51,7 @@ def solar_goal_progress(
         check(progress, in_range("installed", installed_bounds or (0, goal.megawatts)))
     )
     outputs = [
-        CsvOutput("solar_by_year", yearly.drop("towards_goal"), ["year"]),
+        CsvOutput("solar_by_year", yearly.drop("goal_kw"), ["year"]),
         CsvOutput("solar_goal_progress", progress.drop("period"), ["as_of"]),
         CsvOutput("solar_goal_run_rate", progress.select("period", _NEEDED), ["period"]),
     ]
@@ -61,7 +63,7 @@ def solar_by_year(
 ) -> DataFrame:
     """Total the megawatts connected in the city per complete calendar year."""
     projects = connected_in(read_projects(spark, data_dir), counties)
-    return yearly_capacity(projects, solar_cutoff(spark, data_dir), CITY_GOAL).drop("towards_goal")
+    return yearly_capacity(projects, solar_cutoff(spark, data_dir), CITY_GOAL).drop("goal_kw")
 
 
 def solar_goal_run_rate(spark: SparkSession, data_dir: str, *, goal: Goal = CITY_GOAL) -> DataFrame:
@@ -100,18 +102,18 @@ def solar_cumulative_by_county(
 
 
 def yearly_capacity(connected: DataFrame, cutoff: Column, goal: Goal) -> DataFrame:
-    """Per `year` up to `cutoff`: `total_installed_mw`, and the part that counts `towards_goal`."""
+    """Per `year` up to `cutoff`: `total_installed_mw`, and as `goal_kw` the part that counts."""
     complete = connected.where(F.col("year") <= cutoff)
     return complete.groupBy("year").agg(
         megawatts().alias("total_installed_mw"),
-        megawatts(counts_towards(goal, cutoff)).alias("towards_goal"),
+        F.sum(F.when(counts_towards(goal, cutoff), F.col(SIZE_KW))).alias("goal_kw"),
     )
 
 
 def goal_progress(yearly: DataFrame, cutoff: Column, goal: Goal) -> DataFrame:
     """One row of progress from `yearly_capacity`, or none if `cutoff` is unknown."""
     remaining = goal.megawatts - F.col("installed")
-    total = yearly.agg(F.sum("towards_goal").alias("installed"))
+    total = yearly.agg((F.sum("goal_kw") / KW_PER_MW).alias("installed"))
     return total.where(cutoff.isNotNull()).select(
         "installed",
         remaining.alias("remaining"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from greentally.operators.batches import spread
 from greentally.plans.solar.projects import (
     CITY_GOAL,
+    LARGEST_PLAUSIBLE_KW,
     SIZE_KW,
     Goal,
     connected_in,
@@ -37,6 +38,7 @@ OUTLOOK_SCHEMA = """
     earliest_goal_year int, likely_goal_year int, latest_goal_year int
 """
 
+_IDLE_YEAR_PROJECTS = 0.5
 _MIN_FADE = 1e-6
 _MAX_LOG_GROWTH = 20.0
 
@@ -56,7 +58,8 @@ class CityCurve:
 
     def additions_per_project(self, year: int) -> float:
         """The installations expected in `year` for each one that stood at its start."""
-        return math.expm1(math.exp(self.level - self.fade * (year - self.last_year)))
+        growth = math.exp(self.level - self.fade * (year - self.last_year))
+        return math.expm1(min(growth, _MAX_LOG_GROWTH))
 
 
 def solar_goal_outlook(
@@ -86,26 +89,32 @@ def solar_goal_outlook(
 
 
 def zip_history(connected: DataFrame, cutoff: Column, goal: Goal) -> DataFrame:
-    """Installations and capacity per `zip` and complete `year`; an unknown zip is one more zip."""
+    """Installations and capacity per `zip` and complete `year`; an unknown zip is one more zip.
+
+    `sized` and `mw` cover only plausible sizes, since future projects are sized after them.
+    """
+    plausible = F.col(SIZE_KW).between(0, LARGEST_PLAUSIBLE_KW)
     complete = connected.where(F.col("year") <= cutoff)
     return complete.groupBy("zip", "year").agg(
         F.count("*").alias("projects"),
-        F.count(SIZE_KW).alias("sized"),
-        F.coalesce(megawatts(), F.lit(0.0)).alias("mw"),
+        F.count_if(plausible).alias("sized"),
+        F.coalesce(megawatts(plausible), F.lit(0.0)).alias("mw"),
         F.coalesce(megawatts(counts_towards(goal, cutoff)), F.lit(0.0)).alias("towards_goal"),
     )
 
 
 def fit_city_curve(history: DataFrame, cutoff: Column) -> CityCurve | None:
     """Fit the fading growth rate to the citywide totals of the last `FITTED_YEARS` years."""
-    year = F.greatest("year", cutoff - FITTED_YEARS).alias("year")
-    totals = history.groupBy(year).agg(F.sum("projects"), F.sum("sized"), F.sum("mw"), cutoff)
-    rows = sorted(totals.collect())
+    age = F.least(cutoff - F.col("year"), F.lit(FITTED_YEARS))
+    rows = history.groupBy(age).agg(*map(F.sum, ["projects", "sized", "mw"]), cutoff).collect()
     if len(rows) < 4:
         return None
-    years, projects, sized, mw, last_years = np.array(rows, dtype=float).T
-    growth = np.diff(np.log(projects.cumsum()))
-    (fade, level), covariance = np.polyfit((last_years - years)[1:], np.log(growth), 1, cov=True)
+    ages, projects, sized, mw, last_years = map(np.array, zip(*rows))
+    # A year without installations is evidence too, but its growth must have a logarithm.
+    by_age = np.full(ages.max() + 1, _IDLE_YEAR_PROJECTS)
+    by_age[ages] = projects
+    growth = np.diff(np.log(by_age[::-1].cumsum()))[::-1]
+    (fade, level), covariance = np.polyfit(np.arange(len(growth)), np.log(growth), 1, cov=True)
     project_mw = float(mw.sum() / max(sized.sum(), 1))
     return CityCurve(int(last_years[0]), level, fade, np.flip(covariance), project_mw)
 

@@ -14,6 +14,7 @@ from greentally.plans.waste.tonnage import (
     district_reports,
     diversion_rate,
     read_reports,
+    share_of_tons,
 )
 from greentally.sinks.publish import CsvOutput, publish_if_valid
 from greentally.sources.metadata import last_complete_year
@@ -58,7 +59,8 @@ def waste_stream_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     cells = {stream: stream for stream in STREAMS}
     streams = to_long(totals, ["fy", "borough", "collected"], cells, "stream", "tons")
-    return streams.withColumn("share", F.try_divide("tons", "collected")).drop("collected")
+    share = share_of_tons(F.col("tons"), F.col("collected"))
+    return streams.withColumn("share", share).drop("collected")
 
 
 def district_diversion_rolling(
@@ -82,8 +84,8 @@ def district_diversion_rolling(
     return monthly.select(
         "district_id",
         "month_start",
-        F.try_divide("diverted", "collected").alias("month_rate"),
-        F.try_divide(diverted, collected).alias("rolling_rate"),
+        share_of_tons(F.col("diverted"), F.col("collected")).alias("month_rate"),
+        share_of_tons(diverted, collected).alias("rolling_rate"),
         F.count("*").over(trailing).cast("int").alias("months_present"),
     )
 

@@ -9,6 +9,9 @@ from greentally.operators.selection import greatest_of
 from greentally.plans.waste.tonnage import district_reports, monthly_refuse
 from greentally.storage import materialize
 
+# A month beyond this is not learned from; arithmetic on it could overflow.
+ABSURD_TONS = 1e100
+
 
 def refuse_forecast(spark: SparkSession, data_dir: str, *, min_history: int = 24) -> DataFrame:
     """Forecast each district's refuse for the latest twelve months from the months before them.
@@ -34,7 +37,8 @@ def forecast_last_year(monthly: DataFrame, min_history: int) -> DataFrame:
         "age", month_number(F.col("newest")) - month_number(F.col("month_start"))
     )
     age, known = F.col("age"), F.col("known")
-    series = dated.withColumns({"season": age % 12, "known": F.when(age >= 12, F.col("tons"))})
+    is_history = (age >= 12) & (F.abs("tons") < ABSURD_TONS)
+    series = dated.withColumns({"season": age % 12, "known": F.when(is_history, F.col("tons"))})
 
     like_months = Window.partitionBy("district_id", "season").orderBy("age")
     change = (known - F.lead(known).over(like_months)) / (F.lead(age).over(like_months) - age)
@@ -47,7 +51,7 @@ def forecast_last_year(monthly: DataFrame, min_history: int) -> DataFrame:
         .agg(
             F.median(known + F.col("trend") * age).alias("level"),
             F.max(F.when(age < 12, F.col("tons"))).alias("actual"),
-            F.count(known).alias("n_known"),
+            F.count_if(age >= 12).alias("n_known"),
             F.sum(known).alias("known_tons"),
         )
     )

@@ -25,6 +25,9 @@ STREAMS = (REFUSE, *DIVERTED_STREAMS)
 
 FIRST_PUBLISHED_YEAR = 2017
 
+# Less than this is what floating-point sums leave behind, not waste.
+_NEGLIGIBLE_TONS = 1e-9
+
 
 def with_period_and_tons(tonnage: DataFrame) -> DataFrame:
     """Add `month_start` and `fy`, null for an unreadable month, and `diverted` and `collected`."""
@@ -61,4 +64,9 @@ def diversion_rate(scope: Column | None = None) -> Column:
     """
     scope = F.lit(True) if scope is None else scope
     diverted, collected = (F.sum(F.when(scope, F.col(tons))) for tons in ("diverted", "collected"))
-    return F.try_divide(diverted, collected)
+    return share_of_tons(diverted, collected)
+
+
+def share_of_tons(part: Column, whole: Column) -> Column:
+    """`part` as a fraction of `whole`; null if that is zero, or corrections cancel it out."""
+    return part / F.when(F.abs(whole) >= _NEGLIGIBLE_TONS, whole)

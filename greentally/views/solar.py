@@ -10,6 +10,7 @@ from greentally.plans.solar.capacity import solar_by_year
 from greentally.plans.solar.projects import (
     CITY_GOAL,
     KW_PER_MW,
+    LARGEST_PLAUSIBLE_KW,
     SIZE_KW,
     Goal,
     connected_in,
@@ -19,8 +20,6 @@ from greentally.plans.solar.projects import (
     solar_cutoff,
 )
 
-LARGEST_PLAUSIBLE_KW = 5_000
-
 _PROJECT = ("project_id", "interconnection_date", "county", SIZE_KW)
 
 

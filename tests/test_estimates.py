@@ -161,6 +161,13 @@ def test_refuse_forecast_follows_trend_and_season_from_history_alone(spark, data
     assert [row.actual_tons for row in rows[:12]] == [None] * 11 + [1e9]
 
 
+def test_refuse_forecast_stays_finite(spark, data):
+    months = [f"{year} / {month}" for year in (2020, 2021, 2022) for month in range(1, 13)]
+    reports = [{"district_id": 1, "month": month, "refusetonscollected": 100.0} for month in months]
+    data.write("tonnage", [*reports, *[reports[2] | {"refusetonscollected": 1e308}] * 2])
+    assert [row.forecast_tons for row in refuse_forecast(spark, data.path).collect()] == [100] * 12
+
+
 @pytest.mark.parametrize("job", [refuse_forecast, solar_goal_outlook])
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 def test_too_little_history_gives_no_forecast(spark, request, job, tables):
@@ -188,6 +195,20 @@ def test_solar_outlook_recovers_a_known_adoption_curve(spark, data):
     assert years[2030].likely_goal_year == 2027
 
 
+def test_solar_outlook_survives_idle_years_and_absurd_sizes(spark, data):
+    counts = {2014: 200, 2015: 1, 2016: 10, 2017: 100}
+    entries = [(2005, 1e8), *((year, 5.0) for year, n in counts.items() for _ in range(n))]
+    projects = [
+        {"county": "Kings", "interconnection_date": datetime(year, 6, 1)}
+        | {"estimated_pv_system_size": size}
+        for year, size in entries
+    ]
+    data.write("solar_projects", projects)
+    data.updated("solar_projects", "2025-01-01")
+    outlook = sorted(solar_goal_outlook(spark, data.path).collect())
+    assert outlook[5].median_mw == pytest.approx(311 * 0.005, rel=0.05)
+
+
 def test_solar_outlook_covers_held_out_years(spark, data):
     data.updated("solar_projects", "2025-01-01")
     table = "solar_projects.parquet"

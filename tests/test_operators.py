@@ -52,6 +52,12 @@ def test_exact_median_across_slices(spark, many_slices):
     assert dict(medians.collect()) == {k: statistics.median(v) for k, v in groups.items()}
 
 
+def test_exact_median_of_huge_values_does_not_overflow(spark):
+    table = spark.createDataFrame([(1, 1e308), (1, 1.6e308)], "key int, x double")
+    medians = ordered.exact_median(table, ["key"], F.col("x"), "median")
+    assert_same_rows(medians.collect(), [(1, 1.3e308)])
+
+
 def test_rank_across_slices_gives_ties_one_rank(spark, many_slices):
     values = [*random.Random(2).choices(range(100), k=500), None]
     table = spark.createDataFrame([(value,) for value in values], "x int")
@@ -95,6 +101,16 @@ def test_split_crowded_loses_no_row(spark):
     assert joins.split_crowded(table, ["key"], max_rows=5)[1] is None
 
 
+def test_look_up_leaves_the_rows_of_a_hot_key_spread_out(spark, configure, many_slices):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    key = F.when(F.col("id") % 3 > 0, F.col("id"))
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", key)
+    table = rows.where(~F.col("key").eqNullSafe(1)).groupBy("key").count()
+    found = joins.look_up(rows, table, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row["count"] for row in found) == {20_000: 20_000, 1: 39_999, None: 1}
+    assert max(Counter(row.task for row in found).values()) < 10_000
+
+
 @pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10_000, True), (100, False)])
 def test_broadcast_depends_on_measured_size(spark, configure, max_bytes, is_broadcast):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
@@ -103,7 +119,9 @@ def test_broadcast_depends_on_measured_size(spark, configure, max_bytes, is_broa
     assert joined.count() == 50
 
 
-def test_roots_of_long_chains_stars_and_loops(spark):
+@pytest.mark.parametrize("harmless_rows", [10_000, 10])
+def test_roots_of_long_chains_stars_and_loops(spark, monkeypatch, harmless_rows):
+    monkeypatch.setattr(joins, "HARMLESS_GROUP_ROWS", harmless_rows)
     parents = {node: node + 1 for node in range(300)}
     parents |= dict.fromkeys(range(400, 500), 300)
     parents |= {600: 601, 601: 600, 700: 701, 701: 702, 702: 700, 703: 702, 704: 703}
@@ -122,6 +140,11 @@ def test_batches_hold_every_row_once(spark):
     assert Counter(x for part in parts for x in part) == Counter(values)
 
 
+def test_batches_take_dates_that_python_cannot_hold(spark):
+    table = spark.sql("SELECT explode(array(DATE'0001-01-01', DATE'+10000-01-01')) AS day")
+    assert [part.count() for part in batches.arrival_batches(table, "day", 3)] == [1, 0, 1]
+
+
 def test_copies_are_numbered_across_blocks(spark):
     counts = {"none": 0, "negative": -1, "unknown": None, "one": 1, "full": 8, "more": 9}
     table = spark.createDataFrame(list(counts.items()), "name string, n int")

@@ -77,6 +77,13 @@ def test_bad_tonnage_keeps_the_earlier_output(spark, data, out_dir, caplog, bad_
     assert "Last rows of waste_diversion_rate" in caplog.text
 
 
+def test_tons_that_are_corrected_away_give_no_rate(spark, data):
+    data.updated("tonnage", "2019-06-30")
+    tons = [(0.1, 0.2), (-0.1, None), (None, -0.2)]
+    data.write("tonnage", [report("2016 / 07", "North", *pair) for pair in tons])
+    assert waste_diversion_rate(spark, data.path).collect() == [(2017, "North", None, False)]
+
+
 def test_nothing_is_complete_without_a_readable_update_time(spark, data, out_dir):
     write_odd_tables(data, seed=2)
     data.updated("tonnage", "2025-02-30")
@@ -197,6 +204,19 @@ def test_solar_progress_stops_at_the_start_of_the_last_day(spark, data, out_dir)
     assert solar_goal_progress(spark, data.path).first().annual_needed_to_meet_goal is None
 
 
+def test_meeting_the_solar_goal_exactly_is_published(spark, data):
+    data.updated("solar_projects", "2025-01-01")
+    sizes = {2020: 103_100.0, 2021: 415_300.0, 2022: 481_600.0}
+    projects = [
+        {"county": "Bronx", "interconnection_date": datetime(year, 1, 1)}
+        | {"estimated_pv_system_size": size}
+        for year, size in sizes.items()
+    ]
+    data.write("solar_projects", projects)
+    progress = solar_goal_progress(spark, data.path).first()
+    assert (progress.remaining, progress.published) == (0, True)
+
+
 @pytest.fixture
 def air(data):
     labels = {9: "2022", 3: "2023"}
@@ -242,6 +262,13 @@ def test_a_bad_new_period_leaves_the_one_before(spark, air, out_dir):
     assert_same_rows(rows, [(1425, 9, "2022", 1, 1.0), (1428, 3, "2023", 1, 2.0)])
 
 
+def test_a_rerun_does_not_take_a_measure_back_a_year(spark, air, out_dir):
+    air.write("air_values", [air_value(DUST, 9, 1.0), air_value(DUST, 3, 2.0)])
+    air_csv_republish(spark, air.path, out_dir)
+    air.append("air_values", [air_value(DUST, 3, None)])
+    assert air_csv_republish(spark, air.path, out_dir).collect() == [(1425, 3, "2023", 1, 2.0)]
+
+
 def test_refresh_goes_on_when_tables_are_missing(spark, data, out_dir, caplog):
     data.updated("tonnage", "2019-06-30")
     data.write("tonnage", [report("2016 / 07")])
