@@ -16,6 +16,11 @@ def descending(*columns: str) -> list[Column]:
     return [F.desc_nulls_last(name) for name in columns]
 
 
+def sort_evenly(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Sort all `rows`. Unlike with `orderBy`, a mass of equal rows need not fit in one task."""
+    return rows.withColumn("_task", F.spark_partition_id()).orderBy(*order, "_task").drop("_task")
+
+
 def greatest_of(rows: DataFrame, column: str) -> Column:
     """The table-wide maximum of `column`, as a value that any expression can use."""
     return rows.agg(F.max(column)).scalar()

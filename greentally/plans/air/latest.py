@@ -23,7 +23,7 @@ from greentally.plans.air.values import (
 )
 from greentally.sinks.csv_files import read_csv
 from greentally.sinks.publish import CsvOutput, Headers, publish_valid_groups
-from greentally.sources.metadata import measure_entries
+from greentally.sources.metadata import with_measure_names
 from greentally.sources.tables import read_table
 from greentally.storage import exists, materialize, output_folder, output_path
 
@@ -38,11 +38,8 @@ def air_quality_latest(
     headers: Headers = None,
 ) -> DataFrame:
     """Publish each pollutant's newest annual district values; each passes or fails on its own."""
-    rows = materialize(
-        newest_values(spark, data_dir, pollutants)
-        .join(measure_entries(spark, data_dir), "measure_id")
-        .select("pollutant", "geo_id", "year", "value", "unit", "measure_name")
-    )
+    named = with_measure_names(newest_values(spark, data_dir, pollutants), data_dir)
+    rows = materialize(named.select("pollutant", "geo_id", "year", "value", "unit", "measure_name"))
     output = CsvOutput("air_quality_latest", rows, ["pollutant", "geo_id", "value"], headers)
     return publish_valid_groups(output, in_range("value", bounds), out_dir, expected=pollutants)
 
@@ -82,11 +79,9 @@ def air_latest_all_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     periods = read_table(spark, data_dir, "air_periods").dropna()
     series = ["measure_id", "geo_type", "time_type"]
     newest = recent_periods(values, periods, series, label="time_period")
-    return (
-        values.join(broadcast_if_small(newest), ["measure_id", "geo_type", "time_period_id"])
-        .join(measure_entries(spark, data_dir), "measure_id")
-        .select(*series, "time_period", "geo_id", "value", "unit", "measure_name")
-    )
+    chosen = values.join(broadcast_if_small(newest), ["measure_id", "geo_type", "time_period_id"])
+    named = with_measure_names(chosen, data_dir)
+    return named.select(*series, "time_period", "geo_id", "value", "unit", "measure_name")
 
 
 def newest_values(spark: SparkSession, data_dir: str, pollutants: Pollutants) -> DataFrame:

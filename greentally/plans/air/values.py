@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greentally.sources.tables import read_table
+from greentally.sources.tables import as_lookup, read_table
 
 Pollutants = Mapping[str, tuple[int, int]]
 
@@ -32,7 +32,8 @@ def annual_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `time_period_id` and `year` label of each annual period. Ids are in no time order."""
     periods = read_table(spark, data_dir, "air_periods")
     labelled = periods.where((F.col("time_type") == ANNUAL) & F.col("time_period").isNotNull())
-    return labelled.select("time_period_id", F.col("time_period").alias("year"))
+    years = labelled.select("time_period_id", F.col("time_period").alias("year"))
+    return as_lookup(years, data_dir, "air_periods")
 
 
 def district_values(values: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from greentally.operators.selection import sort_evenly
+
 # A file with line breaks inside values cannot be split, so this bounds what one task reads.
 MAX_ROWS_PER_FILE = 1_000_000
 
@@ -25,7 +27,7 @@ def in_sorted_files(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Sort `rows` for writing: into one file if they fit, otherwise across all tasks."""
     if rows.count() <= MAX_ROWS_PER_FILE:
         return rows.coalesce(1).sortWithinPartitions(*order)
-    return rows.orderBy(*order)
+    return sort_evenly(rows, order)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

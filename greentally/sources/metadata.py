@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greentally.functions.periods import last_period_end, to_local_date
-from greentally.sources.tables import read_table
+from greentally.sources.tables import as_lookup, read_table
 
 
 def last_complete_year(spark: SparkSession, data_dir: str, dataset: str, year_end: str) -> Column:
@@ -27,3 +27,9 @@ def measure_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed air measure: `measure_id`, `measure_name` and `unit`."""
     metadata = read_table(spark, data_dir, "dataset_metadata")
     return metadata.select(F.inline("measures")).withColumnRenamed("display_type", "unit")
+
+
+def with_measure_names(values: DataFrame, data_dir: str) -> DataFrame:
+    """Add `measure_name` and `unit`: a row for each listing of the measure, so none if unlisted."""
+    entries = measure_entries(values.sparkSession, data_dir)
+    return values.join(as_lookup(entries, data_dir, "dataset_metadata"), "measure_id")

@@ -6,6 +6,11 @@ The portal enforces column types and nothing else, so any value may be null and
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from greentally import storage
+
+MAX_LOOKUP_BYTES = 4 * 2**20
 
 SCHEMAS = {
     "agency_indicators": """
@@ -72,3 +77,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name not in SCHEMAS:
         return spark.read.parquet(table_path(data_dir, name), mergeSchema=True)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def as_lookup(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Mark `rows`, which come from the raw table `name`, for broadcast if its files are small."""
+    size = storage.size_in_bytes(rows.sparkSession, table_path(data_dir, name))
+    return F.broadcast(rows) if size <= MAX_LOOKUP_BYTES else rows

@@ -74,6 +74,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file at `path`, or of all files under it."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders directly under `path`; none if it does not exist."""
     file_system, location = _locate(spark, path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greentally.functions.periods import fiscal_year
-from greentally.operators.selection import ascending
+from greentally.operators.selection import ascending, sort_evenly
 from greentally.plans.agencies.readings import (
     LANE_MILES_IDS,
     PARKING_SPACES_ID,
@@ -43,7 +43,7 @@ def ytd_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the readings series by series, oldest first."""
-    return read_readings(spark, data_dir).orderBy(*ascending(*SERIES, "valuedate"))
+    return sort_evenly(read_readings(spark, data_dir), ascending(*SERIES, "valuedate"))
 
 
 def indicator_year_figures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from greentally.plans.air.values import (
     pollutant_values,
     read_values,
 )
-from greentally.sources.metadata import measure_entries
+from greentally.sources.metadata import measure_entries, with_measure_names
 from greentally.sources.tables import read_table
 
 
@@ -31,8 +31,7 @@ def listed_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def named_air_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give district values their measure's name and unit, once for each listing of the measure."""
-    values = district_values(read_values(spark, data_dir))
-    named = values.join(measure_entries(spark, data_dir), "measure_id")
+    named = with_measure_names(district_values(read_values(spark, data_dir)), data_dir)
     return named.select("measure_id", "geo_id", "time_period_id", "value", "measure_name", "unit")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greentally.functions.labels import span_label
-from greentally.operators.selection import ascending, descending, greatest_of
+from greentally.operators.selection import ascending, descending, greatest_of, sort_evenly
 from greentally.plans.buildings.filings import (
     GRADE_FLOORS,
     PROPERTY_YEAR,
@@ -57,7 +57,7 @@ def graded_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 def filings_best_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the graded filings by property, with each property's highest score first."""
     order = ascending("property_id") + descending("score", "report_year")
-    return graded_filings(spark, data_dir).orderBy(*order)
+    return sort_evenly(graded_filings(spark, data_dir), order)
 
 
 def best_filing_ever(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,14 @@ def test_capped_extract_says_when_it_cut(spark, n_rows, truncated):
     assert_same_rows(extract.collect(), [(n + 1, n, truncated) for n in range(min(n_rows, 3))])
 
 
+def test_sorting_spreads_equal_rows_over_tasks(spark, many_slices):
+    rows = spark.range(8000, numPartitions=8).select((F.col("id") % 2).alias("x"))
+    ordered_rows = selection.sort_evenly(rows, selection.descending("x"))
+    found = ordered_rows.withColumn("task", F.spark_partition_id()).collect()
+    assert [row.x for row in found] == [1] * 4000 + [0] * 4000
+    assert max(Counter(row.task for row in found).values()) <= 2000
+
+
 def test_exact_median_across_slices(spark, many_slices):
     chance = random.Random(1)
     groups = {

@@ -57,6 +57,16 @@ def test_the_newest_registrations_are_not_found_by_a_full_sort(spark, sample_dir
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
 
 
+@pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10**6, True), (10, False)])
+def test_a_lookup_table_is_broadcast_only_while_small(
+    spark, sample_dir, configure, monkeypatch, max_bytes, is_broadcast
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("greentally.sources.tables.MAX_LOOKUP_BYTES", max_bytes)
+    plan = plan_of(JOBS["air_pollutants_wide"](spark, sample_dir))
+    assert ("BroadcastHashJoin" in plan) == is_broadcast
+
+
 def test_a_viewport_needs_no_shuffle(spark, sample_dir):
     plan = plan_of(JOBS["buildings_within_box"](spark, sample_dir))
     assert "Exchange" not in plan and "GreaterThanOrEqual(latitude" in plan
