@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
-from greentally.catalog import JOBS, Job
+from greentally.catalog import JOBS, SUBJECTS, Job
 from greentally.session import build_session
 from greentally.sinks.folders import replace_table
 
@@ -37,15 +37,25 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser, with a subcommand made from the signature and docstring of each job."""
-    parser = argparse.ArgumentParser(prog="greentally", description="Run an indicator job.")
-    subcommands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    parser = argparse.ArgumentParser(
+        prog="greentally", epilog=_job_list(), formatter_class=argparse.RawDescriptionHelpFormatter
+    )
+    subcommands = parser.add_subparsers(
+        dest="job", required=True, metavar="JOB", help="one of those below; each has its own --help"
+    )
     for name, job in JOBS.items():
-        about = inspect.getdoc(job)
-        command = subcommands.add_parser(name, help=about.splitlines()[0], description=about)
-        _add_options(command, job)
+        _add_options(subcommands.add_parser(name, description=inspect.getdoc(job)), job)
     return parser
 
 
+def _job_list() -> str:
+    lines = []
+    for subject, jobs in SUBJECTS.items():
+        lines.append(f"\n{subject}:")
+        lines += [f"  {job.__name__:31}{inspect.getdoc(job).splitlines()[0]}" for job in jobs]
+    return "\n".join(lines)
+
+
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--data", dest="data_dir", required=True, help="folder of the raw tables")
     for name, parameter in inspect.signature(job).parameters.items():

@@ -78,7 +78,9 @@ def cube_tree(places: DataFrame, reach: Reach, leaf_size: int = LEAF_SIZE) -> Cu
             _vector(lambda axis: F.min(at[axis])).alias("low"),
             _vector(lambda axis: F.max(at[axis])).alias("high"),
         ).alias("cube")
-        is_crowded = ((F.count("*") > leaf_size) & F.lit(side > SLACK_M)).alias("is_crowded")
+        # Distinct locations can be one point in space, as at a pole; no smaller cube parts those.
+        extent = F.greatest(*(F.max(at[axis]) - F.min(at[axis]) for axis in AXES))
+        is_crowded = ((F.count("*") > leaf_size) & (extent > SLACK_M)).alias("is_crowded")
         level = materialize_table(points.groupBy("parent", "id").agg(cube, is_crowded))
         levels.append(level.select("parent", "cube"))
         crowded = level.where("is_crowded").select("id")

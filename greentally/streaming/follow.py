@@ -127,7 +127,8 @@ def arrivals(spark: SparkSession, data_dir: str, name: str, folder: str, pace: P
     files = storage.count_entries(spark, path)
     per_batch = min(math.ceil(files / pace.batches) or pace.max_files, pace.max_files)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
-    return reader.parquet(path)
+    # By default Spark ignores a file dated over a week before the newest, such as a restored one.
+    return reader.option("maxFileAge", "36500d").parquet(path)
 
 
 def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:

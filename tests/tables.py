@@ -49,6 +49,27 @@ class DataFolder:
         (folder / "_incomplete").replace(folder / f"part-{number}.parquet")
 
 
+def report(month, borough="North", refuse=80.0, paper=20.0):
+    """A row of `tonnage`."""
+    return {
+        "month": month,
+        "borough": borough,
+        "refusetonscollected": refuse,
+        "papertonscollected": paper,
+    }
+
+
+def reading(indicator_id, year, text):
+    """A row of `agency_indicators`."""
+    return {"id": indicator_id, "fiscalyear": year, "acceptedvalueytd": text}
+
+
+def air_value(series, period, value, district=1):
+    """A row of `air_values`; `series` is an indicator id and a measure id."""
+    ids = {"indicator_id": series[0], "measure_id": series[1], "time_period_id": period}
+    return ids | {"geo_type": "CD", "geo_id": district, "value": value}
+
+
 def response(number, records, **overrides):
     """A made-up row of the fetch log."""
     body = records if isinstance(records, str) else json.dumps(records)

@@ -9,7 +9,9 @@ from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from greentally.operators.selection import greatest_of
 from greentally.plans.buildings.energy_use import QUANTILES, approx_building_eui_quantiles
 from greentally.plans.buildings.maps import building_map_sample
 from greentally.plans.buildings.score_model import building_score_estimates
@@ -17,10 +19,11 @@ from greentally.plans.solar.outlook import solar_goal_outlook
 from greentally.plans.solar.projects import Goal
 from greentally.plans.vehicles.electric_model import vehicle_electric_estimates
 from greentally.plans.vehicles.sketches import approx_vehicle_counts
-from greentally.plans.waste.forecast import refuse_forecast
+from greentally.plans.waste.forecast import forecast_last_year, refuse_forecast
 from greentally.plans.waste.sql import REPORTS
+from greentally.plans.waste.tonnage import district_reports, monthly_refuse
 from greentally.sources.tables import read_table
-from tests.comparing import run_sql, sample_data
+from tests.comparing import assert_same_rows, run_sql, sample_data
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
@@ -161,6 +164,14 @@ def test_refuse_forecast_follows_trend_and_season_from_history_alone(spark, data
     assert [row.actual_tons for row in rows[:12]] == [None] * 11 + [1e9]
 
 
+def test_held_out_months_do_not_move_the_forecast(spark, sample_dir):
+    monthly = monthly_refuse(district_reports(spark, sample_dir))
+    held_out = F.add_months("month_start", 12) > greatest_of(monthly, "month_start")
+    doubled = monthly.withColumn("tons", F.col("tons") * F.when(held_out, 2).otherwise(1))
+    one, other = (forecast_last_year(rows, 24).drop("actual_tons") for rows in (monthly, doubled))
+    assert_same_rows(one.collect(), other.collect())
+
+
 def test_refuse_forecast_stays_finite(spark, data):
     months = [f"{year} / {month}" for year in (2020, 2021, 2022) for month in range(1, 13)]
     reports = [{"district_id": 1, "month": month, "refusetonscollected": 100.0} for month in months]

@@ -107,15 +107,15 @@ def test_change_from_zero_is_unknown(assert_maps):
 
 def test_box_can_span_the_date_line(assert_maps):
     box = geo.Box(south=-1, west=170, north=1, east=-170)
-    cases = {170.0: True, -175.0: True, 0.0: False}
-    assert_maps(lambda longitude: geo.within_box(F.lit(0.0), longitude, box), cases, "double")
+    cases = {(0, 170): True, (1, -170): True, (0, 0): False, (2, 175): False}
+    assert_maps(lambda at: geo.within_box(at.y, at.x, box), cases, "struct<y: int, x: int>")
 
 
 def test_only_whole_arrays_of_objects_are_records(assert_maps):
     # Deliberately broken bodies, made up for the test.
     broken = ['[{"a": 1}', "[{}] x", "[{}][{}]", "[{},]", "[{'a': 1}]", '[{"a": NaN}]', "[{1: 2}]"]
     broken += ["[null]", "[{}, 2]", '["{}"]', "[[]]", "{}", "null", "", '[{"a": 01}]', None]
-    broken += ['[1, {"value": [{}], "end": 1}]']
+    broken += ['[1, {"value": [{}], "end": 1}]', '{"value": [{}], "end": 1}', "[{}]}"]
     cases = {"[]": 0, ' [ {}, {"a": "},{"} ]\n': 2} | dict.fromkeys(broken)
     assert_maps(lambda body: F.array_size(json_text.parse_verbatim_records(body)), cases)
     assert_maps(lambda body: F.array_size(json_text.parse_records(body, "struct<>")), cases)

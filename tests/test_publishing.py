@@ -18,25 +18,7 @@ from greentally.plans.waste.diversion import district_diversion_change, waste_di
 from greentally.sinks.publish import CsvOutput
 from tests.comparing import assert_same_rows
 from tests.odd_tables import write_odd_tables
-from tests.tables import csv_rows, geojson_documents
-
-
-def report(month, borough="North", refuse=80.0, paper=20.0):
-    return {
-        "month": month,
-        "borough": borough,
-        "refusetonscollected": refuse,
-        "papertonscollected": paper,
-    }
-
-
-def reading(indicator_id, year, text):
-    return {"id": indicator_id, "fiscalyear": year, "acceptedvalueytd": text}
-
-
-def air_value(series, period, value, district=1):
-    ids = {"indicator_id": series[0], "measure_id": series[1], "time_period_id": period}
-    return ids | {"geo_type": "CD", "geo_id": district, "value": value}
+from tests.tables import air_value, csv_rows, geojson_documents, reading, report
 
 
 def all_files(folder):

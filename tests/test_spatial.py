@@ -81,6 +81,11 @@ def test_a_street_across_many_regions_is_one_site_up_to_its_gap(spark):
     assert sorted(row["count"] for row in sizes.collect()) == [1000, 4999]
 
 
+def test_all_longitudes_at_a_pole_are_one_site(spark):
+    pole = [(90.0, float(longitude)) for longitude in range(100)]
+    assert with_site(table(spark, pole), RADIUS_M).select("site").distinct().count() == 1
+
+
 def assert_is_converged_grouping(rows, n_groups):
     stretch = np.array([1, 0.75])
     centers = sorted({(r.center_latitude, r.center_longitude, r.center_id) for r in rows})
@@ -118,6 +123,13 @@ def test_k_means_converges_and_ignores_partitioning(spark, monkeypatch):
     assert_is_converged_grouping(one, 5)
 
 
+def test_k_means_finds_separate_towns_of_any_size(spark):
+    random = np.random.default_rng(8)
+    towns = [random.normal((10 + town, 20), 0.01, (5 * 2**town, 2)) for town in range(8)]
+    rows = clustering.k_means(table(spark, np.vstack(towns).tolist()), 8, 0.75).collect()
+    assert all(row.center_id == int(row.latitude - 8.5) for row in rows)
+
+
 def test_k_means_gives_few_locations_a_group_each(spark):
     rows = clustering.k_means(table(spark, [(2.0, 1.0), (1.0, 5.0)]), 20, 0.75).collect()
     assert_same_rows(rows, [(1.0, 5.0, 1, 1.0, 5.0), (2.0, 1.0, 2, 2.0, 1.0)])

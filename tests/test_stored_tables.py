@@ -118,7 +118,7 @@ def test_failed_and_cut_off_responses_are_set_aside(spark, data, out_dir, job, d
 
 
 def test_pages_without_types_are_warned_of_and_stay_text(spark, data, caplog):
-    data.write("portal_pages", [response(1, [{"b": "1", "a": "2"}])])
+    data.write("portal_pages", [response(1, [{"b": "1", "a": "2"}, {"a": "2"}])])
     values = portal_typed_records(spark, data.path).collect()
     assert {row.text_value for row in values} == {"1", "2"}
     assert "1 responses declare no types" in caplog.text

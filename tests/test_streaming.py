@@ -1,5 +1,6 @@
 """Streams that are stopped at the worst moments, and fed more files later."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -91,6 +92,15 @@ def test_a_single_file_is_taken_in_several_batches(spark, sample_dir, out_dir):
     assert_matches_sql(again, sql.STREAM_DIVERSION_RATE, sample_dir)
 
 
+def test_a_file_that_arrives_with_an_old_date_still_counts(spark, data, out_dir):
+    data.append("tonnage", [{"month": "2020 / 01"}])
+    stream_diversion_rate(spark, data.path, out_dir)
+    data.append("tonnage", [{"month": "2020 / 02"}])
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(data.root / "tonnage.parquet/part-1.parquet", (a_year_ago, a_year_ago))
+    assert stream_diversion_rate(spark, data.path, out_dir).first().n_rows == 2
+
+
 def test_a_folder_without_files_gives_no_rows(spark, data):
     (data.root / "tonnage.parquet").mkdir(parents=True)
     assert stream_diversion_rate(spark, data.path).collect() == []
