@@ -1,6 +1,7 @@
 """Whole jobs: what they publish, and that bad data never replaces a good output."""
 
 import logging
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -102,7 +103,7 @@ def test_each_indicator_passes_or_fails_alone(spark, data, out_dir, caplog):
     yearly.yearly_indicator(spark, data.path, out_dir)
     published = [tuple(row.values()) for row in csv_rows(out_dir, "yearly_indicator")]
     assert published == [("1", "2020", "2.0"), ("2", "2019", "1.0"), ("3", "2019", "1.0")]
-    assert "'id': 2" in caplog.text
+    assert "'id': 2" in caplog.text and "'id': 1" not in caplog.text
     assert yearly.yearly_indicator(spark, data.path, out_dir, ids=[2]).count() == 1
 
 
@@ -227,6 +228,14 @@ def test_each_pollutant_passes_or_fails_alone(spark, air, out_dir, caplog):
     assert "Not publishing O3" in caplog.text and "101.0" in caplog.text
 
 
+def test_only_the_last_rows_of_a_failing_pollutant_are_logged(spark, air, caplog):
+    soot = [air_value(SOOT, 3, None, district) for district in range(30)]
+    air.write("air_values", [air_value(DUST, 3, 1.0), *soot])
+    air_quality_latest(spark, air.path)
+    logged = re.findall(r"'pollutant': '(\w+)', 'geo_id': (\d+)", caplog.text)
+    assert sorted(logged) == [("BC", str(district)) for district in range(10, 30)]
+
+
 def test_small_outputs_have_fixed_names_and_chosen_headers(spark, sample_dir, out_dir):
     air_quality_latest(spark, sample_dir, out_dir, headers={"geo_id": "District"})
     building_score_points(spark, sample_dir, out_dir, headers={"energy_rating": "Grade"})

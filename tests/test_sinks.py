@@ -70,6 +70,7 @@ def test_copies_of_one_feature_are_spread_over_sheets(spark, out_dir):
 def test_tiles_are_one_document_each_unless_crowded(spark, sample_dir, out_dir):
     n_tiles = building_geojson_tiles(spark, sample_dir, out_dir).count()
     assert len(geojson_documents(out_dir, "building_tiles")) == n_tiles
+    assert len(list(Path(out_dir).glob("building_tiles/tile_x=*/tile_y=*/sheet=0"))) == n_tiles
     index = building_geojson_tiles(spark, sample_dir, out_dir, max_features=100)
     assert len(geojson_documents(out_dir, "building_tiles")) > n_tiles
     assert_matches_sql(index, BUILDING_GEOJSON_TILES, sample_dir)
