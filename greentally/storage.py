@@ -1,7 +1,7 @@
 """The cluster's shared storage: checkpoints, default output folders and file-system calls.
 
 Paths go through Hadoop's file-system layer, so anything Spark can read (HDFS, an object store, a
-mounted disk) works. Nothing here deletes.
+mounted disk) works. Only a `Scratch` deletes, and only the folder that it made.
 """
 
 import posixpath
@@ -42,9 +42,36 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     Use it in loops. A checkpoint inherits its plan's size estimate, which every join multiplies,
     until merely computing with that number takes longer than the work.
     """
-    path = posixpath.join(shared_folder(rows.sparkSession), "greentally-scratch", unique_name())
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Scratch(rows.sparkSession).table(rows)
+
+
+class Scratch:
+    """A new folder in shared storage for working tables; a `with` block removes it at its end."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folder = posixpath.join(shared_folder(spark), "greentally-scratch", unique_name())
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove()
+
+    def new_path(self) -> str:
+        """A free path inside the folder."""
+        return posixpath.join(self._folder, unique_name())
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once into a Parquet table that lasts as long as the folder."""
+        path = self.new_path()
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def remove(self) -> None:
+        """Remove the folder with everything in it."""
+        file_system, location = _locate(self.spark, self._folder)
+        file_system.delete(location, True)
 
 
 def unique_name() -> str:
