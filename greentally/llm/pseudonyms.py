@@ -88,7 +88,7 @@ def _card() -> Format:
 
     return Format(
         "card",
-        r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+        r"\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
         lambda match: _read_digits(match, inner),
         write,
         lambda match: luhn_remainder(match) == 0,

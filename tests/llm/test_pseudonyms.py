@@ -52,6 +52,11 @@ def digits(text):
     return re.sub("[^0-9]", "", text)
 
 
+def passes_luhn(number):
+    backwards = enumerate(map(int, reversed(digits(number))))
+    return sum(sum(divmod(digit * (1 + n % 2), 10)) for n, digit in backwards) % 10 == 0
+
+
 def test_valid_values_change_and_keep_their_shape(new, rows):
     for number, value in enumerate(VALID):
         assert new[value] != value and shape(new[value]) == shape(value)
@@ -60,9 +65,7 @@ def test_valid_values_change_and_keep_their_shape(new, rows):
 
 def test_pseudonyms_pass_the_validation_of_their_format(new):
     for card in CARDS:
-        backwards = enumerate(map(int, reversed(digits(new[card]))))
-        assert sum(sum(divmod(digit * (1 + n % 2), 10)) for n, digit in backwards) % 10 == 0
-        assert new[card][0] == card[0]
+        assert passes_luhn(new[card]) and new[card][0] == card[0]
     for iban in (new[value].replace(" ", "") for value in IBANS):
         assert int("".join(str(int(char, 36)) for char in iban[4:] + iban[:4])) % 97 == 1
     assert max(map(int, new["192.0.2.17"].split("."))) <= 255
@@ -109,8 +112,9 @@ def test_sample_documents_lose_their_personal_values_without_python_or_shuffle(s
     personal = re.compile(r"[\w.]+@[\w.]+com|\b\d{16}\b|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+")
     after, replaced = by_id(result), 0
     for doc in jobs.read_corpus_table(spark, sample_dir).collect():
-        values = personal.findall(doc.text)
-        replaced += len(values)
-        assert not any(value in after[doc.doc_id].text for value in values)
+        for value in personal.findall(doc.text):
+            is_personal = passes_luhn(value) or not value.isdigit()
+            assert (value not in after[doc.doc_id].text) == is_personal
+            replaced += is_personal
         assert shape(after[doc.doc_id].text) == shape(doc.text)
     assert replaced > 20
