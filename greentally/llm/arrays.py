@@ -66,3 +66,8 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """The rows as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """The probabilities that have the given `log_odds`."""
+    return np.exp(-np.logaddexp(0, -log_odds))

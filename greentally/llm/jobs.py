@@ -7,16 +7,28 @@ The folder holds `documents` (`doc_id`, `text`, `lang`, `source`, `n_chars`), `l
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greentally.llm import bpe, mixing, neighbours, pseudonyms
+from greentally.llm import (
+    bpe,
+    katz,
+    mixing,
+    near_duplicates,
+    neighbours,
+    pseudonyms,
+    quality,
+    repeats,
+    toxicity,
+)
 from greentally.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
 PSEUDONYM_KEY_SETTING = "spark.greentally.pseudonyms.secret"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+# A classifier says yes from this score up.
+DECISION_SCORE = 0.3
 
 # The house mix. The large crawl is held back, and the small curated sources are read up to twice.
 RECIPE = mixing.Recipe(
@@ -55,6 +67,60 @@ def load_tokenizer(tokenizer_dir: str | None = None) -> bpe.Tokenizer:
     return bpe.Tokenizer.from_rank_file(os.path.join(folder, RANK_FILE))
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a row's `doc_id` is in the one of `folds` that is kept from training."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of six sevenths of them."""
+    docs, unseen = read_corpus_table(spark, data_dir), held_out(7, 2)
+    model = katz.train(docs.where(~unseen))
+    tokens = F.lit(model.discounts.tokens).cast("long").alias("train_tokens")
+    scores = model.score(docs)
+    return scores.select("doc_id", unseen, "n_tokens", "n_known", tokens, "base_score", "score")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A toxicity model of three quarters of the labels; the rest are left to test it on."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out(4, 2))
+    examples = labels.select("doc_id", F.col("toxic").alias("label"))
+    return toxicity.train(read_corpus_table(spark, data_dir), examples)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, with the labelled examples that it is most like."""
+    assessment = toxicity_model(spark, data_dir).assess().alias("found")
+    scores = read_corpus_table(spark, data_dir).select("doc_id", assessment)
+    decision = _predicted(F.col("found.score"))
+    return scores.select("doc_id", held_out(4, 2), "found.score", decision, "found.evidence")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learnt from four fifths of those that are labelled as good."""
+    labels, unseen = read_corpus_table(spark, data_dir, "labels"), held_out(5, 0)
+    measured = quality.measure(read_corpus_table(spark, data_dir))
+    model = quality.train(measured, labels.where(~unseen & (F.col("quality") == 1)))
+    scores = measured.select("doc_id", model.score().alias("score"))
+    return scores.select("doc_id", unseen, "score", _predicted(F.col("score")))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier one, with a SHA-256 digest of the rest."""
+    return repeats.remove_repeats(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the least `doc_id` among its copies and near duplicates."""
+    return near_duplicates.duplicate_classes(read_corpus_table(spark, data_dir))
+
+
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal values replaced, and how many there were."""
     return pseudonyms.pseudonymise(read_corpus_table(spark, data_dir), pseudonym_key(spark))
@@ -86,3 +152,7 @@ def token_digests(
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
     )
+
+
+def _predicted(score: Column) -> Column:
+    return (score >= DECISION_SCORE).cast("int").alias("predicted")

@@ -1,6 +1,6 @@
 """Texts inside a task: cutting a batch into blocks of bounded size, and blocks into words."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -50,13 +50,9 @@ def flat_bytes(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(pc.binary_join(whole, b"")[0].as_py(), np.uint8)
 
 
-def text_blocks(
-    batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Cut `batches` into blocks of whole rows with about `block_bytes` of `text`."""
-    for batch in batches:
-        for part in bounded_slices(byte_lengths(batch["text"]) + _ROW_BYTES, block_bytes):
-            yield batch[part]
+def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
+    """Cut `texts` into blocks of whole texts with about `block_bytes` each."""
+    return bounded_slices(byte_lengths(texts) + _ROW_BYTES, block_bytes)
 
 
 def map_texts(
@@ -69,8 +65,7 @@ def map_texts(
 
     @F.arrow_udf(result_type)
     def in_blocks(texts: pa.Array) -> pa.Array:
-        parts = bounded_slices(byte_lengths(texts) + _ROW_BYTES, block_bytes)
-        return pa.concat_arrays([compute(texts[part]) for part in parts])
+        return pa.concat_arrays([compute(texts[part]) for part in block_slices(texts, block_bytes)])
 
     return in_blocks(text_or_empty(text))
 
