@@ -2,13 +2,14 @@
 
 A few words make a long text toxic, and among all its other words they would hardly move a cosine.
 So the vectors span only the terms that the labels show to be markers of toxicity, which are words
-and, so that other forms of a word match in any language, their first letters. A text's nearest
+and, so that other forms of a word match in any language, their beginnings. A text's nearest
 examples vote with weights that fall with their distance, a fitted sigmoid turns the vote into a
 probability, and the examples are returned as evidence.
 """
 
 import math
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,18 +18,33 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from greentally.llm.arrays import list_array, offsets_of, places_in_runs, row_numbers, sigmoid
+from greentally.llm.arrays import (
+    list_array,
+    offsets_of,
+    places_in_runs,
+    ranges,
+    row_numbers,
+    sigmoid,
+)
 from greentally.llm.block_max import BlockMaxIndex, Sparse
-from greentally.llm.text import byte_lengths, flat_bytes, ids_and_texts, map_texts, split_words
-from greentally.operators.batches import spread
+from greentally.llm.fingerprints import sketch
+from greentally.llm.text import (
+    Words,
+    block_slices,
+    byte_lengths,
+    flat_bytes,
+    ids_and_texts,
+    map_texts,
+    split_words,
+)
 from greentally.storage import Scratch
 
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 2_000
 NEIGHBOURS = 15
-STEM_LETTERS = 4
+STEM_LETTERS = range(3, 9)
 # A marker is at least this many times as common in toxic examples as in others.
-MIN_LIFT = 5
+MIN_LIFT = 15
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _WIDE_PUNCTUATION = "“”„‘’«»‹›…—–¡¿"
@@ -88,18 +104,17 @@ def train(
     The model, which goes to every task, is bounded by `max_examples` examples, drawn by a hash of
     their ids, and `max_terms` terms. Document frequencies are counted over all of `docs`.
 
-    Null labels and ids, labels without a document and other columns are ignored. A text is one
-    example however often it occurs, and toxic if any of its labels says so. Without examples, every
-    text scores 0.1.
+    Null labels, ids and texts, labels without a document and other columns are ignored. An id is
+    one example however often it occurs, and toxic if any of its labels says so. Without examples,
+    every text scores 0.1.
     """
     docs = ids_and_texts(docs)
     with Scratch(docs.sparkSession) as scratch:
-        examples = scratch.table(_examples(docs, labels, max_examples))
+        examples = scratch.table(_examples(scratch, docs, labels, max_examples))
         terms = _markers(scratch, examples, max_terms)
         counted = _counted_terms(terms).alias("cells")
-        table = examples.select("doc_id", "label", counted).toArrow()
+        table = examples.select("doc_id", "label", counted).toArrow().sort_by("doc_id")
 
-    table = table.sort_by([("doc_id", "ascending"), ("label", "ascending")])
     cells = table["cells"].combine_chunks()
     columns, values = (field.to_numpy() for field in cells.flatten().flatten())
     idf = _inverse_frequencies(docs, terms)
@@ -109,7 +124,11 @@ def train(
     return _calibrated(ToxicityModel(terms, idf, index, ids, toxic, neighbours), vectors)
 
 
-def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+def _examples(scratch: Scratch, docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """Draw up to `limit` labelled texts, and keep those that are mostly unlike the ones before.
+
+    Otherwise every rare word of a much-copied toxic text would pass for a marker.
+    """
     drawn = (
         labels.where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
@@ -118,31 +137,46 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(limit)
     )
-    copies = spread(docs.join(F.broadcast(drawn), "doc_id"), "text").groupBy("text")
-    return copies.agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
+    texts = docs.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label")
+    texts = scratch.table(texts.agg(F.min("text").alias("text")))
+    shingles = texts.withColumn("hashes", sketch("text", k=16)).select(
+        "label", F.explode("hashes"), F.struct("doc_id", F.size("hashes").alias("size")).alias("of")
+    )
+    firsts = shingles.groupBy("label", "col").agg(F.min("of").alias("of")).groupBy("of").count()
+    originals = firsts.where(3 * F.col("count") >= 2 * F.col("of.size")).select("of.doc_id")
+    return texts.join(F.broadcast(originals), "doc_id")
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The row and the code of every word and stem of `texts`, and the term for each code."""
+def _terms(texts: pa.Array) -> tuple[Words, np.ndarray, pa.Array]:
+    """The words of `texts`, and the terms of their vocabulary with the word that each is from."""
     spaced = flat_bytes(texts).tobytes().translate(_PUNCTUATION_TO_SPACE)
     offsets = offsets_of(byte_lengths(texts)).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(spaced)]
     words = split_words(pa.Array.from_buffers(pa.string(), len(texts), buffers))
     spellings = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _WIDE_PUNCTUATION)
-    stems = pc.utf8_replace_slice(spellings, STEM_LETTERS, 2**31, "*")
-    codes = np.concatenate([words.codes, words.codes + len(spellings)])
-    return np.tile(row_numbers(words.offsets), 2), codes, pa.concat_arrays([spellings, stems])
-
-
-def _count_cells(rows: np.ndarray, columns: np.ndarray) -> Sparse:
-    known = columns >= 0
-    cells, counts = np.unique(rows[known] << 32 | columns[known], return_counts=True)
+    letters = pc.utf8_length(spellings).to_numpy()
+    origins, terms = [np.arange(len(spellings))], [spellings]
+    for length in STEM_LETTERS:
+        origins.append(np.flatnonzero(letters > length))
+        terms.append(pc.utf8_replace_slice(spellings.take(origins[-1]), length, 2**31, "*"))
+    return words, np.concatenate(origins), pa.concat_arrays(terms)
+
+
+def _count_cells(words: Words, origins: np.ndarray, columns: np.ndarray) -> Sparse:
+    """How often each text has each term, given the column of each; -1 leaves a term out."""
+    known = np.flatnonzero(columns >= 0)
+    by_word = columns[known[np.argsort(origins[known], kind="stable")]]
+    per_word = np.bincount(origins[known], minlength=len(words.vocabulary))
+    hits = np.flatnonzero(per_word[words.codes])
+    codes, rows = words.codes[hits], row_numbers(words.offsets)[hits]
+    found = by_word[ranges(offsets_of(per_word)[codes], per_word[codes])]
+    cells, counts = np.unique(np.repeat(rows, per_word[codes]) << 32 | found, return_counts=True)
     return Sparse(cells >> 32, cells & 0xFFFFFFFF, counts)
 
 
 def _term_counts(texts: pa.Array, terms: pa.Array) -> Sparse:
-    rows, codes, found = _terms(texts)
-    return _count_cells(rows, pc.index_in(found, terms).fill_null(-1).to_numpy()[codes])
+    words, origins, found = _terms(texts)
+    return _count_cells(words, origins, pc.index_in(found, terms).fill_null(-1).to_numpy())
 
 
 def _by_row(rows: np.ndarray, values: pa.Array, count: int) -> pa.ListArray:
@@ -164,26 +198,28 @@ def _markers(scratch: Scratch, examples: DataFrame, limit: int) -> pa.Array:
     The bar rises with the number of terms tested, so that few pass by accident.
     """
 
-    def distinct_terms(texts: pa.Array) -> pa.Array:
-        rows, codes, found = _terms(texts)
-        found = found.dictionary_encode()
-        cells = _count_cells(rows, found.indices.to_numpy()[codes])
-        return _by_row(cells.rows, found.dictionary.take(cells.columns), len(texts))
+    def count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch[part] for batch in batches for part in block_slices(batch["text"])):
+            words, origins, found = _terms(block["text"])
+            found = found.dictionary_encode()
+            cells = _count_cells(words, origins, found.indices.to_numpy())
+            toxic = np.bincount(cells.columns, block["label"].to_numpy()[cells.rows])
+            columns = [found.dictionary, toxic.astype(np.int64), np.bincount(cells.columns)]
+            yield pa.record_batch(columns, names=["term", "toxic", "size"])
 
     def entropy(ones: Column, size: Column) -> Column:
         terms = (-part * F.log(F.try_divide(part, size)) for part in (ones, size - ones))
         return sum(F.coalesce(term, F.lit(0.0)) for term in terms)
 
-    tallies = (F.count_if(F.col("label") == 1).alias("toxic"), F.count("*").alias("size"))
-    all_toxic, everything = map(F.lit, examples.agg(*tallies).first())
-    term = F.explode_outer(map_texts("text", distinct_terms, "array<string>")).alias("term")
-    counts = scratch.table(examples.select("label", term).groupBy("term").agg(*tallies))
+    all_toxic, everything = map(F.lit, examples.agg(F.sum("label"), F.count("*")).first())
+    partial = examples.mapInArrow(count_examples, "term string, toxic long, size long")
+    counts = scratch.table(partial.groupBy("term").sum().toDF(*partial.columns))
     toxic, size = F.col("toxic"), F.col("size")
     without = entropy(all_toxic - toxic, everything - size)
     gain = entropy(all_toxic, everything) - entropy(toxic, size) - without
     lifted = toxic * (everything - all_toxic) >= MIN_LIFT * (size - toxic) * all_toxic
-    significant = gain > math.log(1 + counts.count() / 10)
-    markers = counts.where(F.col("term").isNotNull() & lifted & significant)
+    significant = gain > math.log(max(counts.count() / 100, 100))
+    markers = counts.where(lifted & significant)
     best = markers.orderBy(gain.desc(), "term").limit(limit).collect()
     return pa.array([row.term for row in best], pa.string())
 
