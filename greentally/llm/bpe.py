@@ -115,21 +115,22 @@ class Tokenizer:
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that `ids` stand for; null if the list or an id is null or unknown."""
-        tokens = self.tokens
-
-        def decode_block(rows: pa.ListArray) -> pa.Array:
-            flat = rows.flatten().fill_null(-1).to_numpy()
-            pieces = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
-            offsets = offsets_of(rows.value_lengths().to_numpy())
-            return pc.binary_join(list_array(offsets, pieces), b"")
 
         @F.arrow_udf("binary")
         def decoded(rows: pa.Array) -> pa.Array:
-            parts = bounded_slices(rows.value_lengths().to_numpy(), _DECODE_TOKENS)
-            return pa.concat_arrays([decode_block(rows[part]) for part in parts])
+            return self.decode_block(rows)
 
         return decoded(F.coalesce(ids, F.array(F.lit(-1))))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the `ids` of `text` and the bytes `decoded` from them, in one Python step."""
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = self.encode_block(texts)
+            return pa.StructArray.from_arrays([ids, self.decode_block(ids)], ["ids", "decoded"])
+
+        return map_texts(text, there_and_back, "ids array<int>, decoded binary", _ENCODE_BYTES)
+
     def encode_block(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of `texts`. A pre-token that occurs many times is merged once."""
         split = regex.compile(self.pattern).findall
@@ -139,6 +140,15 @@ class Tokenizer:
         ids = _Parts(self, pre_tokens.dictionary).merge_all().take(pre_tokens.indices)
         return list_array(ids.offsets.to_numpy()[offsets], ids.values)
 
+    def decode_block(self, rows: pa.ListArray) -> pa.Array:
+        """The bytes of each of the `rows` of ids."""
+        lengths, texts = rows.value_lengths().to_numpy(), []
+        for part in bounded_slices(lengths, _DECODE_TOKENS):
+            ids = rows[part].flatten().fill_null(-1).to_numpy()
+            pieces = self.tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.tokens))))
+            texts.append(pc.binary_join(list_array(offsets_of(lengths[part]), pieces), b""))
+        return pa.concat_arrays(texts)
+
     def merge_ranks(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
         """The rank of the token that each `left` and `right` token spell together."""
         pairs = np.asarray(left, np.int64) << 32 | right

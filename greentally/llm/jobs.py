@@ -144,13 +144,13 @@ def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's token count, with SHA-256 digests of its ids and of what they decode to."""
-    tokenizer = load_tokenizer(tokenizer_dir)
-    docs = read_corpus_table(spark, data_dir)
-    return docs.select("doc_id", tokenizer.encode("text").alias("ids")).select(
+    trip = load_tokenizer(tokenizer_dir).round_trip("text").alias("trip")
+    encoded = read_corpus_table(spark, data_dir).select("doc_id", trip).select("doc_id", "trip.*")
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -64,8 +64,10 @@ def map_texts(
     """The column that `compute` makes from `text`, of which it is given one block at a time."""
 
     @F.arrow_udf(result_type)
-    def in_blocks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in block_slices(texts, block_bytes)])
+    def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in block_slices(texts, block_bytes):
+                yield compute(texts[part])
 
     return in_blocks(text_or_empty(text))
 
