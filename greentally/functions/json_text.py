@@ -1,5 +1,6 @@
 """JSON held in text columns: strict parsing, exact value text and typing by declared type."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -15,6 +16,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# The last key of the envelope that texts are parsed in. It is random, so no text can supply it.
+_CLOSING_KEY = uuid.uuid4().hex
+
 # Unicode noncharacters, which are reserved for a program's private use.
 _NUMBER_MARK = chr(0xFDD0) + chr(0xFDEF)
 _MARKED_NUMBER = f'"?{_NUMBER_MARK}([^"]*)"?'
@@ -46,16 +50,22 @@ def parse_json(text: Column, schema: str) -> Column:
     """`text` as a value of `schema`; null unless all of it is one JSON value of that shape.
 
     On its own, `from_json` ignores whatever follows the first value and returns partial results.
-    Parsing the text inside an envelope with a closing field exposes both.
+    So the text is parsed as the first value of an envelope, which must come out with exactly its
+    own two keys: whatever trails the value adds a key, loses the last or breaks the syntax.
     """
-    envelope = F.from_json(_in_envelope(text), f"value {schema}, end int, corrupt string", _STRICT)
-    return using(envelope, lambda e: F.when((e["end"] == 1) & e["corrupt"].isNull(), e["value"]))
+    envelope = F.concat(F.lit('{"entries":{"value":'), text, F.lit(f',"{_CLOSING_KEY}":null}}}}'))
+    parsed = F.from_json(envelope, f"entries map<string, {schema}>, corrupt string", _STRICT)
+
+    def content(opened: Column) -> Column:
+        is_intact = F.map_keys(opened["entries"]) == F.lit(["value", _CLOSING_KEY])
+        return F.when(is_intact & opened["corrupt"].isNull(), opened["entries"]["value"])
+
+    return using(parsed, content)
 
 
 def is_json_document(text: Column) -> Column:
-    """Whether `text` is one complete JSON array or object. No value is built."""
-    closed = F.from_json(_in_envelope(text), "end int", _STRICT)["end"].isNotNull()
-    return closed & text.rlike(r"\A\s*[\[{]")
+    """Whether `text` is one complete JSON array or object."""
+    return parse_json(text, "string").isNotNull() & text.rlike(r"\A\s*[\[{]")
 
 
 def parse_records(text: Column, record_schema: str) -> Column:
@@ -86,20 +96,24 @@ def json_number(value: Column) -> Column:
     return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
 
 
-def parse_verbatim_records(text: Column) -> Column:
-    """A JSON array of objects as an array of maps, whose values are read with `verbatim`.
+def with_numbers_kept(text: Column) -> Column:
+    """JSON `text`, prepared so that `verbatim` gives its values exactly once they are parsed.
 
     Spark re-prints the numbers it parses (`1.50` becomes `1.5`), so they cross the parser as
     marked strings.
     """
     marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
-    may_change = text.rlike(_BARE_DECIMAL)
-    records = parse_records(F.when(may_change, marked).otherwise(text), "map<string, string>")
+    return F.when(text.rlike(_BARE_DECIMAL), marked).otherwise(text)
+
+
+def parse_verbatim_records(text: Column) -> Column:
+    """A JSON array of objects as an array of maps, whose values are read with `verbatim`."""
+    records = parse_records(with_numbers_kept(text), "map<string, string>")
     return F.transform(records, last_value_wins)
 
 
 def verbatim(value: Column) -> Column:
-    """A value from `parse_verbatim_records`: a string's content, or else its compact JSON."""
+    """A value parsed `with_numbers_kept`: a string's content, or else its compact JSON."""
     unmarked = F.regexp_replace(value, _MARKED_NUMBER, "$1")
     return F.when(value.contains(_NUMBER_MARK), unmarked).otherwise(value)
 
@@ -130,7 +144,3 @@ def from_text(text: Column, data_type: DataType) -> Column:
     if data_type.simpleString() not in _CONVERTERS:
         raise ValueError(f"Text cannot be converted to {data_type.simpleString()}")
     return _CONVERTERS[data_type.simpleString()](text)
-
-
-def _in_envelope(text: Column) -> Column:
-    return F.concat(F.lit('{"value":'), text, F.lit(',"end":1}'))

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from greentally.functions.json_text import json_integer, json_number, json_string
@@ -12,13 +12,12 @@ from greentally.sources.json_documents import parse_table_document
 from greentally.sources.responses import (
     RECORD_KEY,
     is_untyped,
-    latest_pages,
+    latest_usable,
     one_row_per_record,
     raw_records,
     succeeded,
     typed_values,
     unusable,
-    usable,
 )
 from greentally.sources.tables import read_table
 from greentally.storage import output_path
@@ -66,9 +65,10 @@ def portal_typed_records(
     """
     responses = read_responses(spark, data_dir) if responses is None else responses
     paged = responses.where(~is_air_document())
-    set_aside(unusable(paged), output_path(spark, out_dir, "rejected_responses"))
-    untyped = paged.where(succeeded() & is_untyped()).count()
-    if untyped:
+    tally = Observation()
+    counted = paged.observe(tally, F.count_if(succeeded() & is_untyped()).alias("untyped"))
+    set_aside(unusable(counted), output_path(spark, out_dir, "rejected_responses"))
+    if untyped := tally.get["untyped"]:
         log.warning("%d responses declare no types, so their values stay text", untyped)
     return typed_values(paged)
 
@@ -97,5 +97,5 @@ def air_json_tables(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def air_records(documents: DataFrame) -> DataFrame:
     """One row per record of the last readable try of each air document."""
-    parsed = usable(documents, lambda body: parse_table_document(body, AIR_FIELDS))
-    return one_row_per_record(latest_pages(parsed)).select(*RECORD_KEY, "dataset", "record.*")
+    parsed = latest_usable(documents, lambda body: parse_table_document(body, AIR_FIELDS))
+    return one_row_per_record(parsed).select(*RECORD_KEY, "dataset", "record.*")

@@ -23,16 +23,20 @@ def parse_table_document(text: Column, fields: DocumentFields) -> Column:
     def from_row(row: Column) -> Column:
         return record(lambda key: row[key])
 
-    def from_columns(columns: Column) -> Column:
-        arrays = F.map_values(columns)
-        longest = F.coalesce(F.array_max(F.transform(arrays, F.array_size)), F.lit(0))
-        records = F.transform(
-            F.array_repeat(F.lit(0), longest),
-            lambda _, at: record(lambda key: F.get(columns[key], at)),
-        )
-        return F.when(F.forall(arrays, F.isnotnull), records)
-
-    keys = ", ".join(f"`{key}`: variant" for key, _ in fields.values())
-    by_row = F.transform(parse_records(text, f"struct<{keys}>"), from_row)
-    columns = using(parse_json(text, "map<string, array<variant>>"), last_value_wins)
-    return F.when(text.rlike(r"\A\s*\["), by_row).otherwise(using(columns, from_columns))
+    def struct_of(kind: str) -> str:
+        return "struct<{}>".format(", ".join(f"`{key}`: {kind}" for key, _ in fields.values()))
+
+    def from_columns(lengths: Column) -> Column:
+        def records(columns: Column) -> Column:
+            slots = F.array_repeat(F.lit(0), F.coalesce(F.array_max(lengths), F.lit(0)))
+            found = F.transform(slots, lambda _, at: record(lambda key: F.get(columns[key], at)))
+            return F.when(columns.isNotNull(), found)
+
+        wanted = parse_json(text, struct_of("array<variant>"))
+        return F.when(F.forall(lengths, F.isnotnull), using(wanted, records))
+
+    by_row = F.transform(parse_records(text, struct_of("variant")), from_row)
+    # Of the other columns only the length matters, so their values may be anything.
+    arrays = F.map_values(using(parse_json(text, "map<string, array<string>>"), last_value_wins))
+    by_column = using(F.transform(arrays, F.array_size), from_columns)
+    return F.when(text.rlike(r"\A\s*\["), by_row).otherwise(by_column)

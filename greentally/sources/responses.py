@@ -19,10 +19,12 @@ from greentally.functions.json_text import (
     parse_records,
     parse_verbatim_records,
     verbatim,
+    with_numbers_kept,
     zip_to_map,
 )
 from greentally.functions.numbers import to_number
 from greentally.functions.periods import to_timestamp
+from greentally.operators.joins import broadcast_if_small
 from greentally.operators.selection import best_row_per_key, descending
 
 log = logging.getLogger(__name__)
@@ -84,6 +86,17 @@ def latest_pages(parsed: DataFrame) -> DataFrame:
     return best_row_per_key(parsed, PAGE_KEY, descending("response_id"))
 
 
+def latest_usable(responses: DataFrame, parser: BodyParser) -> DataFrame:
+    """The last usable try of each page, with the `records` that `parser` finds in its body.
+
+    Few pages succeed more than once. They are found from their ids, and only they are shuffled.
+    """
+    tries = responses.where(succeeded()).groupBy(*PAGE_KEY).count()
+    retried = broadcast_if_small(tries.where(F.col("count") > 1).drop("count"))
+    once, often = (responses.join(retried, list(PAGE_KEY), how) for how in ("anti", "semi"))
+    return usable(once, parser).unionByName(latest_pages(usable(often, parser)))
+
+
 def one_row_per_record(parsed: DataFrame) -> DataFrame:
     """Replace `records` by one `record` per row, with its `record_no` in the page."""
     return parsed.select("*", F.posexplode("records").alias("record_no", "record")).drop("records")
@@ -91,7 +104,7 @@ def one_row_per_record(parsed: DataFrame) -> DataFrame:
 
 def raw_records(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
     """`fields` of every record of the latest pages, as the text that the portal sent."""
-    records = one_row_per_record(latest_pages(usable(responses, parse_verbatim_records)))
+    records = one_row_per_record(latest_usable(responses, parse_verbatim_records))
     return records.select(*RECORD_KEY, *(verbatim(F.col("record")[f]).alias(f) for f in fields))
 
 
@@ -102,10 +115,12 @@ def typed_records(responses: DataFrame, schema: StructType, every_try: bool = Fa
     that could not be converted. `response_id` and `fetched_at` say where the record came from.
     """
     as_text = ", ".join("`{}`: string".format(name.replace("`", "``")) for name in schema.names)
-    pages = usable(responses, lambda body: parse_records(body, f"struct<{as_text}>"))
-    records = one_row_per_record(pages if every_try else latest_pages(pages))
+    choose = usable if every_try else latest_usable
+    records = one_row_per_record(
+        choose(responses, lambda body: parse_records(with_numbers_kept(body), f"struct<{as_text}>"))
+    )
     text, typed = F.col("record"), F.col("typed")
-    values = [from_text(text[field.name], field.dataType).alias(field.name) for field in schema]
+    values = [from_text(verbatim(text[f.name]), f.dataType).alias(f.name) for f in schema]
     junk = [(text[name].isNotNull() & typed[name].isNull()).cast("int") for name in schema.names]
     return records.withColumn("typed", F.struct(*values)).select(
         *RECORD_KEY, "typed.*", sum(junk, F.lit(0)).alias("n_junk"), "response_id", "fetched_at"
@@ -117,7 +132,7 @@ def typed_values(responses: DataFrame) -> DataFrame:
 
     The long form lets any mix of datasets, and fields that change type, share one table.
     """
-    pages = latest_pages(usable(responses, parse_verbatim_records))
+    pages = latest_usable(responses, parse_verbatim_records)
     records = one_row_per_record(pages.withColumn("types", declared_types()))
     fields = (
         records.select("*", F.explode("record").alias("field", "text"))

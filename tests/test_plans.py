@@ -32,9 +32,17 @@ def test_schema_drift_does_not_read_bodies(spark, sample_dir):
     assert "fields_header" in read and "body" not in read
 
 
-@pytest.mark.parametrize("name", ["portal_raw_records", "extract_size_warnings"])
-def test_each_body_is_parsed_once(spark, sample_dir, name):
-    assert plan_of(JOBS[name](spark, sample_dir)).count("from_json(") == 1
+@pytest.mark.parametrize("name, routes", [("portal_raw_records", 2), ("extract_size_warnings", 1)])
+def test_each_body_is_parsed_once_on_the_route_that_it_takes(spark, sample_dir, name, routes):
+    assert plan_of(JOBS[name](spark, sample_dir)).count("from_json(") == routes
+
+
+@pytest.mark.parametrize("name", ["portal_typed_records", "portal_raw_records", "air_json_tables"])
+def test_pages_with_one_good_try_cross_no_shuffle(spark, sample_dir, name):
+    tree = plan_of(JOBS[name](spark, sample_dir)).partition("\n\n")[0]
+    before, _, retried = tree.partition("- Exchange")
+    assert "BroadcastHashJoin LeftAnti" in before and "LeftAnti" not in retried
+    assert "BroadcastHashJoin LeftSemi" in retried and "- Exchange" not in retried
 
 
 @pytest.mark.parametrize(
