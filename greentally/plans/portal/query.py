@@ -10,17 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from greentally.sources.tables import read_table
 
-MAX_CHOICES = 30
-
-_CHOICES = [f"choice_{number}" for number in range(MAX_CHOICES)]
 # The portal's functions, as Spark SQL functions. A point is its GeoJSON text.
 _FUNCTIONS = {
     "date_extract_y(moment TIMESTAMP_NTZ)": "year(moment)",
     "date_extract_m(moment TIMESTAMP_NTZ)": "month(moment)",
     "date_extract_d(moment TIMESTAMP_NTZ)": "day(moment)",
-    f"caseless_one_of(text STRING, {', '.join(f'{c} STRING DEFAULT NULL' for c in _CHOICES)})": (
-        f"lower(text) IN ({', '.join(f'lower(coalesce({c}, choice_0))' for c in _CHOICES)})"
-    ),
     "within_box(point STRING, north DOUBLE, west DOUBLE, south DOUBLE, east DOUBLE)": """
         get_json_object(point, '$.coordinates[1]')::DOUBLE BETWEEN south AND north
         AND get_json_object(point, '$.coordinates[0]')::DOUBLE BETWEEN west AND east
@@ -28,7 +22,8 @@ _FUNCTIONS = {
 }
 # The portal's names for types, and Spark's.
 _TYPES = {"number": "double", "floating_timestamp": "timestamp_ntz"}
-_QUOTED_OR_CAST = re.compile(rf"""'[^']*'|"[^"]*"|`[^`]*`|::\s*({"|".join(_TYPES)})\b""")
+_QUOTED = r"""'[^']*'|"[^"]*"|`[^`]*`"""
+_QUOTED_OR_CAST = re.compile(rf"({_QUOTED}|[\w.]+)?\s*::\s*({'|'.join(_TYPES)})\b|{_QUOTED}")
 _CALL_ON_COLUMN = re.compile(r"^(\w+)\((\w+)\)$")
 
 
@@ -44,11 +39,30 @@ def run_query(rows: DataFrame, query: str) -> DataFrame:
     """The result of a portal-style `query` on `rows`.
 
     Unnamed, `sum(x)` is called `sum_x` and `count(*)` is `count`. Anything more needs an alias.
+    Casting a column gives null for values that do not fit, such as `Not Available` as a number.
     """
     spark = rows.sparkSession
-    for signature, body in _FUNCTIONS.items():
+    for signature, body in (_FUNCTIONS | _caseless_one_of(query)).items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
-    query = _QUOTED_OR_CAST.sub(lambda hit: f"::{_TYPES[hit[1]]}" if hit[1] else hit[0], query)
+    query = _QUOTED_OR_CAST.sub(_spark_cast, query)
     result = spark.sql("FROM {rows} " + query.replace("{", "{{").replace("}", "}}"), rows=rows)
     names = ("count" if name == "count(1)" else name for name in result.columns)
     return result.toDF(*(_CALL_ON_COLUMN.sub(r"\1_\2", name) for name in names))
+
+
+def _caseless_one_of(query: str) -> dict[str, str]:
+    """A SQL function has a fixed list of parameters, so it gets as many as `query` could pass."""
+    most = query.lower().partition("caseless_one_of")[2].count(",")
+    choices = [f"choice_{number}" for number in range(max(most, 1))]
+    parameters = ", ".join(f"{choice} STRING DEFAULT NULL" for choice in choices)
+    lowered = ", ".join(f"lower(coalesce({choice}, choice_0))" for choice in choices)
+    return {f"caseless_one_of(text STRING, {parameters})": f"lower(text) IN ({lowered})"}
+
+
+def _spark_cast(hit: re.Match) -> str:
+    operand, portal_type = hit.groups()
+    if not portal_type:
+        return hit[0]
+    if not operand or operand.upper() == "END":
+        return f"{operand or ''}::{_TYPES[portal_type]}"
+    return f"try_cast({operand} AS {_TYPES[portal_type]})"

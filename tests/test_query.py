@@ -53,3 +53,10 @@ def test_a_table_without_a_declared_schema_can_be_queried(spark, data):
     spark.range(3).write.parquet(f"{data.path}/trees.parquet")
     result = query_table(spark, data.path, table="trees", query="SELECT max(id), count(*)")
     assert result.first().asDict() == {"max_id": 2, "count": 3}
+
+
+def test_any_number_of_choices_and_casts_of_junk(spark):
+    rows = spark.createDataFrame([("Z99", "90"), ("Z99", "Not Available"), ("y", "90")], ["a", "b"])
+    choices = ", ".join(f"'z{number}'" for number in range(100))
+    query = f"SELECT * WHERE caseless_one_of(a, {choices}) AND `b`::number >= (85)::number"
+    assert run_query(rows, query).collect() == [("Z99", "90")]
