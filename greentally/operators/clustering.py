@@ -1,7 +1,8 @@
 """K-means on map locations that gives the same answer however the rows are partitioned.
 
 MLlib seeds from a per-partition sample, so its centres move when files are laid out differently.
-Here the seeds come from a hash order and all sums are decimal, hence free of ordering effects.
+Here the seeds come from counts per grid cell and all sums are decimal, hence free of ordering
+effects.
 """
 
 import numpy as np
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from greentally.storage import materialize
 
-SEED_POINTS_PER_CENTER = 100
+SEED_CELLS_PER_CENTER = 200
 
+# Grids to seed from, in cells per degree: from a handful on the globe to far below a millimetre.
+_GRIDS = [4.0**power for power in range(-4, 20)]
 _SEED_ATTEMPTS = 4
 _SEED_PASSES = 25
 _EXACT = "decimal(38, 20)"
@@ -51,31 +54,41 @@ def k_means(
 
 
 def _seed_centers(locations: DataFrame, k: int, stretch: np.ndarray) -> np.ndarray:
-    """Starting centres from a fixed number of locations, so that few full passes are needed."""
-    shuffled = locations.orderBy(F.xxhash64("latitude", "longitude"), "latitude", "longitude")
-    seeds = np.array(shuffled.take(k * SEED_POINTS_PER_CENTER), dtype=float).reshape(-1, 2)
-    if len(seeds) <= k:
-        return seeds
-    random = np.random.default_rng(0)
-    attempts = [_fit_seeds(seeds * stretch, k, random) for _ in range(_SEED_ATTEMPTS)]
+    """Starting centres from all locations, counted on the finest grid that has few enough cells."""
+
+    def cell(grid: float) -> Column:
+        return F.xxhash64(*(F.floor(F.col(axis) * grid) for axis in locations.columns))
+
+    estimates = (F.approx_count_distinct(cell(grid), 0.2) for grid in _GRIDS)
+    size, *occupied = locations.agg(F.count("*"), *estimates).first()
+    if size <= k:
+        return np.array(locations.collect(), dtype=float).reshape(-1, 2)
+    grid = max(grid for grid, cells in zip(_GRIDS, occupied) if cells <= k * SEED_CELLS_PER_CENTER)
+    middles = (F.min(axis) / 2 + F.max(axis) / 2 for axis in locations.columns)
+    counted = locations.groupBy(cell(grid)).agg(*middles, F.count("*")).collect()
+    cells = np.array(sorted(row[1:] for row in counted))
+    points, weights, random = cells[:, :2] * stretch, cells[:, 2], np.random.default_rng(0)
+    attempts = [_fit_seeds(points, weights, k, random) for _ in range(_SEED_ATTEMPTS)]
     return min(attempts, key=lambda attempt: attempt[0])[1] / stretch
 
 
-def _fit_seeds(points: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """The cost and centres of one k-means++ start."""
+def _fit_seeds(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """The cost and centres of one k-means++ start on weighted points."""
 
     def costs(centers: np.ndarray) -> np.ndarray:
         return (points[:, :1] - centers[:, 0]) ** 2 + (points[:, 1:] - centers[:, 1]) ** 2
 
-    centers = points[[random.integers(len(points))]]
+    centers = random.choice(points, 1, p=weights / weights.sum())
     while len(centers) < k:
-        weights = costs(centers).min(axis=1) + np.finfo(float).tiny
-        centers = np.vstack([centers, random.choice(points, p=weights / weights.sum())])
+        chances = weights * costs(centers).min(axis=1) + np.finfo(float).tiny
+        centers = np.vstack([centers, random.choice(points, p=chances / chances.sum())])
     for _ in range(_SEED_PASSES):
         nearest = costs(centers).argmin(axis=1)
         for group in np.unique(nearest):
-            centers[group] = points[nearest == group].mean(axis=0)
-    return costs(centers).min(axis=1).sum(), centers
+            centers[group] = np.average(points, axis=0, weights=weights * (nearest == group))
+    return weights @ costs(centers).min(axis=1), centers
 
 
 def _assign(locations: DataFrame, centers: np.ndarray, longitude_scale: float) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from greentally.functions.geo import EARTH_RADIUS_M
 from greentally.operators.batches import spread
-from greentally.operators.joins import join_null_safe
+from greentally.operators.joins import join_null_safe, look_up
 from greentally.operators.reshape import union_all
-from greentally.storage import materialize_table
+from greentally.storage import Scratch, materialize, materialize_table
 
 AXES = ("x", "y", "z")
 LEAF_SIZE = 32
@@ -109,13 +109,19 @@ def leaf_pairs(
     depth = max(len(here.levels), len(there.levels))
     for level, (end, tree) in product(range(1, depth), trees.items()):
         if level < len(tree.levels):
-            is_child = F.col("parent") == F.col(end)["id"]
-            split = spread(pairs, "here.id", "there.id").join(tree.levels[level], is_child, "left")
-            split = split.withColumn(end, F.coalesce("cube", end)).select(*pairs.columns)
-            pairs = prune(materialize_table(split.where(may_touch)))
+            parents = spread(pairs, "here.id", "there.id").withColumn("parent", F.col(end)["id"])
+            with Scratch(pairs.sparkSession) as scratch:
+                split = look_up(scratch.table(parents), tree.levels[level], ["parent"])
+                split = split.withColumn(end, F.coalesce("cube", end)).select(*pairs.columns)
+                pairs = prune(materialize_table(split.where(may_touch)))
     for end, tree in trees.items():
         leaves = tree.leaves.toDF("leaf", f"{end}_members")
-        pairs = join_null_safe(pairs.withColumn("leaf", F.col(end)["id"]), leaves, ["leaf"], "left")
+        pairs = pairs.withColumn("leaf", F.col(end)["id"])
+        if depth > 1:
+            pairs = look_up(materialize(pairs), leaves, ["leaf"])
+        else:
+            # Without crowded cubes, each has a bounded number of neighbours.
+            pairs = join_null_safe(pairs, leaves, ["leaf"], "left")
     # One leaf beside a crowd can be in very many pairs, which must not stay in one task.
     return spread(pairs, "here.id", "there.id") if depth > 1 else pairs
 
