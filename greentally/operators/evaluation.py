@@ -11,7 +11,7 @@ PROBABILITY_BINS = 10_000
 
 
 def estimate_errors(rows: DataFrame, actual: str, estimate: str, baseline: str) -> DataFrame:
-    """One row with the mean and median absolute error of `estimate` and of `baseline`."""
+    """One row with the mean and approximate median absolute error of `estimate` and `baseline`."""
     errors = {
         "error": F.abs(F.col(estimate) - F.col(actual)),
         "baseline_error": F.abs(F.col(baseline) - F.col(actual)),
@@ -19,7 +19,7 @@ def estimate_errors(rows: DataFrame, actual: str, estimate: str, baseline: str)
     return rows.agg(
         F.count(errors["error"]).alias("n_rows"),
         *(F.avg(errors[name]).alias(f"mean_{name}") for name in errors),
-        *(F.percentile_approx(errors[name], 0.5).alias(f"median_{name}") for name in errors),
+        *(F.percentile_approx(errors[name], 0.5).alias(f"approx_median_{name}") for name in errors),
     )
 
 
@@ -41,7 +41,7 @@ def classifier_quality(rows: DataFrame, label: str, probability: str) -> DataFra
     positives, negatives = F.sum("positives"), F.sum("negatives")
     return bins.withColumn("wins", F.col("positives") * beaten).agg(
         (positives + negatives).cast("long").alias("n_rows"),
-        F.try_divide(F.sum("wins"), positives * negatives).alias("area_under_roc"),
+        F.try_divide(F.sum("wins"), positives * negatives).alias("approx_area_under_roc"),
         F.try_divide(F.sum("expected"), positives + negatives).alias("predicted_share"),
         F.try_divide(positives, positives + negatives).alias("true_share"),
     )
@@ -50,3 +50,9 @@ def classifier_quality(rows: DataFrame, label: str, probability: str) -> DataFra
 def log_quality(model: str, summary: DataFrame) -> None:
     """Log the one-row `summary` of a model's held-out quality."""
     log.info("Held-out quality of %s: %s", model, summary.first().asDict())
+
+
+def log_left_out(model: str, count: int | None, what: str) -> None:
+    """Warn that a model did not learn from `count` rows, if there are any."""
+    if count:
+        log.warning("%s did not learn from %d %s", model, count, what)

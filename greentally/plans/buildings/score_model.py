@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greentally.operators.evaluation import estimate_errors, log_quality
+from greentally.operators.evaluation import estimate_errors, log_left_out, log_quality
 from greentally.operators.joins import broadcast_if_small
 from greentally.plans.buildings.filings import USE_TYPE, read_filings, valid_score
 from greentally.storage import materialize
@@ -33,29 +33,33 @@ class ScoreModel:
 
     def estimate(self, filings: DataFrame) -> DataFrame:
         """Add `estimated_score`; without a plausible intensity, it is the median score."""
-        stepped = filings.withColumn("step", _intensity_step())
-        placed = _with_offset(stepped, self.typical_by_use, self.typical_step)
-        on_curve = F.get(F.lit(self.curve), F.col("offset") + MAX_STEPS_FROM_TYPICAL)
+        stepped, max_steps = filings.withColumn("step", _intensity_step()), len(self.curve) // 2
+        placed = _with_offset(stepped, self.typical_by_use, self.typical_step, max_steps)
+        on_curve = F.get(F.lit(self.curve), F.col("offset") + max_steps)
         score = F.coalesce(on_curve, F.lit(self.median_score).cast("double"))
         return placed.select(*filings.columns, score.alias("estimated_score"))
 
 
-def building_score_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def building_score_estimates(
+    spark: SparkSession, data_dir: str, *, max_steps: int = MAX_STEPS_FROM_TYPICAL
+) -> DataFrame:
     """Estimate a score for every filing of the latest report year, from earlier years alone.
 
-    The error on that year's filed scores is logged beside that of always guessing the median.
+    The error on that year's filed scores is logged beside that of always guessing the median. So
+    is the number of filings left out for an intensity over `max_steps` of 2.5% from the typical.
     """
     filings = read_filings(spark, data_dir).withColumn("actual_score", valid_score())
     year, latest = F.col("report_year"), filings.agg(F.max("report_year")).first()[0]
-    model = learn_scores(filings.where(year < latest))
-    estimates = model.estimate(filings.where(year == latest))
+    model = learn_scores(filings.where(year < latest), max_steps)
+    shown = ("property_id", "site_eui", "actual_score", "estimated_score")
+    estimates = materialize(model.estimate(filings.where(year == latest)).select(*shown))
     compared = estimates.withColumn("median_score", F.lit(model.median_score).cast("double"))
     errors = estimate_errors(compared, "actual_score", "estimated_score", "median_score")
     log_quality("building_score_estimates", errors)
-    return estimates.select("property_id", "site_eui", "actual_score", "estimated_score")
+    return estimates
 
 
-def learn_scores(filings: DataFrame) -> ScoreModel:
+def learn_scores(filings: DataFrame, max_steps: int = MAX_STEPS_FROM_TYPICAL) -> ScoreModel:
     """Fit the model to the filings that have an `actual_score`.
 
     Every median is over binned values, so its state stays small however many filings there are.
@@ -67,10 +71,12 @@ def learn_scores(filings: DataFrame) -> ScoreModel:
     )
     typical_step, median_score = histogram.agg(_median("step"), _median("score")).first()
     by_use = broadcast_if_small(histogram.groupBy(USE_TYPE).agg(_median("step").alias("typical")))
-    placed = _with_offset(histogram, by_use, typical_step).dropna(subset="offset")
-    points = sorted(placed.groupBy("offset").agg(_median("score")).collect())
-    offsets = range(-MAX_STEPS_FROM_TYPICAL, MAX_STEPS_FROM_TYPICAL + 1)
-    curve = np.interp(offsets, *zip(*points)) if points else np.empty(0)
+    by_offset = _with_offset(histogram, by_use, typical_step, max_steps).groupBy("offset")
+    medians = by_offset.agg(_median("score"), F.sum("count")).collect()
+    left_out = sum(count for offset, _, count in medians if offset is None)
+    log_left_out("building_score_estimates", left_out, "filings without a plausible intensity")
+    points = sorted((offset, score) for offset, score, _ in medians if offset is not None)
+    curve = np.interp(range(-max_steps, max_steps + 1), *zip(*points)) if points else np.empty(0)
     return ScoreModel(by_use, typical_step, curve, median_score)
 
 
@@ -78,10 +84,12 @@ def _intensity_step() -> Column:
     return F.rint(F.ln("site_eui") * STEPS_PER_LOG_UNIT)
 
 
-def _with_offset(rows: DataFrame, typical_by_use: DataFrame, fallback: float | None) -> DataFrame:
+def _with_offset(
+    rows: DataFrame, typical_by_use: DataFrame, fallback: float | None, max_steps: int
+) -> DataFrame:
     """Add `offset`: the steps from the use's typical intensity, or null if implausibly many."""
     offset = F.floor(F.col("step") - F.coalesce("typical", F.lit(fallback))).cast("int")
-    plausible = F.when(F.abs(offset) <= MAX_STEPS_FROM_TYPICAL, offset)
+    plausible = F.when(F.abs(offset) <= max_steps, offset)
     return rows.join(typical_by_use, USE_TYPE, "left").withColumn("offset", plausible)
 
 

@@ -1,11 +1,12 @@
 """When the solar goal is likely to be met, from each zip's adoption curve.
 
-The number of installations follows a Gompertz curve: its yearly growth rate fades at a steady
-pace. A single zip has too few installations to show that pace, so it is fitted for the whole city.
-Each zip then gets its own `pace`, its recent installations against those that the citywide curve
+The yearly growth rate of installations fades: at a steady pace, as on a Gompertz curve, or more and
+more slowly. A single zip has too few installations to show which, so that is fitted for the whole
+city. Each zip then gets its own `pace`, its recent installations against those that citywide growth
 expects of it, and its own system size. Both lean towards the city's while evidence is thin.
 """
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -14,8 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from greentally.operators.batches import spread
+from greentally.operators.evaluation import log_left_out
 from greentally.plans.solar.projects import (
     CITY_GOAL,
+    KW_PER_MW,
     LARGEST_PLAUSIBLE_KW,
     SIZE_KW,
     Goal,
@@ -28,7 +31,9 @@ from greentally.plans.solar.projects import (
 from greentally.sinks.folders import replace_table
 from greentally.storage import materialize, output_path
 
-FITTED_YEARS = 10
+FITTED_YEARS = 14
+# A year's weight in the fit halves with every so many years of age.
+HALF_LIFE_YEARS = 4
 RECENT_YEARS = 5
 # A zip's pace and size start from this many citywide-average installations.
 PRIOR_PROJECTS = 20
@@ -39,27 +44,45 @@ OUTLOOK_SCHEMA = """
 """
 
 _IDLE_YEAR_PROJECTS = 0.5
-_MIN_FADE = 1e-6
+# How much of one year's fade may be left in the next. The last is a Gompertz curve.
+_PERSISTENCES = np.linspace(0.6, 1 - 1e-6, 17)
 _MAX_LOG_GROWTH = 20.0
 
 
 @dataclass(frozen=True)
 class CityCurve:
-    """Growth in the year `last_year + t` is `exp(level - fade * t)`, as a log rate.
+    """What the city's history shows up to `last_year`.
 
-    `covariance` is that of the estimates of `level` and `fade`.
+    `growth` has the log growth of its installations, newest year first. `sized` projects have a
+    mean of `project_mw` and, relative to its square, a `size_variance`.
     """
 
     last_year: int
-    level: float
-    fade: float
-    covariance: np.ndarray
+    growth: np.ndarray
+    sized: int
     project_mw: float
-
-    def additions_per_project(self, year: int) -> float:
-        """The installations expected in `year` for each one that stood at its start."""
-        growth = math.exp(self.level - self.fade * (year - self.last_year))
-        return math.expm1(min(growth, _MAX_LOG_GROWTH))
+    size_variance: float
+    goal_met_in: int | None
+
+    def future_growth(self, years: int, scenarios: int) -> np.ndarray:
+        """Draws of the log growth from now until 0 to `years` years ahead, a row per scenario.
+
+        Each scenario draws how long the fade persists by how well that fits, then a level and a
+        fade within their errors, and then every year's own luck.
+        """
+        random, ages = np.random.default_rng(0), np.arange(len(self.growth))
+        observed, weights, freedom = np.log(self.growth), 0.5 ** (ages / HALF_LIFE_YEARS), ages[-2]
+        ahead, noises, paths = 1 + np.arange(years), [], []
+        for persistence in _PERSISTENCES:
+            past, future = ((persistence**t - 1) / (1 - persistence) for t in (-ages, ahead))
+            line, covariance = np.polyfit(past, observed, 1, w=np.sqrt(weights), cov=True)
+            noises.append(math.sqrt(weights @ (observed - np.polyval(line, past)) ** 2 / freedom))
+            fade, level = random.multivariate_normal(line, covariance, scenarios).T
+            luck = random.normal(0, noises[-1], (scenarios, years))
+            paths.append(level[:, None] + np.outer(np.maximum(fade, 0), future) + luck)
+        fit = ((min(noises) + 1e-12) / np.add(noises, 1e-12)) ** freedom
+        chosen = np.choose(random.choice(len(fit), (scenarios, 1), p=fit / fit.sum()), paths)
+        return np.pad(np.exp(np.minimum(chosen, _MAX_LOG_GROWTH)), [(0, 0), (1, 0)]).cumsum(axis=1)
 
 
 def solar_goal_outlook(
@@ -70,17 +93,23 @@ def solar_goal_outlook(
     goal: Goal = CITY_GOAL,
     years_ahead: int = 40,
     scenarios: int = 200,
+    fitted_years: int = FITTED_YEARS,
+    max_kw: float = LARGEST_PLAUSIBLE_KW,
 ) -> DataFrame:
     """Forecast the capacity counted towards the goal, year by year, and when the goal is met.
 
     `low_mw` to `high_mw` is an 80% interval. The three goal years are the first in which the
     chance of having met the goal reaches 10%, 50% and 90%, and null if that is beyond
-    `years_ahead`. The curves of the zips are stored as `solar_adoption_curves`. With fewer than
-    three years of growth to learn from, there are no rows.
+    `years_ahead`; a goal that is already met has the year in which it was. The curves of the zips
+    are stored as `solar_adoption_curves`. With fewer than three years of growth to learn from,
+    there are no rows.
+
+    Every project counts, but growth is learned from the last `fitted_years`, and future sizes from
+    those of 0 to `max_kw`. The numbers left out of each are logged.
     """
-    cutoff = solar_cutoff(spark, data_dir)
-    history = materialize(zip_history(connected_in(read_projects(spark, data_dir)), cutoff, goal))
-    city = fit_city_curve(history, cutoff)
+    cutoff, projects = solar_cutoff(spark, data_dir), connected_in(read_projects(spark, data_dir))
+    history = materialize(zip_history(projects, cutoff, goal, max_kw))
+    city = fit_city_curve(history, cutoff, goal, fitted_years)
     if city is None:
         return spark.createDataFrame([], OUTLOOK_SCHEMA)
     path = output_path(spark, out_dir, "solar_adoption_curves")
@@ -88,43 +117,50 @@ def solar_goal_outlook(
     return outlook(curves, city, goal, years_ahead, scenarios)
 
 
-def zip_history(connected: DataFrame, cutoff: Column, goal: Goal) -> DataFrame:
+def zip_history(connected: DataFrame, cutoff: Column, goal: Goal, max_kw: float) -> DataFrame:
     """Installations and capacity per `zip` and complete `year`; an unknown zip is one more zip.
 
-    `sized` and `mw` cover only plausible sizes, since future projects are sized after them.
+    `sized`, `mw` and `squared_mw` cover only plausible sizes, as future projects follow those.
     """
-    plausible = F.col(SIZE_KW).between(0, LARGEST_PLAUSIBLE_KW)
+    plausible = F.col(SIZE_KW).between(0, max_kw)
     complete = connected.where(F.col("year") <= cutoff)
     return complete.groupBy("zip", "year").agg(
         F.count("*").alias("projects"),
         F.count_if(plausible).alias("sized"),
         F.coalesce(megawatts(plausible), F.lit(0.0)).alias("mw"),
+        F.sum(F.when(plausible, F.col(SIZE_KW) / KW_PER_MW).otherwise(0) ** 2).alias("squared_mw"),
         F.coalesce(megawatts(counts_towards(goal, cutoff)), F.lit(0.0)).alias("towards_goal"),
     )
 
 
-def fit_city_curve(history: DataFrame, cutoff: Column) -> CityCurve | None:
-    """Fit the fading growth rate to the citywide totals of the last `FITTED_YEARS` years."""
-    age = F.least(cutoff - F.col("year"), F.lit(FITTED_YEARS))
-    rows = history.groupBy(age).agg(*map(F.sum, ["projects", "sized", "mw"]), cutoff).collect()
-    if len(rows) < 4:
+def fit_city_curve(
+    history: DataFrame, cutoff: Column, goal: Goal, fitted_years: int
+) -> CityCurve | None:
+    """Summarise the citywide totals, of which there is one row per year."""
+    columns = ["projects", "sized", "mw", "squared_mw", "towards_goal"]
+    rows = sorted(history.groupBy("year").agg(*map(F.sum, columns), cutoff).collect())
+    if len({min(row[-1] - row.year, fitted_years) for row in rows}) < 4:
         return None
-    ages, projects, sized, mw, last_years = map(np.array, zip(*rows))
+    years, projects, sized, mw, squared_mw, counted, (last_year, *_) = map(np.array, zip(*rows))
+    ages = np.minimum(last_year - years, fitted_years)
+    log_left_out("solar_goal_outlook", (projects - sized).sum(), "missing or implausible sizes")
+    log_left_out("solar_goal_outlook", projects[ages == fitted_years].sum(), "older dates")
     # A year without installations is evidence too, but its growth must have a logarithm.
-    by_age = np.full(ages.max() + 1, _IDLE_YEAR_PROJECTS)
-    by_age[ages] = projects
+    by_age = np.maximum(np.bincount(ages, projects), _IDLE_YEAR_PROJECTS)
     growth = np.diff(np.log(by_age[::-1].cumsum()))[::-1]
-    (fade, level), covariance = np.polyfit(np.arange(len(growth)), np.log(growth), 1, cov=True)
-    project_mw = float(mw.sum() / max(sized.sum(), 1))
-    return CityCurve(int(last_years[0]), level, fade, np.flip(covariance), project_mw)
+    n_sized, total_mw = max(int(sized.sum()), 1), float(mw.sum())
+    variance = max(n_sized * float(squared_mw.sum()) / total_mw**2 - 1, 0) if total_mw else 0.0
+    is_met = counted.cumsum() >= goal.megawatts
+    met_in = int(years[is_met.argmax()]) if is_met[-1] else None
+    return CityCurve(int(last_year), growth, n_sized, total_mw / n_sized, variance, met_in)
 
 
 def fit_zip_curves(history: DataFrame, city: CityCurve) -> DataFrame:
     """Each zip's `projects` and `installed_mw` so far, its `pace` and its `project_mw`."""
     year, projects = F.col("year"), F.col("projects")
-    recent = range(city.last_year - RECENT_YEARS + 1, city.last_year + 1)
-    followers = sum(F.when(year < y, city.additions_per_project(y)).otherwise(0) for y in recent)
-    observed = F.sum(F.when(year >= recent.start, projects).otherwise(0)) + PRIOR_PROJECTS
+    recent = {city.last_year - age: rate for age, rate in enumerate(city.growth[:RECENT_YEARS])}
+    followers = sum(F.when(year < y, math.expm1(rate)).otherwise(0) for y, rate in recent.items())
+    observed = F.sum(F.when(year >= min(recent), projects).otherwise(0)) + PRIOR_PROJECTS
     size = (F.sum("mw") + PRIOR_PROJECTS * city.project_mw) / (F.sum("sized") + PRIOR_PROJECTS)
     return history.groupBy("zip").agg(
         F.sum(projects).alias("projects"),
@@ -139,20 +175,23 @@ def outlook(
     curves: DataFrame, city: CityCurve, goal: Goal, years_ahead: int, scenarios: int
 ) -> DataFrame:
     """Extend all curves under `scenarios` draws of what is uncertain, and summarise by year."""
-    draw = np.random.default_rng(0).multivariate_normal
-    levels, fades = draw([city.level, city.fade], city.covariance, scenarios).T
-    rate, fade, ahead = F.col("rate"), F.col("fade"), F.col("ahead")
+    # As one text, the paths take one call into the JVM and not one per number.
+    paths = F.lit(json.dumps(city.future_growth(years_ahead, scenarios).tolist()))
+    paths = F.from_json(paths, "array<array<double>>")
     luck = _standard_normal(F.xxhash64("zip", "scenario")) * F.col("pace_error")
-    log_growth = F.least(rate * -F.expm1(-fade * ahead) / F.expm1(fade), F.lit(_MAX_LOG_GROWTH))
-    added_mw = F.col("projects") * F.expm1(log_growth) * F.col("project_mw")
+    log_growth = F.least(F.col("pace") * F.col("growth"), F.lit(_MAX_LOG_GROWTH))
+    added = F.col("projects") * F.expm1(log_growth)
+    # The mean size of the new projects is uncertain, and so is that of those it was learned from.
+    samples = 1 / city.sized + 1 / F.greatest(F.sum(added), F.lit(1.0))
+    size_luck = _standard_normal(F.col("scenario")) * F.sqrt(F.log1p(city.size_variance * samples))
+    added_mw = F.sum(added * F.col("project_mw")) * F.exp(size_luck)
     totals = (
         spread(curves, "zip")
-        .select("*", F.posexplode(F.lit(levels)).alias("scenario", "level"))
-        .withColumn("rate", F.col("pace") * F.exp(F.col("level") + luck))
-        .withColumn("fade", F.get(F.lit(np.maximum(fades, _MIN_FADE)), "scenario"))
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(years_ahead))))
-        .groupBy("scenario", (ahead + city.last_year).alias("year"))
-        .agg(F.sum(F.col("installed_mw") + added_mw).alias("mw"))
+        .select("*", F.posexplode(paths).alias("scenario", "path"))
+        .withColumn("pace", F.col("pace") * F.exp(luck))
+        .select("*", F.posexplode("path").alias("ahead", "growth"))
+        .groupBy("scenario", (F.col("ahead") + city.last_year).alias("year"))
+        .agg((F.sum("installed_mw") + added_mw).alias("mw"))
     )
     by_year = totals.groupBy("year").agg(
         F.percentile("mw", 0.1).alias("low_mw"),
@@ -163,7 +202,7 @@ def outlook(
 
     def first_year_with(chance: float) -> Column:
         likely_enough = F.when(F.col("p_goal_met") >= chance, F.col("year"))
-        return F.min(likely_enough).over(Window.partitionBy())
+        return F.coalesce(F.lit(city.goal_met_in), F.min(likely_enough).over(Window.partitionBy()))
 
     return by_year.withColumns(
         {

@@ -14,6 +14,7 @@ from greentally.operators.evaluation import classifier_quality, log_quality
 from greentally.operators.joins import broadcast_if_small
 from greentally.operators.reshape import to_long
 from greentally.plans.vehicles.registrations import ELECTRIC, read_registrations, road_vehicles
+from greentally.storage import materialize
 
 # Weights are binned on a log scale, in steps of about 5%.
 WEIGHT_STEPS_PER_LOG_UNIT = 20
@@ -63,10 +64,11 @@ def vehicle_electric_estimates(
     )
     is_recent = F.col("reg_valid_date") >= F.lit(held_out_from).cast("date")
     to_estimate = F.col("fuel_type").isNull() | F.coalesce(is_recent, F.lit(False))
-    estimates = learn_electric(labelled.where(~to_estimate)).estimate(labelled.where(to_estimate))
+    scored = learn_electric(labelled.where(~to_estimate)).estimate(labelled.where(to_estimate))
+    estimates = materialize(scored.select("vin", "reg_valid_date", "is_electric", "p_electric"))
     quality = classifier_quality(estimates, "is_electric", "p_electric")
     log_quality("vehicle_electric_estimates", quality)
-    return estimates.select("vin", "reg_valid_date", "is_electric", "p_electric")
+    return estimates
 
 
 def learn_electric(registrations: DataFrame) -> ElectricModel:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from greentally.functions.periods import month_number
-from greentally.operators.evaluation import estimate_errors, log_quality
+from greentally.operators.evaluation import estimate_errors, log_left_out, log_quality
 from greentally.operators.selection import greatest_of
 from greentally.plans.waste.tonnage import district_reports, monthly_refuse
 from greentally.storage import materialize
@@ -13,19 +13,26 @@ from greentally.storage import materialize
 ABSURD_TONS = 1e100
 
 
-def refuse_forecast(spark: SparkSession, data_dir: str, *, min_history: int = 24) -> DataFrame:
+def refuse_forecast(
+    spark: SparkSession, data_dir: str, *, min_history: int = 24, max_tons: float = ABSURD_TONS
+) -> DataFrame:
     """Forecast each district's refuse for the latest twelve months from the months before them.
 
-    The error is logged beside that of simply forecasting the district's mean.
+    The error is logged beside that of simply forecasting the district's mean, and so is the number
+    of months that were not learned from because they reach `max_tons`.
     """
-    monthly = monthly_refuse(district_reports(spark, data_dir))
-    forecasts = materialize(forecast_last_year(monthly, min_history))
+    monthly = materialize(monthly_refuse(district_reports(spark, data_dir)))
+    absurd = monthly.where(F.abs("tons") >= max_tons).count()
+    log_left_out("refuse_forecast", absurd, f"months of {max_tons:g} tons or more")
+    forecasts = materialize(forecast_last_year(monthly, min_history, max_tons))
     errors = estimate_errors(forecasts, "actual_tons", "forecast_tons", "mean_tons")
     log_quality("refuse_forecast", errors)
     return forecasts.drop("mean_tons")
 
 
-def forecast_last_year(monthly: DataFrame, min_history: int) -> DataFrame:
+def forecast_last_year(
+    monthly: DataFrame, min_history: int, max_tons: float = ABSURD_TONS
+) -> DataFrame:
     """Hold out the last twelve months of `monthly` refuse and forecast them, district by district.
 
     The model is a straight trend plus a level for each calendar month. The trend is the median
@@ -37,7 +44,7 @@ def forecast_last_year(monthly: DataFrame, min_history: int) -> DataFrame:
         "age", month_number(F.col("newest")) - month_number(F.col("month_start"))
     )
     age, known = F.col("age"), F.col("known")
-    is_history = (age >= 12) & (F.abs("tons") < ABSURD_TONS)
+    is_history = (age >= 12) & (F.abs("tons") < max_tons)
     series = dated.withColumns({"season": age % 12, "known": F.when(is_history, F.col("tons"))})
 
     like_months = Window.partitionBy("district_id", "season").orderBy("age")

@@ -15,6 +15,7 @@ from greentally.operators.selection import greatest_of
 from greentally.plans.buildings.energy_use import QUANTILES, approx_building_eui_quantiles
 from greentally.plans.buildings.maps import building_map_sample
 from greentally.plans.buildings.score_model import building_score_estimates
+from greentally.plans.solar.capacity import solar_by_year
 from greentally.plans.solar.outlook import solar_goal_outlook
 from greentally.plans.solar.projects import Goal
 from greentally.plans.vehicles.electric_model import vehicle_electric_estimates
@@ -221,12 +222,27 @@ def test_solar_outlook_survives_idle_years_and_absurd_sizes(spark, data):
 
 
 def test_solar_outlook_covers_held_out_years(spark, data):
-    data.updated("solar_projects", "2025-01-01")
     table = "solar_projects.parquet"
+    data.updated("solar_projects", "2025-01-01")
     (data.root / table).symlink_to(f"{sample_data('sf0.1')}/{table}")
-    actual = min(solar_goal_outlook(spark, data.path).collect()).median_mw
-    data.updated("solar_projects", "2021-01-01")
-    outlook = sorted(solar_goal_outlook(spark, data.path).collect())
-    assert outlook[4].year == 2024 and outlook[4].median_mw == pytest.approx(actual, rel=0.25)
-    assert all(row.low_mw <= row.median_mw <= row.high_mw for row in outlook)
-    assert [row.p_goal_met for row in outlook] == sorted(row.p_goal_met for row in outlook)
+    yearly = dict(solar_by_year(spark, data.path).collect())
+    covered = []
+    for cutoff in (2016, 2018, 2020, 2022):
+        data.updated("solar_projects", f"{cutoff + 1}-01-01")
+        outlook = sorted(solar_goal_outlook(spark, data.path).collect())
+        assert all(row.low_mw <= row.median_mw <= row.high_mw for row in outlook)
+        assert [row.p_goal_met for row in outlook] == sorted(row.p_goal_met for row in outlook)
+        for row in outlook[1 : 2025 - cutoff]:
+            actual = sum(yearly[year] for year in range(2014, row.year + 1))
+            assert row.median_mw == pytest.approx(actual, rel=0.25)
+            covered.append(row.low_mw <= actual <= row.high_mw)
+    assert len(covered) == 20 and 14 <= sum(covered) <= 19
+
+
+def test_a_solar_goal_that_is_already_met_has_its_own_year(spark, data):
+    project = {"county": "Kings", "estimated_pv_system_size": 1_000.0}
+    dates = (datetime(year, 6, 1) for year in range(2012, 2025))
+    data.write("solar_projects", [project | {"interconnection_date": day} for day in dates])
+    data.updated("solar_projects", "2025-01-01")
+    outlook = solar_goal_outlook(spark, data.path, goal=Goal(megawatts=5)).collect()
+    assert {row[-3:] for row in outlook} == {(2018, 2018, 2018)}
