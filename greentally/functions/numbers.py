@@ -1,4 +1,4 @@
-"""Numbers that arrive as text."""
+"""Numbers from text and as text."""
 
 import math
 
@@ -29,3 +29,16 @@ def to_whole_number(text: Column) -> Column:
     # Even `try_cast` raises on an extreme negative exponent, so small values never reach it.
     exact = F.when(magnitude >= 1, text).try_cast("decimal(38, 19)")
     return F.when(is_zero, 0).when(exact == F.floor(exact), exact.try_cast("bigint"))
+
+
+def plain_decimal(number: Column) -> Column:
+    """A double as text that reads back exactly, never with an exponent: 1.25E7 is 12500000.0."""
+    text = number.cast("string")
+    digits = F.regexp_replace(text, r"-|\.?0?E.*|\.", "")
+    places = F.substring_index(text, "E", -1).try_cast("int") + 1
+    padded = F.rpad(digits, F.greatest(F.length(digits), places + 1), "0")
+    large = F.overlay(padded, F.lit("."), places + 1, 0)
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -places), digits)
+    sign = F.when(number < 0, "-").otherwise("")
+    plain = F.concat(sign, F.when(places > 0, large).otherwise(small))
+    return F.when(text.contains("E"), plain).otherwise(text)

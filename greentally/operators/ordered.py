@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from greentally.operators.joins import look_up
+from greentally.operators.joins import broadcast_if_small, join_null_safe, look_up
+from greentally.operators.selection import ascending, sort_evenly
 from greentally.storage import materialize
 
 
@@ -79,3 +80,18 @@ def with_rank(rows: DataFrame, value: Column, name: str) -> DataFrame:
         (F.col("n_group") - F.col("n_below") - F.col("n_equal") + 1).alias(name),
     )
     return look_up(rows, ranks, ["_ranked"]).drop("_ranked")
+
+
+def with_row_number(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str
+) -> DataFrame:
+    """Number each group's rows from 0 in `order`, in a new first column."""
+    # A serial number holds its slice in the high bits, and counts up within it.
+    serial, size, slices = F.col("_serial"), F.count("*"), [*keys, "_slice"]
+    ordered = sort_evenly(rows, [*ascending(*keys), *order])
+    ordered = materialize(ordered.withColumn("_serial", F.monotonically_increasing_id()))
+    ordered = ordered.withColumn("_slice", F.shiftright(serial, 33))
+    before = F.sum(size).over(Window.partitionBy(*keys).orderBy("_slice")) - size
+    shifts = ordered.groupBy(*slices).agg((before - F.min(serial)).alias("_shift"))
+    shifted = join_null_safe(ordered, broadcast_if_small(shifts), slices)
+    return shifted.select((serial + F.col("_shift")).alias(name), *rows.columns)

@@ -18,11 +18,12 @@ from greentally.plans.agencies.readings import (
 )
 from greentally.sinks.publish import (
     CsvOutput,
+    Files,
     publish_if_valid,
     publish_table,
     publish_valid_series,
 )
-from greentally.storage import materialize
+from greentally.storage import materialize, materialize_summary
 
 # The labels of the two lane indicators; the second has an em dash.
 ALL_LANES_LABEL = "Bicycle lane miles installed"
@@ -40,6 +41,7 @@ def lane_miles(
     all_lanes_label: str = ALL_LANES_LABEL,
     protected_label: str = PROTECTED_LANES_LABEL,
     bounds: Bounds = (0, 300),
+    files: Files = Files(),
 ) -> DataFrame:
     """Publish the protected and unprotected bicycle lane miles built per complete fiscal year.
 
@@ -59,7 +61,7 @@ def lane_miles(
     kinds = {"protected": F.col("protected"), "unprotected": F.col("total") - F.col("protected")}
     lanes = to_long(yearly, ["fiscalyear"], kinds, "indicator", "miles")
     output = CsvOutput("lane_miles", lanes, ["fiscalyear", "indicator"])
-    return publish_table(output, [in_range("miles", bounds)], out_dir)
+    return publish_table(output, [in_range("miles", bounds)], out_dir, files)
 
 
 def parking_spaces(
@@ -69,10 +71,11 @@ def parking_spaces(
     *,
     indicator_id: int = PARKING_SPACES_ID,
     bounds: Bounds = PARKING_SPACES_BOUNDS,
+    files: Files = Files(),
 ) -> DataFrame:
     """Publish the number of bicycle parking spaces added per complete fiscal year."""
     series = indicator_series(spark, data_dir, indicator_id, "bike_parking_spaces")
-    return _publish_if_last_year_valid("parking_spaces", series, bounds, out_dir)
+    return _publish_if_last_year_valid("parking_spaces", series, bounds, out_dir, files)
 
 
 def fleet_size(
@@ -82,10 +85,11 @@ def fleet_size(
     *,
     indicator_id: int = ELECTRIC_FLEET_ID,
     bounds: Bounds = (0, 50_000),
+    files: Files = Files(),
 ) -> DataFrame:
     """Publish the number of electric vehicles in the city's fleet per complete fiscal year."""
     series = indicator_series(spark, data_dir, indicator_id, "electric_vehicles")
-    return _publish_if_last_year_valid("fleet_size", series, bounds, out_dir)
+    return _publish_if_last_year_valid("fleet_size", series, bounds, out_dir, files)
 
 
 def yearly_indicator(
@@ -98,6 +102,7 @@ def yearly_indicator(
     year_end: str = CALENDAR_YEAR,
     at_least: float = 0,
     below: float = 100_000,
+    files: Files = Files(),
 ) -> DataFrame:
     """Publish a yearly series for each of `ids`, or for every indicator.
 
@@ -110,7 +115,8 @@ def yearly_indicator(
     last_value = F.max_by("value", "fiscalyear").over(Window.partitionBy("id"))
     passed = ~breaks((last_value >= at_least) & (last_value < below))
     checked = materialize(series.withColumn("published", passed))
-    publish_valid_series(CsvOutput("yearly_indicator", checked, ["id", "fiscalyear"]), out_dir)
+    output = CsvOutput("yearly_indicator", checked, ["id", "fiscalyear"], is_summary=False)
+    publish_valid_series(output, out_dir, files)
     return checked
 
 
@@ -126,9 +132,9 @@ def check_last_years(series: DataFrame, bounds: Bounds, years: int = 1) -> DataF
 
 
 def _publish_if_last_year_valid(
-    name: str, series: DataFrame, bounds: Bounds, out_dir: str | None
+    name: str, series: DataFrame, bounds: Bounds, out_dir: str | None, files: Files
 ) -> DataFrame:
-    series = materialize(series)
+    series = materialize_summary(series)
     output = CsvOutput(name, series, ["fiscalyear"])
-    published = publish_if_valid(check_last_years(series, bounds), [output], out_dir)
+    published = publish_if_valid(check_last_years(series, bounds), [output], out_dir, files)
     return series.withColumn("published", F.lit(published))

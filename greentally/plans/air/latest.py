@@ -5,12 +5,14 @@ choice is made on the distinct periods, and the values are then picked out witho
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greentally.operators.joins import broadcast_if_small
 from greentally.operators.quality import Bounds, in_range
+from greentally.operators.reshape import union_all
 from greentally.operators.selection import descending, first_rows_per_key
 from greentally.plans.air.values import (
     POLLUTANTS,
@@ -21,11 +23,10 @@ from greentally.plans.air.values import (
     pollutant_values,
     read_values,
 )
-from greentally.sinks.csv_files import read_csv
-from greentally.sinks.publish import CsvOutput, Headers, publish_valid_groups
+from greentally.sinks.publish import CsvOutput, Files, publish_valid_groups
 from greentally.sources.metadata import with_measure_names
 from greentally.sources.tables import read_table
-from greentally.storage import exists, materialize, output_folder, output_path
+from greentally.storage import exists, materialize, output_folder
 
 
 def air_quality_latest(
@@ -35,13 +36,13 @@ def air_quality_latest(
     *,
     pollutants: Pollutants = POLLUTANTS,
     bounds: Bounds = VALUE_BOUNDS,
-    headers: Headers = None,
+    files: Files = Files(),
 ) -> DataFrame:
     """Publish each pollutant's newest annual district values; each passes or fails on its own."""
     named = with_measure_names(newest_values(spark, data_dir, pollutants), data_dir)
     rows = materialize(named.select("pollutant", "geo_id", "year", "value", "unit", "measure_name"))
-    output = CsvOutput("air_quality_latest", rows, ["pollutant", "geo_id", "value"], headers)
-    return publish_valid_groups(output, in_range("value", bounds), out_dir, expected=pollutants)
+    output = CsvOutput("air_quality_latest", rows, rows.columns, is_summary=False)
+    return publish_valid_groups(output, in_range("value", bounds), out_dir, files, pollutants)
 
 
 def air_csv_republish(
@@ -51,6 +52,7 @@ def air_csv_republish(
     *,
     periods: int = 2,
     bounds: Bounds = VALUE_BOUNDS,
+    files: Files = Files(),
 ) -> DataFrame:
     """Publish every measure's last annual `periods` in turn, and return what the folder holds.
 
@@ -58,19 +60,28 @@ def air_csv_republish(
     only the newest period is offered, so that a rerun never takes a measure back in time.
     """
     out_dir = output_folder(spark, out_dir)
-    path = output_path(spark, out_dir, "air_measures")
-    periods = 1 if exists(spark, path) else periods
+    outputs = ["air_measures", *(name for name in files.names if name.startswith("air_measures/"))]
+    paths = {name.partition("/")[2]: files.path(spark, out_dir, name) for name in outputs}
+    periods = 1 if any(exists(spark, path) for path in paths.values()) else periods
     values = district_values(read_values(spark, data_dir))
     recent = recent_periods(values, annual_periods(spark, data_dir), ["measure_id"], periods)
     keys = ["measure_id", "time_period_id"]
     shown = [*keys, "year", "geo_id", "value"]
     rows = materialize(values.join(broadcast_if_small(recent), keys).select(*shown, "recency"))
+    key = ["measure_id", "geo_id", "value"]
+    nothing = CsvOutput("air_measures", rows.select(*shown).limit(0), key, is_summary=False)
     for recency in range(periods, 0, -1):
-        release = rows.where(F.col("recency") == recency).select(*shown)
-        output = CsvOutput("air_measures", release, ["measure_id", "geo_id", "value"])
-        publish_valid_groups(output, in_range("value", bounds), out_dir)
-    nothing = rows.select(*shown).limit(0)
-    return read_csv(spark, path, nothing.schema) if exists(spark, path) else nothing
+        release = replace(nothing, rows=rows.where(F.col("recency") == recency).select(*shown))
+        publish_valid_groups(release, in_range("value", bounds), out_dir, files)
+
+    def read_back(measure: str, path: str) -> DataFrame:
+        if not measure:
+            return nothing.read(path, files)
+        flat_file = replace(nothing, rows=nothing.rows.drop("measure_id"))
+        return flat_file.read(path, files).withColumn("measure_id", F.lit(measure).cast("long"))
+
+    held = (read_back(measure, path) for measure, path in paths.items() if exists(spark, path))
+    return union_all([nothing.rows, *held])
 
 
 def air_latest_all_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,8 @@ EXPORTED_COLUMNS = (
     "longitude",
     "notes",
 )
+# A file with line breaks inside values cannot be split, so this bounds what one task reads.
+ROWS_PER_FILE = 1_000_000
 
 
 def building_csv_export(
@@ -32,5 +34,5 @@ def building_csv_export(
     ordered = filings.sortWithinPartitions("report_year", *ascending("property_id"))
     path = output_path(spark, out_dir, "building_filings")
     with replacing(spark, path) as staged:
-        write_csv(ordered, staged, ["report_year"])
+        write_csv(ordered, staged, ["report_year"], ROWS_PER_FILE)
     return read_csv(spark, path, filings.schema)

@@ -20,14 +20,8 @@ from greentally.plans.buildings.filings import (
     scored,
     scored_property_years,
 )
-from greentally.sinks.publish import (
-    CsvOutput,
-    Headers,
-    LayerOutput,
-    publish_if_valid,
-    publish_table,
-)
-from greentally.storage import materialize
+from greentally.sinks.publish import CsvOutput, Files, LayerOutput, publish_if_valid, publish_table
+from greentally.storage import materialize, materialize_summary
 
 GRADE_COUNT_CAP = 50_000
 FILING_DETAILS = ("address_1", "city", USE_TYPE, "latitude", "longitude")
@@ -41,7 +35,7 @@ def building_score_points(
     grade_floors: Mapping[str, float] = GRADE_FLOORS,
     grade_count_cap: int = GRADE_COUNT_CAP,
     scores_as_text: bool = False,
-    headers: Headers = None,
+    files: Files = Files(),
 ) -> DataFrame:
     """Publish a map layer of each property's best score and grade in the latest report year.
 
@@ -50,11 +44,11 @@ def building_score_points(
     """
     best = best_filings(latest_filings(spark, data_dir), grade_floors, scores_as_text)
     best = materialize(best)
-    shares = materialize(grade_shares(best))
+    shares = materialize_summary(grade_shares(best))
     geometry = point(F.col("latitude"), F.col("longitude"))
-    layer = LayerOutput("building_score_points", best.withColumn("geometry", geometry), headers)
-    report = check(shares, _plausible_counts(grade_count_cap))
-    published = publish_if_valid(report, [layer, _shares_output(shares, headers)], out_dir)
+    layer = LayerOutput("building_score_points", best.withColumn("geometry", geometry))
+    report = check(shares, plausible_counts(grade_count_cap))
+    published = publish_if_valid(report, [layer, _shares_output(shares)], out_dir, files)
     return best.withColumns({"has_geometry": geometry.isNotNull(), "published": F.lit(published)})
 
 
@@ -65,13 +59,13 @@ def building_grade_shares(
     *,
     grade_floors: Mapping[str, float] = GRADE_FLOORS,
     grade_count_cap: int = GRADE_COUNT_CAP,
-    headers: Headers = None,
+    files: Files = Files(),
 ) -> DataFrame:
     """Publish the number and share of properties per energy grade in the latest report year."""
     properties = scored(latest_filings(spark, data_dir)).groupBy("property_id")
     graded = properties.agg(grade(F.max("score"), grade_floors).alias("energy_rating"))
-    output = _shares_output(grade_shares(graded), headers)
-    return publish_table(output, [_plausible_counts(grade_count_cap)], out_dir)
+    output = _shares_output(grade_shares(graded))
+    return publish_table(output, [plausible_counts(grade_count_cap)], out_dir, files)
 
 
 def building_grade_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,9 +157,10 @@ def grade_shares(graded: DataFrame, *within: str) -> DataFrame:
     return counts.withColumn("proportion", share_of_total(F.col("count"), *within))
 
 
-def _shares_output(shares: DataFrame, headers: Headers) -> CsvOutput:
-    return CsvOutput("building_grade_shares", shares, ["energy_rating"], headers)
+def plausible_counts(cap: int) -> Rule:
+    """The rule on `grade_shares`: no grade has `cap` properties or more."""
+    return max_below("grade_count_below_cap", F.col("count"), cap)
 
 
-def _plausible_counts(cap: int) -> Rule:
-    return max_below("grade_count_below_cap", F.col("count"), cap)
+def _shares_output(shares: DataFrame) -> CsvOutput:
+    return CsvOutput("building_grade_shares", shares, ["energy_rating"])

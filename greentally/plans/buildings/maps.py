@@ -7,7 +7,7 @@ from greentally.functions.geo import GLOBE, Box, point, within_box
 from greentally.operators.selection import first_rows_per_key
 from greentally.plans.buildings.filings import latest_filings, property_locations, read_filings
 from greentally.sinks.folders import replace_table, replacing
-from greentally.sinks.geojson import MAX_FEATURES, read_geojson, write_geojson
+from greentally.sinks.geojson import read_geojson, write_collections
 from greentally.storage import output_path
 
 CITY_VIEWPORT = Box(south=40.51, west=-74.24, north=40.92, east=-73.70)
@@ -23,17 +23,11 @@ def buildings_within_box(
 
 
 def building_geojson_tiles(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    tiles_per_degree: int = 4,
-    max_features: int = MAX_FEATURES,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tiles_per_degree: int = 4
 ) -> DataFrame:
     """Publish the latest filings as a FeatureCollection per map tile, and an index of the tiles.
 
-    The index is made from the written documents, so it describes what a map will load. A tile
-    with more than `max_features` continues in further documents.
+    The index is made from the written documents, so it describes what a map will load.
     """
     latitude, longitude, tile = F.col("latitude"), F.col("longitude"), ["tile_x", "tile_y"]
     features = (
@@ -50,7 +44,7 @@ def building_geojson_tiles(
     )
     path = output_path(spark, out_dir, "building_tiles")
     with replacing(spark, path) as staged:
-        write_geojson(features, staged, tile, max_features)
+        write_collections(features, staged, "tile.geojson", tile)
 
     x, y = (F.col("geometry.coordinates")[at] for at in (0, 1))
     written = read_geojson(spark, path, features.schema, tile)

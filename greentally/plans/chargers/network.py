@@ -7,10 +7,9 @@ from greentally.functions.geo import point
 from greentally.functions.metrics import share_of_total
 from greentally.operators.proximity import located, with_site
 from greentally.operators.quality import check, not_empty
-from greentally.sinks.geojson import read_geojson
-from greentally.sinks.publish import LayerOutput, publish_if_valid
+from greentally.sinks.publish import Files, LayerOutput, publish_if_valid
 from greentally.sources.tables import read_table
-from greentally.storage import materialize, output_folder, output_path
+from greentally.storage import materialize, output_folder
 
 LAYER_PROPERTIES = (
     "agency",
@@ -27,7 +26,9 @@ def read_chargers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "chargers")
 
 
-def charger_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def charger_points(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files: Files = Files()
+) -> DataFrame:
     """Publish the chargers that have a latitude as a GeoJSON layer, and read the layer back.
 
     If there is none, the earlier layer stays and no rows are returned.
@@ -35,8 +36,8 @@ def charger_points(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out_dir = output_folder(spark, out_dir)
     features = materialize(charger_features(read_chargers(spark, data_dir)))
     layer = LayerOutput("charger_points", features)
-    if publish_if_valid(check(features, not_empty()), [layer], out_dir):
-        features = read_geojson(spark, output_path(spark, out_dir, layer.name), features.schema)
+    if publish_if_valid(check(features, not_empty()), [layer], out_dir, files):
+        features = layer.read(files.path(spark, out_dir, layer.name), files)
     coordinates = F.col("geometry.coordinates")
     return features.select(*LAYER_PROPERTIES, coordinates[0].alias("x"), coordinates[1].alias("y"))
 

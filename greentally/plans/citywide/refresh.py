@@ -1,7 +1,7 @@
 """Refreshing every published indicator in one run."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,14 +48,24 @@ def refresh_all_indicators(
     not run). In the last two cases the job's earlier outputs stay; no job affects another.
     `settings` maps a job's name to keyword arguments for it, such as wider bounds.
     """
-    settings = settings or {}
-    unknown = settings.keys() - {job.__name__ for job in INDICATOR_JOBS}
+    jobs = {job.__name__: job for job in INDICATOR_JOBS}
+    return run_jobs(spark, data_dir, output_folder(spark, out_dir), jobs, settings or {})
+
+
+def run_jobs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    jobs: Mapping[str, Callable[..., DataFrame]],
+    settings: Mapping[str, dict],
+) -> DataFrame:
+    """Run publishing `jobs` side by side, each with its `settings`, and give their outcomes."""
+    unknown = settings.keys() - jobs.keys()
     if unknown:
         raise ValueError(f"Settings for unknown jobs: {', '.join(sorted(unknown))}")
-    out_dir = output_folder(spark, out_dir)
     runs = {
-        job.__name__: partial(job, spark, data_dir, out_dir, **settings.get(job.__name__, {}))
-        for job in INDICATOR_JOBS
+        name: partial(job, spark, data_dir, out_dir, **settings.get(name, {}))
+        for name, job in jobs.items()
     }
     outcomes = concurrently(spark, [partial(_outcome, name, run) for name, run in runs.items()])
     return literal_rows(spark, outcomes, "job string, status string, n_rows long, n_published long")
@@ -63,7 +73,10 @@ def refresh_all_indicators(
 
 def _outcome(name: str, run: Callable[[], DataFrame]) -> tuple[str, str, int | None, int | None]:
     try:
-        n_rows, n_published = run().agg(F.count("*"), F.count_if("published")).first()
+        rows = run()
+        # A job that returns only what it has published has no such column.
+        published = F.col("published") if "published" in rows.columns else F.lit(True)
+        n_rows, n_published = rows.agg(F.count("*"), F.count_if(published)).first()
     except Exception:
         log.exception("%s could not run", name)
         return name, "error", None, None

@@ -1,7 +1,6 @@
 """The four published emissions results, and the job that publishes them together."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +21,8 @@ from greentally.plans.emissions.inventory import (
     yearly_sums,
     years_of,
 )
-from greentally.session import concurrently
-from greentally.sinks.publish import CsvOutput, publish_if_valid
-from greentally.storage import materialize
+from greentally.sinks.publish import CsvOutput, Files, publish_if_valid
+from greentally.storage import materialize_summary
 
 # The sources that are shown as one fuel.
 FUEL_GROUPS = {"Fuel oil": ("#2 fuel oil", "#4 fuel oil", "#6 fuel oil")}
@@ -45,22 +43,17 @@ def emissions_publish(
     sector_bounds: Mapping[str, Bounds] = SECTOR_BOUNDS,
     min_fuel_total: float = 10_000,
     change_bounds: Bounds = (-3, 3),
+    files: Files = Files(),
 ) -> DataFrame:
     """Check the four emissions results together, publish all or none, and return the report.
 
     The inventory is scanned once, into totals per line label from which all four are made.
     """
     inventory = read_inventory(spark, data_dir)
-    lines = materialize(inventory.groupBy(*LINE_LABELS).agg(*yearly_sums(inventory)))
-    results = [
-        sector_totals(lines),
-        building_fuel_totals(lines),
-        building_changes(lines, baseline_year),
-        transport_changes(lines, baseline_year),
-    ]
-    sectors, fuels, buildings, transport = concurrently(
-        spark, [partial(materialize, result) for result in results]
-    )
+    lines = materialize_summary(inventory.groupBy(*LINE_LABELS).agg(*yearly_sums(inventory)))
+    sectors, fuels = sector_totals(lines), building_fuel_totals(lines)
+    buildings = building_changes(lines, baseline_year)
+    transport = transport_changes(lines, baseline_year)
     plausible_change = F.col("pct_change").between(*change_bounds)
     reports = [
         check(sectors, *sector_rules(sector_bounds)),
@@ -68,7 +61,7 @@ def emissions_publish(
         check(buildings, Rule("building_change", plausible_change)),
         check(transport, Rule("transport_change", plausible_change)),
     ]
-    report = materialize(union_all(reports))
+    report = materialize_summary(union_all(reports))
 
     def with_year_in_header(changes: DataFrame) -> DataFrame:
         latest = f"total_{max(years_of(inventory))}"
@@ -83,7 +76,7 @@ def emissions_publish(
         ),
         CsvOutput("transport_emissions_change", with_year_in_header(transport), [category]),
     ]
-    return report.withColumn("published", F.lit(publish_if_valid(report, outputs, out_dir)))
+    return report.withColumn("published", F.lit(publish_if_valid(report, outputs, out_dir, files)))
 
 
 def emissions_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:

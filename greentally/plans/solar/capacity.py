@@ -22,10 +22,10 @@ from greentally.plans.solar.projects import (
     read_projects,
     solar_cutoff,
 )
-from greentally.sinks.publish import CsvOutput, publish_if_valid
-from greentally.storage import materialize
+from greentally.sinks.publish import CsvOutput, Files, publish_if_valid
+from greentally.storage import materialize_summary
 
-_NEEDED = "annual_needed_to_meet_goal"
+NEEDED = "annual_needed_to_meet_goal"
 
 
 def solar_goal_progress(
@@ -37,6 +37,7 @@ def solar_goal_progress(
     counties: Sequence[str] = CITY_COUNTIES,
     yearly_bounds: Bounds = YEARLY_MW_BOUNDS,
     installed_bounds: Bounds | None = None,
+    files: Files = Files(),
 ) -> DataFrame:
     """Publish the capacity installed towards the goal, the gap, and the yearly rate still needed.
 
@@ -45,17 +46,18 @@ def solar_goal_progress(
     """
     cutoff = solar_cutoff(spark, data_dir)
     projects = connected_in(read_projects(spark, data_dir), counties)
-    yearly = materialize(yearly_capacity(projects, cutoff, goal))
-    progress = materialize(goal_progress(yearly, cutoff, goal))
+    yearly = materialize_summary(yearly_capacity(projects, cutoff, goal))
+    progress = goal_progress(yearly, cutoff, goal)
     report = check(yearly, in_range("total_installed_mw", yearly_bounds)).unionByName(
         check(progress, in_range("installed", installed_bounds or (0, goal.megawatts)))
     )
     outputs = [
         CsvOutput("solar_by_year", yearly.drop("goal_kw"), ["year"]),
         CsvOutput("solar_goal_progress", progress.drop("period"), ["as_of"]),
-        CsvOutput("solar_goal_run_rate", progress.select("period", _NEEDED), ["period"]),
+        CsvOutput("solar_goal_run_rate", progress.select("period", NEEDED), ["period"]),
     ]
-    return progress.withColumn("published", F.lit(publish_if_valid(report, outputs, out_dir)))
+    published = publish_if_valid(report, outputs, out_dir, files)
+    return progress.withColumn("published", F.lit(published))
 
 
 def solar_by_year(
@@ -70,7 +72,7 @@ def solar_goal_run_rate(spark: SparkSession, data_dir: str, *, goal: Goal = CITY
     """Give the megawatts needed per year to meet the goal, labelled with the years that remain."""
     cutoff = solar_cutoff(spark, data_dir)
     yearly = yearly_capacity(connected_in(read_projects(spark, data_dir)), cutoff, goal)
-    return goal_progress(yearly, cutoff, goal).select("period", _NEEDED)
+    return goal_progress(yearly, cutoff, goal).select("period", NEEDED)
 
 
 def solar_cumulative_by_county(
@@ -117,7 +119,7 @@ def goal_progress(yearly: DataFrame, cutoff: Column, goal: Goal) -> DataFrame:
     return total.where(cutoff.isNotNull()).select(
         "installed",
         remaining.alias("remaining"),
-        required_run_rate(remaining, goal.last_year - cutoff).alias(_NEEDED),
+        required_run_rate(remaining, goal.last_year - cutoff).alias(NEEDED),
         year_end(cutoff).alias("as_of"),
         span_label(cutoff + 1, F.lit(goal.last_year)).alias("period"),
     )

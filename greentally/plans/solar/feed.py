@@ -20,9 +20,9 @@ from greentally.plans.solar.projects import (
     solar_cutoff,
 )
 from greentally.session import concurrently
-from greentally.sinks.folders import replace_table, set_aside
+from greentally.sinks.folders import add_to_set_aside, replace_table, set_aside
 from greentally.sinks.merged_table import MergedTable
-from greentally.sinks.publish import CsvOutput, publish_table
+from greentally.sinks.publish import CsvOutput, Files, publish_table
 from greentally.sources.responses import typed_records, unusable
 from greentally.storage import materialize, output_folder, output_path
 
@@ -67,7 +67,7 @@ def solar_projects_upsert(
     out_dir = output_folder(spark, out_dir)
     records, table = materialize(_all_records(spark, data_dir)), stored_projects(spark, out_dir)
     has_id = F.col("project_id").isNotNull()
-    set_aside(records.where(~has_id), output_path(spark, out_dir, "solar_projects/rejected"))
+    add_to_set_aside(records.where(~has_id), output_path(spark, out_dir, "solar_projects/rejected"))
     for batch in arrival_batches(records.where(has_id), "response_id", batches):
         table.merge(batch.select(*PROJECT_SCHEMA.names, "response_id", "record_no"))
     return table.read().drop("record_no")
@@ -89,6 +89,7 @@ def portal_solar_refresh(
     out_dir: str | None = None,
     *,
     bounds: Bounds = YEARLY_MW_BOUNDS,
+    files: Files = Files(),
 ) -> DataFrame:
     """Publish yearly solar capacity straight from raw responses, counting each project once."""
     records = _all_records(spark, data_dir).where(F.col("project_id").isNotNull())
@@ -99,7 +100,7 @@ def portal_solar_refresh(
         .agg(F.count("*").alias("n_projects"), megawatts().alias("total_installed_mw"))
     )
     output = CsvOutput("portal_solar_refresh", yearly, ["year"])
-    return publish_table(output, [in_range("total_installed_mw", bounds)], out_dir)
+    return publish_table(output, [in_range("total_installed_mw", bounds)], out_dir, files)
 
 
 def stored_projects(spark: SparkSession, out_dir: str) -> MergedTable:

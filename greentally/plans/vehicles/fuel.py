@@ -22,7 +22,7 @@ from greentally.plans.vehicles.registrations import (
     read_registrations,
     road_vehicles,
 )
-from greentally.sinks.publish import CsvOutput, publish_table
+from greentally.sinks.publish import CsvOutput, Files, publish_table
 from greentally.sources.metadata import last_complete_year
 
 
@@ -34,6 +34,7 @@ def vehicle_fuel_shares(
     counties: Sequence[str] = REGISTER_COUNTIES,
     fuel_groups: FuelGroups = FUEL_GROUPS,
     bounds: Bounds = (0, 5_000_000),
+    files: Files = Files(),
 ) -> DataFrame:
     """Publish the number and share of electric and of fossil vehicles registered in the city.
 
@@ -46,7 +47,7 @@ def vehicle_fuel_shares(
         .withColumn("pct", share_of_total(F.col("vehicle_count")))
     )
     output = CsvOutput("vehicle_fuel_shares", shares, ["fuel_group"])
-    return publish_table(output, [in_range("vehicle_count", bounds)], out_dir)
+    return publish_table(output, [in_range("vehicle_count", bounds)], out_dir, files)
 
 
 def vehicle_fuel_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from greentally.operators.batches import arrival_batches
 from greentally.plans.vehicles.registrations import read_registrations
-from greentally.sinks.folders import set_aside
+from greentally.sinks.folders import add_to_set_aside
 from greentally.sinks.merged_table import MergedTable
 from greentally.storage import output_folder, output_path
 
@@ -24,7 +24,7 @@ def vehicle_register_merge(
     out_dir = output_folder(spark, out_dir)
     registrations, register = read_registrations(spark, data_dir), stored_register(spark, out_dir)
     nameless = registrations.where(F.col("vin").isNull())
-    set_aside(nameless, output_path(spark, out_dir, "vehicle_register/rejected"))
+    add_to_set_aside(nameless, output_path(spark, out_dir, "vehicle_register/rejected"))
     entries = registrations.where(F.col("vin").isNotNull()).select(
         "vin", *_DETAILS, *_TERM, F.col("reg_valid_date").alias("first_valid_date")
     )

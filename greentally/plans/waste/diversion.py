@@ -1,6 +1,6 @@
 """The share of waste that is recycled or composted, by borough and by district."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from greentally.functions.periods import FISCAL_YEAR, month_number
@@ -11,14 +11,18 @@ from greentally.operators.selection import best_row_per_key
 from greentally.plans.waste.tonnage import (
     FIRST_PUBLISHED_YEAR,
     STREAMS,
+    TONS,
     district_reports,
     diversion_rate,
     read_reports,
     share_of_tons,
+    total_tons,
 )
-from greentally.sinks.publish import CsvOutput, publish_if_valid
+from greentally.sinks.publish import CsvOutput, Files, publish_if_valid
 from greentally.sources.metadata import last_complete_year
-from greentally.storage import materialize
+from greentally.storage import materialize, materialize_summary
+
+RATE_BOUNDS = (0, 1)
 
 
 def waste_diversion_rate(
@@ -27,7 +31,8 @@ def waste_diversion_rate(
     out_dir: str | None = None,
     *,
     first_year: int = FIRST_PUBLISHED_YEAR,
-    open_bounds: Bounds = (0, 1),
+    open_bounds: Bounds = RATE_BOUNDS,
+    files: Files = Files(),
 ) -> DataFrame:
     """Publish each borough's diversion rate per complete fiscal year.
 
@@ -35,17 +40,13 @@ def waste_diversion_rate(
     """
     cutoff = last_complete_year(spark, data_dir, "tonnage", FISCAL_YEAR)
     by_year = read_reports(spark, data_dir).groupBy("fy", "borough")
-    all_years = materialize(by_year.agg(diversion_rate().alias("diversion_rate")))
+    all_years = materialize_summary(by_year.agg(diversion_rate().alias("diversion_rate")))
 
     complete = F.col("fy").between(first_year, cutoff)
-    rate, (low, high) = F.col("diversion_rate"), open_bounds
-    report = check(
-        all_years,
-        Rule("month_readable", F.col("fy").isNotNull()),
-        Rule("rate_inside_bounds", (rate > low) & (rate < high), scope=complete),
-    )
+    report = check(all_years, *diversion_rules(complete, open_bounds))
     output = CsvOutput("waste_diversion_rate", all_years.where(complete), ["fy", "borough"])
-    return output.rows.withColumn("published", F.lit(publish_if_valid(report, [output], out_dir)))
+    published = publish_if_valid(report, [output], out_dir, files)
+    return output.rows.withColumn("published", F.lit(published))
 
 
 def waste_stream_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +56,12 @@ def waste_stream_shares(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropna(subset="fy")
         .fillna(0.0, subset=STREAMS)
         .groupBy("fy", "borough")
-        .agg(*(F.sum(tons).alias(tons) for tons in (*STREAMS, "collected")))
+        .agg(*(F.sum(tons).alias(tons) for tons in (*STREAMS, "collected", "gross")))
     )
     cells = {stream: stream for stream in STREAMS}
-    streams = to_long(totals, ["fy", "borough", "collected"], cells, "stream", "tons")
-    share = share_of_tons(F.col("tons"), F.col("collected"))
-    return streams.withColumn("share", share).drop("collected")
+    streams = to_long(totals, ["fy", "borough", "collected", "gross"], cells, "stream", "tons")
+    share = share_of_tons(F.col("tons"), F.col("collected"), F.col("gross"))
+    return streams.withColumn("share", share).drop("collected", "gross")
 
 
 def district_diversion_rolling(
@@ -73,19 +74,18 @@ def district_diversion_rolling(
     monthly = (
         district_reports(spark, data_dir)
         .groupBy("district_id", "month_start")
-        .agg(F.sum("diverted").alias("diverted"), F.sum("collected").alias("collected"))
+        .agg(*total_tons())
     )
     trailing = (
         Window.partitionBy("district_id")
         .orderBy(month_number(F.col("month_start")))
         .rangeBetween(1 - months, 0)
     )
-    diverted, collected = (F.sum(tons).over(trailing) for tons in ("diverted", "collected"))
     return monthly.select(
         "district_id",
         "month_start",
-        share_of_tons(F.col("diverted"), F.col("collected")).alias("month_rate"),
-        share_of_tons(diverted, collected).alias("rolling_rate"),
+        share_of_tons(*map(F.col, TONS)).alias("month_rate"),
+        share_of_tons(*(F.sum(tons).over(trailing) for tons in TONS)).alias("rolling_rate"),
         F.count("*").over(trailing).cast("int").alias("months_present"),
     )
 
@@ -122,7 +122,7 @@ def home_borough_diversion_rate(spark: SparkSession, data_dir: str) -> DataFrame
     totals = materialize(
         read_reports(spark, data_dir)
         .groupBy("district_id", "borough", "fy")
-        .agg(F.count("*").alias("n"), *(F.sum(t).alias(t) for t in ("diverted", "collected")))
+        .agg(F.count("*").alias("n"), *total_tons())
     )
     votes = totals.dropna(subset="borough").groupBy("district_id", F.col("borough").alias("home"))
     most_named = [F.desc("votes"), F.asc("home")]
@@ -135,3 +135,12 @@ def home_borough_diversion_rate(spark: SparkSession, data_dir: str) -> DataFrame
         .groupBy("fy", borough.alias("borough"))
         .agg(diversion_rate().alias("diversion_rate"), F.sum(moved).alias("n_reassigned"))
     )
+
+
+def diversion_rules(complete: Column, open_bounds: Bounds = RATE_BOUNDS) -> list[Rule]:
+    """The rules on yearly rates: every month was readable, and `complete` years are plausible."""
+    rate, (low, high) = F.col("diversion_rate"), open_bounds
+    return [
+        Rule("month_readable", F.col("fy").isNotNull()),
+        Rule("rate_inside_bounds", (rate > low) & (rate < high), scope=complete),
+    ]

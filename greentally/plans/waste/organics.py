@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from greentally.operators.quality import Rule, max_below
 from greentally.operators.reshape import to_long
-from greentally.sinks.publish import CsvOutput, publish_table
+from greentally.sinks.publish import CsvOutput, Files, publish_table
 from greentally.sources.tables import read_table
 
 SMALL_BUILDINGS = "number_of_1_9_unit_buildings"
@@ -27,6 +27,7 @@ def organics_participation(
     *,
     schools_cap: int = 10_000,
     small_buildings_cap: int = 5_000_000,
+    files: Files = Files(),
 ) -> DataFrame:
     """Publish the yearly counts of places with organics collection, one row per measure."""
 
@@ -41,4 +42,4 @@ def organics_participation(
         max_below("small_buildings_below_cap", count_of(SMALL_BUILDINGS), small_buildings_cap),
     ]
     output = CsvOutput("organics_participation", counts, ["fiscal_year", "measure", "count"])
-    return publish_table(output, rules, out_dir)
+    return publish_table(output, rules, out_dir, files)

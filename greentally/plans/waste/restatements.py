@@ -5,45 +5,48 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greentally.plans.waste.tonnage import diversion_rate, read_reports
+from greentally.plans.waste.tonnage import diversion_rate, read_reports, total_tons
 from greentally.sinks.folders import replace_table
-from greentally.storage import exists, output_path
+from greentally.storage import exists, materialize, output_path
 
 # A fiscal year is first published from the reports made before 1 August.
 DEADLINE_MONTH = 8
 
 
 def diversion_restatements(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch: str = ""
 ) -> DataFrame:
-    """Fold late reports into stored yearly totals, and compare first and final diversion rates."""
+    """Fold late reports into stored yearly totals, and compare first and final diversion rates.
+
+    `data_dir` holds the whole history, or only new reports, which then need a `batch` name of their
+    own. Under a known name, on-time and late reports each take the place of those given before.
+    """
     path = posixpath.join(output_path(spark, out_dir, "diversion_restatements"), "totals")
     reports = read_reports(spark, data_dir)
-    merge_reports(reports.where(_is_on_time()), path, batch="on_time")
-    return restatements(merge_reports(reports.where(~_is_on_time()), path, batch="late"))
+    merge_reports(reports.where(_is_on_time()), path, posixpath.join(batch, "on_time"))
+    totals = merge_reports(reports.where(~_is_on_time()), path, posixpath.join(batch, "late"))
+    return restatements(totals)
 
 
 def merge_reports(reports: DataFrame, path: str, batch: str) -> DataFrame:
     """Merge a batch of reports into the yearly totals at `path`, and return the stored totals.
 
     Totals are kept per batch name. A batch that is applied again takes the place of its earlier
-    totals, so it is never counted twice, and earlier reports are never read again.
+    totals, so it is never counted twice, and earlier reports are never read again. An empty batch
+    changes nothing.
     """
     spark = reports.sparkSession
     totals = (
         reports.dropna(subset="fy")
         .groupBy("fy", "borough", _is_on_time().alias("on_time"))
-        .agg(
-            F.lit(batch).alias("batch"),
-            F.count("*").alias("n_rows"),
-            F.sum("diverted").alias("diverted"),
-            F.sum("collected").alias("collected"),
-        )
+        .agg(F.lit(batch).alias("batch"), F.count("*").alias("n_rows"), *total_tons())
     )
-    if exists(spark, path):
-        stored = spark.read.schema(totals.schema).parquet(path)
-        totals = stored.where(F.col("batch") != batch).unionByName(totals)
-    return replace_table(totals, path)
+    if not exists(spark, path):
+        return replace_table(totals, path)
+    totals, stored = materialize(totals), spark.read.schema(totals.schema).parquet(path)
+    if totals.isEmpty():
+        return stored
+    return replace_table(stored.where(F.col("batch") != batch).unionByName(totals), path)
 
 
 def restatements(totals: DataFrame) -> DataFrame:

@@ -25,18 +25,22 @@ STREAMS = (REFUSE, *DIVERTED_STREAMS)
 
 FIRST_PUBLISHED_YEAR = 2017
 
-# Less than this is what floating-point sums leave behind, not waste.
-_NEGLIGIBLE_TONS = 1e-9
+# The sums that a rate is made from. In `gross`, corrections add up instead of cancelling out.
+TONS = ("diverted", "collected", "gross")
+
+# A total below this share of its gross tons is what floating-point sums leave behind, not waste.
+_NEGLIGIBLE_SHARE = 1e-13
 
 
 def with_period_and_tons(tonnage: DataFrame) -> DataFrame:
-    """Add `month_start` and `fy`, null for an unreadable month, and `diverted` and `collected`."""
+    """Add `month_start` and `fy`, null for an unreadable month, and the `TONS`."""
     return tonnage.withColumns(
         {"month_start": to_month(F.col("month")), "diverted": zero_filled_sum(DIVERTED_STREAMS)}
     ).withColumns(
         {
             "fy": fiscal_year(F.col("month_start")),
             "collected": zero_filled_sum([REFUSE, "diverted"]),
+            "gross": sum(F.coalesce(F.abs(stream), F.lit(0.0)) for stream in STREAMS),
         }
     )
 
@@ -57,16 +61,20 @@ def monthly_refuse(reports: DataFrame) -> DataFrame:
     return stated.groupBy("district_id", "month_start").agg(F.sum(REFUSE).alias("tons"))
 
 
+def total_tons() -> list[Column]:
+    """An aggregate for each of the `TONS`, under the same name."""
+    return [F.sum(name).alias(name) for name in TONS]
+
+
 def diversion_rate(scope: Column | None = None) -> Column:
     """The aggregate share of tons diverted, over the rows in `scope`; null if none were collected.
 
     It is a ratio of sums, so a heavy month weighs more than a light one.
     """
     scope = F.lit(True) if scope is None else scope
-    diverted, collected = (F.sum(F.when(scope, F.col(tons))) for tons in ("diverted", "collected"))
-    return share_of_tons(diverted, collected)
+    return share_of_tons(*(F.sum(F.when(scope, F.col(tons))) for tons in TONS))
 
 
-def share_of_tons(part: Column, whole: Column) -> Column:
+def share_of_tons(part: Column, whole: Column, gross: Column) -> Column:
     """`part` as a fraction of `whole`; null if that is zero, or corrections cancel it out."""
-    return part / F.when(F.abs(whole) >= _NEGLIGIBLE_TONS, whole)
+    return part / F.when(F.abs(whole) > _NEGLIGIBLE_SHARE * F.coalesce(gross, F.lit(0.0)), whole)

@@ -1,15 +1,16 @@
 """CSV that other tools can read and that comes back unchanged."""
 
+import csv
+import io
+import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from greentally.operators.selection import sort_evenly
-
-# A file with line breaks inside values cannot be split, so this bounds what one task reads.
-MAX_ROWS_PER_FILE = 1_000_000
+from greentally.sinks.single_files import write_joined
 
 # Standard CSV. By default Spark would escape quotes with a backslash and trim spaces.
 _DIALECT = {
@@ -23,21 +24,38 @@ _DIALECT = {
 }
 
 
-def in_sorted_files(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Sort `rows` for writing: into one file if they fit, otherwise across all tasks."""
-    if rows.count() <= MAX_ROWS_PER_FILE:
-        return rows.coalesce(1).sortWithinPartitions(*order)
-    return sort_evenly(rows, order)
-
-
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_csv(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), rows_per_file: int = 0
+) -> None:
     """Write `rows`, in their order, to a new folder. Null is an empty field, empty text `""`."""
-    writer = rows.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **_DIALECT)
+    writer = rows.write.options(maxRecordsPerFile=rows_per_file, **_DIALECT)
     writer.partitionBy(*partition_by).csv(path)
 
 
+def write_csv_file(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
+    """Write `rows`, in their order, as one new file. `headers` renames columns, also to nothing."""
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(headers.get(c, c) for c in rows.columns)
+    parts = rows.write.options(**_DIALECT | {"header": False})
+    write_joined(rows.sparkSession, parts.csv, *posixpath.split(path), header=header.getvalue())
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a folder that `write_csv` wrote."""
+    """Read a folder or file that was written here. Columns are matched by position."""
     # With the default null marker, the empty string, Spark would read `""` as null too.
     reader = spark.read.options(multiLine=True, nullValue=uuid.uuid4().hex, **_DIALECT)
-    return reader.schema(schema).csv(path, mode="FAILFAST").select(*schema.names)
+    return reader.csv(path, schema, mode="FAILFAST").select(*schema.names)
+
+
+def read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """Each data cell of one CSV file, with its `row_no`, `column_no`, `header` and `text`."""
+    lines = spark.read.options(multiLine=True, **_DIALECT).csv(path, header=False)
+    headers = F.lit([header or "" for header in lines.first()])
+    # A file whose values may hold line breaks is never split, so its rows are numbered in order.
+    row_no = (F.monotonically_increasing_id() - 1).alias("row_no")
+    return (
+        lines.select(row_no, F.array(*lines.columns).alias("cells"))
+        .where(F.col("row_no") >= 0)
+        .select("row_no", F.posexplode("cells").alias("column_no", "text"))
+        .select("row_no", "column_no", F.get(headers, "column_no").alias("header"), "text")
+    )

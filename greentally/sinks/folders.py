@@ -27,7 +27,7 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
 
 @contextmanager
 def replacing_all(spark: SparkSession, paths: Sequence[str]) -> Iterator[list[str]]:
-    """Like `replacing`, for several folders. If one cannot be moved in, all are moved back."""
+    """Like `replacing`, for several folders or files. If one cannot be moved in, all go back."""
     staged = [_beside(path, "_staging") for path in paths]
     yield staged
     _swap(spark, [(new, path, _beside(path, "_replaced")) for new, path in zip(staged, paths)])
@@ -59,6 +59,13 @@ def set_aside(rows: DataFrame, path: str) -> None:
         log.warning("Set %d rows aside in %s", tally.get["rows"], path)
 
 
+def add_to_set_aside(rows: DataFrame, path: str) -> None:
+    """Like `set_aside`, but beside the rows of earlier runs. A rerun doubles nothing."""
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)"))
+    count, total = rows.agg(F.count("*"), checksum).first()
+    set_aside(rows, posixpath.join(path, f"batch={count}-{int(total or 0) % 2**64:016x}"))
+
+
 def _beside(path: str, area: str) -> str:
     parent, name = posixpath.split(path.rstrip("/"))
     return posixpath.join(parent, area, f"{name}-{storage.unique_name()}")

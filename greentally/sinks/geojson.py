@@ -1,57 +1,47 @@
-"""Point layers as GeoJSON. Every file written is one complete FeatureCollection."""
+"""Point layers as GeoJSON: one feature per row, with its `geometry` and the rest as properties."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from greentally.operators.joins import broadcast_if_small, join_null_safe
+from greentally.sinks.single_files import write_joined
 
-# More than this is too much for one task to assemble, and for a map client to load.
-MAX_FEATURES = 100_000
+_OPENING, _CLOSING = '{"type":"FeatureCollection","features":[', "]}"
 
 
-def write_geojson(
-    rows: DataFrame, path: str, tile_by: Sequence[str] = (), max_features: int = MAX_FEATURES
-) -> None:
-    """Write one feature per row: its `geometry`, with the other columns as properties.
+def write_features(rows: DataFrame, path: str) -> None:
+    """Write newline-delimited GeoJSON to a new folder. Each task writes its own rows."""
+    rows.select(_feature(rows).alias("it")).select("it.*").write.json(path, ignoreNullFields=False)
 
-    The layer, or each tile of it, is a single document in the folder `sheet=0`. One with more than
-    `max_features` features is spread evenly over further sheets, so no feature is left out.
-    Features are dealt to sheets by their position, which even identical ones do not share. So that
-    a retried task finds the same positions, `rows` must be materialized or read from files.
-    """
-    properties = [name for name in rows.columns if name not in ("geometry", *tile_by)]
-    feature = F.struct(
-        F.lit("Feature").alias("type"), "geometry", F.struct(*properties).alias("properties")
-    )
-    serial = F.monotonically_increasing_id().alias("serial")
-    features = rows.select(*tile_by, feature.alias("feature"), serial)
-    needed = rows.groupBy(*tile_by).agg(F.ceil(F.count("*") / max_features).alias("sheets"))
-    if tile_by:
-        crowded = broadcast_if_small(needed.where(F.col("sheets") > 1))
-        features = join_null_safe(features, crowded, tile_by, "left").fillna(1, subset="sheets")
-    else:
-        features = features.withColumn("sheets", needed.scalar())
-    sheet = F.pmod(F.xxhash64("serial"), F.col("sheets")).alias("sheet")
-    documents = features.groupBy(*tile_by, sheet).agg(
-        F.lit("FeatureCollection").alias("type"),
-        F.sort_array(F.collect_list("feature")).alias("features"),
-    )
-    documents.write.partitionBy(*tile_by, "sheet").json(path, ignoreNullFields=False)
+
+def write_collections(rows: DataFrame, path: str, name: str, tile_by: Sequence[str] = ()) -> None:
+    """Write one FeatureCollection called `name`, however large, for the layer or for each tile."""
+    line = F.concat(F.lit(","), F.to_json(_feature(rows, tile_by), {"ignoreNullFields": "false"}))
+    parts = rows.select(*tile_by, line).write.partitionBy(*tile_by)
+    framing = {"header": f"{_OPENING}\n", "separator": ",", "footer": f"{_CLOSING}\n"}
+    write_joined(rows.sparkSession, parts.text, path, name, **framing)
 
 
 def read_geojson(
     spark: SparkSession, path: str, schema: StructType, tile_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Read back the rows, of `schema`, that `write_geojson` wrote."""
+    """Read back rows of `schema`. Both layouts have a feature per line, so files can be split."""
     properties = StructType([f for f in schema if f.name not in ("geometry", *tile_by)])
     feature = StructType([schema["geometry"]]).add("properties", properties)
-    document = StructType([schema[name] for name in tile_by]).add("features", ArrayType(feature))
+    lines = spark.read.schema(StructType([schema[name] for name in tile_by]).add("value", "string"))
+    parsed = F.from_json(F.ltrim("value", F.lit(",")), feature, {"mode": "FAILFAST"})
     return (
-        spark.read.json(path, document, mode="FAILFAST")
-        .select(*tile_by, F.inline("features"))
+        lines.text(path, lineSep="\n")
+        .where(~F.col("value").isin(_OPENING, _CLOSING))
+        .select(*tile_by, F.inline(F.array(parsed)))
         .select(*tile_by, "geometry", "properties.*")
-        .select(*schema.names)
+        .select(*(f"`{name}`" for name in schema.names))
     )
+
+
+def _feature(rows: DataFrame, tile_by: Sequence[str] = ()) -> Column:
+    properties = (f"`{name}`" for name in rows.columns if name not in ("geometry", *tile_by))
+    kind = F.lit("Feature").alias("type")
+    return F.struct(kind, "geometry", F.struct(*properties).alias("properties"))

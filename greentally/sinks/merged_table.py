@@ -21,7 +21,7 @@ class _Part(NamedTuple):
     batch_id: str
 
 
-@dataclass(frozen=True)
+@dataclass
 class MergedTable:
     """Upserts on plain Parquet, without rewriting the table for every batch.
 
@@ -32,7 +32,8 @@ class MergedTable:
     written whole each time.
 
     Folders appear by rename, so a merge that stops midway leaves the table as it was. There must
-    be one writer at a time.
+    be one writer at a time. A part that was taken in stays for one more batch, for readers that
+    have begun. Then it is deleted if this run wrote it, and else moved to `_superseded`.
     """
 
     spark: SparkSession
@@ -40,11 +41,16 @@ class MergedTable:
     combine: Callable[[DataFrame], DataFrame]
     is_small: bool = False
 
+    def __post_init__(self) -> None:
+        self._made = storage.MadeFolders(self.spark)
+
     def merge(self, changes: DataFrame, batch_id: str | None = None) -> bool:
         """Insert new keys and update known ones; skip, and return False, for a known `batch_id`."""
         parts = self._parts()
         if any(part.batch_id == batch_id for part in parts):
             return False
+        if batch_id and storage.exists(self.spark, self._superseded(batch_id)):
+            return False
         last = parts[-1].last + 1 if parts else 1
         span = last if self.is_small else _largest_power_dividing(last, FAN_IN)
         taken_in = [part for part in _current(parts) if part.last > last - span]
@@ -55,6 +61,9 @@ class MergedTable:
         new = _Part(first, last, batch_id or storage.unique_name())
         with replacing(self.spark, self._folder(new)) as staged:
             self.combine(changes).write.parquet(staged)
+        self._made.add(self._folder(new))
+        for part in set(parts) - set(_current(parts)):
+            self._retire(part)
         return True
 
     def exists(self) -> bool:
@@ -74,6 +83,16 @@ class MergedTable:
         fields = (name.split("-", 2) for name in names)
         return [_Part(int(first), int(last), batch_id) for last, first, batch_id in fields]
 
+    def _retire(self, part: _Part) -> None:
+        """Take `part` out of the table's folder, once a folder elsewhere records its batch."""
+        folder, record = self._folder(part), self._superseded(part.batch_id)
+        storage.make_folder(self.spark, record)
+        if not self._made.remove(folder):
+            storage.move(self.spark, folder, posixpath.join(record, "rows"))
+
+    def _superseded(self, batch_id: str) -> str:
+        return posixpath.join(self.path, "_superseded", batch_id)
+
     def _folder(self, part: _Part) -> str:
         return posixpath.join(self.path, f"{part.last:010d}-{part.first:010d}-{part.batch_id}")
 

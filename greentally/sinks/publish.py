@@ -1,150 +1,252 @@
 """Gated publishing: results replace earlier ones only after they have passed their checks.
 
 Rows must be materialized before they are checked, so that the rows written are the rows checked.
+Whatever is held back is stored in full under `_rejected`. An output's layout is chosen by its job
+and its caller, and is the same at every size.
 """
 
 import logging
 import posixpath
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from greentally import storage
+from greentally.functions.numbers import plain_decimal
+from greentally.operators.joins import broadcast_if_small
+from greentally.operators.ordered import with_row_number
 from greentally.operators.quality import Rule, check
-from greentally.operators.selection import ascending, descending, first_rows_per_key, last_rows
+from greentally.operators.selection import (
+    ascending,
+    descending,
+    first_rows_per_key,
+    last_rows,
+    sort_evenly,
+)
 from greentally.session import concurrently
-from greentally.sinks.csv_files import in_sorted_files, read_csv, write_csv
-from greentally.sinks.folders import replacing, replacing_all, replacing_partitions
-from greentally.sinks.geojson import write_geojson
+from greentally.sinks.csv_files import read_csv, write_csv, write_csv_file
+from greentally.sinks.folders import replacing_all, replacing_partitions, set_aside
+from greentally.sinks.geojson import read_geojson, write_collections, write_features
 
 log = logging.getLogger(__name__)
 
-Headers = dict[str, str] | None
+# The log shows so many rows or groups of a rejected result, beside the path of all of it.
+PREVIEW = 20
 
-ROWS_REPORTED = 20
-MAX_GROUP_FOLDERS = 10_000
+
+class Files(NamedTuple):
+    """How a publishing job writes its outputs.
+
+    `names` maps an output, or `output/group`, to the name of one flat file for it in the output
+    folder; other outputs get a folder of their own. `headers` renames columns in the files.
+    In CSV, `plain_decimals` avoids exponents, and `row_numbers` adds a first column, `row_no`.
+    """
+
+    names: Mapping[str, str] = {}
+    headers: Mapping[str, str] = {}
+    plain_decimals: bool = False
+    row_numbers: bool = False
+
+    def path(self, spark: SparkSession, out_dir: str, output: str) -> str:
+        """The file or folder of `output`."""
+        return storage.output_path(spark, out_dir, self.names.get(output, output))
 
 
 @dataclass(frozen=True)
 class CsvOutput:
-    """A table to publish as CSV, sorted by `key`. `headers` renames columns in the files."""
+    """A table to publish as CSV, sorted by `key`.
+
+    The folder of a summary, which has a row per year or category, holds the one file `<name>.csv`.
+    That of any other table holds part files.
+    """
 
     name: str
     rows: DataFrame
     key: Sequence[str]
-    headers: Headers = None
-
-    def write(self, path: str, folder_per: Sequence[str] = ()) -> None:
-        """Write the table to a new folder, or to a subfolder for each value of `folder_per`."""
-        spark, ordered = self.rows.sparkSession, in_sorted_files(self.rows, ascending(*self.key))
-        write_csv(ordered.withColumnsRenamed(self.headers or {}), path, folder_per)
-        for folder in storage.subfolders(spark, path) if folder_per else [""]:
-            storage.name_lone_file(spark, posixpath.join(path, folder), f"{self.name}.csv")
+    is_summary: bool = True
+
+    def write(self, path: str, files: Files, folder_per: Sequence[str] = ()) -> None:
+        """Write the table to a new path, with a subfolder for each value of `folder_per`."""
+        rows, order = self.rows, ascending(*self.key[len(folder_per) :])
+        if files.row_numbers:
+            rows, order = with_row_number(rows, folder_per, order, "row_no"), ascending("row_no")
+        order = [*map(F.asc, folder_per), *order]
+        if self.is_summary:
+            rows = rows.coalesce(1).sortWithinPartitions(*order)
+        else:
+            rows = sort_evenly(rows, order)
+        if files.plain_decimals:
+            numbers = (name for name, kind in rows.dtypes if kind == "double")
+            rows = rows.withColumns({name: plain_decimal(F.col(name)) for name in numbers})
+        headers = {name: text for name, text in files.headers.items() if name not in folder_per}
+        if self.name in files.names:
+            write_csv_file(rows, path, headers)
+            return
+        write_csv(_renamed(rows, headers), path, folder_per)
+        if self.is_summary:
+            storage.name_only_file(rows.sparkSession, path, f"{self.name}.csv")
+
+    def read(self, path: str, files: Files) -> DataFrame:
+        """The rows that were published at `path`, under their own column names."""
+        numbering = StructType().add("row_no", "long") if files.row_numbers else []
+        schema = StructType([*numbering, *self.rows.schema])
+        return read_csv(self.rows.sparkSession, path, schema).drop("row_no")
 
 
 @dataclass(frozen=True)
 class LayerOutput:
-    """Rows with a `geometry` to publish as GeoJSON. `headers` renames properties in the files."""
+    """Rows with a `geometry` to publish as GeoJSON.
+
+    Its folder holds part files with a feature per line; a flat file is one FeatureCollection.
+    """
 
     name: str
     rows: DataFrame
-    headers: Headers = None
 
-    def write(self, path: str) -> None:
-        """Write the layer to a new folder."""
-        write_geojson(self.rows.withColumnsRenamed(self.headers or {}), path)
-        storage.name_lone_file(self.rows.sparkSession, path, f"{self.name}.geojson")
+    def write(self, path: str, files: Files) -> None:
+        """Write the layer to a new path."""
+        rows = _renamed(self.rows, files.headers)
+        if self.name in files.names:
+            write_collections(rows, *posixpath.split(path))
+        else:
+            write_features(rows, path)
+
+    def read(self, path: str, files: Files) -> DataFrame:
+        """The rows that were published at `path`, under their own column names."""
+        schema = _renamed(self.rows, files.headers).schema
+        return read_geojson(self.rows.sparkSession, path, schema).toDF(*self.rows.columns)
+
+
+Output = CsvOutput | LayerOutput
 
 
 def publish_if_valid(
-    report: DataFrame, outputs: Sequence[CsvOutput | LayerOutput], out_dir: str | None
+    report: DataFrame, outputs: Sequence[Output], out_dir: str | None, files: Files
 ) -> bool:
     """Publish all `outputs` if every rule in `report` passed, and otherwise none.
 
-    All are written in full before the first is moved into place. On failure the earlier outputs
-    stay, and the broken rules and the last rows of each table are logged.
+    On failure the earlier outputs stay, the broken rules are logged, and the new are set aside.
     """
     spark = report.sparkSession
-    names = ", ".join(output.name for output in outputs)
-    failures = _as_text(report.where(~F.col("passed")).collect())
-    if failures:
-        log.error("Not publishing %s. Failed checks:%s", names, failures)
-        for table in (output for output in outputs if isinstance(output, CsvOutput)):
-            tail = last_rows(table.rows, table.key, ROWS_REPORTED).collect()
-            log.error("Last rows of %s:%s", table.name, _as_text(tail) or " none")
-        return False
     out_dir = storage.output_folder(spark, out_dir)
-    paths = [storage.output_path(spark, out_dir, output.name) for output in outputs]
-    with replacing_all(spark, paths) as staged:
-        concurrently(spark, [partial(output.write, path) for output, path in zip(outputs, staged)])
-    log.info("Published %s in %s", names, out_dir)
-    return True
+    failures = _as_text(rule for rule in report.collect() if not rule.passed)
+    if not failures:
+        _publish(outputs, out_dir, files)
+        return True
+    log.error("Not publishing %s. Failed checks:%s", _names(outputs), failures)
+
+    def report_on(output: Output) -> None:
+        _reject(output, out_dir)
+        if isinstance(output, CsvOutput):
+            tail = last_rows(output.rows, output.key, PREVIEW).collect()
+            log.error("Last rows of %s:%s", output.name, _as_text(tail) or " none")
 
+    concurrently(spark, [partial(report_on, output) for output in outputs])
+    return False
 
-def publish_table(output: CsvOutput, rules: Sequence[Rule], out_dir: str | None) -> DataFrame:
-    """Check and publish a job's only table. Returns its rows either way, marked `published`."""
-    rows = storage.materialize(output.rows)
-    published = publish_if_valid(check(rows, *rules), [replace(output, rows=rows)], out_dir)
+
+def publish_table(
+    output: CsvOutput, rules: Sequence[Rule], out_dir: str | None, files: Files
+) -> DataFrame:
+    """Check and publish a job's only summary. Returns its rows either way, marked `published`."""
+    rows = storage.materialize_summary(output.rows)
+    published = publish_if_valid(check(rows, *rules), [replace(output, rows=rows)], out_dir, files)
     return rows.withColumn("published", F.lit(published))
 
 
 def publish_valid_groups(
-    output: CsvOutput, rule: Rule, out_dir: str | None, expected: Collection[str] = ()
+    output: CsvOutput, rule: Rule, out_dir: str | None, files: Files, expected: Collection[str] = ()
 ) -> DataFrame:
-    """Publish a folder for each value of the first key column whose rows all meet `rule`.
+    """Publish an output for each value of the first key column whose rows all meet `rule`.
 
-    A group that fails, or is `expected` and has no rows, keeps its earlier folder and is logged
-    with its last rows. Returns all rows, marked `published`. For more groups than deserve a folder
-    each, use `publish_valid_series`.
+    There may be any number of groups. One that fails, or is `expected` and has no rows, keeps its
+    earlier output. Returns all rows, marked `published`.
     """
-    spark, rows = output.rows.sparkSession, output.rows
-    group, *order = output.key
-    verdicts = check(rows, rule, by=[group]).take(MAX_GROUP_FOLDERS + 1)
-    if len(verdicts) > MAX_GROUP_FOLDERS:
-        raise ValueError(f"{output.name} would need more than {MAX_GROUP_FOLDERS} folders")
-    for name in sorted(set(expected) - {verdict[group] for verdict in verdicts}):
+    spark, (group, *order) = output.rows.sparkSession, output.key
+    if output.name in files.names:
+        raise ValueError(f"Name a file for each group, as in {output.name}/<{group}>")
+    out_dir = storage.output_folder(spark, out_dir)
+    verdicts = broadcast_if_small(check(output.rows, rule, by=[group]))
+    passed, label = F.col("passed"), F.col(group).cast("string")
+    judged = output.rows.join(verdicts.select(group, passed), group)
+    passing, failing = (judged.where(it).select(output.rows.columns) for it in (passed, ~passed))
+
+    prefix = f"{output.name}/"
+    named = [name.removeprefix(prefix) for name in files.names if name.startswith(prefix)]
+    watched = F.collect_list(F.when(label.isin(*named, *expected), F.struct(label, passed)))
+    n_failed, n_folders, outcomes = verdicts.coalesce(1).agg(
+        F.count_if(~passed), F.count_if(passed & ~label.isin(named)), F.map_from_entries(watched)
+    ).first()
+
+    for name in sorted(set(expected) - outcomes.keys()):
         log.error("Not publishing %s of %s: it has no rows", name, output.name)
-    passing = [verdict[group] for verdict in verdicts if verdict.passed]
-    published = F.col(group).isin(passing)
-    failures = _as_text(verdict for verdict in verdicts if not verdict.passed)
-    if failures:
-        failing = rows.where(~published)
-        tails = first_rows_per_key(failing, [group], descending(*order), ROWS_REPORTED, "position")
-        log.error("Not publishing part of %s. Failed checks:%s", output.name, failures)
-        log.error("Last rows of those groups:%s", _as_text(tails.collect()))
-    if passing:
-        path = storage.output_path(spark, out_dir, output.name)
+    if n_failed:
+        log.error("Not publishing %d groups of %s: %s fails", n_failed, output.name, rule.name)
+        _reject(replace(output, rows=failing), out_dir)
+        tails = first_rows_per_key(failing, [group], descending(*order), PREVIEW, "position")
+        log.error("Last rows:%s", _as_text(tails.orderBy(group, "position").take(PREVIEW**2)))
+    if n_folders:
+        path = files.path(spark, out_dir, output.name)
         with replacing_partitions(spark, path) as staged:
-            replace(output, rows=rows.where(published)).write(staged, folder_per=[group])
-        log.info("Published %d groups in %s", len(passing), path)
-    return rows.withColumn("published", published)
+            replace(output, rows=passing.where(~label.isin(named))).write(staged, files, [group])
+        log.info("Published %d groups in %s", n_folders, path)
+    flat = [
+        CsvOutput(prefix + name, passing.where(label == name).drop(group), order, is_summary=False)
+        for name in filter(outcomes.get, named)
+    ]
+    concurrently(spark, [partial(_publish, [one], out_dir, files) for one in flat])
+    return judged.select(*output.rows.columns, passed.alias("published"))
 
 
-def publish_valid_series(output: CsvOutput, out_dir: str | None) -> None:
+def publish_valid_series(output: CsvOutput, out_dir: str | None, files: Files) -> None:
     """Update one CSV table that holds many series, told apart by the first key column.
 
     Series whose rows are marked `published` replace their earlier rows. All other earlier rows
-    are carried over, and the rejected series are logged.
+    are carried over, and the rejected series are set aside.
     """
-    spark, series = output.rows.sparkSession, output.key[0]
-    path = storage.output_path(spark, out_dir, output.name)
-    passed = F.col("published")
+    spark, series, passed = output.rows.sparkSession, output.key[0], F.col("published")
+    out_dir = storage.output_folder(spark, out_dir)
     n_passed, n_failed = output.rows.agg(F.count_if(passed), F.count_if(~passed)).first()
+    passing, failing = (
+        replace(output, rows=output.rows.where(it).drop("published")) for it in (passed, ~passed)
+    )
     if n_failed:
-        tail = _as_text(last_rows(output.rows.where(~passed), output.key, ROWS_REPORTED).collect())
-        log.error("Not publishing %d rows of %s. Failed series:%s", n_failed, output.name, tail)
-    rows = output.rows.where(passed).drop("published")
+        tail = _as_text(last_rows(failing.rows, output.key, PREVIEW).collect())
+        log.error("Not publishing %d rows of %s. The last are:%s", n_failed, output.name, tail)
+        _reject(failing, out_dir)
     if not n_passed:
         log.error("Not publishing %s: no series passed", output.name)
         return
+    path, rows = files.path(spark, out_dir, output.name), passing.rows
     if storage.exists(spark, path):
-        rows = rows.unionByName(read_csv(spark, path, rows.schema).join(rows, series, "anti"))
-    with replacing(spark, path) as staged:
-        replace(output, rows=rows).write(staged)
-    log.info("Published %d rows in %s", n_passed, path)
+        rows = rows.unionByName(passing.read(path, files).join(rows, series, "anti"))
+    _publish([replace(output, rows=rows)], out_dir, files)
+
+
+def _publish(outputs: Sequence[Output], out_dir: str, files: Files) -> None:
+    """Write all `outputs` in full, and only then move them into place."""
+    spark = outputs[0].rows.sparkSession
+    paths = [files.path(spark, out_dir, output.name) for output in outputs]
+    with replacing_all(spark, paths) as staged:
+        concurrently(spark, [partial(one.write, path, files) for one, path in zip(outputs, staged)])
+    log.info("Published %s in %s", _names(outputs), out_dir)
+
+
+def _reject(output: Output, out_dir: str) -> None:
+    set_aside(output.rows, posixpath.join(out_dir, "_rejected", output.name))
+
+
+def _renamed(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    return rows.toDF(*(headers.get(name, name) for name in rows.columns))
+
+
+def _names(outputs: Sequence[Output]) -> str:
+    return ", ".join(output.name for output in outputs)
 
 
 def _as_text(rows: Iterable[Row]) -> str:

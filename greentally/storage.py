@@ -1,7 +1,7 @@
 """The cluster's shared storage: checkpoints, default output folders and file-system calls.
 
 Paths go through Hadoop's file-system layer, so anything Spark can read (HDFS, an object store, a
-mounted disk) works. Only a `Scratch` deletes, and only the folder that it made.
+mounted disk) works. Nothing is deleted but folders that the same run has made.
 """
 
 import posixpath
@@ -36,6 +36,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_summary(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for a row per year or category; later steps then need no shuffle."""
+    return materialize(rows).coalesce(1)
+
+
 def materialize_table(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as a Parquet table, whose true size Spark then plans with.
 
@@ -74,6 +79,25 @@ class Scratch:
         file_system.delete(location, True)
 
 
+class MadeFolders:
+    """The output folders that this run has made, and may therefore remove again."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._paths = spark, set()
+
+    def add(self, path: str) -> None:
+        """Record that `path` was just made."""
+        self._paths.add(path)
+
+    def remove(self, path: str) -> bool:
+        """Remove `path` if it was recorded here, and say whether it was."""
+        if path not in self._paths:
+            return False
+        self._paths.remove(path)
+        file_system, location = _locate(self._spark, path)
+        return file_system.delete(location, True)
+
+
 def unique_name() -> str:
     """A folder name that no other run takes and that sorts by the time it was made."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -89,6 +113,12 @@ def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return posixpath.join(output_folder(spark, out_dir), name)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in full, with its file system's scheme, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = _locate(spark, path)
@@ -121,21 +151,21 @@ def count_entries(spark: SparkSession, path: str) -> int:
     return len(_entries(spark, path))
 
 
-def name_lone_file(spark: SparkSession, path: str, name: str) -> None:
-    """If the folder just written at `path` has a single data file, give it a `name` to link to."""
-    entries = _entries(spark, path)
-    if len(entries) == 1:
-        lone = posixpath.join(path, entries[0].getPath().getName())
-        if entries[0].isDirectory():
-            name_lone_file(spark, lone, name)
-        else:
-            move(spark, lone, posixpath.join(path, name))
+def name_only_file(spark: SparkSession, path: str, name: str) -> None:
+    """Give the one data file that a single task just wrote to `path` a `name` to link to."""
+    (entry,) = _entries(spark, path)
+    move(spark, posixpath.join(path, entry.getPath().getName()), posixpath.join(path, name))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder `path`, unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
 
 
 def mark_edition(spark: SparkSession, path: str, name: str) -> None:
     """Mark the new folder at `path` as the edition `name`, in a way that readers ignore."""
-    file_system, marker = _locate(spark, posixpath.join(path, _EDITION, name))
-    file_system.mkdirs(marker)
+    make_folder(spark, posixpath.join(path, _EDITION, name))
 
 
 def edition(spark: SparkSession, path: str) -> str:

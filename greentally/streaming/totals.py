@@ -10,6 +10,7 @@ from greentally.plans.solar.projects import connected_in, megawatts
 from greentally.plans.vehicles.registrations import city_vehicles
 from greentally.plans.waste.tonnage import (
     FIRST_PUBLISHED_YEAR,
+    TONS,
     diversion_rate,
     with_period_and_tons,
 )
@@ -32,12 +33,12 @@ def stream_diversion_rate(
     def changes(tonnage: DataFrame) -> DataFrame:
         reports = with_period_and_tons(tonnage).where(F.col("fy") >= first_year)
         one = F.lit(1).cast("long").alias("n_rows")
-        return reports.select("fy", "borough", one, "diverted", "collected")
+        return reports.select("fy", "borough", one, *TONS)
 
     def combine(rows: DataFrame) -> DataFrame:
         rate = diversion_rate()
         return rows.groupBy("fy", "borough").agg(
-            *_sums("n_rows", "diverted", "collected"),
+            *_sums("n_rows", *TONS),
             rate.alias("diversion_rate"),
             (~breaks((rate > 0) & (rate < 1))).alias("in_range"),
         )
@@ -48,7 +49,7 @@ def stream_diversion_rate(
     job = StreamJob(
         "stream_diversion_rate", "tonnage", changes, combine, rejects=rejects, is_small=True
     )
-    return job.run(spark, data_dir, out_dir, pace).drop("diverted", "collected")
+    return job.run(spark, data_dir, out_dir, pace).drop(*TONS)
 
 
 def stream_air_latest(

@@ -89,4 +89,10 @@ def csv_rows(*path: str) -> list[dict]:
 
 def geojson_documents(*path: str) -> list[dict]:
     """Each file of a published layer, parsed as one JSON document."""
-    return [json.loads(file.read_text("utf-8")) for file in sorted(Path(*path).rglob("*json"))]
+    return [json.loads(file.read_bytes()) for file in sorted(Path(*path).rglob("*.geojson"))]
+
+
+def geojson_features(*path: str) -> list[dict]:
+    """The features of a layer that was published with one on each line."""
+    files = sorted(Path(*path).glob("part-*.json"))
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]

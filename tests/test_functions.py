@@ -122,13 +122,14 @@ def test_only_whole_arrays_of_objects_are_records(assert_maps):
 
 
 def damaged_copies(text: str, n_edits: int) -> list[str]:
-    """Every truncation of `text`, and copies with one character changed, made up for the test."""
+    """Every truncation of `text`, and copies with a changed character or a tail, all made up."""
     chance = random.Random(len(text))
     edits = [
         text[:at] + chance.choice(["", *'{}[]",:\\ 0.e-n']) + text[at + chance.randrange(2) :]
         for at in chance.choices(range(len(text) + 1), k=n_edits)
     ]
-    return [text[:end] for end in range(len(text) + 1)] + edits
+    tails = [',"error":"timeout"', ',"end":1} garbage', ',"value":[]', '},"x":{"y":1', "}}", ",[]"]
+    return [text[:end] for end in range(len(text) + 1)] + edits + [text + tail for tail in tails]
 
 
 def python_reading(text: str):
@@ -183,6 +184,19 @@ def test_values_stay_as_they_were_sent(assert_maps):
     assert_maps(value_of_a, cases)
 
 
+def test_unused_columns_of_a_document_may_hold_anything(assert_maps):
+    fields, odd = {"a": ("a", json_text.json_integer)}, '{"x": 1, "x": 2}'
+    cases = {f'{{"a": [7], "b": [{odd}]}}': [7], f'[{{"a": 7, "b": {odd}}}]': [7]}
+    assert_maps(lambda text: parse_table_document(text, fields)["a"], cases)
+
+
+def test_plain_decimals_have_no_exponent_and_lose_nothing(apply):
+    texts = "45649110.88 1e7 -1.25e7 1.05e-5 -1e-4 0.5 1.7e308 5e-324 1e10".split()
+    written = apply(lambda text: numbers.plain_decimal(text.cast("double")), texts)
+    assert written[:5] == ["45649110.88", "10000000.0", "-12500000.0", "0.0000105", "-0.0001"]
+    assert list(map(float, written)) == list(map(float, texts)) and "E" not in "".join(written)
+
+
 def test_long_bodies_are_parsed_whole(apply):
     body = json.dumps([{"note": 'x\\"' * 100_000}, *({"n": n / 8} for n in range(50_000))])
     assert apply(lambda text: F.size(json_text.parse_verbatim_records(text)), [body]) == [50_001]

@@ -16,14 +16,16 @@ from greentally.plans.emissions.results import emissions_publish
 from greentally.plans.solar.capacity import solar_cumulative_by_county, solar_goal_progress
 from greentally.plans.vehicles.fuel import ev_stock_by_year, vehicle_fuel_shares
 from greentally.plans.waste.diversion import district_diversion_change, waste_diversion_rate
-from greentally.sinks.publish import CsvOutput
+from greentally.sinks.publish import CsvOutput, Files
 from tests.comparing import assert_same_rows
 from tests.odd_tables import write_odd_tables
-from tests.tables import air_value, csv_rows, geojson_documents, reading, report
+from tests.tables import air_value, csv_rows, geojson_features, reading, report
 
 
 def all_files(folder):
-    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+    """Every file but the reports of what was rejected."""
+    paths = (path for path in Path(folder).rglob("*") if "_rejected" not in path.parts)
+    return {path: path.read_bytes() for path in paths if path.is_file()}
 
 
 def test_diversion_rate_is_published_sorted_for_complete_years(spark, data, out_dir):
@@ -74,7 +76,7 @@ def test_nothing_is_complete_without_a_readable_update_time(spark, data, out_dir
         assert job(spark, data.path, out_dir).collect() == []
     for job in (district_diversion_change, ev_stock_by_year, solar_cumulative_by_county):
         assert job(spark, data.path).collect() == []
-    assert not Path(out_dir).exists()
+    assert not all_files(out_dir)
 
 
 def test_only_the_last_year_of_a_series_is_checked(spark, data, out_dir):
@@ -107,6 +109,18 @@ def test_each_indicator_passes_or_fails_alone(spark, data, out_dir, caplog):
     assert yearly.yearly_indicator(spark, data.path, out_dir, ids=[2]).count() == 1
 
 
+def test_every_failing_indicator_is_reported_and_a_named_file_is_updated(spark, data, out_dir):
+    files = Files({"yearly_indicator": "series.csv"}, {"id": "Code"})
+    data.updated("agency_indicators", "2022-01-01")
+    data.write("agency_indicators", [reading(0, 2019, "1")])
+    yearly.yearly_indicator(spark, data.path, out_dir, files=files)
+    data.write("agency_indicators", [reading(n, 2020, str(n - 30)) for n in range(31)])
+    yearly.yearly_indicator(spark, data.path, out_dir, files=files)
+    assert [row["Code"] for row in csv_rows(out_dir, "series.csv")] == ["0", "30"]
+    rejected = spark.read.parquet(f"{out_dir}/_rejected/yearly_indicator")
+    assert sorted(row.id for row in rejected.collect()) == list(range(30))
+
+
 def test_a_vehicle_counts_once_in_each_fuel_group(spark, data, out_dir):
     fuels = [("1", "GAS"), ("1", "DIESEL"), ("2", "GAS"), ("2", "ELECTRIC"), (None, "GAS")]
     in_city = {"record_type": "VEH", "county": "KINGS"}
@@ -119,10 +133,10 @@ def test_building_layer_and_shares_go_out_together(spark, data, out_dir):
     filing = {"property_id": 1, "report_year": 2024, "latitude": 1.0, "longitude": 2.0}
     data.write("building_scores", [filing | {"energy_star_score": s} for s in ("100", "99", "9")])
     assert not building_score_points(spark, data.path, out_dir, grade_count_cap=1).first().published
-    assert not Path(out_dir).exists()
+    assert not all_files(out_dir)
     assert building_score_points(spark, data.path, out_dir, scores_as_text=True).first().score == 99
     building_score_points(spark, data.path, out_dir)
-    (feature,) = geojson_documents(out_dir, "building_score_points")[0]["features"]
+    (feature,) = geojson_features(out_dir, "building_score_points")
     assert (feature["properties"]["score"], feature["geometry"]["coordinates"]) == (100, [2, 1])
     shares = csv_rows(out_dir, "building_grade_shares")
     assert shares == [{"energy_rating": "A", "count": "1", "proportion": "1.0"}]
@@ -156,15 +170,18 @@ def test_emissions_are_published_all_or_none(spark, data, out_dir):
     checks = emissions_publish(spark, data.path, out_dir).collect()
     assert [row.rule for row in checks if not row.passed] == ["Waste"]
     assert all_files(out_dir) == before
+    assert len(list(Path(out_dir).glob("_rejected/[a-z]*"))) == 4
+    sectors = spark.read.parquet(f"{out_dir}/_rejected/emissions_by_sector").collect()
+    assert len(sectors) == 9 and (2005, "Waste", 1.0) in sectors
 
 
 def test_one_failed_write_publishes_none_of_the_outputs(spark, data, out_dir, monkeypatch):
     write = CsvOutput.write
 
-    def fail_on_one(output, path):
+    def fail_on_one(output, path, files):
         if output.name == "building_emissions_change":
             raise OSError("disk full")
-        write(output, path)
+        write(output, path, files)
 
     monkeypatch.setattr(CsvOutput, "write", fail_on_one)
     write_inventory(data, waste_tonnes=1e6)
@@ -236,20 +253,23 @@ def test_only_the_last_rows_of_a_failing_pollutant_are_logged(spark, air, caplog
     assert sorted(logged) == [("BC", str(district)) for district in range(10, 30)]
 
 
-def test_small_outputs_have_fixed_names_and_chosen_headers(spark, sample_dir, out_dir):
-    air_quality_latest(spark, sample_dir, out_dir, headers={"geo_id": "District"})
-    building_score_points(spark, sample_dir, out_dir, headers={"energy_rating": "Grade"})
-    dust = csv_rows(out_dir, "air_quality_latest/pollutant=PM25/air_quality_latest.csv")
-    shares = csv_rows(out_dir, "building_grade_shares/building_grade_shares.csv")
-    layer = Path(out_dir, "building_score_points/sheet=0/building_score_points.geojson")
-    assert "District" in dust[0] and "Grade" in shares[0] and '"Grade":' in layer.read_text("utf-8")
+def test_outputs_have_chosen_names_and_headers(spark, sample_dir, out_dir):
+    headers = {"geo_id": "Area", "energy_rating": "Grade"}
+    files = Files({"air_quality_latest/BC": "soot.csv"}, headers)
+    air_quality_latest(spark, sample_dir, out_dir, bounds=(-999, 999), files=files)
+    building_score_points(spark, sample_dir, out_dir, files=files)
+    assert "Area" in csv_rows(out_dir, "air_quality_latest/pollutant=PM25")[0]
+    assert "Area" in csv_rows(out_dir, "soot.csv")[0]
+    assert "Grade" in csv_rows(out_dir, "building_grade_shares/building_grade_shares.csv")[0]
+    assert "Grade" in geojson_features(out_dir, "building_score_points")[0]["properties"]
 
 
-def test_a_bad_new_period_leaves_the_one_before(spark, air, out_dir):
+@pytest.mark.parametrize("files", [Files(), Files({"air_measures/1425": "dust.csv"})])
+def test_a_bad_new_period_leaves_the_one_before(spark, air, out_dir, files):
     dust = [air_value(DUST, 9, 1.0), air_value(DUST, 3, None)]
     soot = [air_value(SOOT, 9, -999.0), air_value(SOOT, 3, 2.0)]
     air.write("air_values", [*dust, *soot, air_value(OZONE, 3, 101.0)])
-    rows = air_csv_republish(spark, air.path, out_dir).collect()
+    rows = air_csv_republish(spark, air.path, out_dir, files=files).collect()
     assert_same_rows(rows, [(1425, 9, "2022", 1, 1.0), (1428, 3, "2023", 1, 2.0)])
 
 
@@ -277,7 +297,7 @@ def test_refreshing_twice_gives_the_same_outputs(spark, sample_dir, out_dir):
     def refresh():
         outcomes = refresh_all_indicators(spark, sample_dir, out_dir).collect()
         folders = sorted(Path(out_dir).glob("[a-z]*"))
-        return outcomes, {f.name: (csv_rows(f), geojson_documents(f)) for f in folders}
+        return outcomes, {f.name: (csv_rows(f), geojson_features(f)) for f in folders}
 
     assert refresh() == refresh()
 

@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from greentally import storage
 from greentally.functions.geo import point
+from greentally.operators.quality import in_range
 from greentally.plans.buildings.export import building_csv_export
 from greentally.plans.buildings.maps import building_geojson_tiles
 from greentally.plans.buildings.sql import BUILDING_CSV_EXPORT, BUILDING_GEOJSON_TILES
 from greentally.sinks import merged_table
 from greentally.sinks.csv_files import read_csv, write_csv
 from greentally.sinks.folders import replace_table, replacing_all
-from greentally.sinks.geojson import read_geojson, write_geojson
-from greentally.sinks.publish import CsvOutput
+from greentally.sinks.geojson import read_geojson, write_collections
+from greentally.sinks.publish import CsvOutput, Files, LayerOutput, publish_valid_groups
 from tests.comparing import assert_matches_sql
-from tests.tables import csv_rows, geojson_documents
+from tests.tables import csv_rows, geojson_documents, geojson_features
 
 # Includes a byte-order mark and Unicode's line separator.
 AWKWARD_CHARACTERS = ' a,"\\\n\r\t#\0😀' + chr(0xFEFF) + chr(0x2028)
@@ -47,32 +48,38 @@ def test_export_has_a_sorted_folder_per_year_and_replaces_itself(spark, odd_dir,
         assert ids and ids == sorted(ids)
 
 
-def test_layer_is_one_feature_collection(spark, out_dir):
-    rows = spark.createDataFrame([("a", 1.5, 2.5), (None, 1.0, None)], ["name", "y", "x"])
-    write_geojson(rows.select("name", point(F.col("y"), F.col("x")).alias("geometry")), out_dir)
+def test_a_layer_is_lines_of_features_or_one_named_collection(spark, out_dir):
+    rows = spark.createDataFrame([(None, 1.0, None), ("a\n", 1.5, 2.5)], ["name", "y", "x"])
+    layer = LayerOutput("it", rows.select("name", point(F.col("y"), F.col("x")).alias("geometry")))
     located = {"type": "Point", "coordinates": [2.5, 1.5]}
     features = [
-        {"type": "Feature", "geometry": None, "properties": {"name": None}},
-        {"type": "Feature", "geometry": located, "properties": {"name": "a"}},
+        {"type": "Feature", "geometry": None, "properties": {"St. name": None}},
+        {"type": "Feature", "geometry": located, "properties": {"St. name": "a\n"}},
     ]
+    for names in ({}, {"it": "a 100% map.geojson"}):
+        files = Files(names, {"name": "St. name"})
+        layer.write(files.path(spark, out_dir, "it"), files)
+        assert set(layer.read(files.path(spark, out_dir, "it"), files).toJSON().collect()) == set(
+            layer.rows.toJSON().collect()
+        )
+    assert geojson_features(out_dir, "it") == features
     assert geojson_documents(out_dir) == [{"type": "FeatureCollection", "features": features}]
 
 
-def test_copies_of_one_feature_are_spread_over_sheets(spark, out_dir):
+def test_a_crowded_tile_is_still_one_document(spark, out_dir):
     geometry = point(F.lit(1.0), F.lit(2.0)).alias("geometry")
-    rows = spark.range(1000).select(F.lit("same").alias("name"), geometry)
-    write_geojson(rows, out_dir, max_features=200)
-    sizes = [len(document["features"]) for document in geojson_documents(out_dir)]
-    assert len(sizes) == 5 and max(sizes) < 300
-    assert read_geojson(spark, out_dir, rows.schema).collect() == rows.collect()
-
-
-def test_tiles_are_one_document_each_unless_crowded(spark, sample_dir, out_dir):
-    n_tiles = building_geojson_tiles(spark, sample_dir, out_dir).count()
-    assert len(geojson_documents(out_dir, "building_tiles")) == n_tiles
-    assert len(list(Path(out_dir).glob("building_tiles/tile_x=*/tile_y=*/sheet=0"))) == n_tiles
-    index = building_geojson_tiles(spark, sample_dir, out_dir, max_features=100)
-    assert len(geojson_documents(out_dir, "building_tiles")) > n_tiles
+    tile = F.signum("id").cast("int").alias("tile")
+    rows = spark.range(100_002, numPartitions=3).select(tile, "id", geometry)
+    write_collections(rows, out_dir, "tile.geojson", ["tile"])
+    assert [len(document["features"]) for document in geojson_documents(out_dir)] == [1, 100_001]
+    assert read_geojson(spark, out_dir, rows.schema, ["tile"]).exceptAll(rows).isEmpty()
+
+
+def test_tiles_are_one_document_each(spark, sample_dir, out_dir):
+    index = building_geojson_tiles(spark, sample_dir, out_dir)
+    assert len(geojson_documents(out_dir, "building_tiles")) == index.count()
+    files = Path(out_dir).glob("building_tiles/tile_x=*/tile_y=*/*")
+    assert {file.name for file in files} == {"tile.geojson"}
     assert_matches_sql(index, BUILDING_GEOJSON_TILES, sample_dir)
 
 
@@ -101,13 +108,35 @@ def test_a_failed_swap_puts_every_earlier_table_back(spark, out_dir, monkeypatch
     assert [spark.read.parquet(path).count() for path in paths] == [3, 3]
 
 
-def test_csv_is_one_named_file_exactly_while_it_fits(spark, out_dir, configure, monkeypatch):
+@pytest.mark.parametrize("size", [3, 1_000_001])
+def test_csv_layout_does_not_depend_on_size(spark, out_dir, size):
+    rows = spark.range(size - 1, -1, -1, numPartitions=3)
+    CsvOutput("ids", rows, ["id"]).write(f"{out_dir}/summary", Files())
+    large = CsvOutput("ids", rows, ["id"], is_summary=False)
+    large.write(f"{out_dir}/parts", Files())
+    large.write(f"{out_dir}/flat.csv", Files({"ids": "flat.csv"}))
+    expected = "".join(f"{line}\n" for line in ["id", *range(size)])
+    for name in ("summary/ids.csv", "flat.csv"):
+        assert Path(out_dir, name).read_text() == expected
+    assert {file.name[:5] for file in Path(out_dir, "parts").glob("*.csv")} == {"part-"}
+
+
+def test_rows_are_numbered_across_tasks(spark, out_dir, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr("greentally.sinks.csv_files.MAX_ROWS_PER_FILE", 100)
-    for size in (100, 101):
-        CsvOutput("ids", spark.range(size).repartition(5), ["id"]).write(f"{out_dir}/{size}")
-        assert Path(out_dir, str(size), "ids.csv").exists() == (size == 100)
-        assert [int(row["id"]) for row in csv_rows(out_dir, str(size))] == list(range(size))
+    output = CsvOutput("ids", spark.range(500, 0, -1), ["id"], is_summary=False)
+    files = Files({"ids": "flat.csv"}, {"row_no": ""}, row_numbers=True)
+    output.write(f"{out_dir}/flat.csv", files)
+    assert csv_rows(out_dir) == [{"": str(n), "id": str(n + 1)} for n in range(500)]
+    assert output.read(f"{out_dir}/flat.csv", files).first() == (1,)
+
+
+def test_any_number_of_groups_can_be_judged(spark, out_dir):
+    rows = spark.range(10_001).withColumn("value", F.col("id") * 1.0)
+    output = CsvOutput("groups", rows, ["id", "value"], is_summary=False)
+    judged = publish_valid_groups(output, in_range("value", (7, 8)), out_dir, Files())
+    assert judged.where("published").count() == 2
+    assert csv_rows(out_dir, "groups") == [{"value": "7.0"}, {"value": "8.0"}]
+    assert spark.read.parquet(f"{out_dir}/_rejected/groups").count() == 9_999
 
 
 def test_a_replaced_table_is_kept(spark, out_dir):
@@ -131,6 +160,23 @@ def test_merged_table_folds_batches_together_and_skips_known_ones(spark, out_dir
         assert dict(table.read().collect()) == {key: len(seen) - key for key in range(len(seen))}
     read = {Path(file).parent.name.split("-", 2)[2] for file in table.read().inputFiles()}
     assert read == {"day-4", "day-6", "day-7"}
+    assert {file.parent.name[22:] for file in Path(out_dir).rglob("*.parquet")} == read
+
+
+def test_merged_table_deletes_nothing_of_an_earlier_run(spark, out_dir):
+    for batch in "abc":
+        table = merged_table.MergedTable(spark, out_dir, lambda rows: rows, is_small=True)
+        table.merge(spark.range(1), batch)
+    assert spark.read.parquet(f"{out_dir}/_superseded/a/rows").count() == 1
+    assert not table.merge(spark.range(1), "a") and table.read().count() == 3
+
+
+def test_scratch_tables_go_with_their_block_also_on_failure(spark):
+    with pytest.raises(OSError, match="stopped"), storage.Scratch(spark) as scratch:
+        (file,) = scratch.table(spark.range(1, numPartitions=1)).inputFiles()
+        assert storage.exists(spark, file)
+        raise OSError("stopped")
+    assert not storage.exists(spark, file) and storage.exists(spark, storage.shared_folder(spark))
 
 
 def session_on(master: str, settings: dict):

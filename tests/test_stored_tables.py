@@ -19,7 +19,7 @@ from greentally.plans.waste.tonnage import read_reports
 from greentally.sources.tables import read_table
 from greentally.views.portal import dataset_as_declared
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.tables import response
+from tests.tables import report, response
 
 
 @pytest.mark.parametrize(
@@ -64,9 +64,9 @@ def test_a_late_registration_only_moves_the_first_date(spark, data, out_dir):
 
 
 def test_a_batch_of_late_reports_counts_once(spark, data, out_dir):
-    report = {"month": "2020 / 01", "borough": "North", "refusetonscollected": 3.0}
-    on_time = report | {"papertonscollected": 1.0, "reported_at": datetime(2020, 7, 31)}
-    late = report | {"papertonscollected": 3.0, "reported_at": datetime(2020, 8, 1)}
+    refuse = {"month": "2020 / 01", "borough": "North", "refusetonscollected": 3.0}
+    on_time = refuse | {"papertonscollected": 1.0, "reported_at": datetime(2020, 7, 31)}
+    late = refuse | {"papertonscollected": 3.0, "reported_at": datetime(2020, 8, 1)}
     data.write("tonnage", [on_time])
     merge_reports(read_reports(spark, data.path), out_dir, "july")
     data.write("tonnage", [late])
@@ -75,6 +75,34 @@ def test_a_batch_of_late_reports_counts_once(spark, data, out_dir):
         assert restatements(totals).collect() == [(2020, "North", 0.25, 0.4, 1, 6.0)]
 
 
+def test_late_batches_add_up_and_keep_the_first_rate(spark, data, out_dir):
+    on_time = report("2020 / 01") | {"reported_at": datetime(2020, 2, 1)}
+    late = report("2020 / 01", refuse=0.0, paper=50.0)
+    data.write("tonnage", [on_time])
+    diversion_restatements(spark, data.path, out_dir)
+    data.write("tonnage", [late])
+    for batch in ("", "september", "september"):
+        merged = diversion_restatements(spark, data.path, out_dir, batch=batch).collect()
+    data.write("tonnage", [on_time, late, late])
+    assert merged == diversion_restatements(spark, data.path).collect()
+    assert merged == [(2020, "North", 0.2, 0.6, 2, 100.0)]
+
+
+def test_rejects_of_every_run_stay_readable_once(spark, data, out_dir):
+    for county in ("first", "second", "second"):
+        data.write("vehicles", [{"county": county}])
+        vehicle_register_merge(spark, data.path, out_dir)
+    rejected = spark.read.parquet(f"{out_dir}/vehicle_register/rejected").collect()
+    assert sorted(row.county for row in rejected) == ["first", "second"]
+
+
+def test_unquoted_numbers_are_landed_as_they_were_sent(spark, data):
+    body = '[{"project_id":9007199254740993.0, "county":1.50}, {"project_id":1.0000000000000001}]'
+    data.write("portal_pages", [response(1, body)])
+    landed = portal_solar_landing(spark, data.path).select("project_id", "county", "n_junk")
+    assert_same_rows(landed.collect(), [(9007199254740993, "1.50", 0), (None, None, 1)])
+
+
 def test_restatements_can_be_run_again(spark, odd_dir, out_dir):
     diversion_restatements(spark, odd_dir, out_dir)
     again = diversion_restatements(spark, odd_dir, out_dir)
