@@ -1,5 +1,7 @@
 """Views of the air values."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,9 +50,11 @@ def newest_pollutant_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_air_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each pollutant's district values of all periods against the bounds."""
+    """Check each pollutant's district values of all periods; one without any fails."""
     values = pollutant_values(read_values(spark, data_dir))
-    return check(values, in_range("value", VALUE_BOUNDS), by=["pollutant"])
+    expected = spark.tvf.explode(F.lit(list(POLLUTANTS))).toDF("pollutant")
+    rule = replace(in_range("value", VALUE_BOUNDS), scope=F.col("measure_id").isNotNull())
+    return check(values.unionByName(expected, allowMissingColumns=True), rule, by=["pollutant"])
 
 
 def check_newest_periods(spark: SparkSession, data_dir: str) -> DataFrame:

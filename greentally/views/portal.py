@@ -31,14 +31,18 @@ def dataset_as_declared(
 
 
 def dataset_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say whether the portal has updated each dataset since its last successful fetch."""
-    fetched = read_responses(spark, data_dir).where(succeeded()).groupBy("dataset")
+    """Say whether the portal has updated each dataset since its last successful fetch.
+
+    A dataset whose fetches have all failed is stale.
+    """
+    fetched = read_responses(spark, data_dir).groupBy("dataset")
     updated = to_timestamp(F.col("data_updated_at"))
+    is_stale = F.isnull("fetched_at") | (F.col("updated_at") > F.col("fetched_at"))
     return (
-        fetched.agg(F.max("fetched_at").alias("fetched_at"))
+        fetched.agg(F.max(F.when(succeeded(), F.col("fetched_at"))).alias("fetched_at"))
         .join(read_table(spark, data_dir, "dataset_metadata"), "dataset", "left")
         .select("dataset", "collection", "fetched_at", updated.alias("updated_at"))
-        .withColumn("is_stale", F.col("updated_at") > F.col("fetched_at"))
+        .withColumn("is_stale", is_stale)
     )
 
 

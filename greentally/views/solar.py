@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from greentally.functions.metrics import required_run_rate
+from greentally.functions.periods import year_end
 from greentally.operators.quality import check, max_below
 from greentally.operators.selection import ascending, descending
-from greentally.plans.solar.capacity import solar_by_year
+from greentally.plans.solar.capacity import NEEDED
 from greentally.plans.solar.projects import (
     CITY_GOAL,
     KW_PER_MW,
@@ -73,11 +74,23 @@ def solar_installed_to_date(
 
 
 def run_rate_history(spark: SparkSession, data_dir: str, *, goal: Goal = CITY_GOAL) -> DataFrame:
-    """Give the yearly rate that the goal still needed at the end of each past year."""
-    years = solar_by_year(spark, data_dir).where(F.col("year") >= goal.first_year)
-    remaining = goal.megawatts - F.sum("total_installed_mw").over(Window.orderBy("year"))
-    needed = required_run_rate(remaining, goal.last_year - F.col("year"))
-    return years.select("year", needed.alias("annual_needed_to_meet_goal"))
+    """Give the yearly rate that the goal still needed at the end of each past year, idle or not.
+
+    As in the published rate, a year ends at 00:00 on 31 December.
+    """
+    cutoff, first, year = solar_cutoff(spark, data_dir), F.lit(goal.first_year), F.col("year")
+    years = F.explode(F.when(first <= cutoff, F.sequence(first, cutoff))).alias("year")
+    is_late = F.col("interconnection_date") > year_end(year).cast("timestamp_ntz")
+    so_far = F.sum(F.sum(SIZE_KW)).over(Window.orderBy("year")) / KW_PER_MW
+    remaining = goal.megawatts - F.coalesce(so_far, F.lit(0.0))
+    return (
+        connected_in(read_projects(spark, data_dir))
+        .where(counts_towards(goal, cutoff))
+        .withColumn("year", year + is_late.cast("int"))
+        .unionByName(spark.range(1, numPartitions=1).select(years), allowMissingColumns=True)
+        .groupBy("year")
+        .agg(required_run_rate(remaining, goal.last_year - year).alias(NEEDED))
+    )
 
 
 def check_solar_sizes(

@@ -5,7 +5,7 @@ from greentally.plans.air.sql import ENTRIES, NEWEST_VALUES, POLLUTANT_VALUES, P
 from greentally.plans.buildings.sql import LATEST_YEAR, SCORED, grade
 from greentally.plans.emissions.sql import CHANGE, EMISSIONS_PUBLISH, LINES
 from greentally.plans.portal.sql import declared_type, records
-from greentally.plans.solar.sql import IN_CITY, IN_GOAL_SPAN, MEGAWATTS, SOLAR_BY_YEAR
+from greentally.plans.solar.sql import IN_CITY, IN_GOAL_SPAN, LAST_YEAR, MEGAWATTS
 from greentally.plans.sql_fragments import IS_LOCATION, timestamp
 from greentally.plans.vehicles.sql import CITY_VEHICLES
 from greentally.plans.waste.sql import REPORTS, STREAMS, rate
@@ -203,9 +203,11 @@ SELECT {MEGAWATTS} AS installed, 1000 - installed AS remaining FROM solar_projec
 WHERE {IN_CITY} AND interconnection_date >= '2014-01-01'
 """
 RUN_RATE_HISTORY = f"""
-SELECT year, (1000 - sum(total_installed_mw) OVER (ORDER BY year))
-    / if(year < 2030, 2030 - year, NULL) AS annual_needed_to_meet_goal
-FROM ({SOLAR_BY_YEAR}) WHERE year >= 2014
+SELECT year, (1000 - (
+        SELECT coalesce({MEGAWATTS}, 0) FROM solar_projects
+        WHERE {IN_CITY} AND interconnection_date BETWEEN '2014-01-01' AND make_date(year, 12, 31)
+    )) / if(year < 2030, 2030 - year, NULL) AS annual_needed_to_meet_goal
+FROM (SELECT unnest(generate_series(2014, {LAST_YEAR}))::INT AS year)
 """
 CHECK_SOLAR_SIZES = f"""
 SELECT {_report("largest_size_plausible", "estimated_pv_system_size < 5000")}
@@ -233,9 +235,10 @@ NEWEST_POLLUTANT_VALUES = f"""
 SELECT pollutant, time_period_id, year, geo_id, value FROM {NEWEST_VALUES}
 """
 CHECK_AIR_VALUES = f"""
-SELECT pollutant, {_report("value_in_range", "value BETWEEN 0 AND 100")}
-FROM air_values JOIN {POLLUTANTS} USING (indicator_id, measure_id)
-WHERE geo_type = 'CD' GROUP BY pollutant
+SELECT pollutant, report.* FROM {POLLUTANTS}, LATERAL (
+    SELECT {_report("value_in_range", "value BETWEEN 0 AND 100")}
+    FROM (SELECT indicator_id AS i, measure_id AS m, value FROM air_values WHERE geo_type = 'CD')
+    WHERE i = indicator_id AND m = measure_id) report
 """
 CHECK_NEWEST_PERIODS = f"""
 WITH newest AS (FROM {POLLUTANT_VALUES} QUALIFY year = max(year) OVER (PARTITION BY pollutant))
@@ -277,8 +280,10 @@ _LOCAL_DAY = "timezone('America/New_York', timezone('UTC', fetched_at))::DATE"
 
 DATASET_FRESHNESS = f"""
 SELECT dataset, collection, fetched_at, {timestamp("data_updated_at")} AS updated_at,
-    updated_at > fetched_at AS is_stale
-FROM (SELECT dataset, max(fetched_at) AS fetched_at FROM portal_pages WHERE status = 200 GROUP BY 1)
+    fetched_at IS NULL OR updated_at > fetched_at AS is_stale
+FROM (
+    SELECT dataset, max(fetched_at) FILTER (status = 200) AS fetched_at
+    FROM portal_pages GROUP BY dataset)
 LEFT JOIN dataset_metadata USING (dataset)
 """
 DECLARED_FIELD_TYPE = f"""
