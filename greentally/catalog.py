@@ -11,8 +11,8 @@ from greentally.plans.agencies import yearly
 from greentally.plans.air import audit as air_audit
 from greentally.plans.air import comparison, latest
 from greentally.plans.buildings import campuses, energy_use, export, grades, maps, score_model
-from greentally.plans.chargers import coverage, network
-from greentally.plans.citywide import areas, raw_tables, refresh
+from greentally.plans.chargers import coverage, network, placement
+from greentally.plans.citywide import areas, dashboard, profile, raw_tables, refresh, releases
 from greentally.plans.emissions import analysis as emissions_analysis
 from greentally.plans.emissions import results
 from greentally.plans.portal import audit as portal_audit
@@ -48,6 +48,9 @@ def _defined_in(*modules: ModuleType) -> tuple[Job, ...]:
 SUBJECTS: dict[str, tuple[Job, ...]] = {
     "citywide": (
         refresh.refresh_all_indicators,
+        dashboard.dashboard_files,
+        releases.indicator_release_backfill,
+        profile.raw_table_profile,
         raw_tables.raw_table_checks,
         raw_tables.last_complete_periods,
         areas.district_scorecard,
@@ -148,6 +151,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         network.charger_points,
         network.charger_network_summary,
         network.charger_site_clusters,
+        placement.charger_district_placement,
         coverage.building_nearest_charger,
         coverage.charger_siting_centers,
     ),

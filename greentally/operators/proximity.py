@@ -5,12 +5,13 @@ Where they are crowded, whole cubes are ruled in or out at once, and single loca
 only where that leaves the answer open.
 """
 
+import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from greentally.functions.geo import distance_m, is_location
+from greentally.functions.geo import EARTH_RADIUS_M, distance_m, is_location
 from greentally.operators import cubes
 from greentally.operators.cubes import AXES, LEAF_SIZE, SLACK_M, Reach
 from greentally.operators.graph import connected_groups, relabel
@@ -19,6 +20,8 @@ from greentally.operators.reshape import union_all
 from greentally.session import concurrently
 from greentally.storage import materialize
 
+# The nearest target is looked for close by, then farther out, and at last on the whole globe.
+_SEARCH_RADII_M = (500, 20_000, math.pi * EARTH_RADIUS_M)
 # Sites are joined up in regions of 2**8 cubes across, then in ones 2**4 times as wide, and so on.
 _FIRST_REGION_BITS = 8
 _REGION_STEP_BITS = 4
@@ -64,6 +67,26 @@ def nearest_within(
     )
 
 
+def nearest(
+    places: DataFrame, targets: DataFrame, tie_m: float = 0, leaf_size: int = LEAF_SIZE
+) -> DataFrame:
+    """Each place's `location` with the `distance_m` and `name` of its nearest target, however far.
+
+    Both have distinct `location`s. Of the targets at most `tie_m` farther than the nearest, the
+    least name is given. Without targets there are no rows.
+    """
+    pending, targets = materialize(places), materialize(targets.withColumn("weight", F.lit(1)))
+    found = []
+    for radius_m in _SEARCH_RADII_M:
+        reach = Reach(min(radius_m + tie_m, _SEARCH_RADII_M[-1]))
+        within = _nearest_in_reach(pending, targets, reach, tie_m, leaf_size)
+        found.append(materialize(within.where(F.col("distance_m") <= radius_m)))
+        pending = materialize(pending.join(found[-1], "location", "anti"))
+        if pending.isEmpty() or targets.isEmpty():
+            break
+    return union_all(found)
+
+
 def beyond_reach(
     places: DataFrame, targets: DataFrame, radius_m: float, leaf_size: int = LEAF_SIZE
 ) -> DataFrame:
@@ -108,6 +131,34 @@ def _trees(reach: Reach, leaf_size: int, *sides: DataFrame) -> list[cubes.CubeTr
     return concurrently(sides[0].sparkSession, builds)
 
 
+def _nearest_in_reach(
+    places: DataFrame, targets: DataFrame, reach: Reach, tie_m: float, leaf_size: int
+) -> DataFrame:
+    def drop_farther_cubes(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.withColumn("place", F.col("here.id"))
+        bounds = pairs.groupBy("place").agg(F.min(cubes.greatest_distance()).alias("at_most"))
+        may_win = cubes.least_distance() <= F.col("at_most") + tie_m + SLACK_M
+        return pairs.join(bounds, "place").where(may_win).drop("place", "at_most")
+
+    def measured(target: Column) -> Column:
+        metres = distance_m(F.col("location"), target["location"])
+        return F.struct(metres.alias("metres"), target["name"].alias("name"))
+
+    trees = _trees(reach, leaf_size, _unweighted(places), targets)
+    least = F.col("distance_m")
+    return (
+        cubes.leaf_pairs(*trees, reach, drop_farther_cubes)
+        .withColumn("location", F.explode("here_members.location"))
+        .withColumn("measured", F.transform("there_members", measured))
+        .withColumn("distance_m", F.array_min("measured.metres"))
+        .select("location", F.inline(F.filter("measured", lambda it: it.metres <= least + tie_m)))
+        .withColumn("distance_m", F.min("metres").over(Window.partitionBy("location")))
+        .where(F.col("metres") <= least + tie_m)
+        .groupBy("location", "distance_m")
+        .agg(F.min("name").alias("name"))
+    )
+
+
 def _settle_whole_cubes(reach: Reach, pairs: DataFrame) -> DataFrame:
     """Add up the target cubes that are wholly in reach but too far to hold a nearest target."""
     pairs = pairs.withColumn("place", F.col("here.id"))

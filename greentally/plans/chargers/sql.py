@@ -54,3 +54,25 @@ SELECT DISTINCT latitude, longitude
 FROM (FROM building_scores WHERE report_year = {LATEST_YEAR} AND {IS_LOCATION}) a
 ANTI JOIN (FROM chargers WHERE {IS_LOCATION}) b ON {_METRES_FROM_A_TO_B} <= 500
 """
+
+CHARGER_DISTRICT_PLACEMENT = f"""
+WITH stated AS (
+    SELECT *, if(regexp_full_match(trim(community_district, ' '), '[0-9]{{1,18}}'),
+        TRY_CAST(community_district AS BIGINT), NULL) AS own
+    FROM chargers),
+known AS (
+    FROM (SELECT latitude, longitude, own AS district FROM stated
+        UNION SELECT latitude, longitude, district_id FROM building_scores)
+    WHERE district IS NOT NULL AND {IS_LOCATION}),
+closest AS (
+    SELECT a.latitude, a.longitude, district, {_METRES_FROM_A_TO_B} AS metres
+    FROM (SELECT DISTINCT latitude, longitude FROM stated WHERE own IS NULL AND {IS_LOCATION}) a,
+        known b
+    QUALIFY metres <= min(metres) OVER (PARTITION BY a.latitude, a.longitude) + 0.001)
+SELECT station_name, community_district, latitude, longitude, coalesce(own, near) AS district_id,
+    if(own IS NOT NULL, 'stated', if(near IS NOT NULL, 'nearest', 'unplaced')) AS basis,
+    if(own IS NULL, metres, NULL) AS distance_m
+FROM stated LEFT JOIN (
+    SELECT latitude, longitude, min(district) AS near, min(metres) AS metres
+    FROM closest GROUP BY ALL) USING (latitude, longitude)
+"""

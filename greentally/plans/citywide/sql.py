@@ -2,10 +2,15 @@
 
 from greentally.plans.agencies.sql import FLEET_SIZE, LANE_MILES, PARKING_SPACES
 from greentally.plans.air.sql import AIR_QUALITY_LATEST, POLLUTANT_VALUES
-from greentally.plans.buildings.sql import BUILDING_SCORE_POINTS, SCORED_PROPERTY_YEARS
+from greentally.plans.buildings.sql import (
+    BUILDING_SCORE_POINTS,
+    SCORED,
+    SCORED_PROPERTY_YEARS,
+    grade,
+)
 from greentally.plans.emissions.sql import EMISSIONS_PUBLISH
 from greentally.plans.solar.sql import SOLAR_GOAL_PROGRESS
-from greentally.plans.sql_fragments import UPDATE_DATE, number
+from greentally.plans.sql_fragments import UPDATE_DATE, all_rows, number
 from greentally.plans.vehicles.sql import VEHICLE_FUEL_SHARES
 from greentally.plans.waste.sql import ORGANICS_PARTICIPATION, REPORTS, WASTE_DIVERSION_RATE, rate
 
@@ -95,3 +100,57 @@ SELECT zip, count(DISTINCT vin) AS vehicles,
     sum(estimated_pv_system_size) AS solar_kw
 FROM both_tables WHERE zip IS NOT NULL GROUP BY zip
 """
+
+_PROFILED = """vehicles building_scores tonnage agency_indicators ghg_inventory solar_projects
+    chargers air_values"""
+
+RAW_TABLE_PROFILE = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, column_name, (SELECT count(*) FROM {table}) AS n_rows,
+        (SELECT count(*) FROM {table}) - coalesce(sum(n), 0)::BIGINT AS n_nulls,
+        count(n) AS n_distinct, coalesce(max(n), 0) AS top_count,
+        coalesce(sum(n) FILTER ({number("text")} IS NOT NULL), 0)::BIGINT AS n_numbers,
+        min({number("text")}) AS min_number, max({number("text")}) AS max_number,
+        min(TRY_CAST(text AS TIMESTAMP)) FILTER (column_type IN ('DATE', 'TIMESTAMP')) AS min_time,
+        max(TRY_CAST(text AS TIMESTAMP)) FILTER (column_type IN ('DATE', 'TIMESTAMP')) AS max_time
+    FROM (DESCRIBE {table}) LEFT JOIN (
+        SELECT column_name, text, count(*) AS n
+        FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM {table})
+            ON COLUMNS(*) INTO NAME column_name VALUE text)
+        GROUP BY ALL) USING (column_name)
+    GROUP BY column_name"""
+    for table in _PROFILED.split()
+)
+
+INDICATOR_RELEASE_BACKFILL = f"""
+WITH dates AS (
+    SELECT unnest(generate_series(DATE '2022-01-01', DATE '2025-10-01', INTERVAL 3 MONTH))::DATE
+        AS release_date),
+reports AS (FROM dates JOIN {REPORTS} ON reported_at < release_date),
+rates AS (
+    SELECT release_date, fy AS year, borough AS label, {rate()} AS value FROM reports
+    WHERE fy >= 2017 AND make_date(fy, 6, 30) < release_date
+        AND release_date NOT IN (SELECT release_date FROM reports WHERE fy IS NULL)
+    GROUP BY release_date, fy, borough
+    QUALIFY {all_rows("value > 0 AND value < 1", "PARTITION BY release_date")}),
+latest AS (
+    SELECT release_date, max(report_year) AS year
+    FROM dates JOIN building_scores ON submitted_at < release_date GROUP BY release_date),
+grades AS (
+    SELECT release_date, year, {grade("max(score)")} AS label
+    FROM latest JOIN {SCORED} ON submitted_at < release_date AND report_year = year
+    GROUP BY release_date, year, property_id),
+shares AS (
+    SELECT *, count(*) / sum(count(*)) OVER (PARTITION BY release_date) AS value
+    FROM grades GROUP BY release_date, year, label
+    QUALIFY max(count(*)) OVER (PARTITION BY release_date) < 50000),
+stored AS (
+    SELECT *, dense_rank() OVER (PARTITION BY job ORDER BY release_date DESC) AS age
+    FROM (SELECT 'waste_diversion_rate' AS job, * FROM rates
+        UNION ALL SELECT 'building_grade_shares', * FROM shares))
+SELECT a.* EXCLUDE (age), b.value AS previous_value
+FROM stored a LEFT JOIN stored b
+    ON a.job = b.job AND a.age + 1 = b.age AND a.year = b.year
+    AND a.label IS NOT DISTINCT FROM b.label
+WHERE a.age <= 8
+"""

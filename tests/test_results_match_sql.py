@@ -14,6 +14,7 @@ WITHOUT_SQL = {
     "building_map_sample",
     "building_score_estimates",
     "charger_siting_centers",
+    "dashboard_files",
     "dataset_as_declared",
     "pull_air_tables",
     "pull_all_tables",
