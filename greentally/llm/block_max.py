@@ -61,7 +61,7 @@ class BlockMaxIndex:
         return _stack(_NO_CELLS, *found)
 
     def _search(self, queries: Sparse, k: int) -> Sparse:
-        """Open each query's blocks from the highest bound down, until none can beat its k-th best."""
+        """Open each query's blocks by falling bound, until none can beat its k-th best."""
         numbers, query = np.unique(queries.rows, return_inverse=True)
         counts = np.diff(self._term_offsets)[queries.columns]
         parts = Sparse(

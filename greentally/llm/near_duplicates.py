@@ -75,7 +75,7 @@ def duplicate_classes(
 
     Texts of any length are compared whole. Null, empty and blank texts form one class, and a text
     shorter than a shingle matches only the same words. Every row gives one row, also if it repeats
-    or has no id; a class in which no row has an id has a null `class_id`. Other columns are ignored.
+    or has no id; a class without any id has a null `class_id`. Other columns are ignored.
     """
     classes = _classes(docs, likeness, tile_texts)
     return classes.select("doc_id", F.col("first.doc_id").alias("class_id"))
@@ -84,7 +84,8 @@ def duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Keep exactly one row, with all its columns, of each class: one with the least `doc_id`."""
     own = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _node())
-    keepers = _classes(docs, likeness, TILE_TEXTS).where(F.struct("doc_id", "node") == F.col("first"))
+    classes = _classes(docs, likeness, TILE_TEXTS)
+    keepers = classes.where(F.struct("doc_id", "node") == F.col("first"))
     rows = docs.select(own.alias("first"), F.struct("*").alias("row")).dropDuplicates(["first"])
     return rows.join(keepers.select("first").distinct(), "first", "semi").select("row.*")
 
@@ -122,7 +123,7 @@ def _node() -> Column:
 
 
 def _sketch(likeness: Likeness) -> Column:
-    """A text's `buckets`, its number of `words`, and how many of them fall in each of some `bins`."""
+    """A text's `buckets`, its number of `words`, and their counts in hashed `bins`."""
 
     def sketch_block(texts: pa.Array) -> pa.Array:
         words = split_words(pc.utf8_lower(texts))
@@ -184,8 +185,8 @@ def _with_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def _shared_buckets(scratch: Scratch, sketches: DataFrame) -> DataFrame:
     """Each `node` in each `bucket` that has several, with the bucket's pivot as `other`."""
     members = sketches.select("node", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("n_rows"))
-    shared = scratch.table(sizes.where(F.col("n_rows") > 1))
+    pivot, size = F.min("node").alias("other"), F.count("*").alias("n_rows")
+    shared = scratch.table(members.groupBy("bucket").agg(pivot, size).where(F.col("n_rows") > 1))
     return scratch.table(join_in_lanes(members, shared.drop("n_rows"), "bucket", shared))
 
 

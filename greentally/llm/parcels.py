@@ -37,7 +37,7 @@ _PARQUET_OPTIONS = {
 }
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-# The arrays of all parcels for one address, by name, with that `address` and the entries' `senders`.
+# The arrays of all parcels for one address, by name, with that `address` and their `senders`.
 Contents = SimpleNamespace
 # Entries that have several values each: all the values, and how many each entry has.
 Ragged = tuple[np.ndarray, np.ndarray]
@@ -176,7 +176,7 @@ def shards_for(parcels: DataFrame, shard_size: float) -> int:
 
 
 def store(scratch: Scratch, *waves: DataFrame) -> DataFrame:
-    """Compute `waves` into one table in shared storage, freeing each one's shuffle files in turn."""
+    """Compute `waves` into one table in shared storage, freeing shuffle files after each."""
     paths = [scratch.new_path() for _ in waves]
     with default_settings(scratch.spark, _FREE_SHUFFLE_FILES):
         for rows, path in zip(waves, paths):

@@ -105,7 +105,8 @@ def train(measured: DataFrame, trusted: DataFrame, prior: float | None = None) -
             F.count_if("trusted"), F.array(*map(F.avg, values)), F.array(*map(F.stddev_pop, values))
         ).first()
         if not n_trusted:
-            return QualityModel(np.zeros(len(SIGNALS)), np.ones(len(SIGNALS)), np.zeros(_WIDTH), 0.5)
+            ones = np.ones(len(SIGNALS))
+            return QualityModel(ones, ones, np.zeros(_WIDTH), 0.5)
         centre, scale, ridge = np.array(centre), np.maximum(spread, 0.01), 1e-4 + 0.2 / n_trusted
 
         def fit(risk: Callable[..., tuple[np.ndarray, np.ndarray]], passes: int) -> np.ndarray:

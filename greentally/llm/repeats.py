@@ -154,7 +154,8 @@ def _shared_runs(blocks: DataFrame, length: int, sizes: Sizes) -> DataFrame:
     def count_block(parcel: pa.Table) -> pa.Table:
         block = _TEXTS.open(parcel)
         _, windows, anchors = _anchor_runs(block, length)
-        keys, weights = np.unique(np.repeat(anchors, 1 + windows // _RUN_WINDOWS), return_counts=True)
+        weighted = np.repeat(anchors, 1 + windows // _RUN_WINDOWS)
+        keys, weights = np.unique(weighted, return_counts=True)
         return _ANCHORS.deal(block.address, shard_of(keys, shards), keys, weights)
 
     def judge(parcels: pa.Table) -> pa.Table:
@@ -201,7 +202,8 @@ def _repeated_windows(runs: DataFrame, length: int, sizes: Sizes) -> DataFrame:
         block = _RUNS.open(parcel)
         starts, windows = block.starts[block.leaders], block.windows[block.leaders]
         widths = windows + length - 1
-        columns = (windows, _doc_ids_at(block, starts), (block.data[ranges(starts, widths)], widths))
+        pieces = block.data[ranges(starts, widths)], widths
+        columns = windows, _doc_ids_at(block, starts), pieces
         return _PIECES.deal(block.address, shard_of(block.keys, shards), *columns)
 
     def sort_shard(parcels: pa.Table) -> pa.Table:
@@ -234,7 +236,8 @@ def _cut_block(block: Contents, repeated: np.ndarray, length: int) -> pa.Table:
     row = np.searchsorted(offsets, hits, "right") - 1
     runs = run_offsets(row, np.cumsum(np.diff(hits, prepend=0) > length))
     starts, ends, row = hits[runs[:-1]], hits[runs[1:] - 1] + length, row[runs[:-1]]
-    spans = pa.StructArray.from_arrays([starts - offsets[row], ends - offsets[row]], ["start", "end"])
+    within_text = [starts - offsets[row], ends - offsets[row]]
+    spans = pa.StructArray.from_arrays(within_text, ["start", "end"])
     span_offsets = np.searchsorted(row, np.arange(len(offsets)))
 
     borders = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), offsets[-1:]])

@@ -78,7 +78,7 @@ class SuffixSorter:
 
 
 class _Order:
-    """Suffixes in the order known so far. Those still `tied` share the rank of the first of them."""
+    """Suffixes in the order known so far. Those still `tied` share the rank of their first."""
 
     def __init__(self, starts: np.ndarray):
         self.starts = starts.copy()

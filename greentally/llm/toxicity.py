@@ -225,7 +225,7 @@ def _markers(scratch: Scratch, examples: DataFrame, limit: int) -> pa.Array:
 
 
 def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
-    """Each term's smoothed inverse document frequency. One more term, in every text, counts them."""
+    """Each term's smoothed inverse document frequency. A term added to every text counts them."""
     present = F.explode_outer(F.array_append(_counted_terms(terms)["term"], len(terms)))
     frequencies = np.zeros(len(terms) + 1)
     for term, count in docs.select(present.alias("term")).groupBy("term").count().collect():

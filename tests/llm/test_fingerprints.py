@@ -25,7 +25,8 @@ def compare(spark, pairs, k):
 @pytest.mark.parametrize("words, tolerance", [(200, 1e-12), (20_000, 0.1)])
 def test_estimates_are_exact_for_short_texts_and_close_for_long_ones(spark, words, tolerance):
     text = prose(1, words)
-    others = [text.upper(), edit(text, words // 20, 1), f"{text} {prose(2, words)}", prose(3, words)]
+    longer = f"{text} {prose(2, words)}"
+    others = [text.upper(), edit(text, words // 20, 1), longer, prose(3, words)]
     for other, row in zip(others, compare(spark, [(text, other) for other in others], 512)):
         a, b = shingles(text), shingles(other)
         assert row[0] == pytest.approx(len(a & b) / len(a | b), abs=tolerance)

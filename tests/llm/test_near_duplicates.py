@@ -78,8 +78,9 @@ def test_classes_equal_those_from_aligning_all_pairs(spark):
 
 def test_odd_rows_leave_exactly_one_of_each_class(spark):
     long, other = prose(1, 30_000), prose(2, 50)
-    texts = {9: long, 4: edit(long, 900, 1), 5: None, 6: "", 7: " \n", 2: "A  b", 3: "a b", 8: "a c"}
-    pairs = [*texts.items(), (1, other), (1, other), (None, other), (None, "alone"), (None, "alone")]
+    texts = {9: long, 4: edit(long, 900, 1), 5: None, 6: "", 7: " \n"}
+    texts |= {2: "A  b", 3: "a b", 8: "a c"}
+    pairs = [*texts.items(), (1, other), (1, other), (None, other), *[(None, "alone")] * 2]
     rows = spark.createDataFrame([(*pair, None, None, None) for pair in pairs], DOCUMENTS)
     docs = with_clashing_columns(rows.coalesce(2))
     kept = drop_near_duplicates(docs)

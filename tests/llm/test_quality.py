@@ -40,7 +40,8 @@ def test_junk_is_found_and_the_prior_estimated_without_any_bad_example(spark):
 def test_signals_by_hand(spark):
     rows = sorted(quality.measure(documents(spark, ["Go go go go\n42 #!?.", None])).collect())
     shares = np.sqrt(np.array([1, 2, 4, 1, 1, 2, 1]) / 19)
-    assert rows[0].signals == pytest.approx([*shares, np.log(7), *np.sqrt(np.array([3, 4, 3, 1]) / 6)])
+    word_shares = np.sqrt(np.array([3, 4, 3, 1]) / 6)
+    assert rows[0].signals == pytest.approx([*shares, np.log(7), *word_shares])
     assert rows[1].signals == [0] * len(quality.SIGNALS)
 
 

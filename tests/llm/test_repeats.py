@@ -64,8 +64,8 @@ def test_spans_equal_those_of_a_brute_force_search(spark, length, sizes):
     ids = random.Random(1).sample(range(-20, 200), len(texts))
     twice = prose(99, 40)
     rows = [*zip(ids, texts), (500, twice), (500, twice), (None, twice), (None, prose(98, 40) * 2)]
-    docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string").coalesce(3))
-    found = repeats.remove_repeats(docs, length, sizes).collect()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(3)
+    found = repeats.remove_repeats(with_clashing_columns(docs), length, sizes).collect()
     plain = ((row[0], row[1], tuple(map(tuple, row.spans)), bytes(row.kept)) for row in found)
     assert Counter(plain) == Counter(brute_force(rows, length))
 
