@@ -218,7 +218,7 @@ def _markers(scratch: Scratch, examples: DataFrame, limit: int) -> pa.Array:
     without = entropy(all_toxic - toxic, everything - size)
     gain = entropy(all_toxic, everything) - entropy(toxic, size) - without
     lifted = toxic * (everything - all_toxic) >= MIN_LIFT * (size - toxic) * all_toxic
-    significant = gain > math.log(max(counts.count() / 100, 100))
+    significant = gain > math.log(max(counts.count() / 100, 1_000))
     markers = counts.where(lifted & significant)
     best = markers.orderBy(gain.desc(), "term").limit(limit).collect()
     return pa.array([row.term for row in best], pa.string())
