@@ -44,6 +44,8 @@ from greentally.storage import Scratch, materialize_table
 
 TILE_TEXTS = 1_024
 _WORD_BINS = 256
+# The low bits of a draw hold its position, so that a minimum also tells where it is.
+_POSITION = np.uint64(2**30 - 1)
 _TAKEN = np.iinfo(np.uint64).max
 
 
@@ -98,17 +100,15 @@ def order_min_hashes(shingles: np.ndarray, offsets: np.ndarray, likeness: Likene
     occurrence[order] = places_in_runs(in_row[order])
     labelled = extend_hash(shingles, occurrence)
 
-    # The low bits of a draw hold its position, so that a minimum also tells where it is.
-    low_bits = np.uint64(2 ** len(shingles).bit_length() - 1)
-    high, positions = labelled & ~low_bits, np.arange(len(shingles), dtype=np.uint64)
+    high, positions = labelled & ~_POSITION, np.arange(len(shingles), dtype=np.uint64)
     chance = np.random.default_rng(likeness.seed)
     factors = chance.integers(2**64, size=likeness.repetitions, dtype=np.uint64) | 1
     picks = np.empty((likeness.repetitions, likeness.sampled, len(offsets) - 1), np.uint64)
     for factor, repetition in zip(factors, picks):
         draws = high * factor | positions
         for pick in repetition:
-            pick[:] = np.minimum.reduceat(draws, offsets[:-1]) & low_bits
-            draws[pick[pick != low_bits]] = _TAKEN
+            pick[:] = np.minimum.reduceat(draws, offsets[:-1]) & _POSITION
+            draws[pick[pick != _POSITION]] = _TAKEN
 
     labelled = np.append(labelled, np.uint64(0))
     buckets = mix(factors)[:, None]

@@ -53,8 +53,9 @@ def test_sketches_feel_order_and_repetition():
     buckets = order_min_hashes(np.concatenate(rows), offsets, Likeness(repetitions=1_000))
     shared = (buckets[1:] == buckets[0]).mean(axis=1)
     assert shared == pytest.approx([1, 0, 0.25**3, 0.9**3, 0], abs=0.05)
-    alone = order_min_hashes(shingles[:1], np.array([0, 1]), Likeness(repetitions=1_000))
-    assert (alone == buckets[-1]).all()
+    for row, together in zip(rows, buckets):
+        alone = order_min_hashes(row, np.array([0, len(row)]), Likeness(repetitions=1_000))
+        assert (alone == together).all()
 
 
 def test_classes_equal_those_from_aligning_all_pairs(spark):

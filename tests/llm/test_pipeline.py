@@ -28,7 +28,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, sample_dir)
         assert docs.columns == corpus_pipeline.DOCUMENT_COLUMNS
         docs = materialize_table(stage(spark, with_clashing_columns(docs), sample_dir))
         kept.append(docs.collect())
-    clean, distinct, private, mixed, encoded = (Counter(row.doc_id for row in rows) for rows in kept)
+    clean, distinct, private, mixed, encoded = (Counter(row[0] for row in rows) for rows in kept)
 
     assert [clean[doc_id] for doc_id in PLANTED] == [0, 2, 1, 1, 1]
     assert [distinct[doc_id] for doc_id in [*PLANTED, -30, -29, None]] == [0, 1, 0, 0, 1, 1, 0, 1]
