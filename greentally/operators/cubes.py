@@ -16,7 +16,7 @@ from greentally.functions.geo import EARTH_RADIUS_M
 from greentally.operators.batches import spread
 from greentally.operators.joins import join_null_safe, look_up
 from greentally.operators.reshape import union_all
-from greentally.storage import Scratch, materialize, materialize_table
+from greentally.storage import Scratch
 
 AXES = ("x", "y", "z")
 LEAF_SIZE = 32
@@ -61,7 +61,7 @@ class CubeTree:
     leaves: DataFrame
 
 
-def cube_tree(places: DataFrame, reach: Reach, leaf_size: int = LEAF_SIZE) -> CubeTree:
+def cube_tree(scratch: Scratch, places: DataFrame, reach: Reach, leaf_size: int) -> CubeTree:
     """Sort rows with distinct `location`s and a `weight` into cubes of at most `leaf_size`."""
     at, side = F.col("position"), reach.top_side
     points = places.select(
@@ -71,7 +71,7 @@ def cube_tree(places: DataFrame, reach: Reach, leaf_size: int = LEAF_SIZE) -> Cu
     )
     levels, in_leaves = [], []
     while True:
-        points = materialize_table(points.withColumn("id", cube_id(cube_at(at, side), len(levels))))
+        points = scratch.table(points.withColumn("id", cube_id(cube_at(at, side), len(levels))))
         cube = F.struct(
             "id",
             F.sum("member.weight").alias("weight"),
@@ -81,7 +81,7 @@ def cube_tree(places: DataFrame, reach: Reach, leaf_size: int = LEAF_SIZE) -> Cu
         # Distinct locations can be one point in space, as at a pole; no smaller cube parts those.
         extent = F.greatest(*(F.max(at[axis]) - F.min(at[axis]) for axis in AXES))
         is_crowded = ((F.count("*") > leaf_size) & (extent > SLACK_M)).alias("is_crowded")
-        level = materialize_table(points.groupBy("parent", "id").agg(cube, is_crowded))
+        level = scratch.table(points.groupBy("parent", "id").agg(cube, is_crowded))
         levels.append(level.select("parent", "cube"))
         crowded = level.where("is_crowded").select("id")
         if crowded.isEmpty():
@@ -93,7 +93,11 @@ def cube_tree(places: DataFrame, reach: Reach, leaf_size: int = LEAF_SIZE) -> Cu
 
 
 def leaf_pairs(
-    here: CubeTree, there: CubeTree, reach: Reach, prune: Callable[[DataFrame], DataFrame]
+    scratch: Scratch,
+    here: CubeTree,
+    there: CubeTree,
+    reach: Reach,
+    prune: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """The pairs of leaves, `here` and `there`, that may hold locations within reach of each other.
 
@@ -110,15 +114,14 @@ def leaf_pairs(
     for level, (end, tree) in product(range(1, depth), trees.items()):
         if level < len(tree.levels):
             parents = spread(pairs, "here.id", "there.id").withColumn("parent", F.col(end)["id"])
-            with Scratch(pairs.sparkSession) as scratch:
-                split = look_up(scratch.table(parents), tree.levels[level], ["parent"])
-                split = split.withColumn(end, F.coalesce("cube", end)).select(*pairs.columns)
-                pairs = prune(materialize_table(split.where(may_touch)))
+            split = look_up(scratch.table(parents), tree.levels[level], ["parent"])
+            split = split.withColumn(end, F.coalesce("cube", end)).select(*pairs.columns)
+            pairs = prune(scratch.table(split.where(may_touch)))
     for end, tree in trees.items():
         leaves = tree.leaves.toDF("leaf", f"{end}_members")
         pairs = pairs.withColumn("leaf", F.col(end)["id"])
         if depth > 1:
-            pairs = look_up(materialize(pairs), leaves, ["leaf"])
+            pairs = look_up(scratch.table(pairs), leaves, ["leaf"])
         else:
             # Without crowded cubes, each has a bounded number of neighbours.
             pairs = join_null_safe(pairs, leaves, ["leaf"], "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greentally.operators.joins import look_up
-from greentally.storage import materialize_table
+from greentally.storage import Scratch, materialize_table
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -16,27 +16,27 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     pass doubles the distance covered, so a chain of length n takes about log2(n) passes. A pass
     that finishes no chain proves that only loops are left.
     """
-    pending = materialize_table(
-        links.select("node", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth"))
-    ).withColumn("finished", F.lit(False))
-    finished = pending.where("finished")
-    while True:
-        onward = pending.unionByName(finished).select(
-            F.col("node").alias("root"), F.struct("root", "depth", "finished").alias("next")
-        )
-        advanced = materialize_table(
-            look_up(pending, onward, ["root"]).select(
-                "node",
-                F.coalesce("next.root", "root").alias("root"),
-                (F.col("depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
-                F.coalesce("next.finished", F.lit(True)).alias("finished"),
+    first_steps = links.select("node", F.col("parent").alias("root"), F.expr("1L").alias("depth"))
+    with Scratch(links.sparkSession) as scratch:
+        pending = scratch.table(first_steps).withColumn("finished", F.lit(False))
+        finished = pending.where("finished")
+        while True:
+            onward = pending.unionByName(finished).select(
+                F.col("node").alias("root"), F.struct("root", "depth", "finished").alias("next")
             )
-        )
-        pending = advanced.where(~F.col("finished"))
-        if advanced.where("finished").isEmpty():
-            looped = pending.select("node")
-            return finished.drop("finished").unionByName(looped, allowMissingColumns=True)
-        finished = finished.unionByName(advanced.where("finished"))
+            advanced = scratch.table(
+                look_up(pending, onward, ["root"]).select(
+                    "node",
+                    F.coalesce("next.root", "root").alias("root"),
+                    (F.col("depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
+                    F.coalesce("next.finished", F.lit(True)).alias("finished"),
+                )
+            )
+            pending = advanced.where(~F.col("finished"))
+            if advanced.where("finished").isEmpty():
+                roots, looped = finished.drop("finished"), pending.select("node")
+                return materialize_table(roots.unionByName(looped, allowMissingColumns=True))
+            finished = finished.unionByName(advanced.where("finished"))
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
@@ -62,16 +62,16 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         return pd.DataFrame({"node": nodes, "label": nodes[label]})[nodes != nodes[label]]
 
     def label_regions(links: DataFrame) -> DataFrame:
-        regions = links.groupBy("region")
-        return materialize_table(regions.applyInPandas(label_region, "node string, label string"))
+        return links.groupBy("region").applyInPandas(label_region, "node string, label string")
 
-    edges = materialize_table(edges)
-    labels = label_regions(edges.where(F.col("level") == 0))
-    for level in sorted(set(edges.agg(F.collect_set("level")).first()[0]) - {0}):
-        crossing = edges.where(F.col("level") == level)
-        merged = label_regions(relabel(relabel(crossing, "source", labels), "target", labels))
-        labels = relabel(labels, "label", merged).unionByName(merged)
-    return labels
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.table(edges)
+        labels = scratch.table(label_regions(edges.where(F.col("level") == 0)))
+        for level in sorted(set(edges.agg(F.collect_set("level")).first()[0]) - {0}):
+            crossing = relabel(edges.where(F.col("level") == level), "source", labels)
+            merged = scratch.table(label_regions(relabel(crossing, "target", labels)))
+            labels = relabel(labels, "label", merged).unionByName(merged)
+        return materialize_table(labels)
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ only where that leaves the answer open.
 """
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +20,7 @@ from greentally.operators.graph import connected_groups, relabel
 from greentally.operators.joins import join_null_safe
 from greentally.operators.reshape import union_all
 from greentally.session import concurrently
-from greentally.storage import materialize
+from greentally.storage import Scratch, materialize, materialize_table
 
 # The nearest target is looked for close by, then farther out, and at last on the whole globe.
 _SEARCH_RADII_M = (500, 20_000, math.pi * EARTH_RADIUS_M)
@@ -43,8 +45,6 @@ def nearest_within(
     apart by name, null last.
     """
     reach, targets = Reach(radius_m), targets.select("location", "weight", "name")
-    trees = _trees(reach, leaf_size, _unweighted(places), targets)
-    pairs = cubes.leaf_pairs(*trees, reach, partial(_settle_whole_cubes, reach))
 
     def measured(target: Column) -> Column:
         metres = distance_m(F.col("location"), target["location"]).alias("distance_m")
@@ -53,18 +53,18 @@ def nearest_within(
 
     in_reach = F.filter(F.transform("there_members", measured), lambda t: t.distance_m <= radius_m)
     weight = F.aggregate("in_reach", F.lit(0).cast("long"), lambda total, t: total + t.weight)
-    nearest = F.min(F.array_min("in_reach"))
-    return (
-        pairs.withColumn("location", F.explode("here_members.location"))
-        .withColumn("in_reach", in_reach)
-        .groupBy("location")
-        .agg(
-            F.sum(F.coalesce(weight, "settled")).alias("weight"),
-            nearest["distance_m"].alias("distance_m"),
-            nearest["name"].alias("name"),
+    closest = F.min(F.array_min("in_reach"))
+    with _pairs(places, targets, reach, leaf_size, partial(_settle_whole_cubes, reach)) as pairs:
+        return materialize_table(
+            pairs.withColumn("in_reach", in_reach)
+            .groupBy("location")
+            .agg(
+                F.sum(F.coalesce(weight, "settled")).alias("weight"),
+                closest["distance_m"].alias("distance_m"),
+                closest["name"].alias("name"),
+            )
+            .dropna(subset="distance_m")
         )
-        .dropna(subset="distance_m")
-    )
 
 
 def nearest(
@@ -80,7 +80,7 @@ def nearest(
     for radius_m in _SEARCH_RADII_M:
         reach = Reach(min(radius_m + tie_m, _SEARCH_RADII_M[-1]))
         within = _nearest_in_reach(pending, targets, reach, tie_m, leaf_size)
-        found.append(materialize(within.where(F.col("distance_m") <= radius_m)))
+        found.append(within.where(F.col("distance_m") <= radius_m))
         pending = materialize(pending.join(found[-1], "location", "anti"))
         if pending.isEmpty() or targets.isEmpty():
             break
@@ -98,13 +98,10 @@ def beyond_reach(
         still_open = join_null_safe(pairs, covered, ["here"], "anti")
         return still_open.unionByName(covered, allowMissingColumns=True)
 
-    trees = _trees(reach, leaf_size, _unweighted(places), _unweighted(targets))
-    reached = (
-        cubes.leaf_pairs(*trees, reach, settle_covered_cubes)
-        .withColumn("location", F.explode("here_members.location"))
-        .where(F.col("there").isNull() | _reaches_there(reach, F.col("location")))
-    )
-    return places.join(reached.select("location").distinct(), "location", "anti")
+    is_reached = F.col("there").isNull() | _reaches_there(reach, F.col("location"))
+    with _pairs(places, _unweighted(targets), reach, leaf_size, settle_covered_cubes) as pairs:
+        reached = materialize_table(pairs.where(is_reached).select("location").distinct())
+    return places.join(reached, "location", "anti")
 
 
 def with_site(places: DataFrame, radius_m: float, leaf_size: int = LEAF_SIZE) -> DataFrame:
@@ -115,20 +112,34 @@ def with_site(places: DataFrame, radius_m: float, leaf_size: int = LEAF_SIZE) ->
     """
     reach, places = Reach(radius_m), materialize(places)
     source, target = F.col("source"), F.col("target")
-    links = _linked_cubes(cubes.cube_tree(_unweighted(places), reach, leaf_size), reach)
-    edges = links.withColumn("level", _shared_level(source, target)).select(
-        cubes.cube_id(source).alias("source"),
-        cubes.cube_id(target).alias("target"),
-        "level",
-        _region(source, F.col("level")).alias("region"),
-    )
+    with Scratch(places.sparkSession) as scratch:
+        tree = cubes.cube_tree(scratch, _unweighted(places), reach, leaf_size)
+        links = _linked_cubes(scratch, tree, reach)
+        edges = links.withColumn("level", _shared_level(source, target)).select(
+            cubes.cube_id(source).alias("source"),
+            cubes.cube_id(target).alias("target"),
+            "level",
+            _region(source, F.col("level")).alias("region"),
+        )
+        sites = connected_groups(edges)
     cube = cubes.cube_at(cubes.position(F.col("location")), reach.top_side)
-    return relabel(places.withColumn("site", cubes.cube_id(cube)), "site", connected_groups(edges))
+    return relabel(places.withColumn("site", cubes.cube_id(cube)), "site", sites)
 
 
-def _trees(reach: Reach, leaf_size: int, *sides: DataFrame) -> list[cubes.CubeTree]:
-    builds = [partial(cubes.cube_tree, side, reach, leaf_size) for side in sides]
-    return concurrently(sides[0].sparkSession, builds)
+@contextmanager
+def _pairs(
+    places: DataFrame,
+    targets: DataFrame,
+    reach: Reach,
+    leaf_size: int,
+    prune: Callable[[DataFrame], DataFrame],
+) -> Iterator[DataFrame]:
+    """The `leaf_pairs`, once for each place's `location`. Their tables go with the block."""
+    with Scratch(places.sparkSession) as scratch:
+        sides = (_unweighted(places), targets)
+        builds = [partial(cubes.cube_tree, scratch, side, reach, leaf_size) for side in sides]
+        pairs = cubes.leaf_pairs(scratch, *concurrently(scratch.spark, builds), reach, prune)
+        yield pairs.withColumn("location", F.explode("here_members.location"))
 
 
 def _nearest_in_reach(
@@ -144,19 +155,18 @@ def _nearest_in_reach(
         metres = distance_m(F.col("location"), target["location"])
         return F.struct(metres.alias("metres"), target["name"].alias("name"))
 
-    trees = _trees(reach, leaf_size, _unweighted(places), targets)
     least = F.col("distance_m")
-    return (
-        cubes.leaf_pairs(*trees, reach, drop_farther_cubes)
-        .withColumn("location", F.explode("here_members.location"))
-        .withColumn("measured", F.transform("there_members", measured))
-        .withColumn("distance_m", F.array_min("measured.metres"))
-        .select("location", F.inline(F.filter("measured", lambda it: it.metres <= least + tie_m)))
-        .withColumn("distance_m", F.min("metres").over(Window.partitionBy("location")))
-        .where(F.col("metres") <= least + tie_m)
-        .groupBy("location", "distance_m")
-        .agg(F.min("name").alias("name"))
-    )
+    tied = F.filter("measured", lambda target: target.metres <= least + tie_m)
+    with _pairs(places, targets, reach, leaf_size, drop_farther_cubes) as pairs:
+        return materialize_table(
+            pairs.withColumn("measured", F.transform("there_members", measured))
+            .withColumn("distance_m", F.array_min("measured.metres"))
+            .select("location", F.inline(tied))
+            .withColumn("distance_m", F.min("metres").over(Window.partitionBy("location")))
+            .where(F.col("metres") <= least + tie_m)
+            .groupBy("location", "distance_m")
+            .agg(F.min("name").alias("name"))
+        )
 
 
 def _settle_whole_cubes(reach: Reach, pairs: DataFrame) -> DataFrame:
@@ -173,7 +183,7 @@ def _settle_whole_cubes(reach: Reach, pairs: DataFrame) -> DataFrame:
     return still_open.unionByName(settled, allowMissingColumns=True)
 
 
-def _linked_cubes(tree: cubes.CubeTree, reach: Reach) -> DataFrame:
+def _linked_cubes(scratch: Scratch, tree: cubes.CubeTree, reach: Reach) -> DataFrame:
     """The pairs of largest cubes, `source` and `target`, with locations in reach of each other."""
     ends = {
         "source": cubes.cube_at(F.col("here.low"), reach.top_side),
@@ -188,7 +198,7 @@ def _linked_cubes(tree: cubes.CubeTree, reach: Reach) -> DataFrame:
         links.append(one_way(pairs).where(_all_within(reach)).select(*ends).distinct())
         return join_null_safe(one_way(pairs), links[-1], list(ends), "anti").drop(*ends)
 
-    leaves = one_way(cubes.leaf_pairs(tree, tree, reach, take_certain_links))
+    leaves = one_way(cubes.leaf_pairs(scratch, tree, tree, reach, take_certain_links))
     is_linked = F.exists("here_members.location", lambda place: _reaches_there(reach, place))
     return union_all([*links, leaves.where(is_linked).select(*ends)]).distinct()
 

@@ -115,7 +115,7 @@ def test_no_buildings_need_no_hubs(spark, empty_dir):
 
 
 def test_k_means_converges_and_ignores_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "SEED_POINTS_PER_CENTER", 2)
+    monkeypatch.setattr(clustering, "SEED_CELLS_PER_CENTER", 2)
     spots = np.random.default_rng(6).normal((40, -74), 0.1, (2000, 2)).tolist()
     one = clustering.k_means(table(spark, spots).coalesce(1), 5, 0.75).collect()
     other = clustering.k_means(table(spark, spots[::-1]).repartition(7), 5, 0.75).collect()
