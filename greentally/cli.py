@@ -7,27 +7,30 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from itertools import chain
 from typing import Any
 
-from greentally.catalog import JOBS, SUBJECTS, Job
+from greentally.catalog import SUBJECTS, Job
 from greentally.session import build_session
 from greentally.sinks.folders import replace_table
 
 EXIT_HELD_BACK = 3
 
+Subjects = Mapping[str, Sequence[Job]]
 
-def main(arguments: Sequence[str] | None = None) -> int:
+
+def main(arguments: Sequence[str] | None = None, subjects: Subjects = SUBJECTS) -> int:
     """Run one job. The exit code is 3 if it ran to its end but held any output back."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(subjects).parse_args(arguments))
     job, master, save, show = (options.pop(name) for name in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("greentally").setLevel(logging.INFO)
 
     with _logged_errors() as errors:
-        result = JOBS[job](build_session(master), **options)
+        result = job(build_session(master), **options)
     if save:
         result = replace_table(result, save)
     if show:
@@ -35,22 +38,26 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return EXIT_HELD_BACK if errors else 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(subjects: Subjects = SUBJECTS) -> argparse.ArgumentParser:
     """The parser, with a subcommand made from the signature and docstring of each job."""
     parser = argparse.ArgumentParser(
-        prog="greentally", epilog=_job_list(), formatter_class=argparse.RawDescriptionHelpFormatter
+        prog="greentally",
+        epilog=_job_list(subjects),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     subcommands = parser.add_subparsers(
-        dest="job", required=True, metavar="JOB", help="one of those below; each has its own --help"
+        required=True, metavar="JOB", help="one of those below; each has its own --help"
     )
-    for name, job in JOBS.items():
-        _add_options(subcommands.add_parser(name, description=inspect.getdoc(job)), job)
+    for job in chain.from_iterable(subjects.values()):
+        command = subcommands.add_parser(job.__name__, description=inspect.getdoc(job))
+        command.set_defaults(job=job)
+        _add_options(command, job)
     return parser
 
 
-def _job_list() -> str:
+def _job_list(subjects: Subjects) -> str:
     lines = []
-    for subject, jobs in SUBJECTS.items():
+    for subject, jobs in subjects.items():
         lines.append(f"\n{subject}:")
         lines += [f"  {job.__name__:31}{inspect.getdoc(job).splitlines()[0]}" for job in jobs]
     return "\n".join(lines)
