@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from greentally.operators.joins import broadcast_if_small, join_null_safe
-from greentally.storage import materialize_table
+from greentally.storage import Scratch, materialize
 
 LEVELS = ("domain", "lang", "source")
 SLICE_DOCS = 2048
@@ -72,27 +72,11 @@ def mix_sources(
     has_tokens = F.col("text").rlike(r"\S") if tokens is None else tokens > 0
     leaf, identity = _leaf(recipe), F.xxhash64("doc_id", "text").alias("identity")
     docs = docs.where(has_tokens)
-    lengths = materialize_table(docs.select(leaf, identity, length.cast("long").alias("tokens")))
+    with Scratch(docs.sparkSession) as scratch:
+        lengths = scratch.table(docs.select(leaf, identity, length.cast("long").alias("tokens")))
+        plan = _plan(lengths, recipe, slice_docs)
 
-    def place(epoch: str) -> Column:
-        return F.xxhash64(F.lit(recipe.seed), epoch, "identity")
-
-    budgets = _budgets(lengths, recipe).select(
-        "leaf",
-        F.expr("budget div tokens").alias("whole_epochs"),
-        (F.col("budget") % F.col("tokens")).alias("remainder"),
-        F.ceil(F.least(F.col("docs") / slice_docs, F.sqrt("docs"))).alias("slices"),
-    )
-    budgets = broadcast_if_small(budgets)
-    cutoffs = _cutoffs(lengths.join(budgets, "leaf").withColumn("place", place("whole_epochs")))
-    plan = broadcast_if_small(
-        budgets.select("leaf", "whole_epochs")
-        .unionByName(cutoffs, allowMissingColumns=True)
-        .groupBy("leaf")
-        .agg(F.max("whole_epochs").alias("whole_epochs"), F.max("cutoff").alias("cutoff"))
-    )
-
-    in_last_epoch = F.when(place("whole_epochs") <= F.col("cutoff"), 1).otherwise(0)
+    in_last_epoch = F.when(_place(recipe) <= F.col("cutoff"), 1).otherwise(0)
     kept = [name for name in docs.columns if name.lower() not in ("domain", "epoch")]
     return (
         docs.select(F.struct(*(F.col(f"`{name}`") for name in kept)).alias("row"), leaf, identity)
@@ -110,8 +94,7 @@ def leaf_budgets(docs: DataFrame, recipe: Recipe, tokens: Column | None = None)
     The budgets add up to the recipe's total, or to all that can be supplied if that is less.
     """
     length = (count_words() if tokens is None else tokens).cast("long").alias("tokens")
-    lengths = materialize_table(docs.select(_leaf(recipe), length))
-    budgets = _budgets(lengths.where(F.col("tokens") > 0), recipe)
+    budgets = _budgets(docs.select(_leaf(recipe), length).where(F.col("tokens") > 0), recipe)
     return budgets.select("leaf.*", "docs", "tokens", "budget")
 
 
@@ -136,10 +119,34 @@ def _weight(recipe: Recipe, depth: int) -> Column:
     return F.coalesce(F.try_element_at(weights, F.array(*LEVELS[:depth])), F.lit(1.0))
 
 
+def _place(recipe: Recipe) -> Column:
+    """Where a document stands in the order of the epoch after its leaf's whole ones."""
+    return F.xxhash64(F.lit(recipe.seed), "whole_epochs", "identity")
+
+
+def _plan(lengths: DataFrame, recipe: Recipe, slice_docs: int) -> DataFrame:
+    """Each leaf's `whole_epochs`, and the `cutoff` of the next one if it needs part of that."""
+    budgets = broadcast_if_small(
+        _budgets(lengths, recipe).select(
+            "leaf",
+            F.expr("budget div tokens").alias("whole_epochs"),
+            (F.col("budget") % F.col("tokens")).alias("remainder"),
+            F.ceil(F.least(F.col("docs") / slice_docs, F.sqrt("docs"))).alias("slices"),
+        )
+    )
+    cutoffs = _cutoffs(lengths.join(budgets, "leaf").withColumn("place", _place(recipe)))
+    return broadcast_if_small(
+        budgets.select("leaf", "whole_epochs")
+        .unionByName(cutoffs, allowMissingColumns=True)
+        .groupBy("leaf")
+        .agg(F.max("whole_epochs").alias("whole_epochs"), F.max("cutoff").alias("cutoff"))
+    )
+
+
 def _budgets(lengths: DataFrame, recipe: Recipe) -> DataFrame:
     """Pass the total budget down the tree, one level at a time."""
     wanted = F.least(*(_weight(recipe, depth) for depth in (1, 2, 3))) > 0
-    leaves = materialize_table(
+    leaves = materialize(
         lengths.groupBy("leaf")
         .agg(F.count("*").alias("docs"), F.sum("tokens").alias("tokens"))
         .select("leaf.*", "docs", "tokens")
