@@ -4,9 +4,12 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns of `documents`.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from greentally import cli
 from greentally.llm import jobs, mixing, near_duplicates, pseudonyms
 from greentally.storage import Scratch
 
@@ -62,3 +65,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = scratch.table(stage(spark, docs, sf_dir))
         earlier = scratch
     return docs
+
+
+def tokenized_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token ids of the cleaned and mixed documents of a data folder."""
+    return run(spark, data_dir)
+
+
+if __name__ == "__main__":
+    sys.exit(cli.main(subjects={"pipeline": [tokenized_corpus]}))
