@@ -11,7 +11,7 @@ training covers all documents, and only sums of a fixed size reach the driver.
 
 import string
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +53,9 @@ _RANKING_PASSES = 4
 _SCORE_BINS = 1_000
 _WIDTH = 2 * len(SIGNALS) + 1
 
+# Two risks, each as its value, gradient and Hessian in one flat array.
+Risks = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -61,7 +64,7 @@ class QualityModel:
     centre: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
-    prior: float
+    prior: float = 0.5
 
     def score(self, signals: Column | str = "signals") -> Column:
         """The probability, from 0 to 1, that a text with the given `signals` is good."""
@@ -97,45 +100,48 @@ def train(measured: DataFrame, trusted: DataFrame, prior: float | None = None) -
     trusted row there is nothing to learn, and every text scores 0.5.
     """
     marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
+    is_in_half = F.xxhash64("signals") < 0
     with Scratch(measured.sparkSession) as scratch:
         marked = measured.join(marks, "doc_id", "left").fillna(False, "trusted")
         rows = scratch.table(marked.select("signals", "trusted"))
         values = [F.col("signals")[number] for number in range(len(SIGNALS))]
-        n_trusted, centre, spread = rows.agg(
-            F.count_if("trusted"), F.array(*map(F.avg, values)), F.array(*map(F.stddev_pop, values))
+        centre, spread, n_trusted, in_half = rows.agg(
+            F.array(*map(F.avg, values)),
+            F.array(*map(F.stddev_pop, values)),
+            F.count_if("trusted"),
+            F.count_if(F.col("trusted") & is_in_half),
         ).first()
         if not n_trusted:
-            ones = np.ones(len(SIGNALS))
-            return QualityModel(ones, ones, np.zeros(_WIDTH), 0.5)
-        centre, scale, ridge = np.array(centre), np.maximum(spread, 0.01), 1e-4 + 0.2 / n_trusted
+            return QualityModel(np.zeros(len(SIGNALS)), np.ones(len(SIGNALS)), np.zeros(_WIDTH))
+        untrained = QualityModel(np.array(centre), np.maximum(spread, 0.01), np.zeros(_WIDTH))
 
-        def fit(risk: Callable[..., tuple[np.ndarray, np.ndarray]], passes: int) -> np.ndarray:
-            def at(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-                return risk(*_mean_losses(rows, QualityModel(centre, scale, weights, 0.5)))
+        def fit(examples: DataFrame, risks: Callable[..., Risks], passes: int) -> QualityModel:
+            def at(weights: np.ndarray) -> Risks:
+                return risks(*_mean_losses(examples, replace(untrained, weights=weights)))
 
-            return minimise_clamped(at, _WIDTH, ridge, passes)
+            weights = minimise_clamped(at, _WIDTH, 1e-4 + 0.2 / n_trusted, passes)
+            return replace(untrained, weights=weights)
 
         if prior is None:
-            ranking = fit(lambda good, _, web_as_bad: (good, web_as_bad), _RANKING_PASSES)
-            prior = _estimate_prior(rows, QualityModel(centre, scale, ranking, 0.5))
+            # A ranking flatters the rows that it was fitted to, so the other half judges it.
+            halves = rows.where(is_in_half), rows.where(~is_in_half)
+            fitted, judging = halves if 0 < in_half < n_trusted else (rows, rows)
+            ranking = fit(fitted, lambda good, _, web_as_bad: (good, web_as_bad), _RANKING_PASSES)
+            prior = _estimate_prior(judging, ranking)
 
-        def unbiased_risk(good: np.ndarray, good_as_bad: np.ndarray, web_as_bad: np.ndarray):
+        def unbiased(good: np.ndarray, good_as_bad: np.ndarray, web_as_bad: np.ndarray) -> Risks:
             return prior * good, web_as_bad - prior * good_as_bad
 
-        return QualityModel(centre, scale, fit(unbiased_risk, MAX_PASSES), prior)
+        return replace(fit(rows, unbiased, MAX_PASSES), prior=prior)
 
 
 def minimise_clamped(
-    risks_at: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
-    width: int,
-    ridge: float,
-    passes: int,
+    risks_at: Callable[[np.ndarray], Risks], width: int, ridge: float, passes: int
 ) -> np.ndarray:
     """The weights that minimise first + max(0, second) + a ridge, by Newton's method.
 
-    `risks_at` gives both risks, each as its value, gradient and Hessian in one flat array. The
-    clamp is the worst case of counting the second risk with a share from 0 to 1, so each step is
-    taken for the share that leaves the most. A step that does not pay is halved.
+    The clamp is the worst case of counting the second risk with a share from 0 to 1, so each step
+    is taken for the share that leaves the most. A step that does not pay is halved.
     """
     shares = np.linspace(0, 1, 201)[:, None]
     best, least, step = np.zeros(width), np.inf, np.zeros(width)
@@ -173,7 +179,7 @@ def _signals(texts: pa.Array) -> pa.Array:
     distinct, commonest = np.bincount(cells >> 32, minlength=count), np.zeros(count, np.int64)
     np.maximum.at(commonest, cells >> 32, times)
 
-    hashes, offsets = shingle_hashes(words.hashes(), words.offsets, 3)
+    hashes, offsets = shingle_hashes(words.hashes, words.offsets, 3)
     phrases = np.split(hashes, offsets[1:-1])
     repeated = [len(row) + 1 - len(run_offsets(np.sort(row))) for row in phrases]
 
