@@ -35,6 +35,8 @@ FITTED_YEARS = 14
 # A year's weight in the fit halves with every so many years of age.
 HALF_LIFE_YEARS = 4
 RECENT_YEARS = 5
+# A forecast needs growth in three of so many last years.
+EVIDENCE_YEARS = 10
 # A zip's pace and size start from this many citywide-average installations.
 PRIOR_PROJECTS = 20
 
@@ -101,8 +103,8 @@ def solar_goal_outlook(
     `low_mw` to `high_mw` is an 80% interval. The three goal years are the first in which the
     chance of having met the goal reaches 10%, 50% and 90%, and null if that is beyond
     `years_ahead`; a goal that is already met has the year in which it was. The curves of the zips
-    are stored as `solar_adoption_curves`. With fewer than three years of growth to learn from,
-    there are no rows.
+    are stored as `solar_adoption_curves`. Without growth in three of the last ten years, there
+    are no rows.
 
     Every project counts, but growth is learned from the last `fitted_years`, and future sizes from
     those of 0 to `max_kw`. The numbers left out of each are logged.
@@ -139,7 +141,7 @@ def fit_city_curve(
     """Summarise the citywide totals, of which there is one row per year."""
     columns = ["projects", "sized", "mw", "squared_mw", "towards_goal"]
     rows = sorted(history.groupBy("year").agg(*map(F.sum, columns), cutoff).collect())
-    if len({min(row[-1] - row.year, fitted_years) for row in rows}) < 4:
+    if len({min(row[-1] - row.year, fitted_years, EVIDENCE_YEARS) for row in rows}) < 4:
         return None
     years, projects, sized, mw, squared_mw, counted, (last_year, *_) = map(np.array, zip(*rows))
     ages = np.minimum(last_year - years, fitted_years)

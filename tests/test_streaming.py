@@ -88,7 +88,8 @@ def test_a_stream_with_an_interval_takes_files_until_it_is_stopped(spark, data,
 def test_a_single_file_is_taken_in_several_batches(spark, sample_dir, out_dir):
     stream_diversion_rate(spark, sample_dir, out_dir, pace=Pace(batches=4))
     again = stream_diversion_rate(spark, sample_dir, out_dir)
-    assert len(list(Path(out_dir, "stream_diversion_rate", "table").glob("0*"))) == 4
+    parts = sorted(Path(out_dir, "stream_diversion_rate", "table").glob("0*"))
+    assert [int(part.name.partition("-")[0]) for part in parts] == [3, 4]
     assert_matches_sql(again, sql.STREAM_DIVERSION_RATE, sample_dir)
 
 
