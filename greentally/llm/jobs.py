@@ -32,12 +32,12 @@ DECISION_SCORE = 0.3
 
 # The house mix. The large crawl is held back, and the small curated sources are read up to twice.
 RECIPE = mixing.Recipe(
-    domains={"src1": "reference", "src2": "reference"} | {f"src{n}": "news" for n in range(3, 8)},
+    domains={"src1": "books", "src2": "books"} | {f"src{n}": "news" for n in range(3, 8)},
     other_domain="web",
     weights={
         ("web",): 0.5,
         ("news",): 0.3,
-        ("reference",): 0.2,
+        ("books",): 0.2,
         ("web", "en"): 3,
         ("news", "en"): 2,
         ("web", "en", "src0"): 4,

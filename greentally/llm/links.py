@@ -35,11 +35,11 @@ def join_in_lanes(
 def components(scratch: Scratch, links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """Rewrite links from `node` to `other` so that each node points to the least of its component.
 
-    That least node has no row. In each pass, tasks first contract up to `task_links` links each.
+    That least node has no row. In each pass, tasks first condense up to `task_links` links each.
     Then both ends of every link move on to the least node that they point to, which halves chains.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(batch)
@@ -52,7 +52,7 @@ def components(scratch: Scratch, links: DataFrame, task_links: int = TASK_LINKS)
     while True:
         links = scratch.table(links.select("node", "other"))
         tasks = links.coalesce(1 + links.count() // task_links)
-        links = scratch.table(tasks.mapInArrow(contract, "node long, other long"))
+        links = scratch.table(tasks.mapInArrow(condense, "node long, other long"))
         roots = links.select(F.col("other").alias("node"), "other")
         targets = links.union(roots).groupBy("node").agg(F.min("other"), F.max("other"))
         targets = scratch.table(targets.toDF("node", "least", "greatest"))

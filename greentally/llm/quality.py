@@ -6,7 +6,7 @@ Training minimises this unbiased risk with that difference held at zero or above
 2017), without which a model can lower it for ever by overfitting.
 
 The inputs are signals of a text's form, which mean the same in every language. Every pass of
-training covers all documents, and only sums of a fixed size reach the driver.
+training covers all documents, and only sums of a fixed size are collected.
 """
 
 import string

@@ -139,11 +139,13 @@ def _examples(scratch: Scratch, docs: DataFrame, labels: DataFrame, limit: int)
     )
     texts = docs.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label")
     texts = scratch.table(texts.agg(F.min("text").alias("text")))
+    example, size = F.struct("doc_id", F.size("hashes").alias("size")), F.col("of.size")
+    # With a plain explode, Spark would sketch every text a second time to test it for emptiness.
     shingles = texts.withColumn("hashes", sketch("text", k=16)).select(
-        "label", F.explode("hashes"), F.struct("doc_id", F.size("hashes").alias("size")).alias("of")
+        "label", F.explode_outer("hashes").alias("hash"), example.alias("of")
     )
-    firsts = shingles.groupBy("label", "col").agg(F.min("of").alias("of")).groupBy("of").count()
-    originals = firsts.where(3 * F.col("count") >= 2 * F.col("of.size")).select("of.doc_id")
+    firsts = shingles.groupBy("label", "hash").agg(F.min("of").alias("of")).groupBy("of").count()
+    originals = firsts.where(F.try_divide("count", size) >= 2 / 3).select("of.doc_id")
     return texts.join(F.broadcast(originals), "doc_id")
 
 
