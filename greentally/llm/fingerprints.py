@@ -35,7 +35,7 @@ def sketch(text: Column | str, k: int = SKETCH_SIZE, shingle_words: int = SHINGL
 
     def sketch_block(texts: pa.Array) -> pa.Array:
         words = split_words(pc.utf8_lower(texts))
-        hashes, offsets = shingle_hashes(words.hashes(), words.offsets, shingle_words)
+        hashes, offsets = shingle_hashes(words.hashes, words.offsets, shingle_words)
         rows = map(np.sort, np.split((hashes >> 1).astype(np.int64), offsets[1:-1]))
         smallest = [row[run_offsets(row)[:-1][:k]] for row in rows]
         return list_array(offsets_of([len(row) for row in smallest]), np.concatenate(smallest))

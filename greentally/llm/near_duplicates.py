@@ -127,7 +127,7 @@ def _sketch(likeness: Likeness) -> Column:
 
     def sketch_block(texts: pa.Array) -> pa.Array:
         words = split_words(pc.utf8_lower(texts))
-        hashes, lengths = words.hashes(), np.diff(words.offsets)
+        hashes, lengths = words.hashes, np.diff(words.offsets)
         shingles, offsets = shingle_hashes(hashes, words.offsets, likeness.shingle_words)
         buckets = np.tile(np.arange(likeness.repetitions, dtype=np.uint64), (len(texts), 1))
         filled = np.flatnonzero(lengths)

@@ -1,7 +1,8 @@
 """Texts inside a task: cutting a batch into blocks of bounded size, and blocks into words."""
 
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,15 @@ BLOCK_BYTES = 2 * 2**20
 _ROW_BYTES = 64
 
 
-class Words(NamedTuple):
+@dataclass(frozen=True)
+class Words:
     """The words of some texts, as `codes` into their `vocabulary`, with one row per text."""
 
     codes: np.ndarray
     offsets: np.ndarray
     vocabulary: pa.Array
 
+    @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for each word, the same in every task."""
         return hash_strings(self.vocabulary)[self.codes]
