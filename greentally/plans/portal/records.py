@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from greentally.functions.json_text import json_integer, json_number, json_string
+from greentally.session import concurrently
 from greentally.sinks.folders import set_aside
 from greentally.sources.json_documents import parse_table_document
 from greentally.sources.responses import (
@@ -67,10 +69,12 @@ def portal_typed_records(
     paged = responses.where(~is_air_document())
     tally = Observation()
     counted = paged.observe(tally, F.count_if(succeeded() & is_untyped()).alias("untyped"))
-    set_aside(unusable(counted), output_path(spark, out_dir, "rejected_responses"))
+    rejected = output_path(spark, out_dir, "rejected_responses")
+    steps = [partial(typed_values, paged), partial(set_aside, unusable(counted), rejected)]
+    values, _ = concurrently(spark, steps)
     if untyped := tally.get["untyped"]:
         log.warning("%d responses declare no types, so their values stay text", untyped)
-    return typed_values(paged)
+    return values
 
 
 def portal_raw_records(

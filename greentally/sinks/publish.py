@@ -185,21 +185,18 @@ def publish_valid_groups(
 
     for name in sorted(set(expected) - outcomes.keys()):
         log.error("Not publishing %s of %s: it has no rows", name, output.name)
+    steps = []
     if n_failed:
         log.error("Not publishing %d groups of %s: %s fails", n_failed, output.name, rule.name)
-        _reject(replace(output, rows=failing), out_dir)
-        tails = first_rows_per_key(failing, [group], descending(*order), PREVIEW, "position")
-        log.error("Last rows:%s", _as_text(tails.orderBy(group, "position").take(PREVIEW**2)))
+        steps.append(partial(_reject_groups, replace(output, rows=failing), out_dir))
     if n_folders:
-        path = files.path(spark, out_dir, output.name)
-        with replacing_partitions(spark, path) as staged:
-            replace(output, rows=passing.where(~label.isin(named))).write(staged, files, [group])
-        log.info("Published %d groups in %s", n_folders, path)
-    flat = [
-        CsvOutput(prefix + name, passing.where(label == name).drop(group), order, is_summary=False)
-        for name in filter(outcomes.get, named)
-    ]
-    concurrently(spark, [partial(_publish, [one], out_dir, files) for one in flat])
+        in_folders = replace(output, rows=passing.where(~label.isin(named)))
+        steps.append(partial(_publish_folders, in_folders, out_dir, files))
+    for name in filter(outcomes.get, named):
+        rows = passing.where(label == name).drop(group)
+        flat = replace(output, name=prefix + name, rows=rows, key=order)
+        steps.append(partial(_publish, [flat], out_dir, files))
+    concurrently(spark, steps)
     return judged.select(*output.rows.columns, passed.alias("published"))
 
 
@@ -237,6 +234,21 @@ def _publish(outputs: Sequence[Output], out_dir: str, files: Files) -> None:
     log.info("Published %s in %s", _names(outputs), out_dir)
 
 
+def _publish_folders(output: CsvOutput, out_dir: str, files: Files) -> None:
+    """Replace the folders of the groups that `output` has, and leave the others alone."""
+    path = files.path(output.rows.sparkSession, out_dir, output.name)
+    with replacing_partitions(output.rows.sparkSession, path) as staged:
+        output.write(staged, files, output.key[:1])
+    log.info("Published the groups that passed in %s", path)
+
+
+def _reject_groups(output: CsvOutput, out_dir: str) -> None:
+    _reject(output, out_dir)
+    group, *order = output.key
+    tails = first_rows_per_key(output.rows, [group], descending(*order), PREVIEW, "position")
+    log.error("Last rows:%s", _as_text(tails.orderBy(group, "position").take(PREVIEW**2)))
+
+
 def _reject(output: Output, out_dir: str) -> None:
     set_aside(output.rows, posixpath.join(out_dir, "_rejected", output.name))
 

@@ -37,6 +37,7 @@ def write_joined(
     with a `separator`, that of the first is left out.
     """
     target = storage.qualified(spark, folder)
+    storage.make_folder(spark, target)
 
     def locate(path: str) -> tuple[FileSystem, str]:
         return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
@@ -44,7 +45,7 @@ def write_joined(
     def join(parts: pa.Table) -> pa.Table:
         files, directory = locate(target + parts["subfolder"][0].as_py())
         files.create_dir(directory)
-        attempt = posixpath.join(directory, f"_attempt-{TaskContext.get().taskAttemptId()}")
+        attempt = posixpath.join(directory, f"_{name}-{TaskContext.get().taskAttemptId()}")
         with files.open_output_stream(attempt, compression=None) as output:
             output.write(header.encode())
             skip = len(separator)
