@@ -30,12 +30,14 @@ def read_geojson(
     """Read back rows of `schema`. Both layouts have a feature per line, so files can be split."""
     properties = StructType([f for f in schema if f.name not in ("geometry", *tile_by)])
     feature = StructType([schema["geometry"]]).add("properties", properties)
-    lines = spark.read.schema(StructType([schema[name] for name in tile_by]).add("value", "string"))
+    lines = spark.read.text(path, lineSep="\n")
+    # A tile's key is in the name of its folder, so a layer without tiles lacks those columns.
+    keys = {name: F.col(name) if name in lines.columns else F.lit(None) for name in tile_by}
+    tile = (key.cast(schema[name].dataType).alias(name) for name, key in keys.items())
     parsed = F.from_json(F.ltrim("value", F.lit(",")), feature, {"mode": "FAILFAST"})
     return (
-        lines.text(path, lineSep="\n")
-        .where(~F.col("value").isin(_OPENING, _CLOSING))
-        .select(*tile_by, F.inline(F.array(parsed)))
+        lines.where(~F.col("value").isin(_OPENING, _CLOSING))
+        .select(*tile, F.inline(F.array(parsed)))
         .select(*tile_by, "geometry", "properties.*")
         .select(*(f"`{name}`" for name in schema.names))
     )
