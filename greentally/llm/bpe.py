@@ -24,6 +24,7 @@ from greentally.llm.arrays import (
     ranges,
     run_offsets,
 )
+from greentally.llm.memory import release_memory
 from greentally.llm.text import byte_lengths, flat_bytes, map_texts
 
 # The pattern that cuts a text into pre-tokens for GPT-2 style rank files.
@@ -133,11 +134,11 @@ class Tokenizer:
 
     def encode_block(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of `texts`. A pre-token that occurs many times is merged once."""
-        split = regex.compile(self.pattern).findall
-        pieces = [pa.array(split(text.as_py()), pa.binary()) for text in texts]
-        offsets = offsets_of([len(row) for row in pieces])
-        pre_tokens = pa.concat_arrays(pieces).dictionary_encode()
-        ids = _Parts(self, pre_tokens.dictionary).merge_all().take(pre_tokens.indices)
+        pre_tokens, offsets = self._split(texts)
+        release_memory()
+        ids = _Parts(self, pre_tokens.dictionary).merge_all()
+        release_memory()
+        ids = ids.take(pre_tokens.indices)
         return list_array(ids.offsets.to_numpy()[offsets], ids.values)
 
     def decode_block(self, rows: pa.ListArray) -> pa.Array:
@@ -155,6 +156,11 @@ class Tokenizer:
         found = np.searchsorted(self._pairs, pairs)
         return np.where(self._pairs[found] == pairs, self._merged[found], _NONE)
 
+    def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        split = regex.compile(self.pattern).findall
+        rows = [pa.array(split(text.as_py()), pa.binary()) for text in texts]
+        return pa.concat_arrays(rows).dictionary_encode(), offsets_of([len(row) for row in rows])
+
 
 class _Parts:
     """Pre-tokens as one linked list of slots, with an empty slot before and after each."""

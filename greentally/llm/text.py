@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greentally.llm.arrays import bounded_slices, extend_hash, list_array, offsets_of, ranges
+from greentally.llm.memory import limit_batches, release_memory
 
 BLOCK_BYTES = 2 * 2**20
 # What a row counts for besides its text, so that a block of empty texts is bounded too.
@@ -71,7 +72,9 @@ def map_texts(
         for texts in batches:
             for part in block_slices(texts, block_bytes):
                 yield compute(texts[part])
+            release_memory()
 
+    limit_batches(SparkSession.active())
     return in_blocks(text_or_empty(text))
 
 
