@@ -10,16 +10,18 @@ An n-gram is known by a 64-bit key, whose last three bits are its order and the
 model is a table of keys, counts and weights, partitioned by key and never broadcast.
 """
 
+import posixpath
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greentally.llm.arrays import extend_hash, offsets_of, ranges, run_offsets
 from greentally.llm.parcels import (
+    PARQUET_OPTIONS,
     Contents,
     Layout,
     deliver,
@@ -54,6 +56,7 @@ _MODEL = Layout(keys=np.uint64, counts=np.int64, backoffs=np.float64)
 _QUESTIONS = Layout(keys=np.uint64)
 _ANSWERS = Layout(counts=np.int64, backoffs=np.float64)
 
+_SUMMARY = "shards long, shares array<array<double>>, tokens long, words long, unknown double"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -105,6 +108,21 @@ class KatzModel:
     table: DataFrame
     shards: int
 
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, from which any later session can `load` it."""
+        self.table.write.options(**PARQUET_OPTIONS).parquet(posixpath.join(path, "ngrams"))
+        it = self.discounts
+        row = (self.shards, it.shares.tolist(), it.tokens, it.words, float(it.unknown))
+        summary = self.table.sparkSession.createDataFrame([row], _SUMMARY)
+        summary.coalesce(1).write.parquet(posixpath.join(path, "summary"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "KatzModel":
+        """The model that `save` wrote, partitioned for this session."""
+        shards, shares, *totals = spark.read.parquet(posixpath.join(path, "summary")).first()
+        table = store_by_address(Scratch(spark), spark.read.parquet(posixpath.join(path, "ngrams")))
+        return cls(len(shares), Discounts(np.array(shares), *totals), table, shards)
+
     def score(self, docs: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
         """Each row's `doc_id`, `n_tokens`, `n_known` and log10 probability, `score`.
 

@@ -29,7 +29,7 @@ _ARROW_PARCELS = pa.schema(
     {"address": pa.int64(), "sender": pa.int64(), "size": pa.int64(), "payload": pa.binary()}
 )
 # Payloads are large and already compressed.
-_PARQUET_OPTIONS = {
+PARQUET_OPTIONS = {
     "compression": "none",
     "parquet.enable.dictionary": False,
     "parquet.page.size.row.check.min": 1,
@@ -180,15 +180,16 @@ def store(scratch: Scratch, *waves: DataFrame) -> DataFrame:
     paths = [scratch.new_path() for _ in waves]
     with default_settings(scratch.spark, _FREE_SHUFFLE_FILES):
         for rows, path in zip(waves, paths):
-            rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+            rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return scratch.spark.read.schema(waves[0].schema).parquet(*paths)
 
 
 def store_by_address(scratch: Scratch, parcels: DataFrame) -> DataFrame:
     """Like `store`, but partitioned by address, so that `deliver_to` need not shuffle it again."""
     spark, name = scratch.spark, f"greentally_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = parcels.write.format("parquet").options(path=scratch.new_path(), **_PARQUET_OPTIONS)
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    buckets = min(int(spark.conf.get(limit)) for limit in limits)
+    writer = parcels.write.format("parquet").options(path=scratch.new_path(), **PARQUET_OPTIONS)
     with default_settings(spark, _FREE_SHUFFLE_FILES):
         writer.bucketBy(buckets, "address").saveAsTable(name)
     table = spark.table(name)

@@ -82,6 +82,14 @@ def test_the_textbook_model_that_the_scores_equal_is_normalised():
         assert sum(probability((*context, token)) for token in outcomes) == pytest.approx(1)
 
 
+def test_a_saved_model_scores_alike(spark, out_dir):
+    docs = documents(spark, [prose(seed, 50) for seed in range(20)])
+    model = katz.train(docs.where("doc_id < 15"), sizes=ONE_WAVE)
+    model.save(out_dir)
+    loaded = katz.KatzModel.load(spark, out_dir)
+    assert by_id(loaded.score(docs, ONE_WAVE)) == by_id(model.score(docs, ONE_WAVE))
+
+
 def test_empty_tables_and_rows_with_repeated_or_missing_ids(spark):
     model = katz.train(documents(spark, []), sizes=ONE_WAVE)
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], "doc_id long, text string")
