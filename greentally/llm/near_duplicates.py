@@ -7,7 +7,8 @@ bucket are linked if aligning their words confirms it, and classes are the conne
 
 No pair in a bucket is given up, yet few are aligned. First every member is aligned with one pivot,
 which unites a group of copies in linear time. Then only pairs that are still in different classes
-are looked at, in tiles of bounded size, where word counts rule out most of them for certain.
+are looked at, inside tiles of bounded size. Word counts rule out most of them for certain, and two
+classes are compared only until one link is found. Pairs never leave a tile.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from greentally.llm.alignment import within_edits
@@ -25,12 +26,14 @@ from greentally.llm.arrays import (
     extend_hash,
     list_array,
     mix,
+    offsets_of,
     places_in_runs,
     row_numbers,
 )
 from greentally.llm.links import components, join_in_lanes
 from greentally.llm.text import (
     BLOCK_BYTES,
+    Words,
     byte_lengths,
     flat_bytes,
     ids_and_texts,
@@ -42,8 +45,12 @@ from greentally.llm.text import (
 from greentally.operators.batches import spread
 from greentally.storage import Scratch, materialize_table
 
-TILE_TEXTS = 1_024
-_WORD_BINS = 256
+TILE_TEXTS = 512
+# Word counts travel in few bins, and are taken again in more once the texts are at hand.
+_STORED_BINS, _FINE_BINS = 256, 4_096
+# So many words are sketched at a time, which keeps all repetitions inside the processor's cache.
+_CACHED_WORDS = 2**15
+_LINKS = "node long, other long"
 # The low bits of a draw hold its position, so that a minimum also tells where it is.
 _POSITION = np.uint64(2**30 - 1)
 _TAKEN = np.iinfo(np.uint64).max
@@ -122,28 +129,41 @@ def _node() -> Column:
     return F.xxhash64(text_or_empty()).alias("node")
 
 
+def _lowered_words(texts: pa.Array) -> Words:
+    return split_words(pc.utf8_lower(texts))
+
+
+def _buckets(words: Words, likeness: Likeness) -> np.ndarray:
+    """Each text's bucket in each repetition."""
+    hashes, lengths = words.hashes, np.diff(words.offsets)
+    shingles, offsets = shingle_hashes(hashes, words.offsets, likeness.shingle_words)
+    buckets = np.tile(np.arange(likeness.repetitions, dtype=np.uint64), (len(lengths), 1))
+    filled = np.flatnonzero(lengths)
+    for part in bounded_slices(lengths[filled], _CACHED_WORDS):
+        rows = filled[part]
+        bounds = offsets[np.append(rows, rows[-1] + 1)]
+        own = shingles[bounds[0] : bounds[-1]]
+        buckets[rows] = order_min_hashes(own, bounds - bounds[0], likeness)
+    return buckets.view(np.int64)
+
+
+def _bins(words: Words, count: int) -> np.ndarray:
+    """How many of each text's words, up to 255, hash to each of `count` bins."""
+    cells = row_numbers(words.offsets) * count + (words.hashes % count).astype(np.int64)
+    bins = np.bincount(cells, minlength=(len(words.offsets) - 1) * count)
+    return bins.clip(max=255).astype(np.uint8).reshape(-1, count)
+
+
 def _sketch(likeness: Likeness) -> Column:
-    """A text's `buckets`, its number of `words`, and their counts in hashed `bins`."""
+    """A struct of a text's `buckets`, its number of `words` and its `bins`."""
 
     def sketch_block(texts: pa.Array) -> pa.Array:
-        words = split_words(pc.utf8_lower(texts))
-        hashes, lengths = words.hashes, np.diff(words.offsets)
-        shingles, offsets = shingle_hashes(hashes, words.offsets, likeness.shingle_words)
-        buckets = np.tile(np.arange(likeness.repetitions, dtype=np.uint64), (len(texts), 1))
-        filled = np.flatnonzero(lengths)
-        for part in bounded_slices(lengths[filled], 2**15):
-            rows = filled[part]
-            bounds = offsets[np.append(rows, rows[-1] + 1)]
-            own = shingles[bounds[0] : bounds[-1]]
-            buckets[rows] = order_min_hashes(own, bounds - bounds[0], likeness)
-
-        cells = row_numbers(words.offsets) * _WORD_BINS + (hashes % _WORD_BINS).astype(np.int64)
-        bins = np.bincount(cells, minlength=len(texts) * _WORD_BINS).clip(max=255).astype(np.uint8)
-        flat = buckets.view(np.int64).ravel()
+        words = _lowered_words(texts)
+        buckets, bins = _buckets(words, likeness), _bins(words, _STORED_BINS)
         fields = [
-            list_array(np.arange(0, len(flat) + 1, likeness.repetitions), flat),
-            lengths,
-            pa.array(map(bytes, bins.reshape(-1, _WORD_BINS)), pa.binary()),
+            list_array(np.arange(0, buckets.size + 1, likeness.repetitions), buckets.ravel()),
+            np.diff(words.offsets),
+            pa.array(map(bytes, bins), pa.binary()),
         ]
         return pa.StructArray.from_arrays(fields, ["buckets", "words", "bins"])
 
@@ -165,9 +185,8 @@ def _classes(docs: DataFrame, likeness: Likeness, tile_texts: int) -> DataFrame:
         links = components(scratch, _aligned(with_pivots, texts, likeness))
 
         labelled = _with_labels(sketches.select("node", "words", "bins"), links)
-        unsettled = _pairs_across_classes(scratch, members, labelled, likeness, tile_texts)
-        unsettled = scratch.table(unsettled.join(with_pivots, ["node", "other"], "anti"))
-        links = components(scratch, links.union(_aligned(unsettled, texts, likeness)))
+        tiles = _mixed_tiles(scratch, members, labelled, tile_texts)
+        links = components(scratch, links.union(_links_in_tiles(scratch, tiles, texts, likeness)))
 
         ids = rows.select("doc_id", "node")
         labels = _with_labels(ids.select("node").distinct(), links)
@@ -197,8 +216,7 @@ def _aligned(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
         for batch in batches:
             sizes = byte_lengths(batch["text"]) + byte_lengths(batch["other_text"])
             for block in (batch[part] for part in bounded_slices(sizes, BLOCK_BYTES)):
-                both = pa.concat_arrays([block["text"], block["other_text"]])
-                words = split_words(pc.utf8_lower(both))
+                words = _lowered_words(pa.concat_arrays([block["text"], block["other_text"]]))
                 rows = np.split(words.codes, words.offsets[1:-1])
                 limits = likeness.allowed_edits(np.diff(words.offsets).reshape(2, -1).max(axis=0))
                 near = map(within_edits, rows[: len(block)], rows[len(block) :], limits.tolist())
@@ -206,13 +224,13 @@ def _aligned(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
 
     half = join_in_lanes(pairs, texts.toDF("other", "other_text"), "other")
     sizes = pairs.groupBy("node").agg(F.count("*").alias("n_rows"))
-    return join_in_lanes(half, texts, "node", sizes).mapInArrow(confirm, "node long, other long")
+    return join_in_lanes(half, texts, "node", sizes).mapInArrow(confirm, _LINKS)
 
 
-def _pairs_across_classes(
-    scratch: Scratch, members: DataFrame, labelled: DataFrame, likeness: Likeness, tile_texts: int
+def _mixed_tiles(
+    scratch: Scratch, members: DataFrame, labelled: DataFrame, tile_texts: int
 ) -> DataFrame:
-    """The pairs that share a bucket but not yet a class, unless their word counts rule them out.
+    """Deal texts to tiles, in one of which each pair meets that shares a bucket but not a class.
 
     Every such pair has an outsider, a text that is not in its bucket's largest class. So a bucket
     is tiled as outsiders against members, which stays linear for one huge class with a few strays.
@@ -238,50 +256,82 @@ def _pairs_across_classes(
 
         return F.transform(F.sequence(F.lit(0), F.ceil(F.col(others) / tile_texts) - 1), tile)
 
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _screen_tiles(batch["texts"], likeness)
-
     as_member = tiles("n_rows", "n_outside", False)
     as_both = F.concat(as_member, tiles("n_outside", "n_rows", True))
     roles = F.when(F.col("label") == F.col("largest.label"), as_member).otherwise(as_both)
-    dealt = (
+    return (
         join_in_lanes(members.drop("label"), mixed, "bucket", mixed)
         .join(labelled, "node")
         .select("bucket", "node", "label", "words", "bins", F.inline(roles))
     )
-    return (
-        spread(dealt, "bucket", "tile")
-        .groupBy("bucket", "tile")
-        .agg(F.collect_list(F.struct("node", "label", "words", "outsider", "bins")).alias("texts"))
-        .select("texts")
-        .mapInArrow(screen, "node long, other long")
-        .distinct()
-    )
 
 
-def _screen_tiles(tiles: pa.ListArray, likeness: Likeness) -> Iterator[pa.RecordBatch]:
-    """Pair each tile's outsiders with its members of other classes that they could be near.
+def _links_in_tiles(
+    scratch: Scratch, tiles: DataFrame, texts: DataFrame, likeness: Likeness
+) -> DataFrame:
+    """Enough links to join all classes that have near duplicates in one of the `tiles`.
 
-    Each word that one text has more of than the other takes an edit, whatever their order.
+    A first pass on word counts finds the suspects, so that only their texts have to be fetched.
     """
-    *columns, bins = tiles.flatten().flatten()
-    node, label, words, outsider = (column.to_numpy(zero_copy_only=False) for column in columns)
-    bins = flat_bytes(bins).reshape(-1, _WORD_BINS)
-    binned, allowed = bins.sum(axis=1, dtype=np.int64), likeness.allowed_edits(words)
-    offsets = tiles.offsets.to_numpy() - tiles.offsets[0].as_py()
-    tile, found, held = row_numbers(offsets), [], 0
-    outsiders = np.flatnonzero(outsider)
-    for own in outsiders:
-        span = slice(offsets[tile[own]], offsets[tile[own] + 1])
-        limit = np.maximum(allowed[span], allowed[own])
-        close = np.abs(words[span] - words[own]) <= limit
-        others = span.start + np.flatnonzero(close & ~outsider[span] & (label[span] != label[own]))
-        common = np.minimum(bins[others], bins[own]).sum(axis=1, dtype=np.uint16)
-        surplus = np.maximum(binned[others], binned[own]) - common
-        partners = node[others[surplus <= limit[others - span.start]]]
-        found.append((np.maximum(partners, node[own]), np.minimum(partners, node[own])))
-        held += len(partners)
-        if held >= 2**16 or own == outsiders[-1]:
-            yield pa.record_batch(list(np.concatenate(found, axis=1)), names=["node", "other"])
-            found, held = [], 0
+    seat = ["bucket", "tile", "node", "label", "outsider"]
+
+    def find_suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.RecordBatch.from_struct_array(batch["rows"].flatten())
+            bins = flat_bytes(rows["bins"]).reshape(-1, _STORED_BINS)
+            screen = _Screen(rows, rows["words"].to_numpy(), bins, likeness)
+            offsets = offsets_of(batch["rows"].value_lengths().to_numpy())
+            tile, suspect = row_numbers(offsets), np.zeros(len(rows), bool)
+            for own in np.flatnonzero(screen.outsider):
+                partners = screen.partners(own, slice(offsets[tile[own]], offsets[tile[own] + 1]))
+                suspect[partners], suspect[own] = True, len(partners) > 0
+            yield rows.select(seat).filter(suspect)
+
+    def align(tile: pa.Table) -> pa.Table:
+        return _align_tile(tile.combine_chunks().to_batches()[0], likeness)
+
+    def by_tile(rows: DataFrame) -> GroupedData:
+        return spread(rows, "bucket", "tile").groupBy("bucket", "tile")
+
+    packed = by_tile(tiles).agg(F.collect_list(F.struct("*")).alias("rows")).select("rows")
+    suspects = scratch.table(packed.mapInArrow(find_suspects, tiles.select(seat).schema))
+    return by_tile(join_in_lanes(suspects, texts, "node")).applyInArrow(align, _LINKS)
+
+
+def _align_tile(rows: pa.RecordBatch, likeness: Likeness) -> pa.Table:
+    """Align the pairs of a tile that are not yet connected and met in no earlier repetition."""
+    words = _lowered_words(rows["text"])
+    buckets, bins = _buckets(words, likeness), _bins(words, _FINE_BINS)
+    earlier = buckets[:, : np.argmax(buckets[0] == rows["bucket"][0].as_py())]
+    screen = _Screen(rows, np.diff(words.offsets), bins, likeness)
+    codes, label, links = np.split(words.codes, words.offsets[1:-1]), screen.label, []
+    for own in np.flatnonzero(screen.outsider):
+        partners = screen.partners(own, slice(0, len(rows)))
+        for other in partners[(earlier[partners] != earlier[own]).all(axis=1)]:
+            limit = int(max(screen.allowed[own], screen.allowed[other]))
+            if label[other] != label[own] and within_edits(codes[own], codes[other], limit):
+                label[label == label[other]] = label[own]
+                links.append((own, other))
+    nodes = rows["node"].to_numpy()[np.array(links, np.int64).reshape(-1, 2)]
+    return pa.table({"node": nodes[:, 0], "other": nodes[:, 1]})
+
+
+class _Screen:
+    """Rules pairs out by counts alone: every word that one text has more of takes an edit."""
+
+    def __init__(
+        self, rows: pa.RecordBatch, words: np.ndarray, bins: np.ndarray, likeness: Likeness
+    ):
+        self.label = rows["label"].to_numpy().copy()
+        self.outsider = rows["outsider"].to_numpy(zero_copy_only=False)
+        self.allowed = likeness.allowed_edits(words)
+        self._words, self._bins, self._binned = words, bins, bins.sum(axis=1, dtype=np.int64)
+
+    def partners(self, own: int, tile: slice) -> np.ndarray:
+        """The members of other classes in `tile` that the outsider `own` could be near."""
+        limit = np.maximum(self.allowed[tile], self.allowed[own])
+        is_open = ~self.outsider[tile] & (self.label[tile] != self.label[own])
+        seats = np.flatnonzero(is_open & (np.abs(self._words[tile] - self._words[own]) <= limit))
+        others = tile.start + seats
+        common = np.minimum(self._bins[others], self._bins[own]).sum(axis=1, dtype=np.uint32)
+        return others[np.maximum(self._binned[others], self._binned[own]) - common <= limit[seats]]
