@@ -24,6 +24,8 @@ from greentally.llm.text import block_slices, ids_and_texts
 from greentally.session import default_settings
 from greentally.storage import Scratch
 
+LAST_ID = 2**63 - 1
+
 PARCELS = "address long, sender long, size long, payload binary"
 _ARROW_PARCELS = pa.schema(
     {"address": pa.int64(), "sender": pa.int64(), "size": pa.int64(), "payload": pa.binary()}
@@ -121,7 +123,7 @@ def in_blocks(
     """One parcel per block of `docs`, with the arrays that `describe` makes of its texts.
 
     A block's size is the length of the first of those, plus its number of documents. A missing id
-    is kept as the largest one. Store the result, since blocks depend on how `docs` is read.
+    is kept as `LAST_ID`. Store the result, since blocks depend on how `docs` is read.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +131,7 @@ def in_blocks(
         for batch in batches:
             for part in block_slices(batch["text"], block_bytes):
                 ids, arrays = batch["doc_id"][part], describe(batch["text"][part])
-                filled = ids.fill_null(np.iinfo(np.int64).max).to_numpy()
+                filled = ids.fill_null(LAST_ID).to_numpy()
                 missing = ids.is_null().to_numpy(zero_copy_only=False)
                 size = len(arrays[0]) + len(ids)
                 yield from layout.wrap(next(addresses), size, filled, missing, *arrays).to_batches()

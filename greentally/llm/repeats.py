@@ -8,8 +8,9 @@ way that keeps equal passages together:
 2. Anchors are counted. A window whose anchor occurs nowhere else cannot repeat. The others travel
    to their anchor's shard, as the stretch of text under a run of them. Where an anchor is too
    common for one shard, each of its windows travels by its own hash instead.
-3. Each shard sorts its suffixes blockwise with a difference cover. Neighbours in that order that
-   agree for the passage length are the same passage, which only its earliest document may keep.
+3. Each shard sorts the suffixes of its distinct stretches blockwise with a difference cover.
+   Neighbours in that order that agree for the passage length are the same passage, which only its
+   earliest document may keep.
 
 Hashes only route. Whether two passages are the same is always decided on their bytes.
 """
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 
 from greentally.llm.arrays import list_array, mix, offsets_of, ranges, run_offsets
 from greentally.llm.parcels import (
+    LAST_ID,
     Contents,
     Layout,
     deliver,
@@ -36,7 +38,7 @@ from greentally.llm.parcels import (
     store_by_address,
 )
 from greentally.llm.suffix_sort import SuffixSorter
-from greentally.llm.text import byte_lengths, flat_bytes, hash_strings
+from greentally.llm.text import byte_lengths, flat_bytes, from_bytes, hash_strings
 from greentally.storage import Scratch
 
 PASSAGE_BYTES = 50
@@ -208,20 +210,28 @@ def _repeated_windows(runs: DataFrame, length: int, sizes: Sizes) -> DataFrame:
 
     def sort_shard(parcels: pa.Table) -> pa.Table:
         mail = _PIECES.open(parcels)
-        widths = mail.windows + length - 1
-        starts = ranges(offsets_of(widths)[:-1], mail.windows)
-        piece = np.repeat(np.arange(len(widths), dtype=np.int32), widths)
-        sorter, repeated = SuffixSorter(mail.data), np.zeros(len(mail.data), bool)
-        for suffixes in sorter.buckets(starts):
-            passages = run_offsets(offsets_of(~sorter.agree(suffixes[:-1], suffixes[1:], length)))
-            doc_ids = mail.doc_ids[piece[suffixes]]
-            earliest = np.minimum.reduceat(doc_ids, passages[:-1])
-            repeated[suffixes] = doc_ids > np.repeat(earliest, np.diff(passages))
-        return _FINDINGS.deal(mail.address, mail.senders, (repeated[starts], mail.windows))
+        pieces = from_bytes(mail.data, mail.windows + length - 1).dictionary_encode()
+        piece, owners = pieces.indices.to_numpy(), np.full(len(pieces.dictionary), LAST_ID)
+        np.minimum.at(owners, piece, mail.doc_ids)
+        earliest = _earliest_owners(pieces.dictionary, owners, length)
+        starts = ranges(offsets_of(byte_lengths(pieces.dictionary))[piece], mail.windows)
+        repeated = np.repeat(mail.doc_ids, mail.windows) > earliest[starts]
+        return _FINDINGS.deal(mail.address, mail.senders, (repeated, mail.windows))
 
     return deliver(for_each(runs, send_pieces), sort_shard)
 
 
+def _earliest_owners(pieces: pa.Array, owners: np.ndarray, length: int) -> np.ndarray:
+    """At each window of the joined `pieces`, the least of the `owners` that have its passage."""
+    text, widths = flat_bytes(pieces), byte_lengths(pieces)
+    sorter, earliest = SuffixSorter(text), np.repeat(owners, widths)
+    for suffixes in sorter.buckets(ranges(offsets_of(widths)[:-1], widths - length + 1)):
+        passages = run_offsets(offsets_of(~sorter.agree(suffixes[:-1], suffixes[1:], length)))
+        least = np.minimum.reduceat(earliest[suffixes], passages[:-1])
+        earliest[suffixes] = np.repeat(least, np.diff(passages))
+    return earliest
+
+
 def _doc_ids_at(block: Contents, positions: np.ndarray) -> np.ndarray:
     return block.doc_ids[np.searchsorted(np.cumsum(block.lengths), positions, "right")]
 
@@ -242,13 +252,12 @@ def _cut_block(block: Contents, repeated: np.ndarray, length: int) -> pa.Table:
 
     borders = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), offsets[-1:]])
     kept = block.data[np.repeat(np.arange(len(borders) - 1) % 2 == 0, np.diff(borders))]
-    kept_offsets = (offsets - offsets_of(ends - starts)[span_offsets]).astype(np.int32)
-    buffers = [None, pa.py_buffer(kept_offsets), pa.py_buffer(kept)]
+    kept_lengths = np.diff(offsets - offsets_of(ends - starts)[span_offsets])
     return pa.table(
         {
             "doc_id": id_column(block),
             "n_bytes": block.lengths,
             "spans": list_array(span_offsets, spans),
-            "kept": pa.Array.from_buffers(pa.binary(), len(block.lengths), buffers),
+            "kept": from_bytes(kept, kept_lengths),
         }
     )

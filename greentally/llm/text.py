@@ -54,6 +54,12 @@ def flat_bytes(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(pc.binary_join(whole, b"")[0].as_py(), np.uint8)
 
 
+def from_bytes(data: np.ndarray | bytes, lengths: np.ndarray) -> pa.Array:
+    """Cut `data` into binary values of the given `lengths`, without copying it."""
+    buffers = [None, pa.py_buffer(offsets_of(lengths).astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Cut `texts` into blocks of whole texts with about `block_bytes` each."""
     return bounded_slices(byte_lengths(texts) + _ROW_BYTES, block_bytes)
