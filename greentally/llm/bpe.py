@@ -29,6 +29,19 @@ from greentally.llm.text import byte_lengths, flat_bytes, map_texts
 
 # The pattern that cuts a text into pre-tokens for GPT-2 style rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and numbers assigned after Unicode 16, which tiktoken splits as symbols.
+_RECENT_LETTERS = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    "\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
+    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
+    "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
+    "\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168"
+    "\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed"
+    "\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    "\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
+)
 
 _ENCODE_BYTES = 8 * 2**20
 _DECODE_TOKENS = 2**19
@@ -157,8 +170,16 @@ class Tokenizer:
         return np.where(self._pairs[found] == pairs, self._merged[found], _NONE)
 
     def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        split = regex.compile(self.pattern).findall
-        rows = [pa.array(split(text.as_py()), pa.binary()) for text in texts]
+        pattern = regex.compile(self.pattern)
+
+        def split(text: str, has_recent: bool) -> list[str]:
+            if not has_recent:
+                return pattern.findall(text)
+            as_symbols = regex.sub(_RECENT_LETTERS, "\N{REPLACEMENT CHARACTER}", text)
+            return [text[match.start() : match.end()] for match in pattern.finditer(as_symbols)]
+
+        recent = pc.match_substring_regex(texts, _RECENT_LETTERS).to_pylist()
+        rows = [pa.array(split(text.as_py(), has), pa.binary()) for text, has in zip(texts, recent)]
         return pa.concat_arrays(rows).dictionary_encode(), offsets_of([len(row) for row in rows])
 
 

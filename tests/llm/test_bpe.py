@@ -67,6 +67,17 @@ def test_ranks_in_any_order_merge_as_in_tiktoken(seed):
     assert tokenizer.encode_block(pa.array(texts)).to_pylist() == wanted
 
 
+def test_every_code_point_is_split_as_in_tiktoken():
+    """Here `a` and `1` merge with any byte, so the ids show where each pre-token ends."""
+    pairs = [first + bytes([byte]) for first in (b"a", b"1") for byte in range(256)]
+    tokenizer = bpe.Tokenizer(BYTES | dict(zip(pairs, itertools.count(256))))
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE1000)]
+    probes = [f"a{chr(point)}\n1{chr(point)}\n" for point in points]
+    texts = ["".join(probes[start : start + 64]) for start in range(0, len(probes), 64)]
+    found, encode = tokenizer.encode_block(pa.array(texts)).to_pylist(), library_encoder(tokenizer)
+    assert [hex(ord(text[1])) for text, ids in zip(texts, found) if ids != encode(text)] == []
+
+
 def test_very_long_pre_tokens(tokenizer, expected):
     texts = ["".join(random.Random(1).choices("etaoinsh", k=30_000)), " " * 9_001, "<|endoftext|>"]
     assert tokenizer.encode_block(pa.array(texts)).to_pylist() == list(map(expected, texts))
