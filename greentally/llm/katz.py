@@ -12,6 +12,7 @@ model is a table of keys, counts and weights, partitioned by key and never broad
 
 import posixpath
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greentally.llm.arrays import extend_hash, offsets_of, ranges, run_offsets
+from greentally.llm.arrays import extend_hash, mix, offsets_of, ranges, run_offsets
 from greentally.llm.parcels import (
     PARQUET_OPTIONS,
     Contents,
@@ -35,6 +36,7 @@ from greentally.llm.parcels import (
     store,
     store_by_address,
 )
+from greentally.llm.routes import FAN_OUT, Route, route_between
 from greentally.llm.text import hash_strings, split_words
 from greentally.storage import Scratch
 
@@ -65,12 +67,14 @@ class Sizes:
     """How the work is cut up, which changes no result.
 
     A task holds one block of `block_bytes` of text or one shard of `shard_ngrams` n-grams. The
-    large shuffles run in `waves`, so that only that part of one is on disk at a time.
+    large shuffles run in `waves`, so that only that part of one is on disk at a time. With more
+    than `fan_out` blocks or shards, they take several hops.
     """
 
     block_bytes: int = 4 * 2**20
     shard_ngrams: int = 2_400_000
     waves: int = 4
+    fan_out: int = FAN_OUT
 
 
 @dataclass(frozen=True)
@@ -130,25 +134,39 @@ class KatzModel:
         length are scored whole, and a null or empty one is just the end token. Every row gives one
         row, also if it repeats or has no id. Other columns are ignored.
         """
-        spark, order, discounts, shards = docs.sparkSession, self.order, self.discounts, self.shards
+        spark, wave = docs.sparkSession, F.pmod(F.xxhash64("address"), F.lit(sizes.waves))
+        with Scratch(spark) as scratch:
+            blocks = store_by_address(scratch, in_blocks(docs, _BLOCK, _words, sizes.block_bytes))
+            needed = shards_for(blocks, sizes.waves * sizes.shard_ngrams / self.order)
+            copies = ceil(needed / self.shards)
+            route = route_between(blocks, copies * self.shards, sizes.fan_out)
+            waves = (blocks.where(wave == number) for number in range(sizes.waves))
+            return store(Scratch(spark), *(self._scores(part, copies, route) for part in waves))
+
+    def _scores(self, blocks: DataFrame, copies: int, route: Route) -> DataFrame:
+        """Score `blocks`. If they far outweigh the model, several `copies` of a shard answer."""
+        order, discounts, shards, table = self.order, self.discounts, self.shards, self.table
+        if copies > 1:
+            first = F.col("address") * copies
+            table = table.withColumn("address", F.explode(F.sequence(first, first + copies - 1)))
 
         def ask(parcel: pa.Table) -> pa.Table:
             block = _BLOCK.open(parcel)
             keys, _ = _tally(_ngrams(block, order))
-            return _QUESTIONS.deal(block.address, shard_of(keys, shards), keys)
+            copy = int(mix(np.array([block.address], np.uint64))[0]) % copies
+            addresses = shard_of(keys, shards) * copies + copy
+            return route.send(_QUESTIONS, block.address, addresses, keys)
+
+        def answer(kept: pa.Table, parcels: pa.Table) -> pa.Table:
+            shard, mail = _MODEL.open(kept), _QUESTIONS.open(parcels)
+            found = _look_up(mail.keys, shard.keys, shard.counts, shard.backoffs)
+            return route.send(_ANSWERS, mail.address, mail.senders, *found)
 
         def evaluate(parcel: pa.Table, replies: pa.Table) -> pa.Table:
             return _score_block(_BLOCK.open(parcel), _ANSWERS.open(replies), order, discounts)
 
-        def scores(blocks: DataFrame) -> DataFrame:
-            answers = deliver_to(self.table, for_each(blocks, ask), _answer)
-            return deliver_to(blocks, answers, evaluate, _SCORES)
-
-        wave = F.pmod(F.xxhash64("address"), F.lit(sizes.waves))
-        with Scratch(spark) as scratch:
-            blocks = store_by_address(scratch, in_blocks(docs, _BLOCK, _words, sizes.block_bytes))
-            waves = (scores(blocks.where(wave == number)) for number in range(sizes.waves))
-            return store(Scratch(spark), *waves)
+        answers = deliver_to(table, route.carry(_QUESTIONS, for_each(blocks, ask)), answer)
+        return deliver_to(blocks, route.carry(_ANSWERS, answers), evaluate, _SCORES)
 
 
 def train(
@@ -169,11 +187,13 @@ def train(
         with Scratch(spark) as corpus:
             blocks = store_by_address(corpus, in_blocks(docs, _BLOCK, _words, sizes.block_bytes))
             shards = shards_for(blocks, sizes.shard_ngrams / order)
-            waves = np.array_split(np.arange(shards), min(sizes.waves, shards))
-            counted = store(scratch, *(_count(blocks, min_counts, shards, wave) for wave in waves))
+            route = route_between(blocks, shards, sizes.fan_out)
+            parts = np.array_split(np.arange(shards), min(sizes.waves, shards))
+            waves = (_count(blocks, min_counts, shards, wave, route) for wave in parts)
+            counted = store(scratch, *waves)
             discounts = _good_turing(counted.where(F.col("address") < 0), order)
-            totals = counted.where(F.col("sender").isNotNull())
-            backoffs = store(scratch, _backoffs(blocks, totals, order, discounts, shards))
+            totals = route.carry(_TOTALS, counted.where(F.col("sender").isNotNull()))
+            backoffs = store(scratch, _backoffs(blocks, totals, order, discounts, shards, route))
         counts = counted.where(F.col("sender").isNull() & (F.col("address") >= 0))
         table = store_by_address(Scratch(spark), deliver_to(counts, backoffs, _model_shard))
     return KatzModel(order, discounts, table, shards)
@@ -221,7 +241,7 @@ def _look_up(keys: np.ndarray, known: np.ndarray, *columns: np.ndarray) -> list[
 
 
 def _count(
-    blocks: DataFrame, min_counts: tuple[int, ...], shards: int, wave: np.ndarray
+    blocks: DataFrame, min_counts: tuple[int, ...], shards: int, wave: np.ndarray, route: Route
 ) -> DataFrame:
     """Count the n-grams of the shards in `wave`.
 
@@ -238,7 +258,7 @@ def _count(
         shard = shard_of(keys, shards)
         keys, counts = _tally(keys[(shard >= first) & (shard <= last)])
         counts[keys == _NO_NGRAM] = 0
-        return _COUNTS.deal(block.address, shard_of(keys, shards), keys, counts)
+        return route.send(_COUNTS, block.address, shard_of(keys, shards), keys, counts)
 
     def count_shard(parcels: pa.Table) -> pa.Table:
         mail = _COUNTS.open(parcels)
@@ -251,11 +271,11 @@ def _count(
         np.maximum.at(owner, ngram, mail.senders)
         totals = (counts * kept)[ngram]
         owned = (owner[ngram] == mail.senders) & (totals > 0)
-        replies = _TOTALS.deal(mail.address, mail.senders, totals, owned)
+        replies = route.send(_TOTALS, mail.address, mail.senders, totals, owned)
         table = _COUNTS.wrap(mail.address, kept.sum(), keys[kept], counts[kept])
         return pa.concat_tables([table, census, replies])
 
-    return deliver(for_each(blocks, count_block), count_shard)
+    return deliver(route.carry(_COUNTS, for_each(blocks, count_block)), count_shard)
 
 
 def _good_turing(censuses: DataFrame, order: int) -> Discounts:
@@ -291,7 +311,12 @@ def _good_turing(censuses: DataFrame, order: int) -> Discounts:
 
 
 def _backoffs(
-    blocks: DataFrame, totals: DataFrame, order: int, discounts: Discounts, shards: int
+    blocks: DataFrame,
+    totals: DataFrame,
+    order: int,
+    discounts: Discounts,
+    shards: int,
+    route: Route,
 ) -> DataFrame:
     """Each context's log10 backoff weight: the mass it has left over what the shorter one has."""
 
@@ -307,7 +332,7 @@ def _backoffs(
         level, position = level[level > 0], position[level > 0]
         contexts, context = np.unique(keys[level - 1, position - 1], return_inverse=True)
         masses = (np.bincount(context, chances[row, position]) for row in (level, level - 1))
-        return _MASSES.deal(block.address, shard_of(contexts, shards), contexts, *masses)
+        return route.send(_MASSES, block.address, shard_of(contexts, shards), contexts, *masses)
 
     def weights(parcels: pa.Table) -> pa.Table:
         mail = _MASSES.open(parcels)
@@ -315,7 +340,7 @@ def _backoffs(
         left, left_below = (1 - np.bincount(context, mass) for mass in (mail.own, mail.shorter))
         return _BACKOFFS.wrap(mail.address, len(contexts), contexts, np.log10(left / left_below))
 
-    return deliver(deliver_to(blocks, totals, seen_masses), weights)
+    return deliver(route.carry(_MASSES, deliver_to(blocks, totals, seen_masses)), weights)
 
 
 def _model_shard(counted: pa.Table, weighted: pa.Table) -> pa.Table:
@@ -324,12 +349,6 @@ def _model_shard(counted: pa.Table, weighted: pa.Table) -> pa.Table:
     return _MODEL.wrap(shard.address, len(shard.keys), shard.keys, shard.counts, *backoffs)
 
 
-def _answer(kept: pa.Table, parcels: pa.Table) -> pa.Table:
-    shard, mail = _MODEL.open(kept), _QUESTIONS.open(parcels)
-    found = _look_up(mail.keys, shard.keys, shard.counts, shard.backoffs)
-    return _ANSWERS.deal(mail.address, mail.senders, *found)
-
-
 def _score_block(block: Contents, answers: Contents, order: int, discounts: Discounts) -> pa.Table:
     ngram = _distinct_numbers(_ngrams(block, order))
     counts, backoffs = answers.counts[ngram], answers.backoffs[ngram[:-1]]

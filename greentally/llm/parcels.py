@@ -9,9 +9,11 @@ A block sends each key once, however often it has it, so no key can crowd a shar
 """
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 from itertools import count
 from types import SimpleNamespace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from greentally.llm.arrays import offsets_of, run_offsets
+from greentally.llm.arrays import offsets_of, ranges, run_offsets
 from greentally.llm.text import block_slices, ids_and_texts
 from greentally.session import default_settings
 from greentally.storage import Scratch
 
 LAST_ID = 2**63 - 1
+# The sender of a row that holds a bundle, whose parcels name their own.
+_MANY_SENDERS = -1
 
 PARCELS = "address long, sender long, size long, payload binary"
 _ARROW_PARCELS = pa.schema(
@@ -45,6 +49,39 @@ Contents = SimpleNamespace
 Ragged = tuple[np.ndarray, np.ndarray]
 
 
+class Bundle(NamedTuple):
+    """Many parcels end to end: their `addresses`, `senders`, `sizes` and parts of the `columns`."""
+
+    addresses: np.ndarray
+    senders: np.ndarray
+    sizes: np.ndarray
+    columns: list[Ragged]
+
+    @classmethod
+    def of(
+        cls, sender: int, addresses: np.ndarray, columns: Sequence[np.ndarray | Ragged]
+    ) -> "Bundle":
+        """The parcels that `Layout.deal` would make."""
+        cuts = run_offsets(addresses)
+        sizes = np.diff(cuts)
+
+        def by_parcel(column: np.ndarray | Ragged) -> Ragged:
+            if isinstance(column, tuple):
+                return column[0], np.diff(offsets_of(column[1])[cuts])
+            return column, sizes
+
+        senders = np.repeat(sender, len(sizes)).astype(np.int64)
+        return cls(addresses[cuts[:-1]], senders, sizes, list(map(by_parcel, columns)))
+
+    def take(self, order: np.ndarray) -> "Bundle":
+        """The same parcels in another `order`."""
+        columns = [
+            (values[ranges(offsets_of(lengths)[order], lengths[order])], lengths[order])
+            for values, lengths in self.columns
+        ]
+        return Bundle(self.addresses[order], self.senders[order], self.sizes[order], columns)
+
+
 class Layout:
     """The names and types of the arrays in one kind of parcel."""
 
@@ -69,7 +106,36 @@ class Layout:
         return pa.table(fields, schema=_ARROW_PARCELS)
 
     def open(self, parcels: pa.Table) -> Contents:
-        """Join up the parcels for one address, in the order of their senders."""
+        """Join up the parcels for one address, bundled or not, in the order of their senders."""
+        if not len(parcels) or parcels["sender"][0].as_py() != _MANY_SENDERS:
+            return self._join(parcels)
+        bundle = self.open_bundles(parcels)
+        bundle = bundle.take(np.argsort(bundle.senders))
+        return Contents(
+            address=parcels["address"][0].as_py(),
+            senders=np.repeat(bundle.senders, bundle.sizes),
+            **{name: values for name, (values, _) in zip(self.types, bundle.columns)},
+        )
+
+    def deal_bundles(self, bundle: Bundle, stops: np.ndarray) -> pa.Table:
+        """Split `bundle` into one row for each of the `stops` at which its parcels are due next."""
+        order = np.argsort(stops)
+        *labels, columns = bundle.take(order)
+        lengths = (lengths for _, lengths in columns)
+        return self._bundled.deal(_MANY_SENDERS, stops[order], *labels, *lengths, *columns)
+
+    def open_bundles(self, bundles: pa.Table) -> Bundle:
+        """Join up the bundles for one stop."""
+        arrays = vars(self._bundled._join(bundles))
+        columns = [(arrays[name], arrays[f"n_{name}"]) for name in self.types]
+        return Bundle(arrays["bound_for"], arrays["sent_from"], arrays["entries"], columns)
+
+    @cached_property
+    def _bundled(self) -> "Layout":
+        labels = {"bound_for": np.int64, "sent_from": np.int64, "entries": np.int32}
+        return Layout(**labels, **{f"n_{name}": np.int32 for name in self.types}, **self.types)
+
+    def _join(self, parcels: pa.Table) -> Contents:
         rows = sorted(parcels.to_pylist(), key=lambda row: row["sender"])
         nothing = [np.zeros(0, kind) for kind in self.types.values()]
         columns = zip(nothing, *(self._unpack(row["payload"]) for row in rows))

@@ -37,6 +37,7 @@ from greentally.llm.parcels import (
     store,
     store_by_address,
 )
+from greentally.llm.routes import FAN_OUT, route_between
 from greentally.llm.suffix_sort import SuffixSorter
 from greentally.llm.text import byte_lengths, flat_bytes, from_bytes, hash_strings
 from greentally.storage import Scratch
@@ -72,13 +73,15 @@ class Sizes:
     """How the work is cut up, which changes no result.
 
     A task holds a block of `block_bytes` of text, `shard_anchors` anchors, or `shard_bytes` of
-    text to sort. An anchor with more than `crowded_runs` runs is spread over all shards.
+    text to sort. An anchor with more than `crowded_runs` runs is spread over all shards. With more
+    than `fan_out` blocks or shards, the shuffles take several hops.
     """
 
     block_bytes: int = 4 * 2**20
     shard_anchors: int = 2**20
     shard_bytes: int = 6 * 2**20
     crowded_runs: int = 20_000
+    fan_out: int = FAN_OUT
 
 
 def remove_repeats(
@@ -152,24 +155,26 @@ def _shared_runs(blocks: DataFrame, length: int, sizes: Sizes) -> DataFrame:
     """Count the anchors of all blocks, and add to each block its runs that may repeat."""
     bytes_per_anchor = (length - _anchor_bytes(length) + 2) / 2
     shards = shards_for(blocks, sizes.shard_anchors * bytes_per_anchor)
+    route = route_between(blocks, shards, sizes.fan_out)
 
     def count_block(parcel: pa.Table) -> pa.Table:
         block = _TEXTS.open(parcel)
         _, windows, anchors = _anchor_runs(block, length)
         weighted = np.repeat(anchors, 1 + windows // _RUN_WINDOWS)
         keys, weights = np.unique(weighted, return_counts=True)
-        return _ANCHORS.deal(block.address, shard_of(keys, shards), keys, weights)
+        return route.send(_ANCHORS, block.address, shard_of(keys, shards), keys, weights)
 
     def judge(parcels: pa.Table) -> pa.Table:
         mail = _ANCHORS.open(parcels)
         anchor = np.unique(mail.keys, return_inverse=True)[1]
         verdicts = np.digitize(np.bincount(anchor, mail.weights), [1, sizes.crowded_runs], True)
-        return _VERDICTS.deal(mail.address, mail.senders, verdicts[anchor])
+        return route.send(_VERDICTS, mail.address, mail.senders, verdicts[anchor])
 
     def select(parcel: pa.Table, replies: pa.Table) -> pa.Table:
         return _select_runs(_TEXTS.open(parcel), _VERDICTS.open(replies).verdicts, length)
 
-    return deliver_to(blocks, deliver(for_each(blocks, count_block), judge), select)
+    verdicts = deliver(route.carry(_ANCHORS, for_each(blocks, count_block)), judge)
+    return deliver_to(blocks, route.carry(_VERDICTS, verdicts), select)
 
 
 def _select_runs(block: Contents, verdicts: np.ndarray, length: int) -> pa.Table:
@@ -199,6 +204,7 @@ def _select_runs(block: Contents, verdicts: np.ndarray, length: int) -> pa.Table
 def _repeated_windows(runs: DataFrame, length: int, sizes: Sizes) -> DataFrame:
     """For each window of each block's pieces, whether a document before its leader's has it."""
     shards = shards_for(runs, sizes.shard_bytes)
+    route = route_between(runs, shards, sizes.fan_out)
 
     def send_pieces(parcel: pa.Table) -> pa.Table:
         block = _RUNS.open(parcel)
@@ -206,7 +212,7 @@ def _repeated_windows(runs: DataFrame, length: int, sizes: Sizes) -> DataFrame:
         widths = windows + length - 1
         pieces = block.data[ranges(starts, widths)], widths
         columns = windows, _doc_ids_at(block, starts), pieces
-        return _PIECES.deal(block.address, shard_of(block.keys, shards), *columns)
+        return route.send(_PIECES, block.address, shard_of(block.keys, shards), *columns)
 
     def sort_shard(parcels: pa.Table) -> pa.Table:
         mail = _PIECES.open(parcels)
@@ -216,9 +222,10 @@ def _repeated_windows(runs: DataFrame, length: int, sizes: Sizes) -> DataFrame:
         earliest = _earliest_owners(pieces.dictionary, owners, length)
         starts = ranges(offsets_of(byte_lengths(pieces.dictionary))[piece], mail.windows)
         repeated = np.repeat(mail.doc_ids, mail.windows) > earliest[starts]
-        return _FINDINGS.deal(mail.address, mail.senders, (repeated, mail.windows))
+        return route.send(_FINDINGS, mail.address, mail.senders, (repeated, mail.windows))
 
-    return deliver(for_each(runs, send_pieces), sort_shard)
+    findings = deliver(route.carry(_PIECES, for_each(runs, send_pieces)), sort_shard)
+    return route.carry(_FINDINGS, findings)
 
 
 def _earliest_owners(pieces: pa.Array, owners: np.ndarray, length: int) -> np.ndarray:

@@ -12,6 +12,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_
 
 SMALL = katz.Sizes(block_bytes=20_000, shard_ngrams=30_000, waves=2)
 ONE_WAVE = katz.Sizes(waves=1)
+SEVERAL_HOPS = katz.Sizes(block_bytes=9_000, shard_ngrams=10_000, waves=2, fan_out=3)
 
 
 def tokens(text):
@@ -59,7 +60,8 @@ def textbook_model(texts, min_counts):
 
 
 @pytest.mark.parametrize(
-    "min_counts, sizes", [((1, 1, 2), SMALL), ((1, 1, 1, 1), ONE_WAVE), ((1,), ONE_WAVE)]
+    "min_counts, sizes",
+    [((1, 1, 2), SMALL), ((1, 1, 2), SEVERAL_HOPS), ((1, 1, 1, 1), ONE_WAVE), ((1,), ONE_WAVE)],
 )
 def test_scores_equal_the_textbook_formulas(spark, min_counts, sizes):
     training = [prose(seed % 70, 150) for seed in range(80)] + ODD_TEXTS
@@ -90,6 +92,14 @@ def test_a_saved_model_scores_alike(spark, out_dir):
     assert by_id(loaded.score(docs, ONE_WAVE)) == by_id(model.score(docs, ONE_WAVE))
 
 
+def test_copies_of_a_small_model_score_a_larger_corpus_alike(spark):
+    docs = documents(spark, [prose(seed, 100) for seed in range(40)])
+    model = katz.train(docs.where("doc_id < 4"), sizes=ONE_WAVE)
+    crowded = katz.Sizes(block_bytes=2_000, shard_ngrams=2_000, waves=1, fan_out=5)
+    assert model.shards == 1
+    assert by_id(model.score(docs, crowded)) == by_id(model.score(docs, ONE_WAVE))
+
+
 def test_empty_tables_and_rows_with_repeated_or_missing_ids(spark):
     model = katz.train(documents(spark, []), sizes=ONE_WAVE)
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], "doc_id long, text string")

@@ -52,6 +52,7 @@ def test_suffixes_come_out_in_order_despite_long_ties(stretches, every):
     [
         (50, repeats.Sizes()),
         (50, repeats.Sizes(9_000, shard_anchors=2_000, shard_bytes=20_000, crowded_runs=3)),
+        (50, repeats.Sizes(9_000, shard_anchors=1_000, shard_bytes=5_000, fan_out=3)),
         (9, repeats.Sizes(block_bytes=30_000, crowded_runs=20)),
     ],
 )
