@@ -48,6 +48,9 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that a small one does not leave cores idle."""
+    actions = list(actions)
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

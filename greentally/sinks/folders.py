@@ -7,16 +7,21 @@ under `_replaced`, beside the output, from where it can be restored.
 
 import logging
 import posixpath
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from greentally import storage
+from greentally.session import concurrently
 
 log = logging.getLogger(__name__)
 
+# A rename is a round trip to the storage, so batches of this many folders are moved side by side.
+SWAP_BATCH = 32
+
 
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
@@ -71,13 +76,18 @@ def _beside(path: str, area: str) -> str:
     return posixpath.join(parent, area, f"{name}-{storage.unique_name()}")
 
 
-def _swap(spark: SparkSession, swaps: Iterable[Sequence[str]]) -> None:
+def _swap(spark: SparkSession, swaps: Sequence[Sequence[str]]) -> None:
     """Move each staged folder into its place and what was there aside, or undo it all."""
-    with ExitStack() as undo:
-        for staged, path, aside in swaps:
+
+    def swap_batch(start: int, undo: ExitStack) -> None:
+        for staged, path, aside in swaps[start : start + SWAP_BATCH]:
             if storage.exists(spark, path):
                 storage.move(spark, path, aside)
                 undo.callback(storage.move, spark, aside, path)
             storage.move(spark, staged, path)
             undo.callback(storage.move, spark, path, staged)
+
+    with ExitStack() as undo:
+        starts = range(0, len(swaps), SWAP_BATCH)
+        concurrently(spark, [partial(swap_batch, start, undo) for start in starts])
         undo.pop_all()
