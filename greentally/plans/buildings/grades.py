@@ -44,7 +44,7 @@ def building_score_points(
     """
     best = best_filings(latest_filings(spark, data_dir), grade_floors, scores_as_text)
     best = materialize(best)
-    shares = materialize_summary(grade_shares(best))
+    shares = _with_proportion(materialize_summary(best.groupBy("energy_rating").count()))
     geometry = point(F.col("latitude"), F.col("longitude"))
     layer = LayerOutput("building_score_points", best.withColumn("geometry", geometry))
     report = check(shares, plausible_counts(grade_count_cap))
@@ -153,8 +153,7 @@ def best_filings(
 
 def grade_shares(graded: DataFrame, *within: str) -> DataFrame:
     """The `count` of rows per `energy_rating`, and their `proportion` of each `within` group."""
-    counts = graded.groupBy(*within, "energy_rating").count()
-    return counts.withColumn("proportion", share_of_total(F.col("count"), *within))
+    return _with_proportion(graded.groupBy(*within, "energy_rating").count(), *within)
 
 
 def plausible_counts(cap: int) -> Rule:
@@ -162,5 +161,9 @@ def plausible_counts(cap: int) -> Rule:
     return max_below("grade_count_below_cap", F.col("count"), cap)
 
 
+def _with_proportion(counts: DataFrame, *within: str) -> DataFrame:
+    return counts.withColumn("proportion", share_of_total(F.col("count"), *within))
+
+
 def _shares_output(shares: DataFrame) -> CsvOutput:
     return CsvOutput("building_grade_shares", shares, ["energy_rating"])

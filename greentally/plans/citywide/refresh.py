@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greentally.operators.reshape import literal_rows
+from greentally.operators.reshape import literal_rows, union_all
 from greentally.plans.agencies.yearly import fleet_size, lane_miles, parking_spaces
 from greentally.plans.air.latest import air_quality_latest
 from greentally.plans.buildings.grades import building_score_points
@@ -67,19 +67,35 @@ def run_jobs(
         name: partial(job, spark, data_dir, out_dir, **settings.get(name, {}))
         for name, job in jobs.items()
     }
-    outcomes = concurrently(spark, [partial(_outcome, name, run) for name, run in runs.items()])
-    return literal_rows(spark, outcomes, "job string, status string, n_rows long, n_published long")
+    marks = concurrently(spark, [partial(_attempt, name, run) for name, run in runs.items()])
+    attempts = [(name, rows is not None, None) for name, rows in zip(runs, marks)]
+    every_job = literal_rows(spark, attempts, "job string, ran boolean, published boolean")
+    return _outcomes(union_all([every_job, *(rows for rows in marks if rows is not None)]))
 
 
-def _outcome(name: str, run: Callable[[], DataFrame]) -> tuple[str, str, int | None, int | None]:
+def _attempt(name: str, run: Callable[[], DataFrame]) -> DataFrame | None:
+    """Run a job, and tell of each row that it stored whether it was `published`."""
     try:
         rows = run()
-        # A job that returns only what it has published has no such column.
-        published = F.col("published") if "published" in rows.columns else F.lit(True)
-        n_rows, n_published = rows.agg(F.count("*"), F.count_if(published)).first()
     except Exception:
         log.exception("%s could not run", name)
-        return name, "error", None, None
-    if n_published == 0:
-        return name, "rejected", n_rows, n_published
-    return name, "published" if n_published == n_rows else "partial", n_rows, n_published
+        return None
+    # A job that returns only what it has published has no such column.
+    published = F.col("published") if "published" in rows.columns else F.lit(True)
+    return rows.select(F.lit(name), F.lit(True), published).toDF("job", "ran", "published")
+
+
+def _outcomes(marks: DataFrame) -> DataFrame:
+    """Count the rows of all jobs in one pass."""
+    ran, n_rows, n_published = F.bool_and("ran"), F.count("published"), F.count_if("published")
+    status = (
+        F.when(~ran, "error")
+        .when(n_published == 0, "rejected")
+        .when(n_published == n_rows, "published")
+        .otherwise("partial")
+    )
+    return marks.groupBy("job").agg(
+        status.alias("status"),
+        F.when(ran, n_rows).alias("n_rows"),
+        F.when(ran, n_published).alias("n_published"),
+    )

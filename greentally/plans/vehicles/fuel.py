@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from greentally.functions.metrics import share_of_total
 from greentally.functions.periods import CALENDAR_YEAR
-from greentally.operators.quality import Bounds, in_range
+from greentally.operators.quality import Bounds, check, in_range
 from greentally.operators.selection import ascending, capped_extract, descending
 from greentally.plans.vehicles.registrations import (
     FUEL_GROUPS,
@@ -22,8 +22,9 @@ from greentally.plans.vehicles.registrations import (
     read_registrations,
     road_vehicles,
 )
-from greentally.sinks.publish import CsvOutput, Files, publish_table
+from greentally.sinks.publish import CsvOutput, Files, publish_if_valid
 from greentally.sources.metadata import last_complete_year
+from greentally.storage import materialize_summary
 
 
 def vehicle_fuel_shares(
@@ -40,14 +41,15 @@ def vehicle_fuel_shares(
 
     A vehicle counts once in each fuel group that it was ever registered under.
     """
-    shares = (
+    counts = materialize_summary(
         city_vehicles(read_registrations(spark, data_dir), counties, fuel_groups)
         .groupBy("fuel_group")
         .agg(F.count_distinct("vin").alias("vehicle_count"))
-        .withColumn("pct", share_of_total(F.col("vehicle_count")))
     )
+    shares = counts.withColumn("pct", share_of_total(F.col("vehicle_count")))
+    report = check(counts, in_range("vehicle_count", bounds))
     output = CsvOutput("vehicle_fuel_shares", shares, ["fuel_group"])
-    return publish_table(output, [in_range("vehicle_count", bounds)], out_dir, files)
+    return shares.withColumn("published", F.lit(publish_if_valid(report, [output], out_dir, files)))
 
 
 def vehicle_fuel_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

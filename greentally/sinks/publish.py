@@ -171,10 +171,9 @@ def publish_valid_groups(
     if output.name in files.names:
         raise ValueError(f"Name a file for each group, as in {output.name}/<{group}>")
     out_dir = storage.output_folder(spark, out_dir)
-    verdicts = broadcast_if_small(check(output.rows, rule, by=[group]))
     passed, label = F.col("passed"), F.col(group).cast("string")
-    judged = output.rows.join(verdicts.select(group, passed), group)
-    passing, failing = (judged.where(it).select(output.rows.columns) for it in (passed, ~passed))
+    grouped = output.rows.where(F.col(group).isNotNull())
+    verdicts = storage.materialize(check(grouped, rule, by=[group]).select(group, passed))
 
     prefix = f"{output.name}/"
     named = [name.removeprefix(prefix) for name in files.names if name.startswith(prefix)]
@@ -182,6 +181,13 @@ def publish_valid_groups(
     n_failed, n_folders, outcomes = verdicts.coalesce(1).agg(
         F.count_if(~passed), F.count_if(passed & ~label.isin(named)), F.map_from_entries(watched)
     ).first()
+    known_failures = [name for name, has_passed in outcomes.items() if not has_passed]
+    if len(known_failures) == n_failed:
+        # No group failed but those that the caller named, so no verdicts need be joined.
+        judged = grouped.withColumn("passed", ~label.isin(known_failures))
+    else:
+        judged = grouped.join(broadcast_if_small(verdicts), group)
+    passing, failing = (judged.where(it).select(output.rows.columns) for it in (passed, ~passed))
 
     for name in sorted(set(expected) - outcomes.keys()):
         log.error("Not publishing %s of %s: it has no rows", name, output.name)

@@ -75,6 +75,16 @@ def test_a_lookup_table_is_broadcast_only_while_small(
     assert ("BroadcastHashJoin" in plan) == is_broadcast
 
 
+def test_a_full_refresh_takes_few_spark_jobs(spark, sample_dir, out_dir):
+    context = spark.sparkContext
+    context.setJobGroup("refresh", "a full refresh")
+    try:
+        assert len(JOBS["refresh_all_indicators"](spark, sample_dir, out_dir).collect()) == 10
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 10 < len(context.statusTracker().getJobIdsForGroup("refresh")) <= 70
+
+
 def test_a_viewport_needs_no_shuffle(spark, sample_dir):
     plan = plan_of(JOBS["buildings_within_box"](spark, sample_dir))
     assert "Exchange" not in plan and "GreaterThanOrEqual(latitude" in plan
