@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 import greentally
+from greentally.catalog import JOBS
 from greentally.session import build_session
-from tests.comparing import sample_data
+from tests.comparing import assert_same_rows, sample_data
 from tests.odd_tables import write_odd_tables
 from tests.tables import ALL_SCHEMAS, DataFolder
 
@@ -33,6 +34,16 @@ def data(spark, tmp_path):
     return DataFolder(tmp_path / "data")
 
 
+@pytest.fixture
+def assert_gives(spark, data):
+    """Compare what a job makes of `data` with the expected rows, in any order."""
+
+    def compare(job, expected):
+        assert_same_rows(JOBS[job](spark, data.path).collect(), expected)
+
+    return compare
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return sample_data("sf0.01")

@@ -64,6 +64,11 @@ def reading(indicator_id, year, text):
     return {"id": indicator_id, "fiscalyear": year, "acceptedvalueytd": text}
 
 
+def filing(property_id, year=2024, **columns):
+    """A row of `building_scores`."""
+    return {"property_id": property_id, "report_year": year} | columns
+
+
 def air_value(series, period, value, district=1):
     """A row of `air_values`; `series` is an indicator id and a measure id."""
     ids = {"indicator_id": series[0], "measure_id": series[1], "time_period_id": period}

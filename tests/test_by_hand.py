@@ -2,23 +2,7 @@
 
 from datetime import date, datetime
 
-import pytest
-
-from greentally.catalog import JOBS
-from tests.comparing import assert_same_rows
-from tests.tables import air_value, reading, report, response
-
-
-@pytest.fixture
-def assert_gives(spark, data):
-    def compare(job, expected):
-        assert_same_rows(JOBS[job](spark, data.path).collect(), expected)
-
-    return compare
-
-
-def filing(property_id, year=2024, **columns):
-    return {"property_id": property_id, "report_year": year} | columns
+from tests.tables import air_value, filing, reading, report, response
 
 
 def monthly(district, month, refuse=80.0, paper=20.0):
