@@ -48,6 +48,28 @@ def places_in_runs(column: np.ndarray) -> np.ndarray:
     return ranges(0, np.diff(run_offsets(column)))
 
 
+def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit `hashes` in ascending order, and the place of each hash among them.
+
+    Sorting values is several times faster than sorting indices, so the low bits carry the index.
+    The few hashes that differ only in those bits are put right afterwards.
+    """
+    low = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = hashes & ~low
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order = np.bitwise_and(order, low, out=order).view(np.int64)
+    ascending = hashes[order]
+    if (ascending[1:] < ascending[:-1]).any():
+        order = order[np.argsort(ascending, kind="stable")]
+        ascending = hashes[order]
+    is_new = np.ones(len(hashes), bool)
+    is_new[1:] = ascending[1:] != ascending[:-1]
+    places = np.zeros(len(hashes), np.int32)
+    places[order[1:]] = np.cumsum(is_new[1:], dtype=np.int32)
+    return np.compress(is_new, ascending), places
+
+
 def best_per_row(rows: np.ndarray, scores: np.ndarray, ties: np.ndarray, count: int) -> np.ndarray:
     """Index each row's `count` highest `scores`, best first; among equals, the least of `ties`."""
     order = np.lexsort((ties, -scores, rows))

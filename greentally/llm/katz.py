@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greentally.llm.arrays import extend_hash, mix, offsets_of, ranges, run_offsets
+from greentally.llm.arrays import extend_hash, mix, number_hashes, offsets_of, run_offsets
 from greentally.llm.parcels import (
     PARQUET_OPTIONS,
     Contents,
@@ -28,6 +28,7 @@ from greentally.llm.parcels import (
     deliver,
     deliver_to,
     document_layout,
+    first_key,
     for_each,
     id_column,
     in_blocks,
@@ -48,6 +49,8 @@ TRUSTED_SHARE = 0.999
 _START, _END = 1, 2
 _NO_NGRAM, _START_KEY = 0, 8
 _ORDER_BITS = 7
+# So many tokens are hashed at a time, which keeps all steps inside the processor's cache.
+_CACHED_TOKENS = 2**13
 
 _BLOCK = document_layout(codes=np.int32, lengths=np.int64, vocabulary=np.uint64)
 _COUNTS = Layout(keys=np.uint64, counts=np.int64)
@@ -209,14 +212,22 @@ def _ngrams(block: Contents, order: int) -> np.ndarray:
 
     A text's positions are a start marker, which is only ever a context, its words and its end.
     """
-    offsets, depth = offsets_of(block.lengths + 2), ranges(0, block.lengths + 2)
-    tokens = np.where(depth == 0, np.uint64(_START), np.uint64(_END))
-    tokens[ranges(offsets[:-1] + 1, block.lengths)] = block.vocabulary[block.codes]
-    keys, hashes = np.empty((order, len(tokens)), np.uint64), np.zeros_like(tokens)
-    for level in range(order):
-        hashes = extend_hash(np.roll(hashes, 1), tokens)
-        keys[level] = np.where(depth >= level, hashes << 3 | level + 1, _NO_NGRAM)
-    keys[0, offsets[:-1]] = _START_KEY
+    offsets = offsets_of(block.lengths + 2)
+    starts, ends = offsets[:-1], offsets[1:] - 1
+    padded = np.zeros(order + offsets[-1], np.uint64)
+    tokens = padded[order:]
+    tokens[starts], tokens[ends] = _START, _END
+    tokens[tokens == 0] = block.vocabulary[block.codes]
+    keys = np.empty((order, len(tokens)), np.uint64)
+    for begin in range(0, len(tokens), _CACHED_TOKENS):
+        stretch = padded[begin : begin + order + _CACHED_TOKENS]
+        hashes, count = np.zeros_like(stretch), len(stretch) - order
+        for level in range(order):
+            hashes = extend_hash(hashes[:-1], stretch[level + 1 :])
+            keys[level, begin : begin + count] = hashes[-count:] << 3 | level + 1
+    for depth in range(order - 1):
+        keys[depth + 1 :, np.minimum(starts + depth, ends)] = _NO_NGRAM
+    keys[0, starts] = _START_KEY
     return keys
 
 
@@ -228,7 +239,7 @@ def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _distinct_numbers(keys: np.ndarray) -> np.ndarray:
     """For each of `keys`, its place among the distinct ones in ascending order."""
-    return np.unique(keys.ravel(), return_inverse=True)[1].reshape(keys.shape)
+    return number_hashes(keys.ravel())[1].reshape(keys.shape)
 
 
 def _look_up(keys: np.ndarray, known: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
@@ -249,20 +260,19 @@ def _count(
     and for each block the corpus counts of its n-grams. One of the blocks that have an n-gram is
     told that it owns it.
     """
-    order, first, last = len(min_counts), int(wave[0]), int(wave[-1])
-    least = np.array([1, *min_counts])
+    order, least = len(min_counts), np.array([1, *min_counts])
+    low, high = first_key(int(wave[0]), shards), first_key(int(wave[-1]) + 1, shards) - 1
 
     def count_block(parcel: pa.Table) -> pa.Table:
         block = _BLOCK.open(parcel)
-        keys = _ngrams(block, order)
-        shard = shard_of(keys, shards)
-        keys, counts = _tally(keys[(shard >= first) & (shard <= last)])
+        keys = _ngrams(block, order).ravel()
+        keys, counts = _tally(np.compress((keys >= low) & (keys <= high), keys))
         counts[keys == _NO_NGRAM] = 0
         return route.send(_COUNTS, block.address, shard_of(keys, shards), keys, counts)
 
     def count_shard(parcels: pa.Table) -> pa.Table:
         mail = _COUNTS.open(parcels)
-        keys, ngram = np.unique(mail.keys, return_inverse=True)
+        keys, ngram = number_hashes(mail.keys)
         counts = np.bincount(ngram, mail.counts).astype(np.int64)
         orders = (keys & _ORDER_BITS).astype(np.int64)
         census = _COUNTS.wrap(-1, 0, *_tally(counts << 3 | orders))
@@ -330,13 +340,13 @@ def _backoffs(
         somewhere[ngram.ravel()] = np.arange(ngram.size)
         level, position = np.divmod(somewhere[reply.owned], keys.shape[1])
         level, position = level[level > 0], position[level > 0]
-        contexts, context = np.unique(keys[level - 1, position - 1], return_inverse=True)
+        contexts, context = number_hashes(keys[level - 1, position - 1])
         masses = (np.bincount(context, chances[row, position]) for row in (level, level - 1))
         return route.send(_MASSES, block.address, shard_of(contexts, shards), contexts, *masses)
 
     def weights(parcels: pa.Table) -> pa.Table:
         mail = _MASSES.open(parcels)
-        contexts, context = np.unique(mail.keys, return_inverse=True)
+        contexts, context = number_hashes(mail.keys)
         left, left_below = (1 - np.bincount(context, mass) for mass in (mail.own, mail.shorter))
         return _BACKOFFS.wrap(mail.address, len(contexts), contexts, np.log10(left / left_below))
 

@@ -154,7 +154,7 @@ class Layout:
             if kind == np.uint64:
                 values = np.concatenate([values[:1], values[1:] - values[:-1]])
             raw = values.view(np.uint8).reshape(-1, kind.itemsize)
-            chunks.append(raw.tobytes("C" if kind == np.float64 else "F"))
+            chunks.append((raw if kind == np.float64 else raw.T).ravel())
         lengths = np.array([len(values) for values in arrays], np.uint32)
         return lengths.tobytes() + pa.compress(b"".join(chunks), "zstd", asbytes=True)
 
@@ -238,6 +238,11 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int64)
 
 
+def first_key(shard: int, shards: int) -> int:
+    """The least hash key that `shard_of` puts in `shard`."""
+    return -((-shard << 32) // shards) << 32
+
+
 def shards_for(parcels: DataFrame, shard_size: float) -> int:
     """How many shards it takes to give each at most `shard_size` of the size of `parcels`."""
     return 1 + int((parcels.agg(F.sum("size")).first()[0] or 0) / shard_size)
