@@ -173,14 +173,14 @@ class KatzModel:
 
 
 def train(
-    docs: DataFrame, min_counts: tuple[int, ...] = (1, 1, 2), sizes: Sizes = Sizes()
+    docs: DataFrame, min_counts: tuple[int, ...] = (1, 1, 1), sizes: Sizes = Sizes()
 ) -> KatzModel:
     """Count all n-grams of all `docs` and build their model.
 
     `min_counts` has one entry per order. An n-gram that is rarer than that is discounted to zero,
-    and its mass goes to the backoff. The default is the customary trigram model, in which that
-    happens to trigrams seen once. Repeated rows count as often as they occur. A model of no rows
-    knows only the unknown word, which then has probability 1.
+    and its mass goes to the backoff. The default is a trigram model that keeps every n-gram, also
+    those seen once. Repeated rows count as often as they occur. A model of no rows knows only the
+    unknown word, which then has probability 1.
     """
     order = len(min_counts)
     if not 1 <= order <= _ORDER_BITS or min_counts[0] != 1 or sorted(min_counts) != [*min_counts]:

@@ -84,6 +84,19 @@ def test_the_textbook_model_that_the_scores_equal_is_normalised():
         assert sum(probability((*context, token)) for token in outcomes) == pytest.approx(1)
 
 
+def test_the_job_gives_trigrams_seen_once_their_discounted_count(spark, tmp_path):
+    texts = [prose(seed, 60) for seed in range(30)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    scores = by_id(jobs.language_model_scores(spark, str(tmp_path)))
+    training = [text for number, text in enumerate(texts) if not scores[number].held_out]
+    assert 0 < len(training) < len(texts)
+    probability = textbook_model(training, (1, 1, 1))
+    for number, row in enumerate(map(tokens, texts)):
+        ngrams = (tuple(row[max(0, end - 3) : end]) for end in range(2, len(row) + 1))
+        expected = sum(math.log10(probability(ngram)) for ngram in ngrams)
+        assert scores[number].score == pytest.approx(expected, rel=1e-9)
+
+
 def test_a_saved_model_scores_alike(spark, out_dir):
     docs = documents(spark, [prose(seed, 50) for seed in range(20)])
     model = katz.train(docs.where("doc_id < 15"), sizes=ONE_WAVE)
