@@ -63,13 +63,17 @@ class Likeness:
     Their words, in lower case, must have an edit similarity of `threshold` or more: 1 minus the
     edit distance over the longer length. A bucket is named by `sampled` shingles of `shingle_words`
     words. If a share j of the shingles is common, two texts meet in none of the `repetitions` with
-    probability (1 - j ** sampled) ** repetitions: 1e-20 at j = 0.8 and 2e-4 at 0.5.
+    probability (1 - j ** sampled) ** repetitions.
+
+    An edit spoils as many shingles as one has words, so they must be short for the `threshold`. At
+    0.8, long texts keep j = 0.47 of their word pairs if the edits fall at random and 0.43 if they
+    are evenly spaced, and are missed with probability 3e-5 and 4e-4.
     """
 
     threshold: float = 0.8
-    shingle_words: int = 5
+    shingle_words: int = 2
     sampled: int = 3
-    repetitions: int = 64
+    repetitions: int = 96
     seed: int = 0
 
     def allowed_edits(self, words: np.ndarray) -> np.ndarray:

@@ -77,6 +77,18 @@ def test_classes_equal_those_from_aligning_all_pairs(spark):
     assert [found[n] for n in range(len(texts))] == least_connected(len(texts), near)
 
 
+def test_the_default_sketch_finds_pairs_down_to_the_threshold(spark):
+    chance, texts = random.Random(0), []
+    scattered = [chance.sample(range(200), edits) for edits in (20, 30, 40) for _ in range(20)]
+    evenly_spaced = [range(start, 200, 5) for start in range(5)]
+    for seed, places in enumerate([*scattered, *evenly_spaced]):
+        words = prose(seed, 200).split()
+        edited = (f"new{at}" if at in places else word for at, word in enumerate(words))
+        texts += [" ".join(words), " ".join(edited)]
+    found = dict(duplicate_classes(documents(spark, texts)).collect())
+    assert found == {n: n - n % 2 for n in range(len(texts))}
+
+
 def test_odd_rows_leave_exactly_one_of_each_class(spark):
     long, other = prose(1, 30_000), prose(2, 50)
     texts = {9: long, 4: edit(long, 900, 1), 5: None, 6: "", 7: " \n"}
