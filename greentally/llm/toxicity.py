@@ -40,7 +40,6 @@ from greentally.llm.text import (
 from greentally.storage import Scratch
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 2_000
 NEIGHBOURS = 15
 STEM_LETTERS = range(3, 9)
 # A marker is at least this many times as common in toxic examples as in others.
@@ -96,13 +95,12 @@ def train(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
     neighbours: int = NEIGHBOURS,
 ) -> ToxicityModel:
     """Index the `docs` that `labels` (`doc_id`, `label`) marks as toxic (1) or not (0).
 
     The model, which goes to every task, is bounded by `max_examples` examples, drawn by a hash of
-    their ids, and `max_terms` terms. Document frequencies are counted over all of `docs`.
+    their ids, and has all their markers. Document frequencies are counted over all of `docs`.
 
     Null labels, ids and texts, labels without a document and other columns are ignored. An id is
     one example however often it occurs, and toxic if any of its labels says so. Without examples,
@@ -111,7 +109,7 @@ def train(
     docs = ids_and_texts(docs)
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.table(_examples(scratch, docs, labels, max_examples))
-        terms = _markers(scratch, examples, max_terms)
+        terms = _markers(scratch, examples)
         counted = _counted_terms(terms).alias("cells")
         table = examples.select("doc_id", "label", counted).toArrow().sort_by("doc_id")
 
@@ -194,7 +192,7 @@ def _counted_terms(terms: pa.Array) -> Column:
     return map_texts("text", count_block, "array<struct<term: long, count: long>>")
 
 
-def _markers(scratch: Scratch, examples: DataFrame, limit: int) -> pa.Array:
+def _markers(scratch: Scratch, examples: DataFrame) -> pa.Array:
     """The terms that toxic examples have more often than chance explains, by a G-test.
 
     The bar rises with the number of terms tested, so that few pass by accident.
@@ -221,9 +219,8 @@ def _markers(scratch: Scratch, examples: DataFrame, limit: int) -> pa.Array:
     gain = entropy(all_toxic, everything) - entropy(toxic, size) - without
     lifted = toxic * (everything - all_toxic) >= MIN_LIFT * (size - toxic) * all_toxic
     significant = gain > math.log(max(counts.count() / 100, 1_000))
-    markers = counts.where(lifted & significant)
-    best = markers.orderBy(gain.desc(), "term").limit(limit).collect()
-    return pa.array([row.term for row in best], pa.string())
+    markers = counts.where(lifted & significant).select("term", gain.alias("gain")).toArrow()
+    return markers.sort_by([("gain", "descending"), ("term", "ascending")])["term"].combine_chunks()
 
 
 def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:

@@ -1,6 +1,8 @@
 """The insults here are made up for the tests."""
 
 import math
+import random
+import string
 
 import numpy as np
 import pytest
@@ -68,6 +70,20 @@ def test_scores_and_evidence_on_odd_rows(spark):
     assert found[3].found.evidence == []
 
 
+def test_the_rarest_of_thousands_of_markers_still_finds_its_examples(spark):
+    chance = random.Random(0)
+    common = ["".join(chance.choices(string.ascii_lowercase, k=9)) for _ in range(400)]
+    rude = [" ".join(chance.sample(common[n % 10 :: 10], 40)) for n in range(100)]
+    rare = [f"{prose(n, 40)} {INSULTS[0]}" for n in range(100, 106)]
+    texts = [*rude, *rare, *(prose(n, 40) for n in range(106, 600))]
+    marks = labels_of(spark, ((n, int(n < 106)) for n in range(len(texts))))
+    model = toxicity.train(documents(spark, texts), marks)
+
+    found = documents(spark, rare[:1]).select(model.assess()).first()[0]
+    assert [row.doc_id for row in found.evidence] == list(range(100, 106))
+    assert found.score > 0.9 and len(model.terms) > 2_700
+
+
 def test_without_examples_every_text_gets_the_default_score(spark):
     model = toxicity.train(documents(spark, []), labels_of(spark, []))
     assert documents(spark, ["any"]).select(model.assess()).first()[0].score == pytest.approx(0.1)
