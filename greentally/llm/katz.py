@@ -8,10 +8,17 @@ vocabulary, the end of a text and one unknown word.
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one end token.
 An n-gram is known by a 64-bit key, whose last three bits are its order and the rest a hash. The
 model is a table of keys, counts and weights, partitioned by key and never broadcast.
+
+Keys and doubles hardly compress, while small counts do. Most contexts are seen once, and so have
+one follower. Their weight follows from that follower's count after the next shorter context, so the
+model holds that count in its place.
 """
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -25,6 +32,7 @@ from greentally.llm.parcels import (
     PARQUET_OPTIONS,
     Contents,
     Layout,
+    Ragged,
     deliver,
     deliver_to,
     document_layout,
@@ -36,6 +44,7 @@ from greentally.llm.parcels import (
     shards_for,
     store,
     store_by_address,
+    store_waves_by_address,
 )
 from greentally.llm.routes import FAN_OUT, Route, route_between
 from greentally.llm.text import hash_strings, split_words
@@ -47,7 +56,8 @@ DISCOUNTED_UP_TO = 5
 TRUSTED_SHARE = 0.999
 
 _START, _END = 1, 2
-_NO_NGRAM, _START_KEY = 0, 8
+# Every block has both keys. They lie far apart, since close ones slow `number_hashes` down.
+_NO_NGRAM, _START_KEY = 0, 2**62
 _ORDER_BITS = 7
 # So many tokens are hashed at a time, which keeps all steps inside the processor's cache.
 _CACHED_TOKENS = 2**13
@@ -55,11 +65,18 @@ _CACHED_TOKENS = 2**13
 _BLOCK = document_layout(codes=np.int32, lengths=np.int64, vocabulary=np.uint64)
 _COUNTS = Layout(keys=np.uint64, counts=np.int64)
 _TOTALS = Layout(counts=np.int64, owned=bool)
-_MASSES = Layout(keys=np.uint64, own=np.float64, shorter=np.float64)
-_BACKOFFS = Layout(keys=np.uint64, backoffs=np.float64)
-_MODEL = Layout(keys=np.uint64, counts=np.int64, backoffs=np.float64)
+_COUNTED = Layout(keys=np.uint64, counts=np.int64, places=np.uint64)
+_MASSES = Layout(
+    followers=np.uint8,
+    shorter_contexts=np.int64,
+    own_counts=np.int64,
+    own_sums=np.float64,
+    shorter_counts=np.int64,
+    shorter_sums=np.float64,
+)
+_MODEL = Layout(keys=np.uint64, counts=np.int64, shorter_counts=np.int64, backoffs=np.float64)
 _QUESTIONS = Layout(keys=np.uint64)
-_ANSWERS = Layout(counts=np.int64, backoffs=np.float64)
+_ANSWERS = Layout(counts=np.int64, shorter_counts=np.int64, backoffs=np.float64)
 
 _SUMMARY = "shards long, shares array<array<double>>, tokens long, words long, unknown double"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -89,18 +106,32 @@ class Discounts:
     words: int
     unknown: float
 
+    def discounted(self, counts: np.ndarray, levels: np.ndarray | int) -> np.ndarray:
+        """What n-grams of `levels` + 1 tokens keep of their `counts`."""
+        cells = np.minimum(counts, DISCOUNTED_UP_TO + 1)
+        cells += levels * self.shares.shape[1]
+        kept = self.shares.take(cells)
+        return np.multiply(kept, counts, out=kept)
+
     def probabilities(self, counts: np.ndarray, level: int) -> np.ndarray:
         """The discounted probability of the n-gram of `level` + 1 tokens at each position."""
-        own = counts[level]
         context = np.roll(counts[level - 1], 1) if level else self.tokens
-        kept = self.shares[level, np.minimum(own, DISCOUNTED_UP_TO + 1)] * own
-        return kept / np.maximum(context, 1)
-
-    def log_probabilities(self, counts: np.ndarray, backoffs: np.ndarray, level: int) -> np.ndarray:
+        return self.discounted(counts[level], level) / np.maximum(context, 1)
+
+    def backoffs(self, counts: np.ndarray, weights: np.ndarray, level: int) -> np.ndarray:
+        """The log10 backoff weight of the context of `level` + 1 tokens at each position."""
+        backoffs, once = weights[level].copy(), np.flatnonzero(counts[level] == 1)
+        followers = backoffs[once].astype(np.int64)
+        context = counts[level - 1, once] if level else self.tokens
+        own = self.shares[level + 1, 1] * (followers > 0)
+        backoffs[once] = _backoff(own, self.discounted(followers, level) / np.maximum(context, 1))
+        return backoffs
+
+    def log_probabilities(self, counts: np.ndarray, weights: np.ndarray, level: int) -> np.ndarray:
         """Katz's recursion: each token's log10 probability given the `level` tokens before it."""
         if level:
-            shorter = self.log_probabilities(counts, backoffs, level - 1)
-            unseen = np.roll(backoffs[level - 1], 1) + shorter
+            shorter = self.log_probabilities(counts, weights, level - 1)
+            unseen = np.roll(self.backoffs(counts, weights, level - 1), 1) + shorter
         else:
             unseen = np.full(counts.shape[1], np.log10(self.unknown))
         return np.log10(self.probabilities(counts, level), out=unseen, where=counts[level] > 0)
@@ -137,7 +168,9 @@ class KatzModel:
         length are scored whole, and a null or empty one is just the end token. Every row gives one
         row, also if it repeats or has no id. Other columns are ignored.
         """
-        spark, wave = docs.sparkSession, F.pmod(F.xxhash64("address"), F.lit(sizes.waves))
+        spark = docs.sparkSession
+        # Each partition deals its blocks to the waves in turn, which keeps the waves even.
+        wave = (F.shiftright("address", 32) + F.col("address") % 2**32) % sizes.waves
         with Scratch(spark) as scratch:
             blocks = store_by_address(scratch, in_blocks(docs, _BLOCK, _words, sizes.block_bytes))
             needed = shards_for(blocks, sizes.waves * sizes.shard_ngrams / self.order)
@@ -162,8 +195,10 @@ class KatzModel:
 
         def answer(kept: pa.Table, parcels: pa.Table) -> pa.Table:
             shard, mail = _MODEL.open(kept), _QUESTIONS.open(parcels)
-            found = _look_up(mail.keys, shard.keys, shard.counts, shard.backoffs)
-            return route.send(_ANSWERS, mail.address, mail.senders, *found)
+            weights = _join_weights(shard.keys, shard, order)
+            counts, weights = _look_up(mail.keys, shard.keys, shard.counts, weights)
+            columns = _split_weights(mail.keys, counts, weights, order)
+            return route.send(_ANSWERS, mail.address, mail.senders, counts, *columns)
 
         def evaluate(parcel: pa.Table, replies: pa.Table) -> pa.Table:
             return _score_block(_BLOCK.open(parcel), _ANSWERS.open(replies), order, discounts)
@@ -186,19 +221,31 @@ def train(
     if not 1 <= order <= _ORDER_BITS or min_counts[0] != 1 or sorted(min_counts) != [*min_counts]:
         raise ValueError("min_counts needs 1 to 7 entries that start at 1 and never fall.")
     spark = docs.sparkSession
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, ExitStack() as stack:
         with Scratch(spark) as corpus:
             blocks = store_by_address(corpus, in_blocks(docs, _BLOCK, _words, sizes.block_bytes))
             shards = shards_for(blocks, sizes.shard_ngrams / order)
             route = route_between(blocks, shards, sizes.fan_out)
-            parts = np.array_split(np.arange(shards), min(sizes.waves, shards))
-            waves = (_count(blocks, min_counts, shards, wave, route) for wave in parts)
-            counted = store(scratch, *waves)
+            waves = np.array_split(np.arange(shards), min(sizes.waves, shards))
+            folders = [stack.enter_context(Scratch(spark)) for _ in waves]
+            parts = [
+                store(folder, _count(blocks, min_counts, shards, wave, route))
+                for wave, folder in zip(waves, folders)
+            ]
+            counted = reduce(DataFrame.union, parts)
             discounts = _good_turing(counted.where(F.col("address") < 0), order)
             totals = route.carry(_TOTALS, counted.where(F.col("sender").isNotNull()))
-            backoffs = store(scratch, _backoffs(blocks, totals, order, discounts, shards, route))
-        counts = counted.where(F.col("sender").isNull() & (F.col("address") >= 0))
-        table = store_by_address(Scratch(spark), deliver_to(counts, backoffs, _model_shard))
+            masses = store(scratch, _masses(blocks, totals, order, discounts, shards, route))
+
+        def model_waves() -> Iterator[DataFrame]:
+            """Each wave of the model takes the place of its counts on disk."""
+            for wave, folder, part in zip(waves, folders, parts):
+                due = F.col("address").between(int(wave[0]), int(wave[-1]))
+                counts = part.where(due & F.col("sender").isNull())
+                yield _weigh(counts, masses.where(due), order, discounts)
+                folder.remove()
+
+        table = store_waves_by_address(Scratch(spark), model_waves())
     return KatzModel(order, discounts, table, shards)
 
 
@@ -237,9 +284,43 @@ def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[runs[:-1]], np.diff(runs)
 
 
-def _distinct_numbers(keys: np.ndarray) -> np.ndarray:
-    """For each of `keys`, its place among the distinct ones in ascending order."""
-    return number_hashes(keys.ravel())[1].reshape(keys.shape)
+def _levels(keys: np.ndarray) -> np.ndarray:
+    """How many tokens each n-gram has before its last."""
+    return np.maximum(keys.astype(np.uint8) & _ORDER_BITS, 1) - 1
+
+
+def _is_context(keys: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
+    """Whether each n-gram is in the model and short enough to have a backoff weight."""
+    return (_levels(keys) < order - 1) & (counts > 0)
+
+
+def _backoff(own: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The log10 of the mass that its followers leave a context, over that left the shorter one."""
+    return np.log10((1 - own) / (1 - shorter))
+
+
+def _split(times: np.ndarray, counts: np.ndarray, doubles: np.ndarray) -> list[Ragged]:
+    """The `counts` of the entries whose `times` is 1, and the `doubles` of those with more."""
+    once, more = times == 1, times > 1
+    return [(np.compress(once, counts), once), (np.compress(more, doubles), more)]
+
+
+def _join(times: np.ndarray, counts: np.ndarray, doubles: np.ndarray) -> np.ndarray:
+    """The values that `_split` chose, back in one array. It is 0 where `times` is."""
+    values = np.zeros(len(times))
+    values[np.flatnonzero(times == 1)], values[np.flatnonzero(times > 1)] = counts, doubles
+    return values
+
+
+def _split_weights(
+    keys: np.ndarray, counts: np.ndarray, weights: np.ndarray, order: int
+) -> list[Ragged]:
+    return _split(counts * _is_context(keys, counts, order), weights, weights)
+
+
+def _join_weights(keys: np.ndarray, found: Contents, order: int) -> np.ndarray:
+    times = found.counts * _is_context(keys, found.counts, order)
+    return _join(times, found.shorter_counts, found.backoffs)
 
 
 def _look_up(keys: np.ndarray, known: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
@@ -258,7 +339,8 @@ def _count(
 
     Gives three kinds of parcels: each shard's counts, its census of them at a negative address,
     and for each block the corpus counts of its n-grams. One of the blocks that have an n-gram is
-    told that it owns it.
+    told that it owns it. A shard notes the `places` among its keys of the contexts that each block
+    sent, so that their masses can come without keys.
     """
     order, least = len(min_counts), np.array([1, *min_counts])
     low, high = first_key(int(wave[0]), shards), first_key(int(wave[-1]) + 1, shards) - 1
@@ -282,7 +364,8 @@ def _count(
         totals = (counts * kept)[ngram]
         owned = (owner[ngram] == mail.senders) & (totals > 0)
         replies = route.send(_TOTALS, mail.address, mail.senders, totals, owned)
-        table = _COUNTS.wrap(mail.address, kept.sum(), keys[kept], counts[kept])
+        places = (np.cumsum(kept) - 1)[np.compress(_is_context(mail.keys, totals, order), ngram)]
+        table = _COUNTED.wrap(mail.address, kept.sum(), keys[kept], counts[kept], places)
         return pa.concat_tables([table, census, replies])
 
     return deliver(route.carry(_COUNTS, for_each(blocks, count_block)), count_shard)
@@ -320,7 +403,7 @@ def _good_turing(censuses: DataFrame, order: int) -> Discounts:
     return Discounts(shares, tokens, int(ngrams[1].sum()), unknown)
 
 
-def _backoffs(
+def _masses(
     blocks: DataFrame,
     totals: DataFrame,
     order: int,
@@ -328,40 +411,69 @@ def _backoffs(
     shards: int,
     route: Route,
 ) -> DataFrame:
-    """Each context's log10 backoff weight: the mass it has left over what the shorter one has."""
+    """For each context of each block, the discounted counts of the followers that the block owns.
+
+    They are added up after the context itself and after the next shorter one. A single follower
+    comes as its plain counts. The owner of a repeated context adds the count of the shorter one.
+    """
 
     def seen_masses(parcel: pa.Table, replies: pa.Table) -> pa.Table:
         block, reply = _BLOCK.open(parcel), _TOTALS.open(replies)
-        keys = _ngrams(block, order)
-        ngram = _distinct_numbers(keys)
-        counts = reply.counts[ngram]
-        chances = np.stack([discounts.probabilities(counts, level) for level in range(order)])
-        somewhere = np.empty(len(reply.counts), np.int64)
-        somewhere[ngram.ravel()] = np.arange(ngram.size)
-        level, position = np.divmod(somewhere[reply.owned], keys.shape[1])
-        level, position = level[level > 0], position[level > 0]
-        contexts, context = number_hashes(keys[level - 1, position - 1])
-        masses = (np.bincount(context, chances[row, position]) for row in (level, level - 1))
-        return route.send(_MASSES, block.address, shard_of(contexts, shards), contexts, *masses)
-
-    def weights(parcels: pa.Table) -> pa.Table:
-        mail = _MASSES.open(parcels)
-        contexts, context = number_hashes(mail.keys)
-        left, left_below = (1 - np.bincount(context, mass) for mass in (mail.own, mail.shorter))
-        return _BACKOFFS.wrap(mail.address, len(contexts), contexts, np.log10(left / left_below))
-
-    return deliver(route.carry(_MASSES, deliver_to(blocks, totals, seen_masses)), weights)
-
-
-def _model_shard(counted: pa.Table, weighted: pa.Table) -> pa.Table:
-    shard, contexts = _COUNTS.open(counted), _BACKOFFS.open(weighted)
-    backoffs = _look_up(shard.keys, contexts.keys, contexts.backoffs)
-    return _MODEL.wrap(shard.address, len(shard.keys), shard.keys, shard.counts, *backoffs)
+        keys, ngram = number_hashes(_ngrams(block, order).ravel())
+        counts, levels, positions = reply.counts, _levels(keys), len(ngram) // order
+        # Where each n-gram stands without its first token. Its context stands just before that.
+        below = np.zeros(len(keys), np.int32)
+        below[ngram[positions:]] = np.arange(len(ngram) - positions, dtype=np.int32)
+        is_context, is_follower = _is_context(keys, counts, order), reply.owned & (levels > 0)
+        contexts, owned = np.flatnonzero(is_context), np.flatnonzero(is_follower)
+        at, level = below[owned], levels[owned]
+        context = np.cumsum(is_context, dtype=np.int32).take(ngram.take(at - 1)) - np.int64(1)
+
+        followers = np.minimum(np.bincount(context, minlength=len(contexts)), 2).astype(np.uint8)
+        repeated = np.flatnonzero((is_follower & (counts > 1))[contexts])
+        shorter_contexts, single = np.zeros((2, len(contexts)), np.int64)
+        shorter_contexts[repeated] = counts[ngram[below[contexts[repeated]]]]
+        columns = [followers, shorter_contexts]
+        for dropped, seen in enumerate([counts[owned], counts.take(ngram.take(at))]):
+            single[context] = seen
+            sums = np.bincount(context, discounts.discounted(seen, level - dropped), len(contexts))
+            columns += _split(followers, single, sums)
+        return route.send(_MASSES, block.address, shard_of(keys[contexts], shards), *columns)
+
+    return route.carry(_MASSES, deliver_to(blocks, totals, seen_masses))
+
+
+def _weigh(counted: DataFrame, masses: DataFrame, order: int, discounts: Discounts) -> DataFrame:
+    """The shards of the model: the `counted` n-grams, with the weights that their `masses` give."""
+
+    def model_shard(kept: pa.Table, parcels: pa.Table) -> pa.Table:
+        shard, mail = _COUNTED.open(kept), _MASSES.open(parcels)
+        keys, counts, places = shard.keys, shard.counts, shard.places.view(np.int64)
+        levels = _levels(keys)
+        single, several = (values for values, _ in _split(mail.followers, places, places))
+
+        def per_key(places: np.ndarray, values: np.ndarray) -> np.ndarray:
+            return np.bincount(places, values, len(keys))
+
+        def mass(seen: np.ndarray, sums: np.ndarray, level: np.ndarray) -> np.ndarray:
+            return per_key(single, discounts.discounted(seen, level)) + per_key(several, sums)
+
+        repeated = np.flatnonzero(_is_context(keys, counts, order) & (counts > 1))
+        own = mass(mail.own_counts, mail.own_sums, levels[single] + 1)[repeated]
+        shorter = mass(mail.shorter_counts, mail.shorter_sums, levels[single])[repeated]
+        below = np.where(levels, per_key(places, mail.shorter_contexts), discounts.tokens)
+        weights = per_key(single, mail.shorter_counts).astype(np.float64, copy=False)
+        weights[repeated] = _backoff(own / counts[repeated], shorter / below[repeated])
+        columns = (values for values, _ in _split_weights(keys, counts, weights, order))
+        return _MODEL.wrap(shard.address, len(keys), keys, counts, *columns)
+
+    return deliver_to(counted, masses, model_shard)
 
 
 def _score_block(block: Contents, answers: Contents, order: int, discounts: Discounts) -> pa.Table:
-    ngram = _distinct_numbers(_ngrams(block, order))
-    counts, backoffs = answers.counts[ngram], answers.backoffs[ngram[:-1]]
+    keys, ngram = number_hashes(_ngrams(block, order).ravel())
+    ngram = ngram.reshape(order, -1)
+    counts, weights = answers.counts[ngram], _join_weights(keys, answers, order)[ngram[:-1]]
     starts = offsets_of(block.lengths + 2)[:-1]
 
     def per_text(values: np.ndarray) -> np.ndarray:
@@ -375,6 +487,6 @@ def _score_block(block: Contents, answers: Contents, order: int, discounts: Disc
             "n_tokens": block.lengths + 1,
             "n_known": per_text(np.sign(counts[0])),
             "base_score": per_text(np.log10(add_one)),
-            "score": per_text(discounts.log_probabilities(counts, backoffs, order - 1)),
+            "score": per_text(discounts.log_probabilities(counts, weights, order - 1)),
         }
     )

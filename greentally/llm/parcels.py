@@ -9,7 +9,7 @@ A block sends each key once, however often it has it, so no key can crowd a shar
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
 from itertools import count
 from types import SimpleNamespace
@@ -147,27 +147,34 @@ class Layout:
         )
 
     def _pack(self, arrays: tuple[np.ndarray, ...]) -> bytes:
-        """Compress hash keys as differences, and integers byte by byte, which both shrink well."""
-        chunks = []
+        """Compress hash keys as differences, and integers byte by byte, which both shrink well.
+
+        Long integers first lose the high bytes that none of them uses, which saves time.
+        """
+        chunks, widths = [], []
         for values, kind in zip(arrays, self.types.values(), strict=True):
             values = np.ascontiguousarray(values, kind)
             if kind == np.uint64:
                 values = np.concatenate([values[:1], values[1:] - values[:-1]])
-            raw = values.view(np.uint8).reshape(-1, kind.itemsize)
+            elif kind == np.int64:
+                values = values.astype(np.min_scalar_type(values.view(np.uint64).max(initial=0)))
+            raw = values.view(np.uint8).reshape(-1, values.itemsize)
             chunks.append((raw if kind == np.float64 else raw.T).ravel())
-        lengths = np.array([len(values) for values in arrays], np.uint32)
-        return lengths.tobytes() + pa.compress(b"".join(chunks), "zstd", asbytes=True)
+            widths.append(values.itemsize)
+        shapes = np.array([[len(values) for values in arrays], widths], np.uint32)
+        return shapes.tobytes() + pa.compress(b"".join(chunks), "zstd", asbytes=True)
 
     def _unpack(self, payload: bytes) -> Iterator[np.ndarray]:
+        """The packed arrays. Long integers stay narrow until `_join` puts them end to end."""
         kinds = self.types.values()
-        lengths = np.frombuffer(payload, np.uint32, len(kinds))
-        ends = offsets_of(lengths * [kind.itemsize for kind in kinds])
-        body = np.frombuffer(pa.decompress(payload[lengths.nbytes :], ends[-1], "zstd"), np.uint8)
-        for raw, kind in zip(np.split(body, ends[1:-1]), kinds):
-            if kind != np.float64:
-                raw = np.stack(list(raw.reshape(kind.itemsize, -1)), axis=1).ravel()
-            values = raw.view(kind)
-            yield np.cumsum(values) if kind == np.uint64 else values
+        shapes = np.frombuffer(payload, np.uint32, 2 * len(kinds)).reshape(2, -1)
+        ends = offsets_of(shapes.prod(axis=0, dtype=np.int64))
+        body = np.frombuffer(pa.decompress(payload[shapes.nbytes :], ends[-1], "zstd"), np.uint8)
+        for raw, kind, width in zip(np.split(body, ends[1:-1]), kinds, shapes[1].tolist()):
+            if kind != np.float64 and width > 1:
+                raw = np.stack(list(raw.reshape(width, -1)), axis=1).ravel()
+            values = raw.view(kind if width == kind.itemsize else f"u{width}")
+            yield np.cumsum(values, out=values) if kind == np.uint64 else values
 
 
 def document_layout(**types: type) -> Layout:
@@ -259,12 +266,18 @@ def store(scratch: Scratch, *waves: DataFrame) -> DataFrame:
 
 def store_by_address(scratch: Scratch, parcels: DataFrame) -> DataFrame:
     """Like `store`, but partitioned by address, so that `deliver_to` need not shuffle it again."""
-    spark, name = scratch.spark, f"greentally_{uuid.uuid4().hex}"
+    return store_waves_by_address(scratch, [parcels])
+
+
+def store_waves_by_address(scratch: Scratch, waves: Iterable[DataFrame]) -> DataFrame:
+    """Like `store_by_address`, for one or more `waves`. Each is stored before the next is taken."""
+    spark, name, path = scratch.spark, f"greentally_{uuid.uuid4().hex}", scratch.new_path()
     limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
     buckets = min(int(spark.conf.get(limit)) for limit in limits)
-    writer = parcels.write.format("parquet").options(path=scratch.new_path(), **PARQUET_OPTIONS)
     with default_settings(spark, _FREE_SHUFFLE_FILES):
-        writer.bucketBy(buckets, "address").saveAsTable(name)
+        for parcels in waves:
+            writer = parcels.write.format("parquet").options(path=path, **PARQUET_OPTIONS)
+            writer.bucketBy(buckets, "address").saveAsTable(name, mode="append")
     table = spark.table(name)
     # The table is external, so this only frees its name. The DataFrame keeps files and buckets.
     spark.sql(f"DROP TABLE {name}")

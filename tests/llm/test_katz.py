@@ -7,6 +7,7 @@ import pytest
 
 from greentally.llm import jobs, katz
 from greentally.llm.sql import ADD_ONE_SCORES
+from greentally.storage import Scratch, size_in_bytes
 from tests.comparing import assert_matches_sql
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, word
 
@@ -97,6 +98,23 @@ def test_the_job_gives_trigrams_seen_once_their_discounted_count(spark, tmp_path
         assert scores[number].score == pytest.approx(expected, rel=1e-9)
 
 
+def test_training_never_stores_the_ngrams_twice(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("greentally.storage.shared_folder", lambda _: str(tmp_path))
+    remove, stored = Scratch.remove, []
+
+    def measure_and_remove(scratch):
+        stored.append(size_in_bytes(spark, str(tmp_path)))
+        remove(scratch)
+
+    monkeypatch.setattr(Scratch, "remove", measure_and_remove)
+    texts = [prose(seed, 1_000) for seed in range(200)]
+    katz.train(documents(spark, texts), sizes=katz.Sizes(shard_ngrams=160_000))
+    rows = list(map(tokens, texts))
+    ngrams = {tuple(row[at : at + n]) for row in rows for n in (1, 2, 3) for at in range(len(row))}
+    # A packed key takes about 6 bytes.
+    assert 6 < max(stored) / len(ngrams) < 12
+
+
 def test_a_saved_model_scores_alike(spark, out_dir):
     docs = documents(spark, [prose(seed, 50) for seed in range(20)])
     model = katz.train(docs.where("doc_id < 15"), sizes=ONE_WAVE)

@@ -29,6 +29,15 @@ def test_dealt_entries_arrive_unchanged_and_in_the_order_of_their_senders():
     assert list(opened.weights) == [0.1, -2.5, 0.2, -5.0]
 
 
+def test_long_integers_of_every_width_arrive_unchanged():
+    layout = parcels.Layout(numbers=np.int64)
+    edges = [0, 255, 256, 2**16 - 1, 2**16, 2**32 - 1, 2**32, 2**63 - 1, -1, -(2**63)]
+    mail = [layout.deal(n, np.array([4, 4]), np.array([1, edge])) for n, edge in enumerate(edges)]
+    assert all(layout.open(parcel).numbers.dtype == np.int64 for parcel in mail)
+    numbers = layout.open(pa.concat_tables(mail)).numbers
+    assert numbers.reshape(-1, 2).tolist() == [[1, edge] for edge in edges]
+
+
 def test_nothing_can_be_dealt_and_opened():
     nothing = LAYOUT.deal(1, np.zeros(0, int), *np.zeros((3, 0)))
     assert len(nothing) == 0 and len(LAYOUT.open(nothing).keys) == 0
