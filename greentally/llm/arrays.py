@@ -60,9 +60,11 @@ def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order.sort()
     order = np.bitwise_and(order, low, out=order).view(np.int64)
     ascending = hashes[order]
-    if (ascending[1:] < ascending[:-1]).any():
-        order = order[np.argsort(ascending, kind="stable")]
-        ascending = hashes[order]
+    clashes = np.unique(ascending[np.flatnonzero(ascending[1:] < ascending[:-1])] & ~low)
+    starts = np.searchsorted(ascending, clashes)
+    mixed = ranges(starts, np.searchsorted(ascending, clashes | low, side="right") - starts)
+    in_order = mixed[np.argsort(ascending[mixed])]
+    order[mixed], ascending[mixed] = order[in_order], ascending[in_order]
     is_new = np.ones(len(hashes), bool)
     is_new[1:] = ascending[1:] != ascending[:-1]
     places = np.zeros(len(hashes), np.int32)

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greentally.llm.arrays import extend_hash, mix, number_hashes, offsets_of, run_offsets
+from greentally.llm.memory import reuse_memory
 from greentally.llm.parcels import (
     PARQUET_OPTIONS,
     Contents,
@@ -187,13 +188,15 @@ class KatzModel:
             table = table.withColumn("address", F.explode(F.sequence(first, first + copies - 1)))
 
         def ask(parcel: pa.Table) -> pa.Table:
+            reuse_memory()
             block = _BLOCK.open(parcel)
-            keys, _ = _tally(_ngrams(block, order))
+            keys, _ = _tally(_ngrams(block, order)[0])
             copy = int(mix(np.array([block.address], np.uint64))[0]) % copies
             addresses = shard_of(keys, shards) * copies + copy
             return route.send(_QUESTIONS, block.address, addresses, keys)
 
         def answer(kept: pa.Table, parcels: pa.Table) -> pa.Table:
+            reuse_memory()
             shard, mail = _MODEL.open(kept), _QUESTIONS.open(parcels)
             weights = _join_weights(shard.keys, shard, order)
             counts, weights = _look_up(mail.keys, shard.keys, shard.counts, weights)
@@ -201,6 +204,7 @@ class KatzModel:
             return route.send(_ANSWERS, mail.address, mail.senders, counts, *columns)
 
         def evaluate(parcel: pa.Table, replies: pa.Table) -> pa.Table:
+            reuse_memory()
             return _score_block(_BLOCK.open(parcel), _ANSWERS.open(replies), order, discounts)
 
         answers = deliver_to(table, route.carry(_QUESTIONS, for_each(blocks, ask)), answer)
@@ -250,43 +254,59 @@ def train(
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    reuse_memory()
     words = split_words(pc.ascii_lower(texts))
     return words.codes, np.diff(words.offsets), hash_strings(words.vocabulary)
 
 
-def _ngrams(block: Contents, order: int) -> np.ndarray:
-    """The key of the n-gram of each order that ends at each position of a block.
+def _ngrams(block: Contents, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a block's n-grams, and the number of the token at each position.
 
-    A text's positions are a start marker, which is only ever a context, its words and its end.
+    The keys are first one per distinct token, by number, and then for each higher order that of
+    the n-gram that ends at each position. A text's positions are a start marker, which is only ever
+    a context, its words and its end.
     """
     offsets = offsets_of(block.lengths + 2)
     starts, ends = offsets[:-1], offsets[1:] - 1
-    padded = np.zeros(order + offsets[-1], np.uint64)
-    tokens = padded[order:]
-    tokens[starts], tokens[ends] = _START, _END
-    tokens[tokens == 0] = block.vocabulary[block.codes]
-    keys = np.empty((order, len(tokens)), np.uint64)
-    for begin in range(0, len(tokens), _CACHED_TOKENS):
+    tokens = np.append(block.vocabulary, np.array([_START, _END], np.uint64))
+    padded, is_word = np.zeros(order + offsets[-1], np.int64), np.ones(offsets[-1], bool)
+    codes = padded[order:]
+    is_word[starts] = is_word[ends] = False
+    codes[is_word], codes[starts], codes[ends] = block.codes, len(tokens) - 2, len(tokens) - 1
+
+    keys, unigrams = np.empty(len(tokens) + (order - 1) * len(codes), np.uint64), mix(tokens)
+    keys[: len(tokens)] = unigrams << 3 | 1
+    keys[len(tokens) - 2] = _START_KEY
+    longer = keys[len(tokens) :].reshape(order - 1, len(codes))
+    for begin in range(0, len(codes), _CACHED_TOKENS):
         stretch = padded[begin : begin + order + _CACHED_TOKENS]
-        hashes, count = np.zeros_like(stretch), len(stretch) - order
-        for level in range(order):
-            hashes = extend_hash(hashes[:-1], stretch[level + 1 :])
-            keys[level, begin : begin + count] = hashes[-count:] << 3 | level + 1
+        hashes, items, count = unigrams.take(stretch), tokens.take(stretch), len(stretch) - order
+        for level in range(1, order):
+            hashes = extend_hash(hashes[:-1], items[level:])
+            longer[level - 1, begin : begin + count] = hashes[-count:] << 3 | level + 1
     for depth in range(order - 1):
-        keys[depth + 1 :, np.minimum(starts + depth, ends)] = _NO_NGRAM
-    keys[0, starts] = _START_KEY
-    return keys
+        longer[depth:, np.minimum(starts + depth, ends)] = _NO_NGRAM
+    return keys, codes
+
+
+def _number_ngrams(block: Contents, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct keys, ascending, and for each order which one ends at each position."""
+    keys, codes = _ngrams(block, order)
+    keys, places = number_hashes(keys)
+    longer = places[len(places) - (order - 1) * len(codes) :]
+    return keys, np.concatenate([places.take(codes), longer])
 
 
 def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.sort(keys, axis=None)
+    keys = np.sort(keys)
     runs = run_offsets(keys)
     return keys[runs[:-1]], np.diff(runs)
 
 
 def _levels(keys: np.ndarray) -> np.ndarray:
     """How many tokens each n-gram has before its last."""
-    return np.maximum(keys.astype(np.uint8) & _ORDER_BITS, 1) - 1
+    orders = keys.astype(np.uint8) & _ORDER_BITS
+    return orders - (orders > 0)
 
 
 def _is_context(keys: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
@@ -312,24 +332,32 @@ def _join(times: np.ndarray, counts: np.ndarray, doubles: np.ndarray) -> np.ndar
     return values
 
 
+def _context_times(keys: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
+    """1 for each context that was seen once, 2 for one seen more often, and 0 for other n-grams."""
+    return _is_context(keys, counts, order) * ((counts > 1) + np.uint8(1))
+
+
 def _split_weights(
     keys: np.ndarray, counts: np.ndarray, weights: np.ndarray, order: int
 ) -> list[Ragged]:
-    return _split(counts * _is_context(keys, counts, order), weights, weights)
+    return _split(_context_times(keys, counts, order), weights, weights)
 
 
 def _join_weights(keys: np.ndarray, found: Contents, order: int) -> np.ndarray:
-    times = found.counts * _is_context(keys, found.counts, order)
-    return _join(times, found.shorter_counts, found.backoffs)
+    return _join(_context_times(keys, found.counts, order), found.shorter_counts, found.backoffs)
 
 
 def _look_up(keys: np.ndarray, known: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
-    """The values that `columns` have for `keys` among the ascending `known` ones, or else 0."""
+    """The values that `columns` have for `keys` among the ascending `known` ones, or else 0.
+
+    Each key is searched once and in ascending order, so that a search finds its path in the cache.
+    """
     if not len(known):
         return [np.zeros(len(keys), column.dtype) for column in columns]
-    found = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    present = known[found] == keys
-    return [np.where(present, column[found], 0) for column in columns]
+    distinct, places = number_hashes(keys)
+    found = np.searchsorted(known[:-1], distinct)
+    present = known.take(found) == distinct
+    return [np.where(present, column.take(found), 0).take(places) for column in columns]
 
 
 def _count(
@@ -346,13 +374,18 @@ def _count(
     low, high = first_key(int(wave[0]), shards), first_key(int(wave[-1]) + 1, shards) - 1
 
     def count_block(parcel: pa.Table) -> pa.Table:
+        reuse_memory()
         block = _BLOCK.open(parcel)
-        keys = _ngrams(block, order).ravel()
-        keys, counts = _tally(np.compress((keys >= low) & (keys <= high), keys))
+        ngrams, codes = _ngrams(block, order)
+        due, repeats = (ngrams >= low) & (ngrams <= high), np.bincount(codes) - 1
+        keys, counts = _tally(np.compress(due, ngrams))
+        repeated = np.flatnonzero(due[: len(repeats)] & (repeats > 0))
+        np.add.at(counts, np.searchsorted(keys, ngrams[repeated]), repeats[repeated])
         counts[keys == _NO_NGRAM] = 0
         return route.send(_COUNTS, block.address, shard_of(keys, shards), keys, counts)
 
     def count_shard(parcels: pa.Table) -> pa.Table:
+        reuse_memory()
         mail = _COUNTS.open(parcels)
         keys, ngram = number_hashes(mail.keys)
         counts = np.bincount(ngram, mail.counts).astype(np.int64)
@@ -418,8 +451,9 @@ def _masses(
     """
 
     def seen_masses(parcel: pa.Table, replies: pa.Table) -> pa.Table:
+        reuse_memory()
         block, reply = _BLOCK.open(parcel), _TOTALS.open(replies)
-        keys, ngram = number_hashes(_ngrams(block, order).ravel())
+        keys, ngram = _number_ngrams(block, order)
         counts, levels, positions = reply.counts, _levels(keys), len(ngram) // order
         # Where each n-gram stands without its first token. Its context stands just before that.
         below = np.zeros(len(keys), np.int32)
@@ -447,6 +481,7 @@ def _weigh(counted: DataFrame, masses: DataFrame, order: int, discounts: Discoun
     """The shards of the model: the `counted` n-grams, with the weights that their `masses` give."""
 
     def model_shard(kept: pa.Table, parcels: pa.Table) -> pa.Table:
+        reuse_memory()
         shard, mail = _COUNTED.open(kept), _MASSES.open(parcels)
         keys, counts, places = shard.keys, shard.counts, shard.places.view(np.int64)
         levels = _levels(keys)
@@ -471,9 +506,10 @@ def _weigh(counted: DataFrame, masses: DataFrame, order: int, discounts: Discoun
 
 
 def _score_block(block: Contents, answers: Contents, order: int, discounts: Discounts) -> pa.Table:
-    keys, ngram = number_hashes(_ngrams(block, order).ravel())
+    keys, ngram = _number_ngrams(block, order)
     ngram = ngram.reshape(order, -1)
-    counts, weights = answers.counts[ngram], _join_weights(keys, answers, order)[ngram[:-1]]
+    counts = answers.counts.take(ngram)
+    weights = _join_weights(keys, answers, order).take(ngram[:-1])
     starts = offsets_of(block.lengths + 2)[:-1]
 
     def per_text(values: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Keeping the memory of Python workers small, since it comes on top of the executor's heap."""
 
 import ctypes
+import gc
 import sys
 
 import pyarrow as pa
@@ -8,6 +9,10 @@ from pyspark.sql import SparkSession
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 6 * 2**20
+# The options of glibc's `mallopt`.
+_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
+# Fewer objects than a worker's libraries are made of, and more than a task adds.
+_MANY_OBJECTS = 30_000
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -20,6 +25,22 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+def reuse_memory() -> None:
+    """Have this worker keep up to 256 MB of freed memory for its next NumPy and Arrow arrays.
+
+    Otherwise each array of a few megabytes gets new pages, which the system must first map and
+    clear. Loaded libraries are also spared the garbage collection that follows every task. Both
+    last as long as the worker; `release_memory` still gives the memory back.
+    """
+    # Counting frozen objects is slow, so that is asked last.
+    if len(gc.get_objects()) > _MANY_OBJECTS and not gc.get_freeze_count():
+        gc.freeze()
+    if sys.platform == "linux" and (option := getattr(ctypes.CDLL(None), "mallopt", None)):
+        option(_M_MMAP_THRESHOLD, 32 * 2**20)
+        option(_M_TRIM_THRESHOLD, 256 * 2**20)
+        pa.set_memory_pool(pa.system_memory_pool())
+
+
 def release_memory() -> None:
     """Give freed memory back to the system. A worker outlives its task and would keep its peak."""
     pa.default_memory_pool().release_unused()

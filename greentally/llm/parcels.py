@@ -11,7 +11,7 @@ A block sends each key once, however often it has it, so no key can crowd a shar
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
-from itertools import count
+from itertools import accumulate, count, pairwise
 from types import SimpleNamespace
 from typing import NamedTuple
 
@@ -29,6 +29,8 @@ from greentally.storage import Scratch
 LAST_ID = 2**63 - 1
 # The sender of a row that holds a bundle, whose parcels name their own.
 _MANY_SENDERS = -1
+# So many values are decoded at a time, which keeps them inside the processor's cache.
+_CACHED_VALUES = 2**15
 
 PARCELS = "address long, sender long, size long, payload binary"
 _ARROW_PARCELS = pa.schema(
@@ -97,9 +99,11 @@ class Layout:
         cuts = run_offsets(addresses)
 
         def cut_up(column: np.ndarray | Ragged) -> list[np.ndarray]:
+            values, bounds = column, cuts
             if isinstance(column, tuple):
-                return np.split(column[0], offsets_of(column[1])[cuts])[1:-1]
-            return np.split(column, cuts)[1:-1]
+                values, lengths = column
+                bounds = offsets_of(np.add.reduceat(lengths, cuts[:-1], dtype=np.int64))
+            return [values[start:end] for start, end in pairwise(bounds.tolist())]
 
         payloads = [self._pack(arrays) for arrays in zip(*map(cut_up, columns))]
         fields = [addresses[cuts[:-1]], [sender] * len(payloads), np.diff(cuts), payloads]
@@ -136,45 +140,80 @@ class Layout:
         return Layout(**labels, **{f"n_{name}": np.int32 for name in self.types}, **self.types)
 
     def _join(self, parcels: pa.Table) -> Contents:
-        rows = sorted(parcels.to_pylist(), key=lambda row: row["sender"])
-        nothing = [np.zeros(0, kind) for kind in self.types.values()]
-        columns = zip(nothing, *(self._unpack(row["payload"]) for row in rows))
+        senders, payloads = parcels["sender"].to_pylist(), parcels["payload"]
+        rows = sorted(range(len(senders)), key=senders.__getitem__)
+        unpacked = [self._unpack(payloads[row].as_buffer()) for row in rows]
         sent = parcels.select(["sender", "size"]).drop_null().sort_by("sender")
         return Contents(
-            address=rows[0]["address"] if rows else None,
+            address=parcels["address"][rows[0]].as_py() if rows else None,
             senders=np.repeat(sent["sender"].to_numpy(), sent["size"].to_numpy()),
-            **dict(zip(self.types, map(np.concatenate, columns))),
+            **{
+                name: _end_to_end([arrays[column] for arrays in unpacked], kind)
+                for column, (name, kind) in enumerate(self.types.items())
+            },
         )
 
     def _pack(self, arrays: tuple[np.ndarray, ...]) -> bytes:
         """Compress hash keys as differences, and integers byte by byte, which both shrink well.
 
-        Long integers first lose the high bytes that none of them uses, which saves time.
+        Long integers first lose the high bytes that none of them uses, which saves time. The low
+        halves of large differences are random, and so go uncompressed; a negative width says so.
         """
-        chunks, widths = [], []
+        plain, chunks, widths = [], [], []
         for values, kind in zip(arrays, self.types.values(), strict=True):
-            values = np.ascontiguousarray(values, kind)
+            values, first, width = np.ascontiguousarray(values, kind), 0, kind.itemsize
             if kind == np.uint64:
-                values = np.concatenate([values[:1], values[1:] - values[:-1]])
-            elif kind == np.int64:
-                values = values.astype(np.min_scalar_type(values.view(np.uint64).max(initial=0)))
-            raw = values.view(np.uint8).reshape(-1, values.itemsize)
-            chunks.append((raw if kind == np.float64 else raw.T).ravel())
-            widths.append(values.itemsize)
-        shapes = np.array([[len(values) for values in arrays], widths], np.uint32)
-        return shapes.tobytes() + pa.compress(b"".join(chunks), "zstd", asbytes=True)
-
-    def _unpack(self, payload: bytes) -> Iterator[np.ndarray]:
-        """The packed arrays. Long integers stay narrow until `_join` puts them end to end."""
-        kinds = self.types.values()
-        shapes = np.frombuffer(payload, np.uint32, 2 * len(kinds)).reshape(2, -1)
-        ends = offsets_of(shapes.prod(axis=0, dtype=np.int64))
-        body = np.frombuffer(pa.decompress(payload[shapes.nbytes :], ends[-1], "zstd"), np.uint8)
-        for raw, kind, width in zip(np.split(body, ends[1:-1]), kinds, shapes[1].tolist()):
-            if kind != np.float64 and width > 1:
-                raw = np.stack(list(raw.reshape(width, -1)), axis=1).ravel()
-            values = raw.view(kind if width == kind.itemsize else f"u{width}")
-            yield np.cumsum(values, out=values) if kind == np.uint64 else values
+                values = _differences(values)
+                if np.count_nonzero(values >= 2**32) > len(values) / 2:
+                    plain.append(values.astype(np.uint32))
+                    first = 4
+            if kind in (np.uint64, np.int64):
+                width = max(1, (int(values.view(np.uint64).max(initial=0)).bit_length() + 7) // 8)
+            raw = values.view(np.uint8).reshape(-1, kind.itemsize)
+            chunks.append((raw if kind == np.float64 else raw.T[first:width]).ravel())
+            widths.append(first - width if first else width)
+        shapes = np.array([[len(values) for values in arrays], widths], np.int32)
+        return b"".join([shapes, *plain, pa.compress(b"".join(chunks), "zstd", asbytes=True)])
+
+    def _unpack(self, payload: pa.Buffer) -> list[list[np.ndarray]]:
+        """Each packed array as the low part of its values, followed by each higher byte of them."""
+        shapes = np.frombuffer(payload, np.int32, 2 * len(self.types)).reshape(2, -1).T
+        arrays, at, size = [[] for _ in self.types], shapes.nbytes, 0
+        for parts, (length, width) in zip(arrays, shapes.tolist()):
+            size += length * abs(width)
+            if width < 0:
+                parts.append(np.frombuffer(payload, np.uint32, length, at))
+                at += parts[0].nbytes
+        body, at = pa.decompress(payload[at:], size, "zstd", asbytes=True), 0
+        for parts, kind, (length, width) in zip(arrays, self.types.values(), shapes.tolist()):
+            raw = np.ndarray((abs(width), length), np.uint8, body, at)
+            parts.extend([raw.ravel().view(kind)] if kind == np.float64 else raw)
+            at += raw.size
+        return arrays
+
+
+def _differences(keys: np.ndarray) -> np.ndarray:
+    steps = np.empty_like(keys)
+    steps[:1] = keys[:1]
+    np.subtract(keys[1:], keys[:-1], out=steps[1:])
+    return steps
+
+
+def _end_to_end(arrays: list[list[np.ndarray]], kind: np.dtype) -> np.ndarray:
+    """Decode the unpacked `arrays` of one column, each straight into its place in the result."""
+    joined, at = np.empty(sum(len(parts[0]) for parts in arrays), kind), 0
+    for low, *higher in arrays:
+        values = joined[at : at + len(low)]
+        raw = values.view(np.uint8).reshape(-1, kind.itemsize)
+        for begin in range(0, len(values), _CACHED_VALUES):
+            stretch = slice(begin, begin + _CACHED_VALUES)
+            values[stretch] = low[stretch]
+            for byte, part in enumerate(higher, low.itemsize):
+                raw[stretch, byte] = part[stretch]
+        if kind == np.uint64:
+            values.cumsum(out=values)
+        at += len(values)
+    return joined
 
 
 def document_layout(**types: type) -> Layout:
@@ -242,7 +281,10 @@ def deliver_to(
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each hash key. Shards are equal ranges, so sorted keys are sorted by shard."""
-    return ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int64)
+    scaled = keys >> 32
+    scaled *= np.uint64(shards)
+    scaled >>= 32
+    return scaled.view(np.int64)
 
 
 def first_key(shard: int, shards: int) -> int:

@@ -15,6 +15,21 @@ def test_hashes_are_numbered_in_order_even_if_only_their_low_bits_differ(values)
     assert distinct[places].tolist() == values
 
 
+def test_only_the_hashes_that_clash_are_sorted_again(monkeypatch):
+    hashes = np.random.default_rng(1).integers(2**64, size=10_000, dtype=np.uint64)
+    hashes[[5, 700, 9_000]] = [2**40 + 3, 2**40 + 1, 2**40 + 2]
+    argsort, sizes = np.argsort, []
+
+    def measured(values, **options):
+        sizes.append(len(values))
+        return argsort(values, **options)
+
+    monkeypatch.setattr(np, "argsort", measured)
+    distinct, places = number_hashes(hashes)
+    assert distinct.tolist() == sorted(hashes.tolist()) and (distinct[places] == hashes).all()
+    assert sum(sizes) == 3
+
+
 @pytest.mark.parametrize("shards", [1, 3, 64, 1_001])
 def test_first_keys_are_the_borders_of_the_shards(shards):
     borders = np.array([first_key(shard, shards) for shard in range(1, shards)], np.uint64)

@@ -38,6 +38,27 @@ def test_long_integers_of_every_width_arrive_unchanged():
     assert numbers.reshape(-1, 2).tolist() == [[1, edge] for edge in edges]
 
 
+def test_long_runs_of_keys_arrive_unchanged_however_far_apart_they_lie():
+    layout, chance = parcels.Layout(flags=bool, keys=np.uint64), np.random.default_rng(1)
+    for bits in range(1, 65):
+        keys = chance.integers(2**bits, size=70_001, dtype=np.uint64).cumsum()
+        opened = layout.open(layout.wrap(0, len(keys), keys % 2 == 0, keys))
+        assert (opened.keys == keys).all() and (opened.flags == (keys % 2 == 0)).all()
+
+
+def test_the_random_and_the_unused_bytes_of_keys_are_not_compressed(monkeypatch):
+    keys = np.sort(np.random.default_rng(1).integers(2**56, size=10_000, dtype=np.uint64))
+    compress, sizes = pa.compress, []
+
+    def measured(data, *codec, **options):
+        sizes.append(len(data))
+        return compress(data, *codec, **options)
+
+    monkeypatch.setattr(pa, "compress", measured)
+    parcel = parcels.Layout(keys=np.uint64).wrap(0, len(keys), keys)
+    assert sizes == [2 * len(keys)] and parcel["payload"].nbytes < 6 * len(keys)
+
+
 def test_nothing_can_be_dealt_and_opened():
     nothing = LAYOUT.deal(1, np.zeros(0, int), *np.zeros((3, 0)))
     assert len(nothing) == 0 and len(LAYOUT.open(nothing).keys) == 0
