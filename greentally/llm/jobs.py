Language-model scores: use counts where they already lie

Symptom: language_model_scores (op1) wrote and read 9.79 GB of shuffle for each GB of documents.
Evidence: of 4987 MB on 0.51 GB, 2413 MB were look-ups for scoring, mostly for training documents that had just been sent the same counts, and 776 MB moved the counted shards a second time to weigh them.
Fix: keep the counts where training puts them. train(with_scores=True) scores the training documents from the totals they get anyway, so only held-out ones query the model, and counted shards are stored bucketed by shard. Nothing is broadcast and the scores are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1034 -> 943 s, shuffle 5.44 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 15.15 -> 11.63 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7591 -> 5406 s, shuffle 101.66 -> 44.07 GB, spill 0.00 -> 0.00 GB, read 140.20 -> 106.01 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 168 -> 101 MB; with hot keys, at 0.6 GB of input CPU 514 -> 538 s, shuffle 1.50 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 3.55 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -75,9 +75,9 @@ def held_out(folds: int, fold: int) -> Column:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a trigram model of six sevenths of them."""
     docs, unseen = read_corpus_table(spark, data_dir), held_out(7, 2)
-    model = katz.train(docs.where(~unseen))
+    model = katz.train(docs.where(~unseen), with_scores=True)
     tokens = F.lit(model.discounts.tokens).cast("long").alias("train_tokens")
-    scores = model.score(docs)
+    scores = model.training_scores.unionByName(model.score(docs.where(unseen)))
     return scores.select("doc_id", unseen, "n_tokens", "n_known", tokens, "base_score", "score")
 
 

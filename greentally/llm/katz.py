@@ -12,12 +12,15 @@ model is a table of keys, counts and weights, partitioned by key and never broad
 Keys and doubles hardly compress, while small counts do. Most contexts are seen once, and so have
 one follower. Their weight follows from that follower's count after the next shorter context, so the
 model holds that count in its place.
+
+Training tells each block of documents the corpus counts of its n-grams. Unless the model drops rare
+ones, those documents never back off, and so can be scored there and then.
 """
 
 import posixpath
 from collections.abc import Iterator
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from math import ceil
 
@@ -30,6 +33,7 @@ from pyspark.sql import functions as F
 from greentally.llm.arrays import extend_hash, mix, number_hashes, offsets_of, run_offsets
 from greentally.llm.memory import reuse_memory
 from greentally.llm.parcels import (
+    PARCELS,
     PARQUET_OPTIONS,
     Contents,
     Layout,
@@ -44,6 +48,7 @@ from greentally.llm.parcels import (
     shard_of,
     shards_for,
     store,
+    store_as_grouped,
     store_by_address,
     store_waves_by_address,
 )
@@ -81,6 +86,7 @@ _ANSWERS = Layout(counts=np.int64, shorter_counts=np.int64, backoffs=np.float64)
 
 _SUMMARY = "shards long, shares array<array<double>>, tokens long, words long, unknown double"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_SCORE_COLUMNS = [field.split()[0] for field in _SCORES.split(",")]
 
 
 @dataclass(frozen=True)
@@ -140,12 +146,16 @@ class Discounts:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A trained model, whose `table` of `shards` parts lies in the session's shared storage."""
+    """A trained model, whose `table` of `shards` parts lies in the session's shared storage.
+
+    It has `training_scores` if `train` was asked for them. They are not saved with it.
+    """
 
     order: int
     discounts: Discounts
     table: DataFrame
     shards: int
+    training_scores: DataFrame | None = None
 
     def save(self, path: str) -> None:
         """Write the model to a new folder, from which any later session can `load` it."""
@@ -205,14 +215,21 @@ class KatzModel:
 
         def evaluate(parcel: pa.Table, replies: pa.Table) -> pa.Table:
             reuse_memory()
-            return _score_block(_BLOCK.open(parcel), _ANSWERS.open(replies), order, discounts)
+            block, reply = _BLOCK.open(parcel), _ANSWERS.open(replies)
+            keys, ngram = _number_ngrams(block, order)
+            ngram = ngram.reshape(order, -1)
+            weights = _join_weights(keys, reply, order).take(ngram[:-1])
+            return _score_block(block, reply.counts.take(ngram), weights, discounts)
 
         answers = deliver_to(table, route.carry(_QUESTIONS, for_each(blocks, ask)), answer)
         return deliver_to(blocks, route.carry(_ANSWERS, answers), evaluate, _SCORES)
 
 
 def train(
-    docs: DataFrame, min_counts: tuple[int, ...] = (1, 1, 1), sizes: Sizes = Sizes()
+    docs: DataFrame,
+    min_counts: tuple[int, ...] = (1, 1, 1),
+    sizes: Sizes = Sizes(),
+    with_scores: bool = False,
 ) -> KatzModel:
     """Count all n-grams of all `docs` and build their model.
 
@@ -220,11 +237,14 @@ def train(
     and its mass goes to the backoff. The default is a trigram model that keeps every n-gram, also
     those seen once. Repeated rows count as often as they occur. A model of no rows knows only the
     unknown word, which then has probability 1.
+
+    `with_scores` gives the model `training_scores`, the rows that it would `score` for `docs`. If
+    it keeps every n-gram, they take no shuffle of their own.
     """
     order = len(min_counts)
     if not 1 <= order <= _ORDER_BITS or min_counts[0] != 1 or sorted(min_counts) != [*min_counts]:
         raise ValueError("min_counts needs 1 to 7 entries that start at 1 and never fall.")
-    spark = docs.sparkSession
+    spark, scoring = docs.sparkSession, with_scores and max(min_counts) == 1
     with Scratch(spark) as scratch, ExitStack() as stack:
         with Scratch(spark) as corpus:
             blocks = store_by_address(corpus, in_blocks(docs, _BLOCK, _words, sizes.block_bytes))
@@ -233,24 +253,36 @@ def train(
             waves = np.array_split(np.arange(shards), min(sizes.waves, shards))
             folders = [stack.enter_context(Scratch(spark)) for _ in waves]
             parts = [
-                store(folder, _count(blocks, min_counts, shards, wave, route))
+                store_as_grouped(folder, _count(blocks, min_counts, shards, wave, route), "shard")
                 for wave, folder in zip(waves, folders)
             ]
-            counted = reduce(DataFrame.union, parts)
+            counted = reduce(DataFrame.union, parts).drop("shard")
             discounts = _good_turing(counted.where(F.col("address") < 0), order)
             totals = route.carry(_TOTALS, counted.where(F.col("sender").isNotNull()))
-            masses = store(scratch, _masses(blocks, totals, order, discounts, shards, route))
+            found = _masses(blocks, totals, order, discounts, shards, route, scoring)
+            # Masses that have hops ahead of them are needed only until they have taken those.
+            found = store(corpus if route.hops > 1 else scratch, found)
+            texts = found.where(F.col("address").isNull())
+            scores = store(Scratch(spark), texts.select(_SCORE_COLUMNS)) if scoring else None
+            masses = found.where(F.col("address").isNotNull()).drop(*_SCORE_COLUMNS)
+            if route.hops > 1:
+                masses = store(scratch, route.carry(_MASSES, masses))
 
         def model_waves() -> Iterator[DataFrame]:
             """Each wave of the model takes the place of its counts on disk."""
             for wave, folder, part in zip(waves, folders, parts):
                 due = F.col("address").between(int(wave[0]), int(wave[-1]))
-                counts = part.where(due & F.col("sender").isNull())
+                # These rows' address is their shard, by which they are already partitioned.
+                counts = part.where(due & F.col("sender").isNull()).drop("address")
+                counts = counts.withColumnRenamed("shard", "address")
                 yield _weigh(counts, masses.where(due), order, discounts)
                 folder.remove()
 
         table = store_waves_by_address(Scratch(spark), model_waves())
-    return KatzModel(order, discounts, table, shards)
+    model = KatzModel(order, discounts, table, shards, scores)
+    if with_scores and not scoring:
+        return replace(model, training_scores=model.score(docs, sizes))
+    return model
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -368,7 +400,7 @@ def _count(
     Gives three kinds of parcels: each shard's counts, its census of them at a negative address,
     and for each block the corpus counts of its n-grams. One of the blocks that have an n-gram is
     told that it owns it. A shard notes the `places` among its keys of the contexts that each block
-    sent, so that their masses can come without keys.
+    sent, so that their masses can come without keys. Every row names the `shard` that made it.
     """
     order, least = len(min_counts), np.array([1, *min_counts])
     low, high = first_key(int(wave[0]), shards), first_key(int(wave[-1]) + 1, shards) - 1
@@ -399,9 +431,11 @@ def _count(
         replies = route.send(_TOTALS, mail.address, mail.senders, totals, owned)
         places = (np.cumsum(kept) - 1)[np.compress(_is_context(mail.keys, totals, order), ngram)]
         table = _COUNTED.wrap(mail.address, kept.sum(), keys[kept], counts[kept], places)
-        return pa.concat_tables([table, census, replies])
+        rows = pa.concat_tables([table, census, replies])
+        return rows.append_column("shard", pa.repeat(mail.address, len(rows)))
 
-    return deliver(route.carry(_COUNTS, for_each(blocks, count_block)), count_shard)
+    sent = route.carry(_COUNTS, for_each(blocks, count_block))
+    return deliver(sent, count_shard, f"{PARCELS}, shard long")
 
 
 def _good_turing(censuses: DataFrame, order: int) -> Discounts:
@@ -443,17 +477,18 @@ def _masses(
     discounts: Discounts,
     shards: int,
     route: Route,
+    scoring: bool,
 ) -> DataFrame:
     """For each context of each block, the discounted counts of the followers that the block owns.
 
     They are added up after the context itself and after the next shorter one. A single follower
     comes as its plain counts. The owner of a repeated context adds the count of the shorter one.
+    The parcels have yet to be carried. When `scoring`, each text adds a row without an address.
     """
 
-    def seen_masses(parcel: pa.Table, replies: pa.Table) -> pa.Table:
-        reuse_memory()
-        block, reply = _BLOCK.open(parcel), _TOTALS.open(replies)
-        keys, ngram = _number_ngrams(block, order)
+    def seen_masses(
+        block: Contents, reply: Contents, keys: np.ndarray, ngram: np.ndarray
+    ) -> pa.Table:
         counts, levels, positions = reply.counts, _levels(keys), len(ngram) // order
         # Where each n-gram stands without its first token. Its context stands just before that.
         below = np.zeros(len(keys), np.int32)
@@ -474,7 +509,19 @@ def _masses(
             columns += _split(followers, single, sums)
         return route.send(_MASSES, block.address, shard_of(keys[contexts], shards), *columns)
 
-    return route.carry(_MASSES, deliver_to(blocks, totals, seen_masses))
+    def use_totals(parcel: pa.Table, replies: pa.Table) -> pa.Table:
+        reuse_memory()
+        block, reply = _BLOCK.open(parcel), _TOTALS.open(replies)
+        keys, ngram = _number_ngrams(block, order)
+        masses = seen_masses(block, reply, keys, ngram)
+        if not scoring:
+            return masses
+        counts = reply.counts.take(ngram.reshape(order, -1))
+        no_weights = np.broadcast_to(0.0, counts[:-1].shape)
+        scores = _score_block(block, counts, no_weights, discounts)
+        return pa.concat_tables([masses, scores], promote_options="default")
+
+    return deliver_to(blocks, totals, use_totals, f"{PARCELS}, {_SCORES}" if scoring else PARCELS)
 
 
 def _weigh(counted: DataFrame, masses: DataFrame, order: int, discounts: Discounts) -> DataFrame:
@@ -505,12 +552,11 @@ def _weigh(counted: DataFrame, masses: DataFrame, order: int, discounts: Discoun
     return deliver_to(counted, masses, model_shard)
 
 
-def _score_block(block: Contents, answers: Contents, order: int, discounts: Discounts) -> pa.Table:
-    keys, ngram = _number_ngrams(block, order)
-    ngram = ngram.reshape(order, -1)
-    counts = answers.counts.take(ngram)
-    weights = _join_weights(keys, answers, order).take(ngram[:-1])
-    starts = offsets_of(block.lengths + 2)[:-1]
+def _score_block(
+    block: Contents, counts: np.ndarray, weights: np.ndarray, discounts: Discounts
+) -> pa.Table:
+    """Score a block's texts from the `counts` and `weights` of each order at each position."""
+    order, starts = len(counts), offsets_of(block.lengths + 2)[:-1]
 
     def per_text(values: np.ndarray) -> np.ndarray:
         values[starts] = 0

@@ -44,6 +44,8 @@ PARQUET_OPTIONS = {
     "parquet.block.size": 16 * 2**20,
 }
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A task then sorts its rows by bucket only once it meets a second bucket.
+_SORT_ON_DEMAND = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 # The arrays of all parcels for one address, by name, with that `address` and their `senders`.
 Contents = SimpleNamespace
@@ -264,9 +266,11 @@ def for_each(
     return parcels.mapInArrow(one_by_one, schema)
 
 
-def deliver(parcels: DataFrame, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """The parcels that `step` makes of all those for each address."""
-    return parcels.groupBy("address").applyInArrow(step, PARCELS)
+def deliver(
+    parcels: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str = PARCELS
+) -> DataFrame:
+    """The rows that `step` makes of all `parcels` for each address."""
+    return parcels.groupBy("address").applyInArrow(step, schema)
 
 
 def deliver_to(
@@ -311,7 +315,15 @@ def store_by_address(scratch: Scratch, parcels: DataFrame) -> DataFrame:
     return store_waves_by_address(scratch, [parcels])
 
 
-def store_waves_by_address(scratch: Scratch, waves: Iterable[DataFrame]) -> DataFrame:
+def store_as_grouped(scratch: Scratch, rows: DataFrame, key: str) -> DataFrame:
+    """Store `rows` that were grouped by `key` so that later steps on it need not shuffle them."""
+    with default_settings(scratch.spark, _SORT_ON_DEMAND):
+        return store_waves_by_address(scratch, [rows], key)
+
+
+def store_waves_by_address(
+    scratch: Scratch, waves: Iterable[DataFrame], address: str = "address"
+) -> DataFrame:
     """Like `store_by_address`, for one or more `waves`. Each is stored before the next is taken."""
     spark, name, path = scratch.spark, f"greentally_{uuid.uuid4().hex}", scratch.new_path()
     limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
@@ -319,7 +331,7 @@ def store_waves_by_address(scratch: Scratch, waves: Iterable[DataFrame]) -> Data
     with default_settings(spark, _FREE_SHUFFLE_FILES):
         for parcels in waves:
             writer = parcels.write.format("parquet").options(path=path, **PARQUET_OPTIONS)
-            writer.bucketBy(buckets, "address").saveAsTable(name, mode="append")
+            writer.bucketBy(buckets, address).saveAsTable(name, mode="append")
     table = spark.table(name)
     # The table is external, so this only frees its name. The DataFrame keeps files and buckets.
     spark.sql(f"DROP TABLE {name}")

@@ -98,6 +98,50 @@ def test_the_job_gives_trigrams_seen_once_their_discounted_count(spark, tmp_path
         assert scores[number].score == pytest.approx(expected, rel=1e-9)
 
 
+@pytest.mark.parametrize(
+    "min_counts, sizes",
+    [((1, 1, 1), SEVERAL_HOPS), ((1, 1, 2), ONE_WAVE), ((1, 1, 1, 1), SMALL), ((1,), ONE_WAVE)],
+)
+def test_training_scores_equal_those_that_the_model_gives(spark, min_counts, sizes):
+    rows = [*enumerate([prose(seed % 30, 150) for seed in range(40)] + ODD_TEXTS)]
+    rows += [rows[0], (0, "a b"), (None, "a b"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    model = katz.train(docs, min_counts, sizes, with_scores=True)
+    scores = model.training_scores.collect()
+    assert len(scores) == len(rows)
+    assert Counter(scores) == Counter(model.score(docs, sizes).collect())
+
+
+@pytest.mark.parametrize("ids", [[*range(30), 0, 1, None, None], []])
+def test_the_job_looks_up_only_held_out_documents(spark, monkeypatch, tmp_path, ids):
+    rows = [(doc_id, prose(seed, 20) if seed % 9 else None) for seed, doc_id in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    score, asked = katz.KatzModel.score, []
+
+    def note_and_score(model, docs):
+        asked.extend(row.doc_id for row in docs.collect())
+        return score(model, docs, ONE_WAVE)
+
+    monkeypatch.setattr(katz.KatzModel, "score", note_and_score)
+    scores = jobs.language_model_scores(spark, str(tmp_path)).collect()
+    assert Counter(row.doc_id for row in scores) == Counter(ids)
+    assert Counter(asked) == Counter(row.doc_id for row in scores if row.held_out)
+
+
+def test_counts_are_not_shuffled_again_to_meet_their_masses(spark, monkeypatch, capsys):
+    weigh = katz._weigh
+
+    def weigh_and_explain(*arguments):
+        shards = weigh(*arguments)
+        shards.explain()
+        return shards
+
+    monkeypatch.setattr(katz, "_weigh", weigh_and_explain)
+    katz.train(documents(spark, [prose(seed, 50) for seed in range(5)]), sizes=ONE_WAVE)
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_training_never_stores_the_ngrams_twice(spark, monkeypatch, tmp_path):
     monkeypatch.setattr("greentally.storage.shared_folder", lambda _: str(tmp_path))
     remove, stored = Scratch.remove, []
