@@ -20,16 +20,20 @@ def join_in_lanes(
     """Join `table`, which has one row per `key`, to `rows`, salting the keys that have many.
 
     `sizes` gives the `n_rows` of each key; without it they are counted, so store `rows` first.
+    Other keys are joined as they are, so a `table` that is partitioned by `key` stays where it is.
     """
     if sizes is None:
         sizes = rows.groupBy(key).agg(F.count("*").alias("n_rows"))
     counted = sizes.select(key, F.ceil(F.col("n_rows") / LANE_ROWS).alias("lanes"))
     crowded = broadcast_if_small(counted.where(F.col("lanes") > 1))
-    lanes = F.coalesce("lanes", F.lit(1))
+    if crowded.isEmpty():
+        return rows.join(table, key)
+    lanes = F.col("lanes")
     own_lane, every_lane = F.pmod(F.xxhash64(*rows.columns), lanes), F.sequence(F.lit(0), lanes - 1)
-    salted = rows.join(crowded, key, "left").withColumn("lanes", own_lane)
-    copies = table.join(crowded, key, "left").withColumn("lanes", F.explode(every_lane))
-    return salted.join(copies, [key, "lanes"]).drop("lanes")
+    salted = rows.join(crowded, key).withColumn("lanes", own_lane)
+    copies = table.join(crowded, key).withColumn("lanes", F.explode(every_lane))
+    unsalted = rows.join(crowded, key, "anti").join(table, key)
+    return unsalted.unionByName(salted.join(copies, [key, "lanes"]).drop("lanes"))
 
 
 def components(scratch: Scratch, links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:

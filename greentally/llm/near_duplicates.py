@@ -5,10 +5,13 @@ sketch takes the few labelled shingles with the least hashes and hashes them in
 texts share a bucket only if they have the same material in the same order. Texts that share a
 bucket are linked if aligning their words confirms it, and classes are the connected components.
 
-No pair in a bucket is given up, yet few are aligned. First every member is aligned with one pivot,
+No pair in a bucket is given up, yet few are aligned. First every member is compared with one pivot,
 which unites a group of copies in linear time. Then only pairs that are still in different classes
 are looked at, inside tiles of bounded size. Word counts rule out most of them for certain, and two
 classes are compared only until one link is found. Pairs never leave a tile.
+
+Unrelated texts meet in a bucket more often the larger the corpus is. So texts are shuffled once and
+stay partitioned by node, and one moves again only for a pair that word counts cannot rule out.
 """
 
 from collections.abc import Iterator
@@ -31,6 +34,7 @@ from greentally.llm.arrays import (
     row_numbers,
 )
 from greentally.llm.links import components, join_in_lanes
+from greentally.llm.parcels import store, store_as_grouped
 from greentally.llm.text import (
     BLOCK_BYTES,
     Words,
@@ -178,21 +182,26 @@ def _classes(docs: DataFrame, likeness: Likeness, tile_texts: int) -> DataFrame:
     """Each row's `doc_id` and `node`, and both again for the `first` row of its class."""
     docs = ids_and_texts(docs).select("doc_id", _node(), "text")
     with Scratch(docs.sparkSession) as scratch:
-        rows = scratch.table(docs.select("doc_id", "node", _sketch(likeness).alias("sketch")))
-        sketches = rows.select("node", "sketch.*").dropDuplicates(["node"])
-        members = _shared_buckets(scratch, sketches)
-        texts = docs.select("node", "text").dropDuplicates(["node"])
-        texts = scratch.table(texts.join(members.select("node").distinct(), "node", "semi"))
+        with Scratch(docs.sparkSession) as corpus:
+            texts = docs.select("node", "text").dropDuplicates(["node"])
+            sketches = texts.withColumn("sketch", _sketch(likeness))
+            sketches = _store_by_node(corpus, sketches.select("node", "text", "sketch.*"))
+            members = _shared_buckets(scratch, sketches)
+            texts = sketches.drop("buckets").join(members.select("node").distinct(), "node", "semi")
+            texts = _store_by_node(scratch, texts)
+        counts, texts = texts.select("node", "words", "bins"), texts.select("node", "text")
 
         with_pivots = members.where(F.col("node") != F.col("other")).select("node", "other")
         with_pivots = scratch.table(with_pivots.distinct())
+        with_pivots = scratch.table(_screened(with_pivots, counts, likeness))
         links = components(scratch, _aligned(with_pivots, texts, likeness))
 
-        labelled = _with_labels(sketches.select("node", "words", "bins"), links)
-        tiles = _mixed_tiles(scratch, members, labelled, tile_texts)
+        # The only pair in a bucket of two is the one with its pivot, and that is settled.
+        unsettled = members.where(F.col("n_rows") > 2).drop("n_rows")
+        tiles = _mixed_tiles(scratch, unsettled, _with_labels(counts, links), tile_texts)
         links = components(scratch, links.union(_links_in_tiles(scratch, tiles, texts, likeness)))
 
-        ids = rows.select("doc_id", "node")
+        ids = scratch.table(docs.select("doc_id", "node"))
         labels = _with_labels(ids.select("node").distinct(), links)
         ids = scratch.table(join_in_lanes(ids, labels, "node"))
         least = F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "node"))
@@ -200,17 +209,46 @@ def _classes(docs: DataFrame, likeness: Likeness, tile_texts: int) -> DataFrame:
         return materialize_table(join_in_lanes(ids, firsts, "label").drop("label"))
 
 
+def _store_by_node(scratch: Scratch, rows: DataFrame) -> DataFrame:
+    return store_as_grouped(scratch, rows, "node", compression="zstd")
+
+
 def _with_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
     joined = nodes.join(links, "node", "left")
     return joined.withColumn("label", F.coalesce("other", "node")).drop("other")
 
 
 def _shared_buckets(scratch: Scratch, sketches: DataFrame) -> DataFrame:
-    """Each `node` in each `bucket` that has several, with the bucket's pivot as `other`."""
+    """Each `node` in each `bucket` that has several, with its `n_rows` and its pivot as `other`."""
     members = sketches.select("node", F.explode("buckets").alias("bucket"))
     pivot, size = F.min("node").alias("other"), F.count("*").alias("n_rows")
-    shared = scratch.table(members.groupBy("bucket").agg(pivot, size).where(F.col("n_rows") > 1))
-    return scratch.table(join_in_lanes(members, shared.drop("n_rows"), "bucket", shared))
+    shared = store(scratch, members.groupBy("bucket").agg(pivot, size).where(F.col("n_rows") > 1))
+    return store(scratch, join_in_lanes(members, shared, "bucket", shared))
+
+
+def _side_by_side(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add the columns of `nodes` to `pairs`, and again with the prefix `other_` for the pivot.
+
+    A pivot can have any number of pairs, but a node has one per repetition at most.
+    """
+    pivots = nodes.toDF("other", *(f"other_{name}" for name in nodes.columns[1:]))
+    return join_in_lanes(pairs, pivots, "other").join(nodes, "node")
+
+
+def _screened(pairs: DataFrame, counts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Those `pairs` that word `counts` cannot rule out, by the same rule as in `_Screen`."""
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = np.stack([batch["words"].to_numpy(), batch["other_words"].to_numpy()])
+            bins = flat_bytes(pa.concat_arrays([batch["bins"], batch["other_bins"]]))
+            bins = bins.reshape(2, len(batch), _STORED_BINS)
+            surplus = (bins - bins.min(axis=0)).sum(axis=2, dtype=np.int64).max(axis=0)
+            least_edits = np.maximum(surplus, np.ptp(words, axis=0))
+            is_open = least_edits <= likeness.allowed_edits(words.max(axis=0))
+            yield batch.select(["node", "other"]).filter(is_open)
+
+    return _side_by_side(pairs, counts).mapInArrow(screen, _LINKS)
 
 
 def _aligned(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -226,9 +264,7 @@ def _aligned(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
                 near = map(within_edits, rows[: len(block)], rows[len(block) :], limits.tolist())
                 yield block.select(["node", "other"]).filter(list(near))
 
-    half = join_in_lanes(pairs, texts.toDF("other", "other_text"), "other")
-    sizes = pairs.groupBy("node").agg(F.count("*").alias("n_rows"))
-    return join_in_lanes(half, texts, "node", sizes).mapInArrow(confirm, _LINKS)
+    return _side_by_side(pairs, texts).mapInArrow(confirm, _LINKS)
 
 
 def _mixed_tiles(
@@ -239,7 +275,7 @@ def _mixed_tiles(
     Every such pair has an outsider, a text that is not in its bucket's largest class. So a bucket
     is tiled as outsiders against members, which stays linear for one huge class with a few strays.
     """
-    labelled = scratch.table(labelled)
+    labelled = _store_by_node(scratch, labelled)
     members = scratch.table(members.drop("other").join(labelled.select("node", "label"), "node"))
     largest = F.max(F.struct("count", "label"))
     mixed = scratch.table(

@@ -315,14 +315,17 @@ def store_by_address(scratch: Scratch, parcels: DataFrame) -> DataFrame:
     return store_waves_by_address(scratch, [parcels])
 
 
-def store_as_grouped(scratch: Scratch, rows: DataFrame, key: str) -> DataFrame:
-    """Store `rows` that were grouped by `key` so that later steps on it need not shuffle them."""
+def store_as_grouped(scratch: Scratch, rows: DataFrame, key: str, **options: str) -> DataFrame:
+    """Store `rows` that were grouped by `key` so that later steps on it need not shuffle them.
+
+    `options` are for Parquet, where those for parcels do not suit the rows.
+    """
     with default_settings(scratch.spark, _SORT_ON_DEMAND):
-        return store_waves_by_address(scratch, [rows], key)
+        return store_waves_by_address(scratch, [rows], key, **options)
 
 
 def store_waves_by_address(
-    scratch: Scratch, waves: Iterable[DataFrame], address: str = "address"
+    scratch: Scratch, waves: Iterable[DataFrame], address: str = "address", **options: str
 ) -> DataFrame:
     """Like `store_by_address`, for one or more `waves`. Each is stored before the next is taken."""
     spark, name, path = scratch.spark, f"greentally_{uuid.uuid4().hex}", scratch.new_path()
@@ -331,7 +334,7 @@ def store_waves_by_address(
     with default_settings(spark, _FREE_SHUFFLE_FILES):
         for parcels in waves:
             writer = parcels.write.format("parquet").options(path=path, **PARQUET_OPTIONS)
-            writer.bucketBy(buckets, address).saveAsTable(name, mode="append")
+            writer.options(**options).bucketBy(buckets, address).saveAsTable(name, mode="append")
     table = spark.table(name)
     # The table is external, so this only frees its name. The DataFrame keeps files and buckets.
     spark.sql(f"DROP TABLE {name}")

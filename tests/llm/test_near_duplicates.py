@@ -5,7 +5,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from greentally.llm import links
+from greentally.llm import links, near_duplicates
 from greentally.llm.alignment import within_edits
 from greentally.llm.arrays import mix
 from greentally.llm.near_duplicates import (
@@ -14,6 +14,7 @@ from greentally.llm.near_duplicates import (
     duplicate_classes,
     order_min_hashes,
 )
+from greentally.llm.parcels import store_as_grouped
 from greentally.storage import Scratch
 from tests.llm.corpora import DOCUMENTS, documents, edit, prose, with_clashing_columns
 
@@ -101,6 +102,58 @@ def test_odd_rows_leave_exactly_one_of_each_class(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([4, 5, 2, 8, 1, None])
 
 
+def test_every_odd_row_gets_its_class(spark):
+    text, chant = prose(1, 50), "la " * 1_000
+    classes = [(1, text, 1), (1, text, 1), (None, text, 1), (7, edit(text, 5, 1), 1)]
+    classes += [(7, prose(2, 50), 7), (4, None, 3), (3, " ", 3), (None, "alone", None)]
+    classes += [(8, chant, 8), (9, chant + "la " * 100, 8)]
+    docs = spark.createDataFrame([row[:2] for row in classes], "doc_id long, text string")
+    found = Counter(map(tuple, duplicate_classes(docs).collect()))
+    assert found == Counter((doc_id, class_id) for doc_id, _, class_id in classes)
+
+
+def test_two_texts_that_only_share_a_header_are_neither_aligned_nor_tiled(spark, monkeypatch):
+    def passage(name):
+        return " ".join(f"{name}x{at}" for at in range(50))
+
+    texts = [f"{passage(f'head{n // 2}')} {passage(f'body{n}')}" for n in range(20)]
+    texts += [passage("copied"), edit(passage("copied"), 3, 0)]
+    aligned, mixed_tiles, rows = near_duplicates._aligned, near_duplicates._mixed_tiles, {}
+
+    def count_pairs(pairs, *arguments):
+        rows["aligned"] = pairs.count()
+        return aligned(pairs, *arguments)
+
+    def count_tiles(*arguments):
+        tiles = mixed_tiles(*arguments)
+        rows["tiled"] = tiles.count()
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "_aligned", count_pairs)
+    monkeypatch.setattr(near_duplicates, "_mixed_tiles", count_tiles)
+    found = dict(duplicate_classes(documents(spark, texts)).collect())
+    assert found == {n: min(n, 20) for n in range(22)}
+    assert rows == {"aligned": 1, "tiled": 0}
+
+
+@pytest.mark.parametrize("hub_rows, shuffles", [(1, 1), (50, 3)])
+def test_only_crowded_keys_leave_a_partitioned_table(
+    spark, configure, monkeypatch, capsys, hub_rows, shuffles
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(links, "LANE_ROWS", 10)
+    keys = [*[0] * hub_rows, 1, 2, 2, 99, None]
+    rows = spark.createDataFrame(list(enumerate(keys)), "number long, id long")
+    with Scratch(spark) as scratch:
+        table = store_as_grouped(scratch, spark.range(5).selectExpr("id", "-id AS value"), "id")
+        joined = links.join_in_lanes(rows, table, "id")
+        joined.explain()
+        found = Counter(map(tuple, joined.collect()))
+    assert found == Counter((key, n, -key) for n, key in enumerate(keys) if key in range(5))
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == shuffles
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert duplicate_classes(documents(spark, [])).collect() == []
 
